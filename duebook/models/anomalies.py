@@ -13,11 +13,12 @@ from duebook.sources.schemas import CHARGES, VENDORS
 from duebook.sources.tables import Source, Tables
 from duebook.storage.scratch import materialize
 
-# What is measured on a charge. Amounts and terms are long-tailed, so they go on a log-like scale.
+_SIGNED_LOG = "signum({0}) * log1p(abs({0}))"
+# What is measured on a charge. Amounts and terms are long-tailed, so they go on a log scale.
 _TRAITS = {
-    "size": "asinh(total)",
+    "size": _SIGNED_LOG.format("total"),
     "size_squared": "size * size",
-    "term": "asinh(datediff(first_due, cgpr_fecha) / 30)",
+    "term": _SIGNED_LOG.format("datediff(first_due, cgpr_fecha) / 30"),
     "term_squared": "term * term",
     "off_hours": "DOUBLE(weekday(bit_creado) > 4 OR hour(bit_creado) NOT BETWEEN 7 AND 19)",
 }

@@ -73,9 +73,12 @@ def ledger_sql_function(
     table the function has no order of its own.
     """
     register_ledger_function(Tables.of(spark, source))
-    arguments = f"?, {timestamp(to_moment(cutoff))}, ?, ?, ?, 0, NULL, 0, NULL"
-    codes = [int(code) for code in (company, locality, currency, date_mode)]
-    return spark.sql(f"SELECT * FROM {LEDGER_FUNCTION}({arguments})", args=codes)
+    moment = timestamp(to_moment(cutoff))
+    return spark.sql(
+        f"SELECT * FROM {LEDGER_FUNCTION}"
+        f"(:company, {moment}, :locality, :currency, :date_mode, 0, NULL, 0, NULL)",
+        {"company": company, "locality": locality, "currency": currency, "date_mode": date_mode},
+    )
 
 
 def ledger_sequence(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
