@@ -33,7 +33,7 @@ def ageing_report_refresh(
     """
     tables = Tables.of(spark, source)
     table = KeyedTable(spark, output_folder(spark, target, "ageing-current"), REPORT_KEY)
-    if table.last_batch() is None:
+    if not table.exists():
         table.upsert(ageing(Ledger.at(spark, tables, previous_cutoff)), batch=0)
     changes = materialize(report_changes(table.read(), ageing(Ledger.at(spark, tables, cutoff))))
     apply_report_changes(table, changes)

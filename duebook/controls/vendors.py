@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.text import comparable_name
 from duebook.operators.components import connected_components, links_through
-from duebook.operators.joins import lookup
+from duebook.operators.joins import among, lookup
 from duebook.operators.similarity import one_edit_patterns, similar_texts
 from duebook.sources.schemas import PARTIES, VENDORS
 from duebook.sources.tables import Source, Tables
@@ -35,7 +35,7 @@ def vendor_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     names = vendors.where(_TELLING).groupBy("name").agg(F.expr("min(pro_id) AS pro_id"))
     keys = vendors.unionByName(one_edit_patterns(names, "name"))
-    members = materialize(connected_components(links_through(keys, "pro_id", shared="pattern")))
+    members = connected_components(links_through(keys, "pro_id", shared="pattern"))
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS master_pro_id"), F.expr("count(*) AS group_size")
     )
@@ -52,7 +52,7 @@ def similar_vendor_names(
     the pairs of a much repeated name over many tasks.
     """
     tables = Tables.of(spark, source)
-    parties = _party_names(tables).join(tables[VENDORS], "ent_id", "left_semi").where(_TELLING)
+    parties = among(_party_names(tables), tables[VENDORS], "ent_id").where(_TELLING)
     names = parties.groupBy("name").agg(
         F.expr("min(ent_id) AS id"), F.expr(f"ceil(count(*) / {_PARTIES_PER_LOT}) AS lots")
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,35 +27,33 @@ def links_through(members: DataFrame, node: str, shared: str) -> DataFrame:
     return spokes.selectExpr("_hub AS a", f"{node} AS b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_block: int = 1_000_000) -> DataFrame:
     """Give each linked ``node`` a ``component``: the id of some node it is connected to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
-    takes the name of the neighbour, or itself, that comes first in a fresh pseudo-random order.
-    That merges a constant share of the nodes whatever the shape of the graph, so long chains need
-    logarithmically many passes over ever less data. A pass is an aggregate and two skew-safe
-    joins; no node's neighbours are ever gathered. Its result goes to the shared folder.
+    takes the name of the nearby node that comes first in a fresh pseudo-random order. That merges
+    a constant share of the nodes whatever the shape of the graph, so even long chains need only
+    logarithmically many passes, over ever less data. Nearby means reachable within one block of a
+    task's links, which saves most of the passes and bounds a task's memory. Each pass is stored
+    in the shared folder.
     """
     renamings: list[DataFrame] = []
     remaining = _stored(links)
     while not remaining.isEmpty():
-        renaming = _first_neighbours(remaining, seed=len(renamings))
+        renaming = materialize(_first_nearby(remaining, len(renamings), links_per_block))
         renamings.append(renaming)
-        for end in ("a", "b"):
-            renamed = lookup(remaining, renaming.withColumnRenamed("node", end), [end])
-            remaining = renamed.selectExpr(f"* EXCEPT ({end}, component)", f"component AS {end}")
-        remaining = _stored(remaining)
+        renamed = remaining.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
+        remaining = _stored(renamed.selectExpr("new_a AS a", "new_b AS b"))
     if not renamings:
         return remaining.toDF("node", "component")
 
     # Compose from the last and smallest renaming back to the first.
     final = renamings.pop()
     for renaming in reversed(renamings):
-        later = final.toDF("component", "_final")
-        final = lookup(renaming, later, ["component"], "left").selectExpr(
-            "node", "coalesce(_final, component) AS component"
+        final = renaming.join(final.toDF("component", "later"), "component", "left").selectExpr(
+            "node", "coalesce(later, component) AS component"
         )
-    return final
+    return materialize(final) if renamings else final
 
 
 def _stored(links: DataFrame) -> DataFrame:
@@ -59,10 +61,35 @@ def _stored(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    first = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _first_nearby(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
+    # The two functions are local so that Spark ships them whole to the executors.
+    def contract(block: pa.Table) -> pa.RecordBatch:
+        ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
+        turns = np.concatenate([block["turn_a"].to_numpy(), block["turn_b"].to_numpy()])
+        _, seen_at, places = np.unique(turns, return_index=True, return_inverse=True)
+        nodes, first = ends[seen_at], np.arange(len(seen_at))
+        a, b = np.split(places, 2)
+        while (apart := first[a] != first[b]).any():
+            a, b = first[a[apart]], first[b[apart]]
+            np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(further := first[first], first):
+                first = further
+        return pa.record_batch({"node": nodes, "first": nodes[first]})
+
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= links_per_block:
+                yield contract(pa.Table.from_batches(block))
+                block = []
+        if block:
+            yield contract(pa.Table.from_batches(block))
+
+    # For a given seed, xxhash64 maps 64-bit ids one to one, so turns never tie.
     return (
-        links.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
+        links.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS turn_{end}" for end in "ab"))
+        .mapInArrow(by_block, "node bigint, first bigint")
         .groupBy("node")
         .agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS component"))
     )

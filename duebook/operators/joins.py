@@ -36,3 +36,11 @@ def lookup(
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def among(rows: DataFrame, others: DataFrame, column: str, keep: bool = True) -> DataFrame:
+    """The ``rows`` whose ``column`` occurs in ``others``, or with ``keep=False`` the rest.
+
+    Spark cannot split a hot key on the right of a semi or anti join, so that is made distinct.
+    """
+    return rows.join(others.select(column).distinct(), column, "left_semi" if keep else "left_anti")

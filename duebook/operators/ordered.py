@@ -6,13 +6,13 @@ size and run the window inside each slice. Only the first and the last group of
 into another, so what has to be carried across is at most two rows per slice.
 
 The slices come from sampling and must not change between their two uses, so each call computes
-its input right away into the shared folder. The ``order`` expressions sort ascending, nulls first,
-and should leave no ties within a group.
+its input right away into the shared folder. The ``order`` expressions sort ascending with nulls
+first. Except for ``ranks``, they should leave no ties within a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import lookup
 from duebook.storage.scratch import materialize
 
+_SUM = "sum({})"
+_LATEST = "last({}, true)"
+
 _THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -28,10 +31,11 @@ _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: str
 ) -> DataFrame:
-    """Add each non-null amount's sum through the row as ``name``, and over the whole group as
-    ``name_total``. The amount ``"1"`` numbers the rows."""
-    scanned = _scan(rows, by, order, amounts, "sum({})", _THROUGH_ROW)
-    return scanned.selectExpr(
+    """Add each amount's sum through the row as ``name``, and over the group as ``name_total``.
+
+    Amounts must not be null. The amount ``"1"`` numbers the rows.
+    """
+    return _scan(rows, by, order, amounts, _SUM, _THROUGH_ROW).selectExpr(
         *rows.columns,
         *(f"_inside_{name} + coalesce(_before_{name}, 0) AS {name}" for name in amounts),
         *(f"coalesce(_whole_{name}, _part_{name}) AS {name}_total" for name in amounts),
@@ -52,6 +56,29 @@ def with_previous(
     return _latest(rows, by, order, values, _BEFORE_ROW)
 
 
+def ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add one plus the number of the group's rows that come strictly earlier.
+
+    A long run of ties is cut into slices like anything else; its rows in earlier slices are then
+    taken off again.
+    """
+    keys = {f"_order_{number}": F.expr(key) for number, key in enumerate(order)}
+    positioned = rows.withColumns({**keys, "_origin": F.spark_partition_id()})
+    in_part = _window(["_slice", *by], keys)
+    sliced = materialize(
+        _cut(positioned, [*by, *keys, "_origin"]).selectExpr(
+            "*",
+            f"rank() OVER ({in_part}) AS _rank",
+            f"count(*) OVER ({in_part} {_ALL_ROWS}) AS _part_rows",
+            f"count(*) OVER ({in_part}) - rank() OVER ({in_part}) + 1 AS _part_ties",
+        )
+    )
+    counted = _with_carry(sliced, sliced, by, ["rows"], _SUM)
+    tied = _with_carry(counted, sliced, [*by, *keys], ["ties"], _SUM)
+    rank = "_rank + coalesce(_before_rows, 0) - coalesce(_before_ties, 0)"
+    return tied.selectExpr(*rows.columns, f"{rank} AS {name}")
+
+
 def spread_sort(rows: DataFrame, *order: Column) -> DataFrame:
     """Sort ``rows`` such that a long run of ties does not end up in one task."""
     return rows.orderBy(*order, F.spark_partition_id())
@@ -60,9 +87,8 @@ def spread_sort(rows: DataFrame, *order: Column) -> DataFrame:
 def _latest(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, str], frame: str
 ) -> DataFrame:
-    scanned = _scan(rows, by, order, values, "last({}, true)", frame)
     found = (f"coalesce(_inside_{name}, _before_{name}) AS {name}" for name in values)
-    return scanned.selectExpr(*rows.columns, *found)
+    return _scan(rows, by, order, values, _LATEST, frame).selectExpr(*rows.columns, *found)
 
 
 def _scan(
@@ -73,38 +99,40 @@ def _scan(
     aggregate: str,
     frame: str,
 ) -> DataFrame:
-    """Aggregate each value over four spans of the row's group.
+    """Aggregate each value over the *part* of the row's group that lies in its slice.
 
-    Within the row's slice, ``_inside_`` covers ``frame`` and ``_part_`` everything. ``_before_``
-    covers the earlier slices and ``_whole_`` all slices; both are null for an inner group.
+    ``_inside_`` covers ``frame`` and ``_part_`` all of the part; ``_with_carry`` adds the rest.
     """
-    group, position = ", ".join(by), ", ".join(order)
-    in_slice = f"PARTITION BY _slice ORDER BY {group}, {position}"
-    in_part = f"PARTITION BY _slice, {group} ORDER BY {position}"
-    across = f"PARTITION BY {group} ORDER BY _slice"
-
-    def over(window: str, prefix: str, inputs: Mapping[str, str]) -> list[str]:
-        return [
-            f"{aggregate.format(value)} OVER ({window}) AS {prefix}{name}"
-            for name, value in inputs.items()
-        ]
-
+    keys = {f"_order_{number}": F.expr(key) for number, key in enumerate(order)}
+    in_part = _window(["_slice", *by], keys)
     sliced = materialize(
-        rows.repartitionByRange(*by, *map(F.expr, order))
-        .withColumn("_slice", F.spark_partition_id())
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({in_slice}) = 1"
-            f" OR lead(_slice) OVER ({in_slice}) IS NULL AS _edge",
-        )
-        .selectExpr(
-            "*",
-            *over(f"{in_part} {frame}", "_inside_", values),
-            *over(f"{in_part} {_ALL_ROWS}", "_part_", values),
+        _cut(rows.withColumns(keys), [*by, *keys]).selectExpr(
+            f"* EXCEPT ({', '.join(keys)})",
+            *_over(aggregate, values, f"{in_part} {frame}", "_inside_"),
+            *_over(aggregate, values, f"{in_part} {_ALL_ROWS}", "_part_"),
         )
     )
-    parts = {name: f"_part_{name}" for name in values}
-    carried = (
+    return _with_carry(sliced, sliced, by, values, aggregate)
+
+
+def _cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's ``_slice``, and whether it is at an ``_edge`` of that."""
+    in_slice = _window(["_slice"], keys)
+    edge = f"row_number() OVER ({in_slice}) = 1 OR lead(_slice) OVER ({in_slice}) IS NULL"
+    ranged = rows.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+    return ranged.selectExpr("*", f"{edge} AS _edge")
+
+
+def _with_carry(
+    rows: DataFrame, sliced: DataFrame, by: Sequence[str], names: Collection[str], aggregate: str
+) -> DataFrame:
+    """Aggregate each ``_part_`` over the group's earlier parts and over all of them.
+
+    The results, ``_before_`` and ``_whole_``, are null for a group in the interior of a slice.
+    """
+    parts = {name: f"_part_{name}" for name in names}
+    across = _window(by, ["_slice"])
+    carry = (
         sliced.where("_edge")
         .select("_slice", *by, *parts.values())
         .repartition(*by)
@@ -112,9 +140,20 @@ def _scan(
         .selectExpr(
             "_slice",
             *by,
-            *over(f"{across} {_BEFORE_ROW}", "_before_", parts),
-            *over(f"{across} {_ALL_ROWS}", "_whole_", parts),
+            *_over(aggregate, parts, f"{across} {_BEFORE_ROW}", "_before_"),
+            *_over(aggregate, parts, f"{across} {_ALL_ROWS}", "_whole_"),
         )
     )
     # At most two rows per shuffle partition, however large the input is.
-    return lookup(sliced, F.broadcast(carried), ["_slice", *by], "left")
+    return lookup(rows, F.broadcast(carry), ["_slice", *by], "left")
+
+
+def _window(by: Collection[str], order: Collection[str]) -> str:
+    return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
+
+
+def _over(aggregate: str, values: Mapping[str, str], window: str, prefix: str) -> list[str]:
+    return [
+        f"{aggregate.format(value)} OVER ({window}) AS {prefix}{name}"
+        for name, value in values.items()
+    ]

@@ -11,6 +11,8 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import among
+
 # What a job reports on when it is given no company and no cut-off.
 HEAD_OFFICE = 100
 PERIOD_END = "30/09/2024"
@@ -99,8 +101,7 @@ class IdFilter:
                 listed = F.col(column).isin(list(ids))
                 return rows.where(listed if self.keep else ~listed)
             ids = rows.sparkSession.createDataFrame([(listed,) for listed in ids], "id bigint")
-        known = rows.where(F.col(column).isNotNull())
-        return known.join(ids.toDF(column), column, "left_semi" if self.keep else "left_anti")
+        return among(rows.dropna(subset=[column]), ids.toDF(column), column, self.keep)
 
 
 @dataclass(frozen=True)

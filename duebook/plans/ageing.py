@@ -101,19 +101,25 @@ def post(pairs: DataFrame, cutoff: datetime, keep: Sequence[str] = ()) -> DataFr
     )
 
 
-def open_items(postings: DataFrame, by: Sequence[str] = (), look_back: int = 0) -> DataFrame:
+def open_items(
+    postings: DataFrame, by: Sequence[str] = (), look_back: int = 0, in_order: bool = False
+) -> DataFrame:
     """Net the postings by line and age, and keep what is not zero.
 
     A line is shown only in the scenarios where it has a valued posting, settled or not. The
     window that finds those sees netted rows with coarse days, so a bounded number per line.
     ``look_back`` is how many days before the postings' cut-off the earliest scenario lies.
+    ``in_order`` brings a line's items together by range, so that sorting needs no further shuffle.
     """
     line = [*by, *LINE_KEY]
-    shown = f"bit_or(IF(valued, scenarios, 0)) OVER (PARTITION BY {', '.join(line)})"
-    return (
+    netted = (
         postings.withColumn("dias", F.expr(coarse_days("dias", look_back)))
         .groupBy(*line, "dias", "debit", "valued", "scenarios")
         .agg(total("amount"))
+    )
+    shown = f"bit_or(IF(valued, scenarios, 0)) OVER (PARTITION BY {', '.join(line)})"
+    return (
+        (netted.repartitionByRange(*line) if in_order else netted)
         .withColumn("scenarios", F.expr(f"scenarios & {shown}"))
         .where("scenarios != 0 AND amount != 0")
     )
@@ -133,9 +139,10 @@ def report_lines(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ageing_lines(ledger: Ledger) -> DataFrame:
-    """A ledger's ageing by ``LINE_KEY``, without names and in no order."""
-    return report_lines(open_items(post(pair_entries(ledger), ledger.options.cutoff)))
+def ageing_lines(ledger: Ledger, in_order: bool = False) -> DataFrame:
+    """A ledger's ageing by ``LINE_KEY``, without names; see ``open_items`` for ``in_order``."""
+    postings = post(pair_entries(ledger), ledger.options.cutoff)
+    return report_lines(open_items(postings, in_order=in_order))
 
 
 def with_type_label(lines: DataFrame, ledger: Ledger) -> DataFrame:
@@ -145,16 +152,21 @@ def with_type_label(lines: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def ageing(ledger: Ledger) -> DataFrame:
-    """A ledger's ageing report in no order. Names are joined last, to the few open lines."""
-    named = with_vendor(with_type_label(ageing_lines(ledger), ledger), ledger.tables)
-    return present(named, *REPORT_COLUMNS)
+    """A ledger's ageing report, in no order."""
+    return present(_with_names(ageing_lines(ledger), ledger), *REPORT_COLUMNS)
 
 
 def sorted_ageing(ledger: Ledger) -> DataFrame:
     """The report by company and vendor. The rest of the key lets a large vendor span tasks."""
-    return ageing(ledger).orderBy(*REPORT_KEY)
+    lines = _with_names(ageing_lines(ledger, in_order=True), ledger)
+    return present(lines.orderBy(*LINE_KEY), *REPORT_COLUMNS)
 
 
 def line_totals(amounts: Sequence[str] = AMOUNTS) -> list[Column]:
     """Aggregates that sum up report lines: ``report_rows`` and the amounts."""
     return [F.expr("count(*) AS report_rows"), *map(total, amounts)]
+
+
+def _with_names(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """Names are joined last, to the open lines, instead of travelling through every shuffle."""
+    return with_vendor(with_type_label(lines, ledger), ledger.tables)

@@ -74,10 +74,10 @@ def numbered_invoices(charges: DataFrame) -> DataFrame:
     return keyed.where("emp_id IS NOT NULL AND pro_id IS NOT NULL AND cgpr_correlativo IS NOT NULL")
 
 
-def lines_in_force(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """Each line of a payment in force once, with its header. ``lines`` may be a stream."""
-    lines = tables[PAYMENT_LINES] if lines is None else lines
-    return lines.dropDuplicates(["dtpa_id"]).join(payment_headers(tables), "enab_id")
+def lines_in_force(tables: Tables) -> DataFrame:
+    """Each line of a payment in force once, with its header."""
+    lines = tables[PAYMENT_LINES].dropDuplicates(["dtpa_id"])
+    return lines.join(payment_headers(tables), "enab_id")
 
 
 def lines_with_charge(tables: Tables, charges: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import timestamp
 from duebook.functions.money import present
-from duebook.operators.joins import lookup
-from duebook.operators.ordered import running_totals, spread_sort
+from duebook.operators.ordered import ranks, spread_sort
 from duebook.options import (
     HEAD_OFFICE,
     PERIOD_END,
@@ -22,7 +21,6 @@ from duebook.options import (
 from duebook.plans.ledger import LEDGER_COLUMNS, Ledger
 from duebook.plans.sql_function import LEDGER_FUNCTION, register_ledger_function
 from duebook.sources.tables import Source, Tables
-from duebook.storage.scratch import materialize
 
 
 def ledger_as_of(
@@ -84,24 +82,11 @@ def ledger_sql_function(
 def ledger_sequence(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
     """Every company's ledger rows, numbered in presentation order.
 
-    Rows that tie share a number and the following numbers are skipped. Ties are counted before
-    the numbering, so neither a large company nor a long run of ties lands in one task.
+    Rows that tie share a number, and the following numbers are skipped.
     """
     ledger = Ledger.at(spark, source, cutoff)
-    place = ["cuota_id", "tipo_mov", "fecha"]
+    shown = ("cuota_id", "tipo_mov", "fecha", "documento_id", "valor")
     newest_first = f"{timestamp(ledger.options.cutoff)} - fecha"
-    rows = materialize(ledger.rows.select("emp_id", *place, "documento_id", "valor"))
-    places = running_totals(
-        rows.groupBy("emp_id", *place).count(),
-        by=["emp_id"],
-        order=["cuota_id IS NULL", "cuota_id", "tipo_mov = 'A'", newest_first],
-        through="count",
-    )
-    return present(
-        lookup(rows, places, ["emp_id", *place]),
-        "emp_id",
-        "through - count + 1 AS sequence_no",
-        *place,
-        "documento_id",
-        "valor",
-    )
+    order = ["cuota_id IS NULL", "cuota_id", "tipo_mov = 'A'", newest_first]
+    numbered = ranks(ledger.rows.select("emp_id", *shown), ["emp_id"], order, "sequence_no")
+    return present(numbered, "emp_id", "sequence_no", *shown)

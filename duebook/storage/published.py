@@ -29,6 +29,10 @@ class _Published:
         self._root = Location(spark, folder)
         self._commits = self._root / "_commits"
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._commits.names())
+
     def unused_runs(self) -> list[str]:
         """Folders of superseded or unfinished writes, which no current reader needs."""
         used = self._state()["runs"]
@@ -98,8 +102,42 @@ class PartitionedTable(_Published):
         return self._scan(state, sorted(stored[part] for part in wanted if stored.get(part)))
 
 
-class KeyedTable(_Published):
-    """A table with one row per key, changed by numbered batches that each apply once.
+class _Batched(_Published):
+    """A table that is changed by numbered batches, each of which applies once."""
+
+    def last_batch(self) -> int | None:
+        """The number of the latest batch applied; None before the first."""
+        return self._state().get("batch")
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether this batch, or a later one, has been applied."""
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+
+class AppendOnlyTable(_Batched):
+    """A table that grows by a run per batch."""
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add ``rows``, unless this batch has been applied."""
+        if not self.has_batch(batch):
+            before = self._state()
+            runs = [*before["runs"], self._write(rows)]
+            self._commit(before, rows.schema, runs=runs, batch=batch)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        state = self._state()
+        return self._scan(state, state["runs"])
+
+    def read_last(self) -> DataFrame:
+        """The rows of the latest batch."""
+        state = self._state()
+        return self._scan(state, state["runs"][-1:])
+
+
+class KeyedTable(_Batched):
+    """A table with one row per key.
 
     A batch writes only its own rows, and reading lets later rows hide earlier ones. Once
     ``compact_after`` runs have piled up, they are rewritten as one. Null keys match each other.
@@ -116,15 +154,6 @@ class KeyedTable(_Published):
         self.key = list(key)
         self._compact_after = compact_after
 
-    def last_batch(self) -> int | None:
-        """The number of the latest batch applied; None before the first."""
-        return self._state().get("batch")
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch, or a later one, has been applied."""
-        last = self.last_batch()
-        return last is not None and batch <= last
-
     def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, and remove the keys in ``deleted``."""
         if self.has_batch(batch):
@@ -141,7 +170,7 @@ class KeyedTable(_Published):
 
     def accumulate(self, rows: DataFrame, batch: int, amounts: Sequence[str]) -> None:
         """Upsert ``rows`` with their ``amounts`` added to those stored for the same keys."""
-        if self.last_batch() is not None:
+        if self.exists():
             stored = self.read().selectExpr(*self.key, f"struct({', '.join(amounts)}) AS _stored")
             sums = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in amounts}
             rows = lookup(rows, stored, self.key, "left").withColumns(sums).drop("_stored")

@@ -9,9 +9,9 @@ from duebook.functions.dates import month_number
 from duebook.plans.documents import INVOICE_KEY, numbered_invoices
 from duebook.sources.schemas import CHARGES, JOURNALS
 from duebook.sources.tables import Source, Tables
-from duebook.storage.published import KeyedTable
+from duebook.storage.published import AppendOnlyTable, KeyedTable
 from duebook.storage.scratch import output_folder
-from duebook.streaming.runner import FILES_PER_BATCH, catch_up, keep_current
+from duebook.streaming.runner import FILES_PER_BATCH, catch_up, in_range_of, keep_current
 
 
 def stream_daily_charge_intake(
@@ -54,7 +54,7 @@ def stream_duplicate_invoice_alerts(
         )
         .where("copies > 1")
     )
-    return keep_current(alerts, output_folder(spark, target, "invoice-alerts"), list(INVOICE_KEY))
+    return keep_current(alerts, output_folder(spark, target, "invoice-alerts"), INVOICE_KEY)
 
 
 def stream_posting_deadline(
@@ -75,28 +75,32 @@ def stream_posting_deadline(
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "posting-deadline")
     verdicts = KeyedTable(spark, folder, ["cgpr_id"])
-    seen = KeyedTable(spark, f"{folder}/journals", ["journal_id"])
+    journal_log = AppendOnlyTable(spark, f"{folder}/journals")
     charge = ["cgpr_id", "emp_id", "enpo_id", "entered_at"]
-    journal = ["journal_id", "posted_by", "posted_at"]
-    posted_in_time = F.expr(
-        "enpo_id = journal_id AND emp_id = posted_by"
-        f" AND posted_at >= entered_at - INTERVAL {days_before} DAYS"
-        f" AND posted_at <= entered_at + INTERVAL {days_after} DAYS"
-    )
+    journal = ["enpo_id", "emp_id", "enpo_fecha"]
+
+    def verdicts_on(charges: DataFrame, journals: DataFrame, how: str) -> DataFrame:
+        posted_in_time = F.expr(
+            "enpo_id = journal_id AND emp_id = posted_by"
+            f" AND posted_at >= entered_at - INTERVAL {days_before} DAYS"
+            f" AND posted_at <= entered_at + INTERVAL {days_after} DAYS"
+        )
+        postings = journals.toDF("journal_id", "posted_by", "posted_at")
+        matched = charges.join(postings, posted_in_time, how)
+        return matched.selectExpr(*charge, "posted_at", "posted_at IS NOT NULL AS in_time")
 
-    def judge(arrivals: DataFrame, batch: int) -> None:
-        new_journals = arrivals.where("journal_id IS NOT NULL").select(journal)
-        seen.upsert(new_journals, batch)
+    def decide(arrivals: DataFrame, batch: int) -> None:
+        journal_log.append(arrivals.where("enpo_fecha IS NOT NULL").select(journal), batch)
         new_charges = arrivals.where("entered_at IS NOT NULL").select(charge)
-        changes = new_charges.join(seen.read(), posted_in_time, "left")
-        if verdicts.last_batch() is not None:
-            waiting = verdicts.read().where("NOT in_time").select(charge)
-            changes = changes.union(waiting.join(new_journals, posted_in_time))
-        stored = changes.selectExpr(*charge, "posted_at", "posted_at IS NOT NULL AS in_time")
-        verdicts.upsert(stored, batch)
+        candidates = in_range_of(journal_log.read(), new_charges, "enpo_id")
+        changes = verdicts_on(new_charges, candidates, "left")
+        if verdicts.exists():
+            new_journals = journal_log.read_last()
+            waiting = in_range_of(verdicts.read().where("NOT in_time"), new_journals, "enpo_id")
+            changes = changes.union(verdicts_on(waiting.select(charge), new_journals, "inner"))
+        verdicts.upsert(changes, batch)
 
-    charges = tables.stream(CHARGES, files_per_batch).withColumnRenamed("bit_creado", "entered_at")
-    journals = tables.stream(JOURNALS, files_per_batch).select("enpo_id", "emp_id", "enpo_fecha")
-    both = charges.select(charge).unionByName(journals.toDF(*journal), allowMissingColumns=True)
-    catch_up(spark, both.writeStream.foreachBatch(judge), folder)
+    entered = tables.stream(CHARGES, files_per_batch).withColumnRenamed("bit_creado", "entered_at")
+    posted = tables.stream(JOURNALS, files_per_batch).select(journal)
+    catch_up(entered.select(charge).unionByName(posted, allowMissingColumns=True), folder, decide)
     return verdicts.read().drop("enpo_id")

@@ -1,4 +1,9 @@
-"""Streams of payment lines against the other tables at rest."""
+"""Streams of payment lines against the other tables at rest.
+
+The stored tables are the only state. Spark's streaming deduplication and joins would send all
+copies of a line, or all lines of a payment, to one task; as batch plans they are combined before
+the shuffle or split after it.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import present, total
+from duebook.operators.joins import among
 from duebook.options import PERIOD_END, Moment
 from duebook.plans.ageing import pair_entries, post
 from duebook.plans.documents import lines_in_force
 from duebook.plans.ledger import ACCOUNT, Ledger
 from duebook.plans.valuation import valued_installments
-from duebook.sources.schemas import INSTALLMENTS, PAYMENT_LINES
+from duebook.sources.schemas import INSTALLMENTS, PAYMENT_LINES, PAYMENTS
 from duebook.sources.tables import Source, Tables
-from duebook.storage.published import KeyedTable
+from duebook.storage.published import AppendOnlyTable, KeyedTable
 from duebook.storage.scratch import materialize, output_folder
-from duebook.streaming.runner import FILES_PER_BATCH, catch_up, keep_current
+from duebook.streaming.runner import FILES_PER_BATCH, catch_up, in_range_of
 
 
 def stream_payment_register(
@@ -27,21 +33,25 @@ def stream_payment_register(
     """Append each arriving line of a payment in force to a stored register, once."""
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "payment-register")
-    entries = present(
-        lines_in_force(tables, tables.stream(PAYMENT_LINES, files_per_batch)),
-        "dtpa_id",
-        "enab_id",
-        "ctcg_id",
-        "emp_id",
-        "pro_id",
-        "documento",
-        "dated_at AS paid_at",
-        "dtpa_val_pagado AS paid_local",
-        "dtpa_val_pagado_ext AS paid_foreign",
-    )
-    register = f"{folder}/register"
-    catch_up(spark, entries.writeStream.format("parquet").option("path", register), folder)
-    return spark.read.schema(entries.schema).parquet(register)
+    register = AppendOnlyTable(spark, folder)
+
+    def enter(lines: DataFrame, batch: int) -> None:
+        entries = present(
+            _first_arrivals(tables, lines, register),
+            "dtpa_id",
+            "enab_id",
+            "ctcg_id",
+            "emp_id",
+            "pro_id",
+            "documento",
+            "dated_at AS paid_at",
+            "dtpa_val_pagado AS paid_local",
+            "dtpa_val_pagado_ext AS paid_foreign",
+        )
+        register.append(entries, batch)
+
+    catch_up(tables.stream(PAYMENT_LINES, files_per_batch), folder, enter)
+    return register.read()
 
 
 def stream_installment_balances(
@@ -52,30 +62,34 @@ def stream_installment_balances(
 ) -> DataFrame:
     """Keep the paid amount, balance and status of every installment that lines arrive for."""
     tables = Tables.of(spark, source)
-    paid = (
-        lines_in_force(tables, tables.stream(PAYMENT_LINES, files_per_batch))
-        .where("ctcg_id IS NOT NULL")
-        .groupBy("ctcg_id")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            total("dtpa_val_pagado", "paid"),
-            F.expr("max(enab_fecha) AS last_paid_at"),
+    folder = output_folder(spark, target, "installment-balances")
+    balances = KeyedTable(spark, folder, ["ctcg_id"])
+    counted = AppendOnlyTable(spark, f"{folder}/lines")
+
+    def settle(lines: DataFrame, batch: int) -> None:
+        fresh = _first_arrivals(tables, lines.where("ctcg_id IS NOT NULL"), counted)
+        counted.append(fresh.select("dtpa_id", "ctcg_id", "dtpa_val_pagado", "enab_fecha"), batch)
+        terms = counted.read_last().selectExpr(
+            "ctcg_id", "1L AS line_count", "dtpa_val_pagado AS paid", "enab_fecha AS last_paid_at"
+        )
+        books = tables
+        if balances.exists():
+            books = _with_installments_of(tables, terms)
+            terms = terms.union(among(balances.read(), terms, "ctcg_id").select(terms.columns))
+        paid = terms.groupBy("ctcg_id").agg(
+            total("line_count"), total("paid"), F.expr("max(last_paid_at) AS last_paid_at")
         )
-    )
-
-    def with_balance(changed: DataFrame) -> DataFrame:
-        changed = materialize(changed)
-        values = valued_installments(_narrowed_to(tables, changed))
-        return present(
-            changed.join(values, "ctcg_id", "left"),
-            *changed.columns,
+        changed = present(
+            paid.join(valued_installments(books), "ctcg_id", "left"),
+            *paid.columns,
             "valor_local - paid AS balance",
             "CASE WHEN balance > 0 THEN 'open' WHEN balance = 0 THEN 'settled'"
             " WHEN balance < 0 THEN 'overpaid' ELSE 'unvalued' END AS status",
         )
+        balances.upsert(changed, batch)
 
-    folder = output_folder(spark, target, "installment-balances")
-    return keep_current(paid, folder, ["ctcg_id"], with_balance)
+    catch_up(tables.stream(PAYMENT_LINES, files_per_batch), folder, settle)
+    return balances.read()
 
 
 def stream_vendor_ageing(
@@ -87,32 +101,44 @@ def stream_vendor_ageing(
 ) -> DataFrame:
     """Keep each account's overdue, not yet due and unapplied totals current during the close.
 
-    The totals are sums of postings, so the stored table is all the state there is: the first
-    batch posts the installments, and every batch its own lines. As in the ledger, a line that
-    comes again counts again.
+    The totals are sums of postings: the first batch posts the installments, and every batch its
+    own lines. As in the ledger, a line that comes again counts again.
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "vendor-ageing")
-    table = KeyedTable(spark, folder, ACCOUNT)
+    accounts = KeyedTable(spark, folder, ACCOUNT)
     amounts = {"overdue": "dias < 0", "not_due": "dias >= 0", "unapplied": "debit"}
 
-    def post_batch(lines: DataFrame, batch: int) -> None:
-        opening = table.last_batch() is None
-        books = tables if opening else _narrowed_to(tables, lines)
+    def post_lines(lines: DataFrame, batch: int) -> None:
+        books, posted = tables, "true"
+        if accounts.exists():
+            books = _with_installments_of(_with_payments_of(tables, lines), lines)
+            posted = "tipo_mov = 'A'"
         ledger = Ledger.at(spark, books.replacing({PAYMENT_LINES: lines}), cutoff)
-        pairs = pair_entries(ledger)
         changes = (
-            post(pairs if opening else pairs.where("tipo_mov = 'A'"), ledger.options.cutoff)
+            post(pair_entries(ledger).where(posted), ledger.options.cutoff)
             .groupBy(*ACCOUNT)
             .agg(*(total("amount", name, where=test) for name, test in amounts.items()))
         )
-        table.accumulate(present(changes, "*"), batch, list(amounts))
+        accounts.accumulate(present(changes, "*"), batch, list(amounts))
+
+    catch_up(tables.stream(PAYMENT_LINES, files_per_batch), folder, post_lines)
+    return accounts.read()
+
+
+def _first_arrivals(tables: Tables, lines: DataFrame, stored: AppendOnlyTable) -> DataFrame:
+    """The batch's ``lines_in_force`` that no earlier batch has stored."""
+    if not stored.exists():
+        return lines_in_force(tables.replacing({PAYMENT_LINES: lines}))
+    arrived = lines_in_force(_with_payments_of(tables, lines).replacing({PAYMENT_LINES: lines}))
+    return arrived.join(in_range_of(stored.read(), lines, "dtpa_id"), "dtpa_id", "left_anti")
+
 
-    arriving = tables.stream(PAYMENT_LINES, files_per_batch)
-    catch_up(spark, arriving.writeStream.foreachBatch(post_batch), folder)
-    return table.read()
+def _with_payments_of(tables: Tables, lines: DataFrame) -> Tables:
+    return tables.replacing({PAYMENTS: in_range_of(tables[PAYMENTS], lines, "enab_id")})
 
 
-def _narrowed_to(tables: Tables, batch: DataFrame) -> Tables:
-    """The tables with only the installments that a batch names, so that no others are valued."""
-    return tables.replacing({INSTALLMENTS: tables[INSTALLMENTS].join(batch, "ctcg_id", "left_semi")})
+def _with_installments_of(tables: Tables, lines: DataFrame) -> Tables:
+    """Only the installments that ``lines`` name, stored so that Spark sees how few they are."""
+    named = among(tables[INSTALLMENTS], lines, "ctcg_id")
+    return tables.replacing({INSTALLMENTS: materialize(named)})

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from duebook.storage.published import KeyedTable
 
@@ -23,25 +23,27 @@ _STATE_SETTINGS = {
 }
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run a stream until it has taken all files that are there, keeping its progress in ``folder``."""
-    with _defaults(spark, _STATE_SETTINGS):
-        writer = writer.option("checkpointLocation", f"{folder}/_progress")
-        query = writer.trigger(availableNow=True).start()
+def catch_up(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Pass all that has arrived to ``store`` in numbered batches, noting progress in ``folder``.
+
+    After a stop the last batch may come again, with the same rows and number.
+    """
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{folder}/_progress")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(
-    updates: DataFrame,
-    folder: str,
-    key: list[str],
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregate, after ``finish``, into the table in ``folder``."""
-    spark = updates.sparkSession
+def keep_current(aggregate: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into the table in ``folder``."""
+    spark = aggregate.sparkSession
     table = KeyedTable(spark, folder, key)
 
     def store(rows: DataFrame, batch: int) -> None:
@@ -49,12 +51,22 @@ def keep_current(
             # Stored just before a stop. It still has to run, or Spark would not save its state.
             rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(finish(rows) if finish else rows, batch)
+            table.upsert(rows, batch)
 
-    catch_up(spark, updates.writeStream.outputMode("update").foreachBatch(store), folder)
+    with _defaults(spark, _STATE_SETTINGS):
+        catch_up(aggregate, folder, store)
     return table.read()
 
 
+def in_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose id lies between the batch's smallest and largest.
+
+    Ids mostly rise with time, so this lets a batch skip nearly all row groups of a long history.
+    """
+    lowest, highest = batch.selectExpr(f"min({column})", f"max({column})").first()
+    return rows.where(F.col(column).between(lowest, highest))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     added = [key for key in settings if spark.conf.get(key, None) is None]

@@ -12,7 +12,7 @@ import pytest
 
 from duebook.operators.components import connected_components, links_through
 from duebook.operators.joins import lookup
-from duebook.operators.ordered import fill_forward, running_totals, with_previous
+from duebook.operators.ordered import fill_forward, ranks, running_totals, with_previous
 from duebook.operators.periods import fill_periods
 from duebook.operators.quantiles import day_histogram, histogram, quantile
 from duebook.operators.repeats import split_copies
@@ -64,6 +64,14 @@ def test_the_previous_row_is_found_across_slices(lopsided):
     )
 
 
+@pytest.mark.parametrize("order", ["rare", "amount", "place"])
+def test_ranks_equal_a_window_however_long_the_ties(lopsided, order):
+    assert_same(
+        ranks(lopsided, ["team"], [order], "n"),
+        lopsided.selectExpr("*", f"BIGINT(rank() OVER (PARTITION BY team ORDER BY {order})) AS n"),
+    )
+
+
 def test_lookup_matches_null_keys(spark):
     rows = spark.createDataFrame([(1,), (None,), (2,)], "key int")
     summary = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
@@ -100,12 +108,15 @@ def test_shared_values_link_their_nodes_as_a_star(spark):
     assert values(links_through(members, "node", "via"), "a", "b") == [(1, 2), (1, 3)]
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+@pytest.mark.parametrize("block", [20, 10_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, configure, block):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     chance = random.Random(2)
     links = [*pairwise(range(1500)), *((-1, -spoke) for spoke in range(2, 800)), (2**63 - 1, 0)]
     links += [tuple(chance.sample(range(5000, 6500), 2)) for _ in range(700)] * 2
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
+    components = connected_components(spark.createDataFrame(links, "a long, b long"), block)
+    for node, component in components.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_of(links)))
     assert all(component in nodes for component, nodes in found.items())
