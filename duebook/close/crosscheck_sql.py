@@ -39,5 +39,5 @@ SELECT emp_id, codigo_proveedor,
        charged - paid AS balance, count(*) AS ledger_rows,
        CASE WHEN max(entered) >= DATE '2024-09-01' THEN 3
             WHEN max(entered) >= DATE '2024-08-01' THEN 2 ELSE 1 END AS last_batch
-FROM ({ledger_sql()}) GROUP BY emp_id, codigo_proveedor
+FROM ({ledger_sql(also=("entered",))}) GROUP BY emp_id, codigo_proveedor
 """

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import timestamp
 from duebook.functions.money import present
-from duebook.options import PERIOD_END, PREVIOUS_PERIOD_END, Moment, to_moment
-from duebook.plans.ageing import AMOUNTS, REPORT_COLUMNS, REPORT_KEY, ageing
+from duebook.options import PERIOD_END, PREVIOUS_PERIOD_END, Moment, to_day, to_moment
+from duebook.plans.ageing import (
+    AMOUNTS,
+    REPORT_COLUMNS,
+    REPORT_KEY,
+    items_on,
+    report_lines,
+    with_names,
+)
 from duebook.plans.ledger import ACCOUNT, Ledger, turnover
 from duebook.sources.tables import Source, Tables
 from duebook.storage.published import KeyedTable
@@ -33,9 +41,11 @@ def ageing_report_refresh(
     """
     tables = Tables.of(spark, source)
     table = KeyedTable(spark, output_folder(spark, target, "ageing-current"), REPORT_KEY)
-    if not table.exists():
-        table.upsert(ageing(Ledger.at(spark, tables, previous_cutoff)), batch=0)
-    changes = materialize(report_changes(table.read(), ageing(Ledger.at(spark, tables, cutoff))))
+    cutoffs = [cutoff] if table.exists() else [previous_cutoff, cutoff]
+    *first, latest = _reports_on(tables, [to_day(moment) for moment in cutoffs])
+    if first:
+        table.upsert(first[0], batch=0)
+    changes = materialize(report_changes(table.read(), latest))
     apply_report_changes(table, changes)
     return changes.where("change_kind != 'rename'").selectExpr(
         *REPORT_KEY, "change_kind", "old_balance", "saldo_aplicado AS new_balance"
@@ -104,3 +114,9 @@ def vendor_balance_upsert(
         for batch in range(done + 1, len(starts) + 2):
             table.accumulate(batches.where(f"last_batch = {batch}"), batch, _BALANCE_AMOUNTS)
     return table.read()
+
+
+def _reports_on(tables: Tables, days: Sequence[date]) -> list[DataFrame]:
+    items = items_on(Ledger.at(tables.spark, tables, max(days)), days)
+    reports = (report_lines(items.where(f"scenario = {number}")) for number in range(len(days)))
+    return [present(with_names(lines, tables), *REPORT_COLUMNS) for lines in reports]

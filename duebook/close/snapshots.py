@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.functions.dates import day
 from duebook.functions.money import present
-from duebook.options import PERIOD_END, DateMode, to_moment
-from duebook.plans import ageing
-from duebook.plans.ledger import ACCOUNT, Ledger, in_period
+from duebook.options import PERIOD_END, to_moment
+from duebook.plans.ageing import items_on, summarize
+from duebook.plans.ledger import ACCOUNT, Ledger
 from duebook.sources.tables import Source
 from duebook.storage.published import PartitionedTable
-from duebook.storage.scratch import materialize, output_folder
+from duebook.storage.scratch import output_folder
 
 CURRENT_YEAR = to_moment(PERIOD_END).year
 
@@ -38,26 +35,9 @@ def ageing_month_end_snapshots(
     month_ends = [date(year, month, monthrange(year, month)[1]) for month in range(1, 13)]
     finished = table.parts()
     if missing := [month_end for month_end in month_ends if str(month_end) not in finished]:
-        items = _open_items_at(Ledger.at(spark, source, missing[-1]), missing)
-        for days in batched(missing, months_per_commit):
+        items = items_on(Ledger.at(spark, source, missing[-1]), missing)
+        for first in range(0, len(missing), months_per_commit):
+            days = missing[first : first + months_per_commit]
             chosen = items.where(f"cutoff_day IN ({', '.join(map(day, days))})")
-            lines = ageing.report_lines(chosen, by=["cutoff_day"])
-            totals = lines.groupBy("cutoff_day", *ACCOUNT).agg(*ageing.line_totals())
-            table.replace(present(totals, "*"), days)
+            table.replace(present(summarize(chosen, ["cutoff_day", *ACCOUNT]), "*"), days)
     return table.read(month_ends)
-
-
-def _open_items_at(ledger: Ledger, days: Sequence[date]) -> DataFrame:
-    """The open items at midnight on each ``cutoff_day``; the last one is the ledger's own."""
-    payment_in, charge_in = (
-        [in_period(DateMode.DOCUMENT, to_moment(cutoff), side) for cutoff in days]
-        for side in ("", "charge_")
-    )
-    pairs = ageing.split_by_scenario(ageing.pair_entries(ledger), payment_in, charge_in)
-    postings = ageing.post(pairs, ledger.options.cutoff)
-    items = materialize(ageing.open_items(postings, look_back=(days[-1] - days[0]).days))
-    return (
-        ageing.per_scenario(items, len(days))
-        .selectExpr("*", f"array({', '.join(map(day, days))})[scenario] AS cutoff_day")
-        .withColumn("dias", F.expr(f"dias + datediff({day(days[-1])}, cutoff_day)"))
-    )

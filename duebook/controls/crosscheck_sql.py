@@ -6,6 +6,7 @@ from itertools import product
 
 from duebook.plans.crosscheck_sql import (
     AGEING_ALL_COMPANIES_SQL,
+    AGEING_WITHOUT_REPEATS_SQL,
     CUTOFF,
     HEADERS_SQL,
     INSTALLMENT_SETTLEMENT_SQL,
@@ -117,20 +118,15 @@ FROM {table} c LEFT JOIN {PARENTS[column]} p ON p.{column} = c.{column}
 )
 
 REPEAT_DISTORTION_SQL = f"""
-WITH single_lines AS (SELECT DISTINCT * FROM cxp_det_pag_abonos),
-single_settings AS (
-    SELECT emp_id, min(coalesce(tpdc_car_dif_cam_id, 0)) AS tpdc_car_dif_cam_id, count(*) AS found
-    FROM cxp_configuraciones GROUP BY emp_id)
-SELECT emp_id, coalesce(found, 0) AS configuration_rows, coalesce(raw.balance, 0) AS reported,
-       coalesce(clean.balance, 0) AS repaired, reported - repaired AS distortion
-FROM gen_empresas
-LEFT JOIN single_settings USING (emp_id)
+SELECT emp_id,
+       (SELECT count(*) FROM cxp_configuraciones c WHERE c.emp_id = e.emp_id) AS configuration_rows,
+       coalesce(raw.balance, 0) AS reported, coalesce(clean.balance, 0) AS repaired,
+       reported - repaired AS distortion
+FROM gen_empresas e
 LEFT JOIN (SELECT emp_id, sum(saldo_aplicado) AS balance
            FROM ({AGEING_ALL_COMPANIES_SQL}) GROUP BY ALL) raw USING (emp_id)
-LEFT JOIN (WITH cxp_det_pag_abonos AS (FROM single_lines),
-                cxp_configuraciones AS (FROM single_settings)
-           SELECT emp_id, sum(saldo_aplicado) AS balance
-           FROM ({AGEING_ALL_COMPANIES_SQL}) GROUP BY ALL) clean USING (emp_id)
+LEFT JOIN (SELECT emp_id, sum(saldo_aplicado) AS balance
+           FROM ({AGEING_WITHOUT_REPEATS_SQL}) GROUP BY ALL) clean USING (emp_id)
 """
 
 DUPLICATE_INVOICES_SQL = """
@@ -211,3 +207,41 @@ FROM (SELECT *, sum(open_balance) OVER (PARTITION BY emp_id ORDER BY cuota_id) A
 WHERE half_percent * whole > 200 * (so_far - open_balance) AND half_percent * whole <= 200 * so_far
 GROUP BY ALL
 """
+
+VOIDED_PAYMENTS_NOT_REISSUED_SQL = f"""
+WITH paying AS (SELECT * FROM ({LINES_IN_FORCE_SQL}) WHERE enab_fecha IS NOT NULL)
+SELECT DISTINCT dtpa_id, enab_id, ctcg_id, emp_id, pro_id, enab_fecha AS issued_at,
+       dtpa_val_pagado::DECIMAL(38, 2) AS amount,
+       (SELECT max(p.enab_fecha) FROM paying p WHERE p.ctcg_id = l.ctcg_id) AS last_paid_at
+FROM cxp_det_pag_abonos l JOIN cxp_enc_abonos v USING (enab_id)
+WHERE enab_anulado = 1 AND ctcg_id IS NOT NULL AND NOT EXISTS (
+    FROM paying p
+    WHERE p.ctcg_id = l.ctcg_id AND coalesce(p.enab_fecha::DATE >= v.enab_fecha::DATE, true))
+"""
+
+DORMANT_VENDOR_CHARGES_SQL = """
+SELECT cgpr_id, emp_id, pro_id, cgpr_fecha,
+       lag(cgpr_fecha) OVER (PARTITION BY emp_id, pro_id ORDER BY cgpr_fecha, cgpr_id)
+           AS last_charged_at,
+       (cgpr_fecha::DATE - last_charged_at::DATE)::INT AS days_quiet
+FROM cxp_cargos_prov WHERE emp_id IS NOT NULL AND pro_id IS NOT NULL
+QUALIFY days_quiet > 180
+"""
+
+FIRST_DIGIT_FREQUENCIES_SQL = """
+SELECT emp_id, digit, count(*) FILTER (left(cents::VARCHAR, 1) = digit::VARCHAR) AS charge_count,
+       charge_count / count(*) AS share, log10((digit + 1) / digit) AS expected,
+       (charge_count - count(*) * expected) / sqrt(count(*) * expected * (1 - expected)) AS z_score
+FROM (SELECT emp_id, cgpr_id,
+             sum(100 * (coalesce(ctcg_val_capital, 0) + coalesce(ctcg_iva_capital, 0)))::HUGEINT
+                 AS cents
+      FROM cxp_cargos_prov JOIN cxp_cuo_cargos USING (cgpr_id) GROUP BY ALL),
+     (SELECT range::INT AS digit FROM range(1, 10))
+WHERE emp_id IS NOT NULL AND cents > 0 GROUP BY emp_id, digit
+"""
+
+JOURNAL_PERIOD_MISMATCHES_SQL = """
+SELECT enpo_id, emp_id, enpo_fecha AS fecha, nullif(enpo_mes_anio, '') AS stated_period,
+       strftime(enpo_fecha, '%m/%Y') AS dated_period
+FROM con_enc_polizas WHERE emp_id IS NOT NULL AND coalesce(enpo_mes_anio, '') <> dated_period
+"""

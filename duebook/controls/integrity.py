@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from duebook.functions.money import present, total
 from duebook.operators.joins import broadcast_if_small
 from duebook.options import PERIOD_END, Moment
-from duebook.plans.ageing import ageing_lines
+from duebook.plans.ageing import items_of
 from duebook.plans.documents import all_headers
 from duebook.plans.ledger import Ledger
 from duebook.sources import schemas
+from duebook.sources.repairs import without_repeats
 from duebook.sources.tables import Source, Tables
 
 
@@ -103,8 +104,8 @@ def repeat_distortion(spark: SparkSession, source: Source, cutoff: Moment = PERI
     tables = Tables.of(spark, source)
 
     def balance(books: Tables, name: str) -> DataFrame:
-        lines = ageing_lines(Ledger.at(spark, books, cutoff))
-        return lines.groupBy("emp_id").agg(total("saldo_aplicado", name))
+        items = items_of(Ledger.at(spark, books, cutoff))
+        return items.groupBy("emp_id").agg(total("amount", name))
 
     compared = (
         tables[schemas.COMPANIES]
@@ -120,17 +121,3 @@ def repeat_distortion(spark: SparkSession, source: Source, cutoff: Moment = PERI
         "coalesce(as_repaired, 0) AS repaired",
         "reported - repaired AS distortion",
     )
-
-
-def without_repeats(tables: Tables) -> Tables:
-    """The tables with each payment line once and one row of settings per company.
-
-    Any job can run on the result. Of several exchange-difference types the smallest is kept.
-    """
-    smallest = F.expr("min(coalesce(tpdc_car_dif_cam_id, 0)) AS tpdc_car_dif_cam_id")
-    return tables.replacing(
-        {
-            schemas.SETTINGS: tables[schemas.SETTINGS].groupBy("emp_id").agg(smallest),
-            schemas.PAYMENT_LINES: tables[schemas.PAYMENT_LINES].dropDuplicates(["dtpa_id"]),
-        }
-    )

@@ -90,3 +90,40 @@ def exchange_rate_outliers(
         .selectExpr("cgpr_id", "emp_id", "rate", "usual_rate", reason)
         .where("reason IS NOT NULL")
     )
+
+
+def dormant_vendor_charges(spark: SparkSession, source: Source, quiet_days: int = 180) -> DataFrame:
+    """The charges that end a long silence between a company and a vendor, a sign of misuse."""
+    account = ["emp_id", "pro_id"]
+    charges = Tables.of(spark, source)[CHARGES].select("cgpr_id", *account, "cgpr_fecha").dropna()
+    return (
+        with_previous(charges, account, ["cgpr_fecha", "cgpr_id"], last_charged_at="cgpr_fecha")
+        .selectExpr("*", "datediff(cgpr_fecha, last_charged_at) AS days_quiet")
+        .where(f"days_quiet > {quiet_days}")
+    )
+
+
+def first_digit_frequencies(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each company's positive charge totals begin with each digit, against Benford's law.
+
+    A digit with a large ``z_score`` points to invented amounts, or to ones kept under a limit.
+    """
+    tables = Tables.of(spark, source)
+    counts = ", ".join(f"count_if(digit = '{digit}')" for digit in range(1, 10))
+    return (
+        tables[CHARGES]
+        .where("emp_id IS NOT NULL")
+        .join(charge_totals(tables).where("total > 0"), "cgpr_id")
+        .selectExpr("emp_id", "left(trim(LEADING '0.' FROM STRING(total)), 1) AS digit")
+        .groupBy("emp_id")
+        .agg(F.expr("count(*) AS charges"), F.expr(f"array({counts}) AS counts"))
+        .selectExpr("*", "posexplode(counts) AS (place, charge_count)")
+        .selectExpr(
+            "emp_id",
+            "place + 1 AS digit",
+            "charge_count",
+            "charge_count / charges AS share",
+            "log10(1 + 1 / digit) AS expected",
+            "(share - expected) / sqrt(expected * (1 - expected) / charges) AS z_score",
+        )
+    )

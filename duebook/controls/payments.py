@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import present, total
+from duebook.operators.joins import lookup
 from duebook.operators.ordered import with_previous
 from duebook.plans.documents import lines_with_charge
 from duebook.plans.settlement import payable_installments, settling_lines
-from duebook.sources.schemas import CHARGES, PAYMENTS
+from duebook.sources.schemas import CHARGES, PAYMENT_LINES, PAYMENTS
 from duebook.sources.tables import Source, Tables
 
 
@@ -81,3 +82,26 @@ def payment_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
     reused = ordered.where("count > 1").selectExpr(*book, "number", "number", "'reused'", "count")
     return gaps.union(reused)
+
+
+def voided_payments_not_reissued(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of voided payments whose installment has had no payment since that day."""
+    tables = Tables.of(spark, source)
+    voided = (
+        tables[PAYMENT_LINES]
+        .where("ctcg_id IS NOT NULL")
+        .join(tables[PAYMENTS].where("enab_anulado = 1"), "enab_id")
+        .dropDuplicates(["dtpa_id"])
+    )
+    latest = settling_lines(tables).groupBy("ctcg_id").agg(F.expr("max(enab_fecha) AS last_paid_at"))
+    return present(
+        lookup(voided, latest, ["ctcg_id"], "left"),
+        "dtpa_id",
+        "enab_id",
+        "ctcg_id",
+        "emp_id",
+        "pro_id",
+        "enab_fecha AS issued_at",
+        "dtpa_val_pagado AS amount",
+        "last_paid_at",
+    ).where("last_paid_at IS NULL OR datediff(last_paid_at, issued_at) < 0")

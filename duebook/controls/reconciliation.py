@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.buckets import BUCKETS
 from duebook.functions.dates import timestamp
 from duebook.functions.money import present, total
+from duebook.functions.text import filled
 from duebook.options import PERIOD_END, Currency, DateMode, Locality, Moment, to_moment
 from duebook.plans import ageing
 from duebook.plans.documents import all_headers, journals, lines_in_force
@@ -18,6 +19,10 @@ from duebook.plans.valuation import valued_installments
 from duebook.sources.schemas import COMPANIES, JOURNALS
 from duebook.sources.tables import Source, Tables
 
+_VARIANT = ("tipo_moneda", "tipo_fecha")
+_VARIANTS = ", ".join(f"({currency}, {mode})" for currency, mode in product(Currency, DateMode))
+_EVERY_VARIANT = f"inline(array({_VARIANTS})) AS ({', '.join(_VARIANT)})"
+
 
 def ageing_option_totals(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
@@ -28,38 +33,22 @@ def ageing_option_totals(
     currencies under the three dates, and the localities are scenarios of that.
     """
     ledger = Ledger.at(spark, source, cutoff, any_date_mode=True)
-    moment = ledger.options.cutoff
     amounts = ("vencido_total", "vencer_total", "saldo", "debito_por_aplicar", "saldo_aplicado")
-    variant = ("tipo_moneda", "tipo_fecha")
-    listed = ", ".join(f"({currency}, {mode})" for currency, mode in product(Currency, DateMode))
-    variants = f"inline(array({listed})) AS ({', '.join(variant)})"
-
-    pairs = ageing.pair_entries(ledger).selectExpr("*", variants)
-    tests = []
-    for side in ("", "charge_"):
-        dates = " ".join(
-            f"WHEN tipo_fecha = {mode} AND {in_period(mode, moment, side)} THEN {side}{column}"
-            for mode, column in DATE_COLUMNS.items()
-        )
-        value = f"IF(tipo_moneda = {Currency.LOCAL}, {side}valor_local, {side}valor_ext)"
-        pairs = pairs.withColumns(
-            {f"{side}fecha": F.expr(f"CASE {dates} END"), f"{side}valor": F.expr(value)}
-        )
-        dated = f"{side}fecha IS NOT NULL"
-        tests.append([f"{dated} AND {code} IN ({Locality.ALL}, {side}localidad)" for code in Locality])
-
-    postings = ageing.post(ageing.split_by_scenario(pairs, *tests), moment, keep=variant)
-    items = ageing.per_scenario(ageing.open_items(postings, by=variant), len(Locality))
-    options = ["local_ext", *variant]
-    totals = (
-        ageing.report_lines(items.withColumnRenamed("scenario", "local_ext"), by=options)
-        .groupBy("emp_id", *options)
-        .agg(*ageing.line_totals(amounts))
+    options = ["local_ext", *_VARIANT]
+    payment_in, charge_in = (
+        [f"{side}fecha IS NOT NULL AND {code} IN ({Locality.ALL}, {side}localidad)" for code in Locality]
+        for side in ageing.SIDES
+    )
+    pairs = ageing.split_by_scenario(_restated_pairs(ledger), payment_in, charge_in)
+    items = ageing.open_items(ageing.post(pairs, ledger.options.cutoff, _VARIANT), _VARIANT)
+    reported = ageing.reported_items(items, len(Locality), _VARIANT)
+    totals = ageing.summarize(
+        reported.withColumnRenamed("scenario", "local_ext"), ["emp_id", *options], amounts
     )
     every_report = (
         ledger.tables[COMPANIES]
         .selectExpr("emp_id", f"explode(sequence(0, {len(Locality) - 1})) AS local_ext")
-        .selectExpr("*", variants)
+        .selectExpr("*", _EVERY_VARIANT)
     )
     return present(
         every_report.join(totals, ["emp_id", *options], "left"),
@@ -83,7 +72,7 @@ def ageing_tie_out(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_
 
     ledger = Ledger.at(spark, source, cutoff)
     return present(
-        ageing.with_type_label(ageing.ageing_lines(ledger), ledger),
+        ageing.with_type_label(ageing.report_lines(ageing.items_of(ledger)), ledger.tables),
         *ageing.REPORT_KEY,
         f"{gap('vencido')} AS overdue_gap",
         f"{gap('vencer')} AS not_due_gap",
@@ -156,3 +145,35 @@ def journal_subledger_totals(
         "enpo_fecha AS fecha",
         *(f"coalesce({name}, 0) AS {name}" for name in totals.columns if name not in journal),
     )
+
+
+def journal_period_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """The journals whose period is missing or is not the month of their date.
+
+    The ageing goes by the date and the general ledger by the period, so these make them differ.
+    """
+    return (
+        journals(Tables.of(spark, source))
+        .selectExpr(
+            "enpo_id",
+            "emp_id",
+            "enpo_fecha AS fecha",
+            f"{filled('enpo_mes_anio')} AS stated_period",
+            "date_format(CAST(enpo_fecha AS DATE), 'MM/yyyy') AS dated_period",
+        )
+        .where("fecha IS NOT NULL AND stated_period IS DISTINCT FROM dated_period")
+    )
+
+
+def _restated_pairs(ledger: Ledger) -> DataFrame:
+    """Each pair under every currency and date mode; ``fecha`` is null where a side is too late."""
+    restated = {}
+    for side in ageing.SIDES:
+        dates = " ".join(
+            f"WHEN tipo_fecha = {mode} AND {in_period(mode, ledger.options.cutoff, side)}"
+            f" THEN {side}{column}"
+            for mode, column in DATE_COLUMNS.items()
+        )
+        value = f"IF(tipo_moneda = {Currency.LOCAL}, {side}valor_local, {side}valor_ext)"
+        restated |= {f"{side}fecha": F.expr(f"CASE {dates} END"), f"{side}valor": F.expr(value)}
+    return ageing.pair_entries(ledger).selectExpr("*", _EVERY_VARIANT).withColumns(restated)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.text import comparable_name
 from duebook.operators.components import connected_components, links_through
-from duebook.operators.joins import among, lookup
+from duebook.operators.joins import among, fan_out, lookup
 from duebook.operators.similarity import one_edit_patterns, similar_texts
 from duebook.sources.schemas import PARTIES, VENDORS
 from duebook.sources.tables import Source, Tables
@@ -65,7 +65,7 @@ def similar_vendor_names(
     lots = distinct.selectExpr("id", "explode(sequence(0, lots - 1))")
     for side in "ab":
         pairs = pairs.join(lots.toDF(f"id_{side}", f"lot_{side}"), f"id_{side}")
-    pairs = pairs.repartition(spark.sparkContext.defaultParallelism, "id_a", "lot_a", "id_b", "lot_b")
+    pairs = fan_out(pairs, "id_a", "lot_a", "id_b", "lot_b")
     for side in "ab":
         lot = [f"id_{side}", f"lot_{side}"]
         pairs = pairs.join(members.select("id", "lot", "ent_id").toDF(*lot, side), lot)

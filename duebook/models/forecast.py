@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import day
 from duebook.functions.money import present, total
 from duebook.operators.periods import fill_periods
-from duebook.options import QUARTER_START, Moment, to_moment
+from duebook.options import QUARTER_START, Moment, to_day
 from duebook.plans.documents import lines_in_force
 from duebook.sources.tables import Source, Tables
 
@@ -28,7 +28,7 @@ def cash_outflow_forecast(
     weeks included. The most extreme weeks are clipped first, since one mistyped amount would
     otherwise carry through the whole quarter. Later payments are used for ``actual`` only.
     """
-    start = to_moment(as_of).date()
+    start = to_day(as_of)
     # Everything older than the history falls into one week, which only shows that a company paid.
     long_ago = start - timedelta(weeks=_HISTORY_WEEKS + 1)
     last_week = start + timedelta(weeks=weeks - 1)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.session import shuffle_partitions
+
 
 def broadcast_if_small(side: DataFrame, made_from: Sequence[DataFrame]) -> DataFrame:
     """Mark ``side`` for broadcast if the tables it is made from fit the session's limit.
@@ -44,3 +46,11 @@ def among(rows: DataFrame, others: DataFrame, column: str, keep: bool = True) ->
     Spark cannot split a hot key on the right of a semi or anti join, so that is made distinct.
     """
     return rows.join(others.select(column).distinct(), column, "left_semi" if keep else "left_anti")
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that a join or generator is about to multiply.
+
+    Adaptive execution would size the partitions by what the rows take up now.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

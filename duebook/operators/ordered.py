@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
+from duebook.session import shuffle_partitions
 from duebook.storage.scratch import materialize
 
 _SUM = "sum({})"
@@ -120,7 +121,9 @@ def _cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_slice = _window(["_slice"], keys)
     edge = f"row_number() OVER ({in_slice}) = 1 OR lead(_slice) OVER ({in_slice}) IS NULL"
     ranged = rows.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
-    return ranged.selectExpr("*", f"{edge} AS _edge")
+    # Left to itself, the window would hash the slices and give some tasks several of them.
+    placed = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return placed.selectExpr("*", f"{edge} AS _edge")
 
 
 def _with_carry(

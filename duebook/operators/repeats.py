@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from duebook.operators.joins import fan_out
 from duebook.storage.scratch import materialize
 
 
@@ -15,10 +16,8 @@ def split_copies(rows: DataFrame, copies_per_task: int = 100_000) -> tuple[DataF
     """
     counted = materialize(rows.groupBy(rows.columns).count())
     last_of_lot = f"least(_lot + {copies_per_task - 1}, count)"
-    further = (
-        counted.where("count > 1")
-        .selectExpr("*", f"explode(sequence(2L, count, {copies_per_task}L)) AS _lot")
-        .repartition(*rows.columns, "_lot")
-        .selectExpr("*", f"explode(sequence(_lot, {last_of_lot}))")
+    lots = counted.where("count > 1").selectExpr(
+        "*", f"explode(sequence(2L, count, {copies_per_task}L)) AS _lot"
     )
+    further = fan_out(lots, *lots.columns).selectExpr("*", f"explode(sequence(_lot, {last_of_lot}))")
     return counted.select(rows.columns), further.select(rows.columns)

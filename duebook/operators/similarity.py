@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import lookup
+from duebook.operators.joins import fan_out, lookup
 from duebook.storage.scratch import materialize
 
 _LONGEST_PLAIN_PATTERN = 64
@@ -23,7 +23,8 @@ def one_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     """
     pattern = f"overlay({text} PLACING '?' FROM CAST(_edit DIV 2 AS INT) + 1 FOR _edit % 2)"
     return (
-        rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _edit")
+        fan_out(rows, text)
+        .selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _edit")
         .selectExpr("*", f"{pattern} AS _plain")
         .selectExpr(
             *rows.columns,
@@ -47,19 +48,24 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     sets = materialize(_ordered_grams(texts))
     # The share of its grams that a set has in common with a smaller, and a larger, similar set.
     with_smaller, with_larger = threshold, 2 * threshold / (1 + threshold)
-    larger = _signatures(sets, with_smaller, smallest_partner=with_smaller, suffix="a")
-    smaller = _signatures(sets, with_larger, smallest_partner=Fraction(1), suffix="b")
+    spread = fan_out(sets, "id")
+    larger = _signatures(spread, with_smaller, smallest_partner=with_smaller, suffix="a")
+    smaller = _signatures(spread, with_larger, smallest_partner=Fraction(1), suffix="b")
     needed = _share_of("(size_a + size_b)", with_larger / 2)
+    # Spark would size the signatures like the sets they came from, and might broadcast them.
+    # Each bit in which two bitmaps differ stands for at least one gram that is not shared.
     candidates = (
-        larger.join(smaller, "signature")
+        larger.join(smaller.hint("merge"), "signature")
         .where("size_b < size_a OR size_b = size_a AND id_b < id_a")
         .where(f"least(reach_a, reach_b, size_b) >= {needed}")
+        .where(f"size_a + size_b - bit_count(bitmap_a ^ bitmap_b) >= 2 * {needed}")
         .select("id_a", "id_b")
         .distinct()
     )
+    grams = sets.select("id", "grams", "size")
     return (
-        candidates.join(sets.toDF("id_a", "grams_a", "size_a"), "id_a")
-        .join(sets.toDF("id_b", "grams_b", "size_b"), "id_b")
+        candidates.join(grams.toDF("id_a", "grams_a", "size_a"), "id_a")
+        .join(grams.toDF("id_b", "grams_b", "size_b"), "id_b")
         .selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS shared")
         .where(f"shared >= {needed}")
         .selectExpr("id_a", "id_b", "shared / (size_a + size_b - shared) AS similarity")
@@ -72,13 +78,16 @@ def _ordered_grams(texts: DataFrame) -> DataFrame:
         f"shiftleft(CAST(ascii(substr(gram, {place + 1}, 1)) AS BIGINT), {21 * place})"
         for place in range(3)
     )
-    grams = texts.selectExpr(
+    grams = fan_out(texts, "id").selectExpr(
         "id", "explode(array_distinct(regexp_extract_all(text, '(?s)(?=(...)).', 1))) AS gram"
     ).selectExpr("id", f"{code} AS gram")
     return (
         lookup(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy("id")
-        .agg(F.expr("sort_array(collect_list((count, gram))).gram AS grams"))
+        .agg(
+            F.expr("sort_array(collect_list((count, gram))).gram AS grams"),
+            F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS bitmap"),
+        )
         .selectExpr("*", "size(grams) AS size")
     )
 
@@ -99,37 +108,25 @@ def _signatures(
     # Fillers that all sets share come last, so that the smallest sets have a signature too.
     fillers = ", ".join(f"{-number}L" for number in range(1, _GRAMS_PER_SIGNATURE))
     levels = f"sequence({level(_share_of('size', smallest_partner))}, {level('size')})"
-    partial = sets.selectExpr("*", f"explode({levels}) AS level").selectExpr(
-        "id",
-        "size",
+    signed = sets.selectExpr("*", f"explode({levels}) AS level").selectExpr(
+        "*",
         "shiftleft(1, level) AS classes",
         f"classes * {_GRAMS_PER_SIGNATURE - 1} + 1 AS surely_shared",
         f"slice(concat(grams, array({fillers})), 1,"
         f" size - {_share_of('size', overlap)} + surely_shared) AS front",
-        "xxhash64(level) AS signature",
-        "-1 AS last_place",
-        "CAST(NULL AS INT) AS class",
     )
-    for _ in range(_GRAMS_PER_SIGNATURE):
-        partial = (
-            partial.selectExpr("*", "posexplode(front) AS (place, gram)")
-            .where("place > last_place AND (class = pmod(hash(gram), classes)) IS NOT FALSE")
-            .selectExpr(
-                "id",
-                "size",
-                "classes",
-                "surely_shared",
-                "front",
-                "xxhash64(signature, gram) AS signature",
-                "place AS last_place",
-                "pmod(hash(gram), classes) AS class",
+    picks = range(_GRAMS_PER_SIGNATURE)
+    for pick in picks:
+        signed = signed.selectExpr("*", f"posexplode(front) AS (place_{pick}, gram_{pick})")
+        if pick > 0:
+            signed = signed.where(
+                f"place_{pick} > place_{pick - 1}"
+                f" AND pmod(hash(gram_{pick}), classes) = pmod(hash(gram_0), classes)"
             )
-        )
-    return partial.selectExpr(
-        "signature",
-        f"id AS id_{suffix}",
-        f"size AS size_{suffix}",
-        f"surely_shared + size - last_place - 1 AS reach_{suffix}",
+    return signed.selectExpr(
+        f"xxhash64(level, {', '.join(f'gram_{pick}' for pick in picks)}) AS signature",
+        *(f"{name} AS {name}_{suffix}" for name in ("id", "size", "bitmap")),
+        f"surely_shared + size - place_{picks[-1]} - 1 AS reach_{suffix}",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time
@@ -19,7 +20,7 @@ PERIOD_END = "30/09/2024"
 PREVIOUS_PERIOD_END = "31/08/2024"
 QUARTER_START = "01/07/2024"
 
-type Moment = str | date | datetime
+Moment = str | date | datetime
 
 
 class Locality(IntEnum):
@@ -59,6 +60,14 @@ def to_moment(value: Moment) -> datetime:
         raise ValueError(f"expected a date as day/month/year, got {value!r}") from None
 
 
+def to_day(value: Moment) -> date:
+    """Read a calendar day. A moment other than midnight is refused rather than cut."""
+    moment = to_moment(value)
+    if moment.time() != time.min:
+        raise ValueError(f"expected a day without a time, got {value!r}")
+    return moment.date()
+
+
 # An id in plain decimal between two commas. Neighbours share a comma, hence the look-ahead.
 _LISTED_ID = re.compile(r",(0|-?[1-9][0-9]{0,18})(?=,)")
 _ID_RANGE = range(-(2**63), 2**63)
@@ -131,3 +140,8 @@ class LedgerOptions:
     journal_company: int | None = None
     show_journal_date: bool = False
     any_date_mode: bool = False
+
+    def __post_init__(self) -> None:
+        for code, choices in ((self.locality, Locality), (self.date_mode, DateMode)):
+            if code not in list(choices):
+                warnings.warn(f"{choices.__name__} {code!r} selects no documents", stacklevel=3)

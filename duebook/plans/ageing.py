@@ -3,35 +3,79 @@
 1. ``pair_entries`` puts beside every entry the installment that it belongs to.
 2. ``post`` turns each pair into a signed amount on a report line.
 3. ``open_items`` nets the postings; whatever is settled, usually most of the books, ends here.
-4. ``report_lines`` spreads the rest over the fifteen amount columns.
+4. ``report_lines`` or ``summarize`` spreads the rest over the fifteen amount columns.
 
-Reports that differ only in which documents count can share the first three steps. Each such
-*scenario* is one bit of the ``scenarios`` column; see ``split_by_scenario``.
+Reports that differ only in which documents count share the first three steps. Each such
+*scenario* is one bit of the ``scenarios`` column; a single report is scenario 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.buckets import BUCKETS, coarse_days
-from duebook.functions.dates import days_after
+from duebook.functions.dates import day, days_after
 from duebook.functions.money import present, total
 from duebook.functions.text import type_label
-from duebook.plans.ledger import Ledger
+from duebook.options import to_moment
+from duebook.plans.ledger import Ledger, in_period
 from duebook.plans.master_data import with_document_type, with_vendor
 from duebook.sources.schemas import INSTALLMENTS
+from duebook.sources.tables import Tables
+from duebook.storage.scratch import materialize
 
 # Documents that agree in these share a report line, even if their ids or currencies differ.
 LINE_KEY = ("emp_id", "codigo_proveedor", "tipo_docto_id", "ingreso_orden", "documento", "fecha")
 # The same key as the report shows it.
 REPORT_KEY = ("emp_id", "codigo_proveedor", "tipo_docto", "ingreso_orden", "documento", "fecha")
-AMOUNTS = (*BUCKETS, "saldo", "debito_por_aplicar", "saldo_aplicado")
+
+# The amount columns of the report, and the items that each one sums.
+_SUMMED_ITEMS = {
+    **{bucket: f"dias {span}" for bucket, span in BUCKETS.items()},
+    "saldo": "NOT debit",
+    "debito_por_aplicar": "debit",
+    "saldo_aplicado": "true",
+}
+AMOUNTS = tuple(_SUMMED_ITEMS)
 REPORT_COLUMNS = (*REPORT_KEY[:2], "proveedor", *REPORT_KEY[2:], *AMOUNTS)
-MOST_SCENARIOS = 63
+
+# The column prefixes of a pair's payment line and of its installment.
+SIDES = ("", "charge_")
+_MOST_SCENARIOS = 63
+
+
+def sorted_ageing(ledger: Ledger) -> DataFrame:
+    """A ledger's report by company and vendor. The rest of the key lets a vendor span tasks."""
+    lines = with_names(report_lines(items_of(ledger, in_order=True)), ledger.tables)
+    return present(lines.orderBy(*LINE_KEY), *REPORT_COLUMNS)
+
+
+def items_of(ledger: Ledger, in_order: bool = False) -> DataFrame:
+    """The ``open_items`` of a ledger at its own cut-off."""
+    return open_items(post(pair_entries(ledger), ledger.options.cutoff), in_order=in_order)
+
+
+def items_on(ledger: Ledger, days: Sequence[date]) -> DataFrame:
+    """The ``reported_items`` at midnight on each ``cutoff_day``, computed right away in one pass.
+
+    None of the days may be after the ledger's own cut-off.
+    """
+    payment_in, charge_in = (
+        [in_period(ledger.options.date_mode, to_moment(cutoff), side) for cutoff in days]
+        for side in SIDES
+    )
+    pairs = split_by_scenario(pair_entries(ledger), payment_in, charge_in)
+    last, look_back = max(days), (max(days) - min(days)).days
+    items = open_items(post(pairs, to_moment(last)), look_back=look_back, in_order=True)
+    return (
+        _per_scenario(materialize(_mark_reported(items, len(days), ())), len(days))
+        .selectExpr("*", f"array({', '.join(map(day, days))})[scenario] AS cutoff_day")
+        .withColumn("dias", F.expr(f"dias + datediff({day(last)}, cutoff_day)"))
+    )
 
 
 def pair_entries(ledger: Ledger) -> DataFrame:
@@ -53,23 +97,21 @@ def pair_entries(ledger: Ledger) -> DataFrame:
     )
 
 
-def split_by_scenario(pairs: DataFrame, payment_in: Sequence[str], charge_in: Sequence[str]) -> DataFrame:
+def split_by_scenario(
+    pairs: DataFrame, payment_in: Sequence[str], charge_in: Sequence[str]
+) -> DataFrame:
     """Set the ``scenarios`` in which each pair counts, from one test per scenario and side.
 
     A line pays its installment where both count, and is a debit where only the line does, so
     it can come out as two rows.
     """
-
-    def bits(tests: Sequence[str]) -> str:
-        return " + ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
-
-    if len(payment_in) > MOST_SCENARIOS:
-        raise ValueError(f"one pass holds at most {MOST_SCENARIOS} scenarios")
+    if len(payment_in) > _MOST_SCENARIOS:
+        raise ValueError(f"one pass holds at most {_MOST_SCENARIOS} scenarios")
     return (
         pairs.selectExpr(
             "* EXCEPT (debit, scenarios)",
-            f"{bits(charge_in)} AS charge_bits",
-            f"IF(tipo_mov = 'C', charge_bits, {bits(payment_in)}) AS own_bits",
+            f"{_bits(charge_in)} AS charge_bits",
+            f"IF(tipo_mov = 'C', charge_bits, {_bits(payment_in)}) AS own_bits",
         )
         .selectExpr("*", "explode(array(false, true)) AS debit")
         .selectExpr("*", "own_bits & IF(debit, ~charge_bits, charge_bits) AS scenarios")
@@ -77,17 +119,12 @@ def split_by_scenario(pairs: DataFrame, payment_in: Sequence[str], charge_in: Se
     )
 
 
-def per_scenario(items: DataFrame, count: int) -> DataFrame:
-    """One row per item and ``scenario``, numbered from 0, in which it counts."""
-    numbered = items.selectExpr("*", f"explode(sequence(0, {count - 1})) AS scenario")
-    return numbered.where("getbit(scenarios, scenario) = 1")
-
-
 def post(pairs: DataFrame, cutoff: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Each pair as an ``amount`` on a report line: the charge's line, or a debit's own.
 
     Payments on an installment without a value are not ``valued`` and have no ``dias``: they
-    lower the balance of its line but enter no bucket.
+    lower the balance of its line but enter no bucket. Every copy of a payment line counts against
+    every copy of its installment.
     """
     return pairs.selectExpr(
         *keep,
@@ -125,48 +162,62 @@ def open_items(
     )
 
 
-def report_lines(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The buckets and balances of every line whose net balance is not zero."""
-    return (
-        items.groupBy(*by, *LINE_KEY)
-        .agg(
-            *(total("amount", name, where=f"dias {span}") for name, span in BUCKETS.items()),
-            total("amount", "saldo", where="NOT debit"),
-            total("amount", "debito_por_aplicar", where="debit"),
-            total("amount", "saldo_aplicado"),
-        )
-        .where("saldo_aplicado != 0")
-    )
+def report_lines(items: DataFrame) -> DataFrame:
+    """The amounts of every line of one scenario whose net balance is not zero."""
+    amounts = (total("amount", name, where=test) for name, test in _SUMMED_ITEMS.items())
+    return items.groupBy(*LINE_KEY).agg(*amounts).where("saldo_aplicado != 0")
+
 
+def reported_items(items: DataFrame, scenarios: int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """Each item once per ``scenario`` whose report shows its line, ready to ``summarize``."""
+    return _per_scenario(_mark_reported(items, scenarios, by), scenarios)
 
-def ageing_lines(ledger: Ledger, in_order: bool = False) -> DataFrame:
-    """A ledger's ageing by ``LINE_KEY``, without names; see ``open_items`` for ``in_order``."""
-    postings = post(pair_entries(ledger), ledger.options.cutoff)
-    return report_lines(open_items(postings, in_order=in_order))
 
+def summarize(items: DataFrame, by: Sequence[str], amounts: Sequence[str] = AMOUNTS) -> DataFrame:
+    """What the report lines of each group add up to, and how many (``report_rows``) there are.
 
-def with_type_label(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    Summing ``reported_items`` touches a few amounts per row, where summing lines touches all.
+    """
+    return items.groupBy(*by).agg(
+        F.expr("count_if(opens_line) AS report_rows"),
+        *(total("amount", name, where=_SUMMED_ITEMS[name]) for name in amounts),
+    )
+
+
+def with_type_label(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add ``tipo_docto`` as the report shows it."""
     label = F.expr(type_label("tipo_docto_id", "tipo_docto"))
-    return with_document_type(lines, ledger.tables).withColumn("tipo_docto", label)
+    return with_document_type(lines, tables).withColumn("tipo_docto", label)
 
 
-def ageing(ledger: Ledger) -> DataFrame:
-    """A ledger's ageing report, in no order."""
-    return present(_with_names(ageing_lines(ledger), ledger), *REPORT_COLUMNS)
+def with_names(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add the type's label and the vendor. Joined last, names travel through no earlier shuffle."""
+    return with_vendor(with_type_label(lines, tables), tables)
 
 
-def sorted_ageing(ledger: Ledger) -> DataFrame:
-    """The report by company and vendor. The rest of the key lets a large vendor span tasks."""
-    lines = _with_names(ageing_lines(ledger, in_order=True), ledger)
-    return present(lines.orderBy(*LINE_KEY), *REPORT_COLUMNS)
+def _mark_reported(items: DataFrame, scenarios: int, by: Sequence[str]) -> DataFrame:
+    """Clear the scenarios in which a line nets to zero, and note those of its earlier items."""
+    line = f"PARTITION BY {', '.join([*by, *LINE_KEY])}"
+    earlier = f"{line} ORDER BY emp_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    unbalanced = _bits(
+        f"sum(IF(getbit(scenarios, {scenario}) = 1, amount, NULL)) OVER ({line}) != 0"
+        for scenario in range(scenarios)
+    )
+    return items.withColumns(
+        {
+            "scenarios": F.expr(f"scenarios & ({unbalanced})"),
+            "opened": F.expr(f"coalesce(bit_or(scenarios) OVER ({earlier}), 0)"),
+        }
+    )
 
 
-def line_totals(amounts: Sequence[str] = AMOUNTS) -> list[Column]:
-    """Aggregates that sum up report lines: ``report_rows`` and the amounts."""
-    return [F.expr("count(*) AS report_rows"), *map(total, amounts)]
+def _per_scenario(marked: DataFrame, scenarios: int) -> DataFrame:
+    return (
+        marked.selectExpr("*", f"explode(sequence(0, {scenarios - 1})) AS scenario")
+        .where("getbit(scenarios, scenario) = 1")
+        .selectExpr("*", "getbit(opened, scenario) = 0 AS opens_line")
+    )
 
 
-def _with_names(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Names are joined last, to the open lines, instead of travelling through every shuffle."""
-    return with_vendor(with_type_label(lines, ledger), ledger.tables)
+def _bits(tests: Iterable[str]) -> str:
+    return " + ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))

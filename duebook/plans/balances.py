@@ -10,20 +10,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.dates import days_after
 from duebook.functions.money import total
-from duebook.plans.ledger import Ledger
-
-# What identifies and describes a payment in a list of debits.
-DEBIT_COLUMNS = (
-    "emp_id",
-    "codigo_proveedor",
-    "proveedor",
-    "documento_id",
-    "documento",
-    "fecha",
-    "moneda_id",
-    "tipo_docto_id",
-    "tipo_docto",
-)
+from duebook.plans.ledger import DOCUMENT_COLUMNS, Ledger
 
 
 def net_installments(ledger: Ledger, **other_payments: str) -> DataFrame:
@@ -63,6 +50,6 @@ def debits(lines: DataFrame) -> DataFrame:
     """Unapplied lines as negative ``debitos``, per payment and ``origin``."""
     return (
         lines.selectExpr("*", "IF(cuota_id IS NULL, 'advance', 'unmatched') AS origin")
-        .groupBy("origin", *DEBIT_COLUMNS)
+        .groupBy("origin", *DOCUMENT_COLUMNS)
         .agg(total("-valor * copies", "debitos"))
     )

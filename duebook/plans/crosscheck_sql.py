@@ -105,26 +105,28 @@ def ledger_sql(
     date_mode: int = 0,
     only: str = "true",
     journals_of: int | None = None,
+    also: tuple[str, ...] = (),
 ) -> str:
-    """The ledger rows of all companies, with ``emp_id`` and the entry stamp ``entered``.
+    """The ledger rows of all companies, with ``emp_id`` and the columns in ``also``.
 
     ``only`` tests the header ``h``. With ``journals_of``, that company's journal dates are shown.
     """
     tested = {0: "dated", 1: "entered::DATE", 2: "enpo_fecha"}.get(date_mode, "NULL")
     shown = {0: "dated", 1: "entered"}.get(None if journals_of else date_mode, "enpo_fecha")
+    value = "valor_ext AS valor" if currency else "valor_local AS valor"
     return f"""
 WITH details AS (
     SELECT 'C' AS tipo_mov, v.cgpr_id AS documento_id, ctcg_id, ctcg_fecha, ctcg_num_cuota,
-           valor_local, valor_ext
+           valor_local, valor_ext, NULL AS pago_id
     FROM ({CHARGE_VALUATION_SQL}) v JOIN cxp_cuo_cargos USING (ctcg_id)
     UNION ALL
-    SELECT 'A', enab_id, ctcg_id, NULL, NULL, dtpa_val_pagado, dtpa_val_pagado_ext
+    SELECT 'A', enab_id, ctcg_id, NULL, NULL, dtpa_val_pagado, dtpa_val_pagado_ext, dtpa_id
     FROM cxp_det_pag_abonos JOIN cxp_enc_abonos USING (enab_id)
     JOIN ({COMPANY_CONTEXT_SQL}) USING (emp_id))
 SELECT h.emp_id, documento_id, codigo_proveedor, proveedor, tpdc_id AS tipo_docto_id,
        nullif(tpdc_descripcion, '') AS tipo_docto, ingreso_orden, documento, mon_id AS moneda_id,
        {shown} AS fecha, ctcg_fecha AS fecha_pago, tipo_mov, ctcg_id AS cuota_id,
-       ctcg_num_cuota AS num_cuota, {"valor_ext" if currency else "valor_local"} AS valor, entered
+       ctcg_num_cuota AS num_cuota, {", ".join([value, *also])}
 FROM ({HEADERS_SQL}) h
 JOIN details USING (tipo_mov, documento_id)
 JOIN cxp_tip_documentos USING (tpdc_id)
@@ -138,8 +140,7 @@ WHERE {tested} <= {cutoff} AND {f"localidad = {locality}" if locality else "true
 def movements_sql(cutoff: str = CUTOFF, **options: object) -> str:
     """The installment balances and debits of ``ledger_sql``."""
     return f"""
-WITH ledger AS MATERIALIZED (
-    SELECT * EXCLUDE (entered, num_cuota) FROM ({ledger_sql(cutoff, **options)})),
+WITH ledger AS MATERIALIZED ({ledger_sql(cutoff, **options)}),
 owed AS (SELECT * EXCLUDE (tipo_mov) FROM ledger WHERE tipo_mov = 'C'),
 paying AS (SELECT * EXCLUDE (tipo_mov) FROM ledger WHERE tipo_mov = 'A'),
 met AS (
@@ -177,7 +178,7 @@ WHERE saldo + debito_por_aplicar <> 0
 """
 
 
-LEDGER_ALL_COMPANIES_SQL = f"SELECT * EXCLUDE (entered) FROM ({ledger_sql()})"
+LEDGER_ALL_COMPANIES_SQL = ledger_sql()
 
 AGEING_ALL_COMPANIES_SQL = ageing_sql()
 
@@ -187,3 +188,12 @@ OPEN_INSTALLMENTS_SQL = f"""
 SELECT *, valor + pagado AS open_balance FROM ({AGEING_MOVEMENTS_SQL})
 WHERE origin = 'installment' AND valor + pagado > 0
 """
+
+AGEING_WITHOUT_REPEATS_SQL = f"""
+WITH single_lines AS (SELECT DISTINCT * FROM cxp_det_pag_abonos),
+single_settings AS (
+    SELECT DISTINCT ON (emp_id) * FROM cxp_configuraciones
+    ORDER BY coalesce(tpdc_car_dif_cam_id, 0))
+FROM (WITH cxp_det_pag_abonos AS (FROM single_lines), cxp_configuraciones AS (FROM single_settings)
+      FROM ({AGEING_ALL_COMPANIES_SQL}))
+"""

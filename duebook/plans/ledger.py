@@ -35,6 +35,19 @@ LEDGER_COLUMNS = {
     "valor": "DECIMAL(38, 2)",
 }
 
+# What identifies and describes the document that an entry belongs to.
+DOCUMENT_COLUMNS = (
+    "emp_id",
+    "codigo_proveedor",
+    "proveedor",
+    "documento_id",
+    "documento",
+    "fecha",
+    "moneda_id",
+    "tipo_docto_id",
+    "tipo_docto",
+)
+
 # A vendor's account with one company.
 ACCOUNT = ("emp_id", "codigo_proveedor")
 
@@ -106,6 +119,7 @@ class Ledger:
             *_SHARED_COLUMNS,
             "ctcg_fecha AS fecha_pago",
             "ctcg_num_cuota AS num_cuota",
+            "CAST(NULL AS BIGINT) AS pago_id",
             "setups * setups AS copies",
             f"valor_{self._book} AS valor",
             "valor_local",
@@ -126,6 +140,7 @@ class Ledger:
             *_SHARED_COLUMNS,
             "CAST(NULL AS TIMESTAMP_NTZ) AS fecha_pago",
             "CAST(NULL AS INT) AS num_cuota",
+            "dtpa_id AS pago_id",
             "setups * setups AS copies",
             f"{'dtpa_val_pagado' if self._book == 'local' else 'dtpa_val_pagado_ext'} AS valor",
             "dtpa_val_pagado AS valor_local",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from duebook.plans.crosscheck_sql import (
     AGEING_ALL_COMPANIES_SQL,
     AGEING_MOVEMENTS_SQL,
+    AGEING_WITHOUT_REPEATS_SQL,
     AMOUNT_SUMS,
     CUTOFF,
     INSTALLMENT_VALUES_SQL,
@@ -30,10 +31,26 @@ SELECT dtpa_id, enab_id, ctcg_id, emp_id, pro_id, mon_id,
 FROM ({LINES_IN_FORCE_SQL}) LEFT JOIN con_enc_polizas USING (enpo_id, emp_id)
 """
 
-LEDGER_AS_OF_SQL = f"SELECT * EXCLUDE (emp_id, entered) FROM ({ledger_sql(only='h.emp_id = 100')})"
+LEDGER_AS_OF_SQL = f"SELECT * EXCLUDE (emp_id) FROM ({ledger_sql(only='h.emp_id = 100')})"
+
+_BOTH_SIDES_SQL = f"""
+SELECT emp_id, codigo_proveedor, proveedor, documento_id, documento, fecha, moneda_id,
+       tipo_docto_id, tipo_docto, cuota_id, valor_local, valor_ext,
+       ingreso_orden, num_cuota, fecha_pago, pago_id, tipo_mov
+FROM ({ledger_sql(also=("valor_local", "valor_ext", "pago_id"))})
+"""
+
+CHARGES_AS_OF_SQL = f"""
+SELECT * EXCLUDE (pago_id, tipo_mov) FROM ({_BOTH_SIDES_SQL}) WHERE tipo_mov = 'C'
+"""
+
+PAYMENTS_AS_OF_SQL = f"""
+SELECT * EXCLUDE (ingreso_orden, num_cuota, fecha_pago, tipo_mov)
+FROM ({_BOTH_SIDES_SQL}) WHERE tipo_mov = 'A'
+"""
 
 LEDGER_SQL_FUNCTION_SQL = f"""
-SELECT * EXCLUDE (emp_id, entered)
+SELECT * EXCLUDE (emp_id)
 FROM ({ledger_sql(locality=2, currency=1, date_mode=2, only="h.emp_id = 100")})
 """
 
@@ -72,6 +89,15 @@ AGEING_REPORT_MEMBER_LISTS_SQL = ageing_sql(
         SELECT pro_id FROM gen_proveedores JOIN gen_entidades USING (ent_id) WHERE ent_genero = 0)"""
 )
 
+AGEING_REPORT_REPAIRED_SQL = f"""
+SELECT r.* REPLACE (
+    if(ent_genero = 0, proveedor, nullif(concat_ws(
+        ' ', nullif(ent_apellido1, ''), nullif(ent_nombre1, ''), nullif(ent_nombre2, '')), ''))
+    AS proveedor)
+FROM ({AGEING_WITHOUT_REPEATS_SQL}) r
+JOIN gen_proveedores ON pro_id = codigo_proveedor JOIN gen_entidades USING (ent_id)
+"""
+
 INSTALLMENT_BALANCES_SQL = f"""
 SELECT cuota_id, * EXCLUDE (origin, cuota_id, debitos)
 FROM ({AGEING_MOVEMENTS_SQL}) WHERE origin = 'installment'

@@ -18,10 +18,12 @@ from duebook.options import (
     Moment,
     to_moment,
 )
-from duebook.plans.ledger import LEDGER_COLUMNS, Ledger
+from duebook.plans.ledger import DOCUMENT_COLUMNS, LEDGER_COLUMNS, Ledger
 from duebook.plans.sql_function import LEDGER_FUNCTION, register_ledger_function
 from duebook.sources.tables import Source, Tables
 
+_SIDE_COLUMNS = (*DOCUMENT_COLUMNS, "cuota_id", "valor_local", "valor_ext")
+
 
 def ledger_as_of(
     spark: SparkSession,
@@ -56,6 +58,28 @@ def ledger_as_of(
     return spread_sort(rows, F.asc_nulls_last("cuota_id"), F.desc("tipo_mov"), F.desc("fecha"))
 
 
+def charges_as_of(
+    spark: SparkSession,
+    source: Source,
+    cutoff: Moment = PERIOD_END,
+    date_mode: int = DateMode.DOCUMENT,
+) -> DataFrame:
+    """The charge side of every company's ledger, with both currencies beside each other."""
+    rows = Ledger.at(spark, source, cutoff, date_mode=date_mode).rows.where("tipo_mov = 'C'")
+    return present(rows, *_SIDE_COLUMNS, "ingreso_orden", "num_cuota", "fecha_pago")
+
+
+def payments_as_of(
+    spark: SparkSession,
+    source: Source,
+    cutoff: Moment = PERIOD_END,
+    date_mode: int = DateMode.DOCUMENT,
+) -> DataFrame:
+    """The payment side of every company's ledger, in both currencies and with each line's id."""
+    rows = Ledger.at(spark, source, cutoff, date_mode=date_mode).rows.where("tipo_mov = 'A'")
+    return present(rows, *_SIDE_COLUMNS, "pago_id")
+
+
 def ledger_sql_function(
     spark: SparkSession,
     source: Source,

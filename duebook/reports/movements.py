@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.money import present
 from duebook.options import PERIOD_END, Moment
-from duebook.plans.balances import DEBIT_COLUMNS, debits, net_installments, unapplied_lines
-from duebook.plans.ledger import Ledger
+from duebook.plans.balances import debits, net_installments, unapplied_lines
+from duebook.plans.ledger import DOCUMENT_COLUMNS, Ledger
 from duebook.sources.tables import Source
 
 _DESCRIPTION = (
@@ -42,13 +42,13 @@ def unmatched_payments(
     Such an installment is unknown, another company's, or on a charge that is later or dropped.
     """
     lines = unapplied_lines(Ledger.at(spark, source, cutoff)).where("cuota_id IS NOT NULL")
-    return present(debits(lines), *DEBIT_COLUMNS, "debitos")
+    return present(debits(lines), *DOCUMENT_COLUMNS, "debitos")
 
 
 def advance_payments(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
     """What each payment paid without naming an installment."""
     lines = Ledger.at(spark, source, cutoff).payments.where("cuota_id IS NULL")
-    return present(debits(lines), *DEBIT_COLUMNS, "debitos")
+    return present(debits(lines), *DOCUMENT_COLUMNS, "debitos")
 
 
 def ageing_movements(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:

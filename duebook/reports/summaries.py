@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import present, ratio, total
 from duebook.options import PERIOD_END, Currency, Moment
-from duebook.plans.ageing import AMOUNTS, ageing_lines, line_totals, with_type_label
+from duebook.plans.ageing import AMOUNTS, items_of, reported_items, summarize, with_names
 from duebook.plans.balances import open_installments
 from duebook.plans.ledger import ACCOUNT, Ledger
 from duebook.plans.master_data import with_vendor
@@ -18,7 +18,7 @@ from duebook.sources.tables import Source
 def ageing_by_vendor(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
     """The summary ageing report: the lines of each company and vendor added up."""
     ledger = Ledger.at(spark, source, cutoff)
-    accounts = with_vendor(ageing_lines(ledger).groupBy(*ACCOUNT).agg(*line_totals()), ledger.tables)
+    accounts = with_vendor(summarize(reported_items(items_of(ledger)), ACCOUNT), ledger.tables)
     return present(accounts, *ACCOUNT, "proveedor", "report_rows", *AMOUNTS)
 
 
@@ -28,14 +28,19 @@ def ageing_subtotals(spark: SparkSession, source: Source, cutoff: Moment = PERIO
     There is no grand total, because the companies keep different currencies.
     """
     ledger = Ledger.at(spark, source, cutoff)
-    by_type = ageing_lines(ledger).groupBy(*ACCOUNT, "tipo_docto_id").agg(*map(total, AMOUNTS))
+    by_type = summarize(reported_items(items_of(ledger)), [*ACCOUNT, "tipo_docto_id"])
     levels = ["emp_id", "vendor_country", "tipo_docto"]
+    # Above the level of types, a vendor is counted under its first type: one row per type here.
+    first_type = f"min(tipo_docto_id) OVER (PARTITION BY {', '.join(ACCOUNT)})"
     subtotals = (
-        with_vendor(with_type_label(by_type, ledger), ledger.tables)
+        with_names(by_type, ledger.tables)
+        .selectExpr("*", f"tipo_docto_id = {first_type} AS counted_here")
+        .groupBy(levels)
+        .agg(total("1", "vendors"), total("1", "new", where="counted_here"), *map(total, AMOUNTS))
         .groupingSets([levels[:1], levels[:2], levels], *levels)
         .agg(
             F.expr("2 - bit_count(grouping_id()) AS depth"),
-            F.expr("count(DISTINCT codigo_proveedor) AS vendor_count"),
+            F.expr("IF(grouping_id() = 0, sum(vendors), sum(new)) AS vendor_count"),
             *map(total, AMOUNTS),
         )
     )
@@ -51,7 +56,7 @@ def entity_group_exposure(
     amounts = ("vencido_total", "vencer_total", "debito_por_aplicar", "saldo_aplicado")
     party = ("ent_id", "moneda_ext_id")
     currencies = ledger.tables[COMPANIES].selectExpr("emp_id", "mon_id_e AS moneda_ext_id")
-    accounts = ageing_lines(ledger).groupBy(*ACCOUNT).agg(*map(total, amounts))
+    accounts = summarize(reported_items(items_of(ledger)), ACCOUNT, amounts)
     # A vendor is counted under the first company that deals with it: one row per company here.
     first_company = "min(emp_id) OVER (PARTITION BY codigo_proveedor, moneda_ext_id)"
     exposure = (

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # One vendor or one installment can hold a large share of all rows. By default Spark leaves such
 # a join partition whole if splitting it would cost a further shuffle; here that price is worth it.
 _REQUIRED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Join without sorting where every partition has been measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs share most of their stages; let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,7 +40,12 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def side_by_side[Item, Result](
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
     """Run a Spark job per item concurrently, so that one fills the cores another leaves idle."""

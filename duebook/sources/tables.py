@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.session import prepare
 from duebook.sources.schemas import SCHEMAS
 
+# By default Spark skips a new file whose time stamp is a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 class Tables:
     """The source tables by name, each with its declared schema.
@@ -60,10 +63,11 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that arrive at its path."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+        )
         # A file stream takes a plain path for a folder, but a pattern may also match one file.
-        pattern = self._path("{" + name + "}")
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.parquet(self._path("{" + name + "}"))
 
     def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
         """The same tables, with ``frames`` in place of those of their names."""
@@ -75,7 +79,8 @@ class Tables:
         return f"{self._folder}/{name}.parquet"
 
 
-type Source = str | os.PathLike | Tables
+# What a job takes as its ``source``: a folder of Parquet tables, or ``Tables``.
+Source = str | os.PathLike | Tables
 
 
 def qualified_name(table: str, namespaces: Mapping[str, str] | None) -> str:

@@ -90,9 +90,9 @@ def with_outcome(tables: Tables, name: str) -> DataFrame:
     orphan = " OR ".join(
         f"({column} IS NOT NULL AND found_{column} IS NULL)" for column in _MUST_RESOLVE[name]
     )
-    judged = rows.selectExpr(
+    checked = rows.selectExpr(
         *SCHEMAS[name].names,
         f"CASE WHEN {missing} THEN 'missing' WHEN {orphan} THEN 'orphan'"
         f" ELSE '{ACCEPTED}' END AS outcome",
     )
-    return judged if copies is None else judged.union(copies.selectExpr("*", "'repeat'"))
+    return checked if copies is None else checked.union(copies.selectExpr("*", "'repeat'"))

@@ -1,13 +1,15 @@
-"""Sets of charges and payments that settle one another."""
+"""What settles what: sets of documents, and payments between the companies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import month_start
+from duebook.functions.money import present, total
 from duebook.operators.components import connected_components, links_through
 from duebook.operators.joins import lookup
-from duebook.plans.documents import payment_headers
+from duebook.plans.documents import lines_with_charge, payment_headers
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES
 from duebook.sources.tables import Source, Tables
 from duebook.storage.scratch import materialize
@@ -42,3 +44,23 @@ def clearing_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("count_if(tipo_mov = 'A') AS group_payments"),
     )
     return lookup(documents, groups, ["component"]).drop("node", "component")
+
+
+def intercompany_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """What each company paid per month on another's charges, to be recharged to that one.
+
+    The ageing shows these as the payer's debits while the other's installments stay open.
+    Amounts are in the payer's two currencies.
+    """
+    tables = Tables.of(spark, source)
+    months = (
+        lines_with_charge(tables, tables[CHARGES])
+        .where("emp_id != charge_emp_id")
+        .groupBy("emp_id", "charge_emp_id", F.expr(f"{month_start('enab_fecha')} AS month_start"))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            total("dtpa_val_pagado", "paid_local"),
+            total("dtpa_val_pagado_ext", "paid_foreign"),
+        )
+    )
+    return present(months, "*")

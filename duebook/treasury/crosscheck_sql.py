@@ -103,3 +103,12 @@ FROM (SELECT emp_id, date_trunc('month', enab_fecha)::DATE AS month_start, c.mon
       WHERE c.mon_id <> e.mon_id)
 WHERE difference IS NOT NULL AND month_start IS NOT NULL GROUP BY ALL
 """
+
+INTERCOMPANY_PAYMENTS_SQL = f"""
+SELECT p.emp_id, c.emp_id AS charge_emp_id, date_trunc('month', enab_fecha)::DATE AS month_start,
+       count(*) AS line_count, coalesce(sum(dtpa_val_pagado), 0) AS paid_local,
+       coalesce(sum(dtpa_val_pagado_ext), 0) AS paid_foreign
+FROM ({LINES_IN_FORCE_SQL}) p JOIN cxp_cuo_cargos USING (ctcg_id)
+JOIN cxp_cargos_prov c USING (cgpr_id)
+WHERE p.emp_id <> c.emp_id GROUP BY ALL
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -42,6 +44,13 @@ def ask_duckdb(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after ``collect``, as adaptive execution ran it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict[str, Any]]:
     """A result as a list of dictionaries, in its own order."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

@@ -15,7 +15,7 @@ from duebook.close.incremental import (
     vendor_balance_upsert,
 )
 from duebook.close.snapshots import ageing_month_end_snapshots
-from duebook.plans.ageing import REPORT_KEY, ageing
+from duebook.plans.ageing import REPORT_KEY, sorted_ageing
 from duebook.plans.crosscheck_sql import AGEING_ALL_COMPANIES_SQL
 from duebook.sources import schemas
 from duebook.storage.published import KeyedTable, PartitionedTable
@@ -61,7 +61,7 @@ def test_a_refresh_leaves_the_new_report_however_often_it_is_applied(spark, odd,
     september = ask_duckdb(odd, AGEING_ALL_COMPANIES_SQL)
     ageing_report_refresh(spark, odd, str(tmp_path))
     assert_same(table.read(), september)
-    reports = (ageing(Ledger.at(spark, odd, cutoff)) for cutoff in ("31/8/2024", "30/9/2024"))
+    reports = (sorted_ageing(Ledger.at(spark, odd, cutoff)) for cutoff in ("31/8/2024", "30/9/2024"))
     apply_report_changes(table, report_changes(*reports))
     assert ageing_report_refresh(spark, odd, str(tmp_path)).isEmpty()
     assert_same(table.read(), september)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duebook.jobs import JOBS
 from duebook.sources.schemas import SCHEMAS
-from tests.support import ask_duckdb, assert_same, write_tables
+from tests.support import ask_duckdb, assert_same, plan_of, write_tables
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
@@ -16,6 +18,7 @@ STATEMENTS = {
     for name, statement in vars(import_module(f"duebook.{package}.crosscheck_sql")).items()
     if name.removesuffix("_SQL").lower() in JOBS
 }
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Exchange SinglePartition|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +34,14 @@ def test_job_agrees_with_its_statement(spark, books, job):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables(spark, empty, job):
-    links = 16 if job == "broken_references" else 0
-    assert len(JOBS[job](spark, empty).collect()) == links
+def test_job_runs_on_empty_tables_with_keyed_joins_only(spark, empty, job, monkeypatch):
+    plans, write = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(plan_of(rows))
+        write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    result = JOBS[job](spark, empty)
+    assert not UNSCALABLE.search("".join([*plans, plan_of(result)]))
+    assert len(result.collect()) == (16 if job == "broken_references" else 0)
