@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--source", required=True, help="folder of the source tables")
-        command.add_argument("--output", help="new folder for the result; without it rows are shown")
+        command.add_argument("--output", help="new folder for the result; default: show some rows")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(

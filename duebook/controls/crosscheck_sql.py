@@ -109,7 +109,8 @@ WHERE reason IS NOT NULL
 BROKEN_REFERENCES_SQL = "UNION ALL".join(
     f"""
 SELECT '{table}' AS child_table, '{column}' AS child_column, count(*) AS row_count,
-       count(*) - count(c.{column}) AS null_rows, count(c.{column}) - count(p.{column}) AS orphan_rows,
+       count(*) - count(c.{column}) AS null_rows,
+       count(c.{column}) - count(p.{column}) AS orphan_rows,
        count(DISTINCT c.{column}) - count(DISTINCT p.{column}) AS orphan_ids
 FROM {table} c LEFT JOIN {PARENTS[column]} p ON p.{column} = c.{column}
 """
@@ -145,7 +146,7 @@ SELECT cgpr_id, lag(cgpr_id) OVER alike AS earlier_cgpr_id, emp_id, pro_id, tota
        (cgpr_fecha::DATE - lag(cgpr_fecha::DATE) OVER alike)::INT AS days_apart,
        coalesce(cgpr_correlativo = lag(cgpr_correlativo) OVER alike, false) AS same_number
 FROM cxp_cargos_prov
-JOIN (SELECT cgpr_id, coalesce(sum(ctcg_val_capital), 0) + coalesce(sum(ctcg_iva_capital), 0) AS total
+JOIN (SELECT cgpr_id, sum(coalesce(ctcg_val_capital, 0) + coalesce(ctcg_iva_capital, 0)) AS total
       FROM cxp_cuo_cargos GROUP BY ALL) USING (cgpr_id)
 WHERE total > 0 AND COLUMNS(['emp_id', 'pro_id', 'mon_id', 'cgpr_fecha']) IS NOT NULL
 WINDOW alike AS (PARTITION BY emp_id, pro_id, mon_id, total ORDER BY cgpr_fecha, cgpr_id)
@@ -187,12 +188,14 @@ WHERE other_company OR other_vendor OR other_currency OR before_charge
 
 PAYMENT_NUMBER_GAPS_SQL = """
 WITH used AS (
-    SELECT emp_id, tpdc_id, coalesce(enab_serie, '') AS serie, enab_correlativo AS n, count(*) AS uses
+    SELECT emp_id, tpdc_id, coalesce(enab_serie, '') AS serie, enab_correlativo AS n,
+           count(*) AS uses
     FROM cxp_enc_abonos
     WHERE emp_id IS NOT NULL AND tpdc_id IS NOT NULL AND enab_correlativo IS NOT NULL GROUP BY ALL)
 SELECT emp_id, tpdc_id, serie, n + 1 AS first_number, following_n - 1 AS last_number,
        'gap' AS finding, 0::BIGINT AS payment_count
-FROM (SELECT *, lead(n) OVER (PARTITION BY emp_id, tpdc_id, serie ORDER BY n) AS following_n FROM used)
+FROM (SELECT *, lead(n) OVER (PARTITION BY emp_id, tpdc_id, serie ORDER BY n) AS following_n
+      FROM used)
 WHERE following_n - 1 > n
 UNION ALL
 SELECT emp_id, tpdc_id, serie, n, n, 'reused', uses FROM used WHERE uses > 1

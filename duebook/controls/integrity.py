@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.functions.money import present, total
 from duebook.operators.joins import broadcast_if_small
@@ -17,20 +16,27 @@ from duebook.sources import schemas
 from duebook.sources.repairs import without_repeats
 from duebook.sources.tables import Source, Tables
 
+# Why a document is dropped, in order of precedence, and the column that is null in that case.
+_DROP_REASONS = {
+    "company": f"has_{schemas.COMPANIES}",
+    "city": f"has_{schemas.CITIES}",
+    "department": f"has_{schemas.DEPARTMENTS}",
+    "type": f"has_{schemas.DOCUMENT_TYPES}",
+    "vendor": f"has_{schemas.VENDORS}",
+    "entity": f"has_{schemas.PARTIES}",
+    "no_lines": "has_lines",
+    "no_date": "dated_at",
+}
+
+# Links and parents travel through the shuffles as their positions in these lists.
+_LINKS = [(table, column) for table, columns in schemas.LINKS.items() for column in columns]
+_PARENT_KEYS = sorted({column for _, column in _LINKS})
+
 
 def dropped_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The charges and payments in force that no ledger will show, with the first cause."""
     tables = Tables.of(spark, source)
-
-    def chain(first: str, *others: str) -> DataFrame:
-        """A table's ids with a ``has_`` flag for it and for each parent that they lead to."""
-        found = tables[first].selectExpr("*", f"true AS has_{first}")
-        for name in others:
-            parent = tables[name].selectExpr("*", f"true AS has_{name}")
-            found = found.join(parent, schemas.key_of(name), "left")
-        flags = found.select(schemas.key_of(first), *(f"has_{name}" for name in (first, *others)))
-        return broadcast_if_small(flags, [tables[name] for name in (first, *others)])
-
+    companies = _presence(tables, schemas.COMPANIES, schemas.CITIES, schemas.DEPARTMENTS)
     with_lines = (
         tables[schemas.INSTALLMENTS]
         .selectExpr("'C' AS tipo_mov", "cgpr_id AS documento_id")
@@ -38,22 +44,12 @@ def dropped_documents(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
         .selectExpr("*", "true AS has_lines")
     )
-    needs = {
-        "company": f"has_{schemas.COMPANIES}",
-        "city": f"has_{schemas.CITIES}",
-        "department": f"has_{schemas.DEPARTMENTS}",
-        "type": f"has_{schemas.DOCUMENT_TYPES}",
-        "vendor": f"has_{schemas.VENDORS}",
-        "entity": f"has_{schemas.PARTIES}",
-        "no_lines": "has_lines",
-        "no_date": "dated_at",
-    }
-    reasons = " ".join(f"WHEN {need} IS NULL THEN '{reason}'" for reason, need in needs.items())
+    reasons = " ".join(f"WHEN {need} IS NULL THEN '{why}'" for why, need in _DROP_REASONS.items())
     return (
         all_headers(tables)
-        .join(chain(schemas.COMPANIES, schemas.CITIES, schemas.DEPARTMENTS), "emp_id", "left")
-        .join(chain(schemas.DOCUMENT_TYPES), "tpdc_id", "left")
-        .join(chain(schemas.VENDORS, schemas.PARTIES), "pro_id", "left")
+        .join(companies, "emp_id", "left")
+        .join(_presence(tables, schemas.DOCUMENT_TYPES), "tpdc_id", "left")
+        .join(_presence(tables, schemas.VENDORS, schemas.PARTIES), "pro_id", "left")
         .join(with_lines, ["tipo_mov", "documento_id"], "left")
         .selectExpr("tipo_mov", "documento_id", "emp_id", "pro_id", f"CASE {reasons} END AS reason")
         .where("reason IS NOT NULL")
@@ -66,26 +62,13 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     Each table is read once and reduced to counts per id, which meet all parent ids in one join.
     """
     tables = Tables.of(spark, source)
-    links = [(table, column) for table, columns in schemas.LINKS.items() for column in columns]
-    parents = sorted({column for _, column in links})
-
-    def ids_in(table: str) -> DataFrame:
-        cells = [
-            f"{links.index((table, column))}, {parents.index(column)}, {column}"
-            for column in schemas.LINKS[table]
-        ]
-        return tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (link, parent, id)")
-
-    def ids_of(column: str) -> DataFrame:
-        parent = tables[schemas.PARENTS[column]]
-        return parent.selectExpr(f"{parents.index(column)} AS parent", f"{column} AS id", "true AS found")
-
+    used = reduce(DataFrame.union, (_ids_used(tables, table) for table in schemas.LINKS))
+    known = reduce(DataFrame.union, (_ids_known(tables, key) for key in _PARENT_KEYS))
     orphan = "id IS NOT NULL AND found IS NULL"
     counts = (
-        reduce(DataFrame.union, map(ids_in, schemas.LINKS))
-        .groupBy("link", "parent", "id")
+        used.groupBy("link", "parent", "id")
         .count()
-        .join(reduce(DataFrame.union, map(ids_of, parents)), ["parent", "id"], "left")
+        .join(known, ["parent", "id"], "left")
         .groupBy("link")
         .agg(
             total("count", "row_count"),
@@ -94,12 +77,14 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
             total("1", "orphan_ids", where=orphan),
         )
     )
-    names = ", ".join(f"({number}, '{table}', '{column}')" for number, (table, column) in enumerate(links))
+    names = ", ".join(repr((number, *link)) for number, link in enumerate(_LINKS))
     every_link = spark.sql(f"VALUES {names} AS links(link, child_table, child_column)")
     return every_link.join(counts, "link", "left").drop("link").fillna(0)
 
 
-def repeat_distortion(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
+def repeat_distortion(
+    spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
+) -> DataFrame:
     """How far repeated settings and payment lines move each company's reported balance."""
     tables = Tables.of(spark, source)
 
@@ -121,3 +106,27 @@ def repeat_distortion(spark: SparkSession, source: Source, cutoff: Moment = PERI
         "coalesce(as_repaired, 0) AS repaired",
         "reported - repaired AS distortion",
     )
+
+
+def _presence(tables: Tables, *chain: str) -> DataFrame:
+    """The first table's ids, with a ``has_`` flag for it and for each parent they lead on to."""
+    flagged = {name: tables[name].selectExpr("*", f"true AS has_{name}") for name in chain}
+    found = flagged[chain[0]]
+    for parent in chain[1:]:
+        found = found.join(flagged[parent], schemas.key_of(parent), "left")
+    flags = found.select(schemas.key_of(chain[0]), *(f"has_{name}" for name in chain))
+    return broadcast_if_small(flags, [tables[name] for name in chain])
+
+
+def _ids_used(tables: Tables, table: str) -> DataFrame:
+    keys = schemas.LINKS[table]
+    cells = ", ".join(
+        f"{_LINKS.index((table, key))}, {_PARENT_KEYS.index(key)}, {key}" for key in keys
+    )
+    return tables[table].selectExpr(f"stack({len(keys)}, {cells}) AS (link, parent, id)")
+
+
+def _ids_known(tables: Tables, key: str) -> DataFrame:
+    return tables[schemas.PARENTS[key]].selectExpr(
+        f"{_PARENT_KEYS.index(key)} AS parent", f"{key} AS id", "true AS found"
+    )

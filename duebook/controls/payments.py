@@ -93,7 +93,9 @@ def voided_payments_not_reissued(spark: SparkSession, source: Source) -> DataFra
         .join(tables[PAYMENTS].where("enab_anulado = 1"), "enab_id")
         .dropDuplicates(["dtpa_id"])
     )
-    latest = settling_lines(tables).groupBy("ctcg_id").agg(F.expr("max(enab_fecha) AS last_paid_at"))
+    latest = (
+        settling_lines(tables).groupBy("ctcg_id").agg(F.expr("max(enab_fecha) AS last_paid_at"))
+    )
     return present(
         lookup(voided, latest, ["ctcg_id"], "left"),
         "dtpa_id",

@@ -36,7 +36,10 @@ def ageing_option_totals(
     amounts = ("vencido_total", "vencer_total", "saldo", "debito_por_aplicar", "saldo_aplicado")
     options = ["local_ext", *_VARIANT]
     payment_in, charge_in = (
-        [f"{side}fecha IS NOT NULL AND {code} IN ({Locality.ALL}, {side}localidad)" for code in Locality]
+        [
+            f"{side}fecha IS NOT NULL AND {code} IN ({Locality.ALL}, {side}localidad)"
+            for code in Locality
+        ]
         for side in ageing.SIDES
     )
     pairs = ageing.split_by_scenario(_restated_pairs(ledger), payment_in, charge_in)
@@ -125,7 +128,9 @@ def journal_subledger_totals(
     """How many charges and payments stand behind each journal, and what they add up to."""
     tables = Tables.of(spark, source)
     journal = ["enpo_id", "emp_id"]
-    headers = all_headers(tables).selectExpr(*journal, "tipo_mov", "1 AS documents", "NULL AS amount")
+    headers = all_headers(tables).selectExpr(
+        *journal, "tipo_mov", "1 AS documents", "NULL AS amount"
+    )
     installments = valued_installments(tables).selectExpr(*journal, "'C'", "0", "valor_local")
     lines = lines_in_force(tables).selectExpr(*journal, "'A'", "0", "dtpa_val_pagado")
     totals = (

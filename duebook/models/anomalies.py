@@ -36,48 +36,56 @@ def unusual_charges(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.of(spark, source)
     identity = ("cgpr_id", "emp_id", "pro_id", "mon_id", "total")
+    traits = (f"{trait} AS {name}" for name, trait in _TRAITS.items())
     charges = materialize(
         tables[CHARGES]
         .join(tables[VENDORS], "pro_id", "left")
         .join(charge_totals(tables), "cgpr_id", "left")
-        .selectExpr(*identity, "pais_id", *(f"{trait} AS {name}" for name, trait in _TRAITS.items()))
+        .selectExpr(*identity, "pais_id", *traits)
     )
     compared = charges
     for group, name in (("pro_id", "own"), ("pais_id", "peers")):
         compared = lookup(compared, _profiles(charges, group, name), [group, "mon_id"])
 
-    def expected(trait: str) -> str:
-        others = f"own.{trait}_sum - {trait} + try_divide(peers.{trait}_sum, peers.{trait}_count)"
-        return f"try_divide({others}, own.{trait}_count)"
-
-    def deviation(trait: str) -> str:
-        """Surprise under Student's t with four degrees of freedom."""
-        variance = f"{expected(f'{trait}_squared')} - pow({expected(trait)}, 2) + {_LEAST_VARIANCE}D"
-        return f"2.5D * log1p(pow({trait} - {expected(trait)}, 2) / ({variance}) / 4)"
-
     surprises = {
-        "amount": deviation("size"),
-        "term": deviation("term"),
+        "amount": _deviation("size"),
+        "term": _deviation("term"),
         "currency": "-ln((own.charges - 1 + peers.charges / peers.overall) / own.overall)",
-        "entry_time": f"-ln(1 - abs(off_hours - {expected('off_hours')}))",
+        "entry_time": f"-ln(1 - abs(off_hours - {_expected('off_hours')}))",
     }
     parts = [f"{name}_surprise" for name in surprises]
     named = (f"named_struct('size', {name}_surprise, 'name', '{name}')" for name in surprises)
+    # What cannot be measured is null, and counts as no surprise.
     scored = compared.selectExpr(
         *identity,
-        *(f"round(greatest({value}, 0), 6) AS {name}_surprise" for name, value in surprises.items()),
-    ).selectExpr(
-        "*", f"{' + '.join(parts)} AS score", f"greatest({', '.join(named)}).name AS reason"
+        *(f"round(greatest({size}, 0), 6) AS {name}_surprise" for name, size in surprises.items()),
+        f"{' + '.join(parts)} AS score",
+        f"greatest({', '.join(named)}).name AS reason",
     )
     ranked = running_totals(scored, ["emp_id"], ["-score", "cgpr_id"], place="1")
-    return present(ranked, *identity, *parts, "score", "reason", "place")
+    return present(ranked, *scored.columns, "place")
 
 
 def _profiles(charges: DataFrame, group: str, name: str) -> DataFrame:
     """Sums and counts of the traits per ``group`` and currency, as the struct ``name``."""
     sums = charges.groupBy(group, "mon_id").agg(
         F.expr("count(*) AS charges"),
-        *(F.expr(f"{how}({trait}) AS {trait}_{how}") for trait in _TRAITS for how in ("sum", "count")),
+        *(F.expr(f"sum({trait}) AS {trait}_sum") for trait in _TRAITS),
+        *(F.expr(f"count({trait}) AS {trait}_count") for trait in _TRAITS),
     )
     overall = charges.groupBy(group).agg(F.expr("count(*) AS overall"))
-    return materialize(lookup(sums, overall, [group]).selectExpr(group, "mon_id", f"struct(*) AS {name}"))
+    profiles = lookup(sums, overall, [group]).selectExpr(group, "mon_id", f"struct(*) AS {name}")
+    return materialize(profiles)
+
+
+def _expected(trait: str) -> str:
+    """The vendor's mean of a trait, with the peers' mean in place of the charge's own value."""
+    peers = f"try_divide(peers.{trait}_sum, peers.{trait}_count)"
+    return f"try_divide(own.{trait}_sum - {trait} + {peers}, own.{trait}_count)"
+
+
+def _deviation(trait: str) -> str:
+    """A trait's surprise under Student's t with four degrees of freedom."""
+    mean, mean_square = _expected(trait), _expected(f"{trait}_squared")
+    variance = f"{mean_square} - pow({mean}, 2) + {_LEAST_VARIANCE}D"
+    return f"2.5D * log1p(pow({trait} - {mean}, 2) / ({variance}) / 4)"

@@ -42,7 +42,8 @@ def vendor_segments(
             KMeans(k=segments, seed=seed, maxIter=50, tol=0.02),
         ]
     ).fit(vendors)
-    volumes = [(centre[0], cluster) for cluster, centre in enumerate(model.stages[-1].clusterCenters())]
+    centres = model.stages[-1].clusterCenters()
+    volumes = [(centre[0], cluster) for cluster, centre in enumerate(centres)]
     numbers = ", ".join(str(sorted(volumes).index(volume)) for volume in volumes)
     return model.transform(vendors).selectExpr(
         *vendors.columns, f"array({numbers})[prediction] AS segment"

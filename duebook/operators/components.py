@@ -42,7 +42,9 @@ def connected_components(links: DataFrame, links_per_block: int = 1_000_000) ->
     while not remaining.isEmpty():
         renaming = materialize(_first_nearby(remaining, len(renamings), links_per_block))
         renamings.append(renaming)
-        renamed = remaining.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
+        renamed = remaining
+        for end in ("a", "b"):
+            renamed = renamed.join(renaming.toDF(end, f"new_{end}"), end)
         remaining = _stored(renamed.selectExpr("new_a AS a", "new_b AS b"))
     if not renamings:
         return remaining.toDF("node", "component")

@@ -19,5 +19,7 @@ def split_copies(rows: DataFrame, copies_per_task: int = 100_000) -> tuple[DataF
     lots = counted.where("count > 1").selectExpr(
         "*", f"explode(sequence(2L, count, {copies_per_task}L)) AS _lot"
     )
-    further = fan_out(lots, *lots.columns).selectExpr("*", f"explode(sequence(_lot, {last_of_lot}))")
+    further = fan_out(lots, *lots.columns).selectExpr(
+        "*", f"explode(sequence(_lot, {last_of_lot}))"
+    )
     return counted.select(rows.columns), further.select(rows.columns)

@@ -35,7 +35,7 @@ def one_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
 
 
 def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs ``(id_a, id_b, similarity)`` of ``texts`` (``id``, ``text``) that reach a threshold.
+    """All pairs ``(id_a, id_b, similarity)`` of rows ``(id, text)`` that reach a threshold.
 
     Similarity is the Jaccard index of the sets of three-character substrings. The search is exact:
     it is prefix filtering with signatures of several tokens (Wang et al., SIGMOD 2016). With each

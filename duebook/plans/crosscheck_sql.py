@@ -170,7 +170,8 @@ def ageing_sql(cutoff: str = CUTOFF, **options: object) -> str:
     )
     return f"""
 SELECT *, saldo + debito_por_aplicar AS saldo_aplicado
-FROM (SELECT emp_id, codigo_proveedor, proveedor, concat(tipo_docto_id, '-', m.tipo_docto) AS tipo_docto,
+FROM (SELECT emp_id, codigo_proveedor, proveedor,
+             concat(tipo_docto_id, '-', m.tipo_docto) AS tipo_docto,
              ingreso_orden, documento, fecha, {buckets},
              sum(valor) + sum(pagado) AS saldo, sum(debitos) AS debito_por_aplicar
       FROM ({movements_sql(cutoff, **options)}) m GROUP BY ALL)

@@ -10,7 +10,8 @@ from duebook.sources.tables import Tables
 
 _GROSS = "(ctcg_val_capital + ctcg_iva_capital)"
 _SETUPS = "size(difference_types)"
-_SETUPS_OF_THIS_TYPE = f"coalesce({_SETUPS} - array_size(array_remove(difference_types, tpdc_id)), 0)"
+_SETUPS_OF_OTHER_TYPES = "array_size(array_remove(difference_types, tpdc_id))"
+_SETUPS_OF_THIS_TYPE = f"coalesce({_SETUPS} - {_SETUPS_OF_OTHER_TYPES}, 0)"
 
 
 def value_installments(charges: DataFrame, installments: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ AGEING_REPORT_INCLUDE_LIST_SQL = ageing_sql(only="h.pro_id = 1")
 
 AGEING_REPORT_MEMBER_LISTS_SQL = ageing_sql(
     only="""h.tpdc_id IN (1, 2, 4, 9, 10, 13) AND h.pro_id IN (
-        SELECT pro_id FROM gen_proveedores JOIN gen_entidades USING (ent_id) WHERE ent_genero = 0)"""
+        SELECT pro_id FROM gen_proveedores JOIN gen_entidades USING (ent_id)
+        WHERE ent_genero = 0)"""
 )
 
 AGEING_REPORT_REPAIRED_SQL = f"""
@@ -140,7 +141,8 @@ GROUP BY ALL
 
 TOP_OVERDUE_VENDORS_SQL = f"""
 SELECT emp_id,
-       row_number() OVER (PARTITION BY emp_id ORDER BY overdue DESC, codigo_proveedor)::INT AS place,
+       row_number() OVER (PARTITION BY emp_id ORDER BY overdue DESC, codigo_proveedor)::INT
+           AS place,
        * EXCLUDE (emp_id), overdue / sum(overdue) OVER (PARTITION BY emp_id) AS overdue_share
 FROM (SELECT emp_id, codigo_proveedor, proveedor, sum(open_balance) AS overdue,
              count(*) AS installments, min(fecha_pago) AS oldest_due
@@ -202,7 +204,8 @@ SELECT emp_id, codigo_proveedor, row_number() OVER account AS line_no,
 FROM (SELECT emp_id, codigo_proveedor, tipo_mov, documento_id, documento, fecha,
              sum(plus - minus) AS amount
       FROM ({_SIGNED_SQL}) GROUP BY ALL)
-WINDOW account AS (PARTITION BY emp_id, codigo_proveedor ORDER BY fecha, tipo_mov DESC, documento_id)
+WINDOW account AS (
+    PARTITION BY emp_id, codigo_proveedor ORDER BY fecha, tipo_mov DESC, documento_id)
 """
 
 PAYABLES_ROLL_FORWARD_SQL = f"""

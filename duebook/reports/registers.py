@@ -77,7 +77,7 @@ def charge_valuation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_register(spark: SparkSession, source: Source) -> DataFrame:
-    """Every payment line in force once, with both amounts and its document, entry and journal date."""
+    """Every payment line in force once, with both amounts and all three of its dates."""
     tables = Tables.of(spark, source)
     return present(
         lines_in_force(tables).join(journals(tables), ["enpo_id", "emp_id"], "left"),

@@ -71,6 +71,7 @@ def project_states(roll_rates: DataFrame, months: int) -> DataFrame:
     rate per pair of states, so its whole chain is iterated within one row.
     """
     states = f"array{STATES!r}"
+    move = "struct(from_state, to_state, roll_rate, closing)"
     start = "aggregate(moves, 0D, (sum, m) -> sum + IF(m.to_state = state, m.closing, 0))"
     kept = "IF(exists(flows, m -> m.from_state = state), 0, held)"
     received = (
@@ -80,7 +81,7 @@ def project_states(roll_rates: DataFrame, months: int) -> DataFrame:
     next_month = f"transform_values(element_at(history, -1), (state, held) -> {kept} + {received})"
     return (
         roll_rates.groupBy("emp_id")
-        .agg(F.expr("sort_array(collect_list((from_state, to_state, roll_rate, closing))) AS moves"))
+        .agg(F.expr(f"sort_array(collect_list({move})) AS moves"))
         .selectExpr(
             "emp_id",
             "filter(moves, m -> m.from_state NOT IN ('absent', 'closed')) AS flows",
@@ -98,5 +99,7 @@ def project_states(roll_rates: DataFrame, months: int) -> DataFrame:
 
 def _state(balance: str, cutoff: datetime) -> str:
     overdue = f"datediff({day(cutoff)}, fecha_pago)"
-    by_age = " ".join(f"WHEN {overdue} <= {days} THEN '{name}'" for name, days in _OPEN_STATES.items())
+    by_age = " ".join(
+        f"WHEN {overdue} <= {days} THEN '{name}'" for name, days in _OPEN_STATES.items()
+    )
     return f"CASE WHEN {balance} <= 0 THEN 'closed' {by_age} ELSE 'older' END"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,7 +17,13 @@ Result = TypeVar("Result")
 # a join partition whole if splitting it would cost a further shuffle; here that price is worth it.
 _REQUIRED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Beyond this many partitions a map task reports only the average size of its blocks, which hides
+# a hot partition from adaptive execution, unless the factor is set when the application starts.
+_MOST_PARTITIONS_MEASURED = 2000
+_SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+
 _RECOMMENDED = {
+    _SKEWED_BLOCK_FACTOR: "5",
     "spark.ui.enabled": "false",
     # Join without sorting where every partition has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -38,6 +45,9 @@ def prepare(spark: SparkSession) -> None:
     for key, value in _REQUIRED.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    measured = shuffle_partitions(spark) <= _MOST_PARTITIONS_MEASURED
+    if not measured and spark.conf.get(_SKEWED_BLOCK_FACTOR, None) is None:
+        warnings.warn(f"hot keys can go unnoticed without {_SKEWED_BLOCK_FACTOR}", stacklevel=2)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

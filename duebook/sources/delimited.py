@@ -39,8 +39,8 @@ def read_export(spark: SparkSession, path: str, table: str, **layout: str) -> Da
     )
     return records.selectExpr(
         *(
-            f"{filled(field.name)} AS {field.name}" if field.dataType == StringType() else field.name
-            for field in declared
+            f"{filled(name)} AS {name}" if declared[name].dataType == StringType() else name
+            for name in declared.names
         ),
         "raw_record",
     )

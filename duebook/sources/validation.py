@@ -65,7 +65,8 @@ def load_area(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def store_by_outcome(area: PartitionedTable, rows: DataFrame) -> None:
     """Replace the content of a load area with ``rows``, sorted into its parts by ``outcome``."""
-    area.replace(rows.selectExpr("*", f"IF(outcome = '{ACCEPTED}', outcome, '{QUARANTINE}') AS zone"))
+    zone = f"IF(outcome = '{ACCEPTED}', outcome, '{QUARANTINE}') AS zone"
+    area.replace(rows.selectExpr("*", zone))
 
 
 def check_schema(tables: Tables, name: str) -> None:

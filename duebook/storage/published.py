@@ -27,11 +27,13 @@ class _Published:
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         self._spark = spark
         self._root = Location(spark, folder)
-        self._commits = self._root / "_commits"
+        notes = (self._root / "_commits").names()
+        known = int(notes[-1].removesuffix(".json")) - 1 if notes else 0
+        self._latest: dict[str, Any] = {"number": known, "runs": []}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits.names())
+        return self._state()["number"] > 0
 
     def unused_runs(self) -> list[str]:
         """Folders of superseded or unfinished writes, which no current reader needs."""
@@ -39,14 +41,17 @@ class _Published:
         runs = (name for name in self._root.names() if name.startswith("run="))
         return [f"{self._root.path}/{run}" for run in runs if run not in used]
 
+    def _note(self, number: int) -> Location:
+        return self._root / f"_commits/{number:012}.json"
+
     def _state(self) -> dict[str, Any]:
-        notes = self._commits.names()
-        return (self._commits / notes[-1]).read_json() if notes else {"number": 0, "runs": []}
+        while (note := self._note(self._latest["number"] + 1)).exists():
+            self._latest = note.read_json()
+        return self._latest
 
     def _commit(self, before: dict[str, Any], schema: StructType, **state: Any) -> None:
         number = before["number"] + 1
-        note = {"number": number, "schema": schema.jsonValue(), **state}
-        (self._commits / f"{number:012}.json").create_json(note)
+        self._note(number).create_json({"number": number, "schema": schema.jsonValue(), **state})
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         run = f"run=r{uuid.uuid4().hex}"

@@ -34,7 +34,8 @@ def stream_daily_charge_intake(
             F.expr("min(cgpr_fecha) AS oldest_document"),
         )
     )
-    return keep_current(days, output_folder(spark, target, "charge-intake"), ["emp_id", "entry_day"])
+    folder = output_folder(spark, target, "charge-intake")
+    return keep_current(days, folder, ["emp_id", "entry_day"])
 
 
 def stream_duplicate_invoice_alerts(
@@ -43,7 +44,7 @@ def stream_duplicate_invoice_alerts(
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Store an alert in the batch that brings an invoice number a second time, and keep it current."""
+    """Store an alert as soon as an invoice number arrives a second time, and keep it current."""
     alerts = (
         numbered_invoices(Tables.of(spark, source).stream(CHARGES, files_per_batch))
         .groupBy(*INVOICE_KEY)

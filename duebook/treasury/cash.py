@@ -15,7 +15,9 @@ from duebook.plans.ledger import ACCOUNT, Ledger
 from duebook.sources.tables import Source
 
 
-def cash_requirements(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
+def cash_requirements(
+    spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
+) -> DataFrame:
     """Cash needed week by week per company and document currency; week 0 is what is overdue."""
     week = "CAST(IF(dias < 0, 0, 1 + floor(dias / 7)) AS INT) AS week_no"
     weeks = (

@@ -31,8 +31,9 @@ def clearing_groups(spark: SparkSession, source: Source) -> DataFrame:
         .select("enab_id", "cgpr_id")
     )
     components = connected_components(links_through(paid, "cgpr_id", shared="enab_id"))
+    both_documents = "stack(2, 'C', cgpr_id, 'A', enab_id) AS (tipo_mov, documento_id)"
     documents = materialize(
-        paid.selectExpr("stack(2, 'C', cgpr_id, 'A', enab_id) AS (tipo_mov, documento_id)", "cgpr_id")
+        paid.selectExpr(both_documents, "cgpr_id")
         .groupBy("tipo_mov", "documento_id")
         .agg(F.expr("min(cgpr_id) AS node"))
         .join(components, "node", "left")

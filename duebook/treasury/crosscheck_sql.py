@@ -21,7 +21,8 @@ FROM (SELECT emp_id, moneda_id, greatest(floor(dias / 7) + 1, 0)::INT AS week_no
 PAYMENT_RUN_PROPOSAL_SQL = f"""
 SELECT cuota_id, emp_id, codigo_proveedor, fecha_pago, open_balance,
        least(open_balance, budget - spent)::DECIMAL(38, 2) AS proposed
-FROM (SELECT *, ((sum(open_balance) OVER (PARTITION BY emp_id) * 100)::HUGEINT // 2) * 0.01 AS budget,
+FROM (SELECT *,
+             ((sum(open_balance) OVER (PARTITION BY emp_id) * 100)::HUGEINT // 2) * 0.01 AS budget,
              sum(open_balance) OVER (PARTITION BY emp_id ORDER BY fecha_pago, cuota_id)
                  - open_balance AS spent
       FROM ({OPEN_INSTALLMENTS_SQL}) WHERE fecha_pago < DATE '2024-10-15')

@@ -17,7 +17,7 @@ def installment_settlement(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_timeliness(spark: SparkSession, source: Source) -> DataFrame:
-    """How punctually each company paid each vendor per year: share on time, mean and median delay."""
+    """How punctually each company paid each vendor per year: share on time and typical delays."""
     group = ("emp_id", "pro_id", "paid_year")
     lines = (
         line_delays(Tables.of(spark, source))

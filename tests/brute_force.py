@@ -27,7 +27,7 @@ def groups_of(links: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]:
 
 def plain_name(party: Mapping[str, str | None]) -> str:
     """A party's name reduced to plain lower-case letters and digits."""
-    name = "".join(party.get(part) or "" for part in ("ent_apellido1", "ent_nombre1", "ent_nombre2"))
+    name = "".join(party[part] or "" for part in ("ent_apellido1", "ent_nombre1", "ent_nombre2"))
     name = name.lower().translate(str.maketrans("áéíóúüñ", "aeiouun"))
     return "".join(c for c in name if c.isalpha() or unicodedata.category(c) == "Nd")
 

@@ -12,7 +12,7 @@ from duebook import start_session
 from duebook.storage.files import Location
 from tests.odd_books import odd_books
 from tests.small_books import SmallBooks
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,14 +54,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Treat small tables like large ones: nothing is broadcast and shuffles keep several parts."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    """Treat small tables like large ones."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

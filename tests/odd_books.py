@@ -27,7 +27,7 @@ _RATES = [Decimal(r) for r in ["1", "1", "1", "1.05", "1.050001", "0.499999", "0
 _NAMES = ["Pérez", "PEREZ", "", " ", "Ñandú y Cía.", "Ana", "Ферма"]
 _DOCUMENT_DAYS = [-900, -700, -365, -273, -200, -61, -60, -31, -30, -22, -12, -11, -1, -1, 0, 1, 40]
 _DUE_DAYS = [-400, -121, -120, -91, -90, -61, -60, -31, -30, -22, -1, 0, 7, 15, 30, 31, 120, 121]
-_TIMES = [timedelta(0)] * 5 + [timedelta(microseconds=1), timedelta(minutes=30), timedelta(hours=23)]
+_TIMES = [timedelta(seconds=seconds) for seconds in [0] * 5 + [0.000001, 30 * 60, 23 * 3600]]
 
 
 def odd_books(seed: int = 1, charges: int = 900) -> dict[str, list[dict[str, Any]]]:
@@ -60,12 +60,13 @@ def odd_books(seed: int = 1, charges: int = 900) -> dict[str, list[dict[str, Any
     def line(number):
         payment = chance.choice(payments[:3] if chance.random() < 0.05 else payments)
         own = [row[0] for row in installments if company_of.get(row[1]) == payment[1]] or [0]
-        pool = chance.choices([own, own[:40], [1, None], range(-20, len(installments))], [5, 2, 2, 1])
+        anyones = range(-20, len(installments))
+        pool = chance.choices([own, own[:40], [1, None], anyones], [5, 2, 2, 1])
         return (number, pick([payment[0]] * 20 + [-1]), pick(pool[0]), amount(), amount())
 
     journals = [
-        (number, pick(_COMPANIES), pick([1, 2]), pick(_SERIES), moment(_DOCUMENT_DAYS), pick(_SERIES))
-        for number in range(120)
+        (n, pick(_COMPANIES), pick([1, 2]), pick(_SERIES), moment(_DOCUMENT_DAYS), pick(_SERIES))
+        for n in range(120)
     ]
     invoices = [(*header(n), pick(_RECEIPTS), *dates(), rate(), rate()) for n in range(charges)]
     invoices += [(_LARGEST_ID - row[0], *row[1:]) for row in invoices[: charges // 6]]
@@ -75,10 +76,12 @@ def odd_books(seed: int = 1, charges: int = 900) -> dict[str, list[dict[str, Any
         for n in range(2 * charges)
     ]
     payments = [
-        (*header(n), *dates(), pick([1] * 12 + [0, 2]), pick([0] * 12 + [1])) for n in range(charges)
+        (*header(n), *dates(), pick([1] * 12 + [0, 2]), pick([0] * 12 + [1]))
+        for n in range(charges)
     ]
     # Payments that print exactly like a charge share its report line.
-    payments += [(charges + row[0], *row[1:8], *row[9:11], 1, 0) for row in invoices[: charges // 6]]
+    for row in invoices[: charges // 6]:
+        payments.append((charges + row[0], *row[1:8], *row[9:11], 1, 0))
     lines = [line(number) for number in range(3 * charges)]
     lines += chance.choices(lines, k=charges // 5) + [lines[0]] * 30
 
@@ -103,8 +106,8 @@ def odd_books(seed: int = 1, charges: int = 900) -> dict[str, list[dict[str, Any
         ],
         schemas.DOCUMENT_TYPES: [(number, pick(_NAMES)) for number in range(14)],
         schemas.PARTIES: [
-            (number, pick([0, 0, 1, 2]) if number > 1 else 0, pick(_NAMES), pick(_NAMES), pick(_NAMES))
-            for number in range(1, 9)
+            (n, pick([0, 0, 1, 2]) if n > 1 else 0, pick(_NAMES), pick(_NAMES), pick(_NAMES))
+            for n in range(1, 9)
         ],
         schemas.VENDORS: [
             *[(1, 1, 1), (2, 1, 2), (3, 2, None), (7, 3, 1), (12, 4, 2), (11, 5, 3)],

@@ -17,7 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook.sources.schemas import SCHEMAS
 
-type Rows = Sequence[Mapping[str, Any]]
+Rows = Sequence[Mapping[str, Any]]
+
+# Small tables take the paths of large ones: nothing is broadcast and shuffles keep several parts.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
 
 
 def write_rows(path: Path, table: str, rows: Rows) -> None:
@@ -80,7 +87,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             continue
         pairs = zip(got[name].to_pylist(), wanted[name].to_pylist(), strict=True)
         for number, (one, other) in enumerate(pairs):
-            assert _alike(one, other), (name, records(got[number:][:1]), records(wanted[number:][:1]))
+            assert _alike(one, other), (name, records(got.slice(number, 1)))
 
 
 def _alike(one: Any, other: Any) -> bool:

@@ -113,8 +113,10 @@ def test_lists_apply_before_netting(spark, small):
     small.payment("P", 30, small.charge("A", 100), pro_id=2)
     books = small.save()
     assert lines(ageing_report(spark, books, vendor_list=",1,")) == {"P": debit(-30)}
-    assert lines(ageing_report(spark, books, vendor_list=",1,2,", vendor_flag=1)) == {"A": due_today(100)}
-    assert lines(ageing_report_member_lists(spark, books, vendors=[2, 1, 2])) == {"A": due_today(70)}
+    first_listed = ageing_report(spark, books, vendor_list=",1,2,", vendor_flag=1)
+    assert lines(first_listed) == {"A": due_today(100)}
+    all_listed = ageing_report_member_lists(spark, books, vendors=[2, 1, 2])
+    assert lines(all_listed) == {"A": due_today(70)}
 
 
 def test_the_inline_edition_shows_only_head_office_journal_dates(spark, small):
@@ -147,6 +149,9 @@ def test_other_parameters_agree_with_sql(spark, odd, company, locality, currency
     statement = ageing_sql(
         "TIMESTAMP '2024-09-08'", locality=locality, currency=currency, date_mode=date_mode
     )
-    expected = ask_duckdb(odd, f"SELECT * EXCLUDE (emp_id) FROM ({statement}) WHERE emp_id = {company}")
+    expected = ask_duckdb(
+        odd, f"SELECT * EXCLUDE (emp_id) FROM ({statement}) WHERE emp_id = {company}"
+    )
     assert expected.num_rows > 0
-    assert_same(ageing_report(spark, odd, company, "8/9/2024", locality, currency, date_mode), expected)
+    report = ageing_report(spark, odd, company, "8/9/2024", locality, currency, date_mode)
+    assert_same(report, expected)

@@ -14,7 +14,8 @@ def test_options_reach_the_job_and_its_result_is_written(spark, odd, tmp_path):
     output = str(tmp_path / "report")
     options = ["--company", "101", "--cutoff", "8/9/2024", "--type-list", ",3,"]
     main(["ageing_report", "--source", odd, "--output", output, *options])
-    assert_same(spark.read.parquet(output), ageing_report(spark, odd, 101, "8/9/2024", type_list=",3,"))
+    expected = ageing_report(spark, odd, 101, "8/9/2024", type_list=",3,")
+    assert_same(spark.read.parquet(output), expected)
 
 
 def test_an_existing_output_is_left_alone(spark, odd, tmp_path):

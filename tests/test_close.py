@@ -41,7 +41,7 @@ def test_a_rerun_replaces_only_the_chosen_companies(spark, small, tmp_path, job)
 def test_each_company_report_is_stored_in_vendor_order(spark, sample, tmp_path, as_if_large):
     ageing_all_companies(spark, sample, str(tmp_path))
     files = sorted(tmp_path.glob("*/emp_id=100/*.parquet"))
-    vendors = [code for path in files for code in pq.read_table(path)["codigo_proveedor"].to_pylist()]
+    vendors = [row["codigo_proveedor"] for path in files for row in pq.read_table(path).to_pylist()]
     assert len(files) > 1 and vendors == sorted(vendors)
 
 
@@ -61,7 +61,7 @@ def test_a_refresh_leaves_the_new_report_however_often_it_is_applied(spark, odd,
     september = ask_duckdb(odd, AGEING_ALL_COMPANIES_SQL)
     ageing_report_refresh(spark, odd, str(tmp_path))
     assert_same(table.read(), september)
-    reports = (sorted_ageing(Ledger.at(spark, odd, cutoff)) for cutoff in ("31/8/2024", "30/9/2024"))
+    reports = (sorted_ageing(Ledger.at(spark, odd, day)) for day in ("31/8/2024", "30/9/2024"))
     apply_report_changes(table, report_changes(*reports))
     assert ageing_report_refresh(spark, odd, str(tmp_path)).isEmpty()
     assert_same(table.read(), september)

@@ -1,8 +1,9 @@
-"""Every job whose result SQL can state gives the rows of its DuckDB statement."""
+"""Every job runs on empty tables, and gives the rows of its DuckDB statement if it has one."""
 
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from duebook.jobs import JOBS
 from duebook.sources.schemas import SCHEMAS
-from tests.support import ask_duckdb, assert_same, plan_of, write_tables
+from tests.support import AS_IF_LARGE, ask_duckdb, assert_same, plan_of, write_tables
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
@@ -21,27 +22,56 @@ STATEMENTS = {
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Exchange SinglePartition|BatchEvalPython")
 
 
+class Runs:
+    """Runs jobs several at a time, since one job on small tables leaves most cores idle."""
+
+    def __init__(self, spark, folders, cases):
+        self.folders, self.frames, self._spark = folders, [], spark
+        write = DataFrameWriter.__init__
+
+        def note_and_write(writer, rows):
+            self.frames.append(rows)
+            write(writer, rows)
+
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+            patch.setattr(DataFrameWriter, "__init__", note_and_write)
+            self._outcomes = {case: pool.submit(self._run, *case) for case in cases}
+
+    def result(self, job, tables):
+        return self._outcomes[job, tables].result()
+
+    def _run(self, job, tables):
+        session = self._spark.newSession()
+        for key, value in AS_IF_LARGE.items() if tables == "odd" else ():
+            session.conf.set(key, value)
+        rows = JOBS[job](session, self.folders[tables])
+        self.frames.append(rows)
+        return rows.toArrow()
+
+
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+def runs(request, spark, sample, odd, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+    selected = [
+        (item.callspec.params["job"], item.callspec.params.get("tables", "empty"))
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
+    return Runs(spark, {"sample": sample, "odd": odd, "empty": empty}, selected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_statement(spark, books, job):
-    expected = ask_duckdb(books, STATEMENTS[job])
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_job_agrees_with_its_statement(runs, job, tables):
+    expected = ask_duckdb(runs.folders[tables], STATEMENTS[job])
     assert expected.num_rows > 0
-    assert_same(JOBS[job](spark, books), expected)
+    assert_same(runs.result(job, tables), expected)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables_with_keyed_joins_only(spark, empty, job, monkeypatch):
-    plans, write = [], DataFrameWriter.__init__
+def test_job_runs_on_empty_tables(runs, job):
+    assert runs.result(job, "empty").num_rows == (16 if job == "broken_references" else 0)
 
-    def note_plan(writer, rows):
-        plans.append(plan_of(rows))
-        write(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
-    result = JOBS[job](spark, empty)
-    assert not UNSCALABLE.search("".join([*plans, plan_of(result)]))
-    assert len(result.collect()) == (16 if job == "broken_references" else 0)
+def test_no_plan_has_a_cross_join_a_single_task_shuffle_or_python_per_row(runs):
+    assert [plan for plan in map(plan_of, runs.frames) if UNSCALABLE.search(plan)] == []

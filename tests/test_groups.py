@@ -17,8 +17,10 @@ from tests.support import ask_duckdb, records, values
 # Made up for the test: one firm keyed again with slip after slip, other scripts, and placeholders.
 NAMES = [
     *["Química Peñón, S.A.", "QUIMICA PENON SA", "Química  Peñón S A", "Quimica Penon SAS"],
-    *["Quimca Penon SAS", "Quimca Pemon SAS", "Quiimca Pemno SAS", "Ферма Восход", "ФЕРМА ВОСХОД 2"],
-    *["abcdefg", "abcdefg", "abcdefgh", "N/D", "N/D", "", None, "-- ½ --", "aaaaaaaa", "aaaaaaaaaaa"],
+    *["Quimca Penon SAS", "Quimca Pemon SAS", "Quiimca Pemno SAS"],
+    *["Ферма Восход", "ФЕРМА ВОСХОД 2"],
+    *["abcdefg", "abcdefg", "abcdefgh", "N/D", "N/D", "", None, "-- ½ --"],
+    *["aaaaaaaa", "aaaaaaaaaaa"],
 ]
 
 
@@ -57,7 +59,8 @@ def test_duplicate_groups_follow_chains_of_slips_and_shared_parties(spark, vendo
     groups = groups_of(
         (a, b)
         for (a, party_a, name_a), (b, party_b, name_b) in combinations(vendors, 2)
-        if party_a == party_b or min(len(name_a), len(name_b)) >= 8 and within_one_edit(name_a, name_b)
+        if party_a == party_b
+        or (min(len(name_a), len(name_b)) >= 8 and within_one_edit(name_a, name_b))
     )
     assert groups
     assert values(vendor_duplicate_groups(spark, vendor_master), "*") == sorted(
@@ -67,7 +70,8 @@ def test_duplicate_groups_follow_chains_of_slips_and_shared_parties(spark, vendo
 
 def test_all_similar_names_are_found_with_their_true_similarity(spark, vendor_master):
     names = {row["ent_id"]: plain_name(row) for row in vendors_in(vendor_master)}
-    expected = similar_pairs({k: name for k, name in names.items() if len(name) >= 8}, Fraction(7, 10))
+    long_enough = {party: name for party, name in names.items() if len(name) >= 8}
+    expected = similar_pairs(long_enough, Fraction(7, 10))
     assert expected
     assert values(similar_vendor_names(spark, vendor_master), "*") == expected
 
@@ -76,4 +80,5 @@ def test_a_much_repeated_name_yields_every_pair_once(spark, small):
     for number in range(10, 1210):
         small.vendor(number, ent_apellido1="Proveedores Varios" + "x" * (number < 15))
     pairs = similar_vendor_names(spark, small.save())
-    assert pairs.count() == pairs.where("ent_id_a < ent_id_b").distinct().count() == 1200 * 1199 // 2
+    assert pairs.count() == 1200 * 1199 // 2
+    assert pairs.count() == pairs.where("ent_id_a < ent_id_b").distinct().count()

@@ -22,13 +22,16 @@ from tests.support import assert_same, values
 HEADER = ",".join(SCHEMAS[CHARGES].names)
 
 
-def test_every_row_is_accepted_or_quarantined_and_a_rerun_replaces_both(spark, sample, odd, tmp_path):
+def test_every_row_is_accepted_or_quarantined_and_a_rerun_replaces_both(
+    spark, sample, odd, tmp_path
+):
     source_validated_load(spark, sample, str(tmp_path))
     source_validated_load(spark, odd, str(tmp_path))
     area = load_area(spark, f"{tmp_path}/{PAYMENT_LINES}")
     assert_same(area.read().select(SCHEMAS[PAYMENT_LINES].names), Tables(spark, odd)[PAYMENT_LINES])
     outcomes = {zone: set(values(area.read([zone]), "outcome")) for zone in (ACCEPTED, QUARANTINE)}
-    assert outcomes == {ACCEPTED: {("accepted",)}, QUARANTINE: {("missing",), ("orphan",), ("repeat",)}}
+    assert outcomes[ACCEPTED] == {("accepted",)}
+    assert outcomes[QUARANTINE] == {("missing",), ("orphan",), ("repeat",)}
 
 
 @pytest.mark.parametrize(
@@ -48,7 +51,7 @@ def test_a_schema_mismatch_stops_the_load_before_it_writes(spark, odd, tmp_path,
 
 
 def test_an_export_is_typed_and_its_unreadable_records_are_kept_as_text(spark, tmp_path):
-    # Made up for the test: an impossible date, a day that does not exist, a word for an id, a cut line.
+    # Made up for the test: two impossible dates, a word for an id, and a record cut short.
     unreadable = [
         '3,100,1,1,1,,A,1,"two\nlines",00/00/0000,,1,1',
         "4,100,1,1,1,,A,1,,30/2/2024 0:00:00,,1,1",
@@ -56,14 +59,16 @@ def test_an_export_is_typed_and_its_unreadable_records_are_kept_as_text(spark, t
         "6,100",
     ]
     readable = [
-        '1,100,1,1,1,, ñ ,7,"a, ""b""\r\nc\\",8/9/2024 0:30:00,31/12/2024 23:59:59,7.123456,0.000001',
+        '1,100,1,1,1,, ñ ,7,"a, ""b""\r\nc\\",'
+        "8/9/2024 0:30:00,31/12/2024 23:59:59,7.123456,0.000001",
         '2,,,,,,"",,#,05/02/2024 09:00:00,,,',
     ]
     export = tmp_path / "export.csv"
     export.write_bytes("\n".join([HEADER, readable[0], *unreadable, readable[1], ""]).encode())
     loaded = load_export(read_export(spark, str(export), CHARGES), f"{tmp_path}/loaded")
     assert loaded.schema == SCHEMAS[CHARGES]
-    assert values(loaded, "cgpr_id", "cgpr_serie", "cgpr_ing_bodega", "cgpr_fecha", "cgpr_tasa_ext") == [
+    shown = ("cgpr_id", "cgpr_serie", "cgpr_ing_bodega", "cgpr_fecha", "cgpr_tasa_ext")
+    assert values(loaded, *shown) == [
         (1, " ñ ", 'a, "b"\r\nc\\', datetime(2024, 9, 8, 0, 30), Decimal("0.000001")),
         (2, None, "#", datetime(2024, 2, 5, 9), None),
     ]

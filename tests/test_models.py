@@ -28,7 +28,8 @@ FEATURES = ["log_volume", "late_share", "open_share"]
 def test_every_coming_installment_gets_a_probability(spark, books):
     scored = late_payment_risk(spark, books)
     outcome = "coalesce(days_late > 15, true) AS was_late"
-    assert_same(scored.drop("probability"), ask_duckdb(books, f"SELECT ctcg_id, {outcome} FROM {HELD_OUT}"))
+    expected = ask_duckdb(books, f"SELECT ctcg_id, {outcome} FROM {HELD_OUT}")
+    assert_same(scored.drop("probability"), expected)
     assert scored.toArrow().to_pandas().probability.between(0, 1).all()
 
 
@@ -42,7 +43,8 @@ def test_late_installments_score_higher_than_punctual_ones(spark, sample):
 
 def test_every_coming_installment_gets_a_delay(spark, books):
     scored = payment_delay_prediction(spark, books)
-    assert_same(scored.drop("predicted_days"), ask_duckdb(books, f"SELECT ctcg_id, days_late FROM {HELD_OUT}"))
+    expected = ask_duckdb(books, f"SELECT ctcg_id, days_late FROM {HELD_OUT}")
+    assert_same(scored.drop("predicted_days"), expected)
     assert np.isfinite(scored.toArrow().to_pandas().predicted_days).all()
 
 
@@ -87,7 +89,8 @@ def weekly_payments(folder):
                    coalesce(sum(dtpa_val_pagado)
                        FILTER (enab_fecha::DATE - week_start BETWEEN 0 AND 6), 0) AS actual,
                    coalesce(sum(dtpa_val_pagado)
-                       FILTER (DATE '2024-07-01' - enab_fecha::DATE BETWEEN 1 AND 364), 0) / 52 AS mean
+                       FILTER (DATE '2024-07-01' - enab_fecha::DATE BETWEEN 1 AND 364), 0)
+                       / 52 AS mean
             FROM ({LINES_IN_FORCE_SQL}),
                  (SELECT DATE '2024-07-01' + 7 * range::INT AS week_start FROM range(13))
             WHERE emp_id IS NOT NULL GROUP BY ALL HAVING min(enab_fecha) < '2024-07-01'""",
@@ -116,7 +119,8 @@ def test_one_mistyped_amount_does_not_move_the_forecast(spark, small):
 
 def test_segments_describe_every_vendor(spark, books):
     features = f"""
-        SELECT pro_id, ln(count(*)) AS log_volume, count_if(days_late > 0 IS TRUE) / count(*) AS late_share,
+        SELECT pro_id, ln(count(*)) AS log_volume,
+               count_if(days_late > 0 IS TRUE) / count(*) AS late_share,
                1 - count(settled_day) / count(*) AS open_share
         FROM ({INSTALLMENT_SETTLEMENT_SQL}) WHERE pro_id IS NOT NULL GROUP BY ALL"""
     assert_same(vendor_segments(spark, books).drop("segment"), ask_duckdb(books, features))
@@ -126,7 +130,9 @@ def test_segments_are_tight_and_numbered_by_volume(spark, sample):
     vendors = vendor_segments(spark, sample).toArrow().to_pandas()
     scaled = (vendors[FEATURES] - vendors[FEATURES].mean()) / vendors[FEATURES].std()
     means = scaled.groupby(vendors.segment).mean()
-    distances = pd.DataFrame({number: ((scaled - mean) ** 2).sum(axis=1) for number, mean in means.iterrows()})
+    distances = pd.DataFrame(
+        {number: ((scaled - mean) ** 2).sum(axis=1) for number, mean in means.iterrows()}
+    )
     assert list(means.index) == [0, 1, 2, 3, 4] and means.log_volume.is_monotonic_increasing
     assert (distances.idxmin(axis=1) == vendors.segment).mean() > 0.97
     assert distances.min(axis=1).sum() < 0.45 * (scaled**2).sum().sum()
@@ -143,23 +149,26 @@ def test_planted_oddities_rank_first_with_their_reasons(spark, small):
     planted = [
         (small.charge("as large as the other's", 100_000, -229, bit_creado=office_hours), "amount"),
         (small.charge("a year to pay", 100, 100, bit_creado=office_hours), "term"),
-        (small.charge("new currency", 100, -229, mon_id=THIRD, bit_creado=office_hours), "currency"),
+        (small.charge("new money", 100, -229, mon_id=THIRD, bit_creado=office_hours), "currency"),
         (small.charge("at night", 100, -229, bit_creado=datetime(2024, 1, 16, 3)), "entry_time"),
     ]
-    assert values(unusual_charges(spark, small.save()).where("place <= 4"), "cgpr_id", "reason") == planted
+    leading = unusual_charges(spark, small.save()).where("place <= 4")
+    assert values(leading, "cgpr_id", "reason") == planted
 
 
 def test_every_charge_is_ranked_once_with_a_finite_score(spark, books):
     ranked = unusual_charges(spark, books)
     assert_same(ranked.select("cgpr_id"), Tables(spark, books)[CHARGES].select("cgpr_id"))
-    for _, company in ranked.toArrow().to_pandas().sort_values("place").groupby("emp_id", dropna=False):
+    by_place = ranked.toArrow().to_pandas().sort_values("place")
+    for _, company in by_place.groupby("emp_id", dropna=False):
         assert np.isfinite(company.score).all() and company.score.is_monotonic_decreasing
         assert list(company.place) == list(range(1, len(company) + 1))
 
 
 def test_vendor_counts_are_estimated_within_five_percent(spark, books):
     key = ["emp_id", "month_start"]
-    estimated = approx_active_vendors(spark, books).toArrow().to_pandas().set_index(key).sort_index()
+    estimated = approx_active_vendors(spark, books).toArrow().to_pandas()
+    estimated = estimated.set_index(key).sort_index()
     exact = ask_duckdb(books, EXACT_ACTIVE_VENDORS_SQL).to_pandas().set_index(key).sort_index()
     assert estimated.charge_count.equals(exact.charge_count)
     assert ((estimated - exact).abs() <= 0.05 * exact).all(axis=None)

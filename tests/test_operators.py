@@ -53,7 +53,9 @@ def test_running_totals_equal_a_window(lopsided):
 def test_values_are_carried_across_slices_that_have_none(lopsided):
     assert_same(
         fill_forward(lopsided, ["team"], ["place"], seen="rare"),
-        lopsided.selectExpr("*", "last(rare, true) OVER (PARTITION BY team ORDER BY place) AS seen"),
+        lopsided.selectExpr(
+            "*", "last(rare, true) OVER (PARTITION BY team ORDER BY place) AS seen"
+        ),
     )
 
 
@@ -104,7 +106,8 @@ def test_copies_are_split_off_and_spread(spark):
 
 
 def test_shared_values_link_their_nodes_as_a_star(spark):
-    members = spark.createDataFrame([(3, "x"), (1, "x"), (2, "x"), (4, "y")], "node long, via string")
+    rows = [(3, "x"), (1, "x"), (2, "x"), (4, "y")]
+    members = spark.createDataFrame(rows, "node long, via string")
     assert values(links_through(members, "node", "via"), "a", "b") == [(1, 2), (1, 3)]
 
 
@@ -144,6 +147,7 @@ def test_no_similar_pair_is_missed_at_any_length(spark, threshold):
             texts.append(text)
             start, cut = chance.randrange(len(text)), chance.randrange(length // 10 + 2)
             text = text[:start] + chance.choice(["", "x", "yz"]) + text[start + cut :]
-    found = similar_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), threshold)
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = similar_texts(rows, threshold)
     pairs = sorted((min(a, b), max(a, b), index) for a, b, index in found.collect())
     assert pairs == similar_pairs(dict(enumerate(texts)), threshold)

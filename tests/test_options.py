@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 from hypothesis import given, settings
@@ -12,13 +12,23 @@ from duebook.options import IdFilter, to_moment
 from tests.support import values
 
 
-@pytest.mark.parametrize("written", ["5/2/2024", "05/02/2024", date(2024, 2, 5), datetime(2024, 2, 5)])
+@pytest.mark.parametrize(
+    "written", ["5/2/2024", "05/02/2024", date(2024, 2, 5), datetime(2024, 2, 5)]
+)
 def test_a_day_means_its_midnight(written):
     assert to_moment(written) == datetime(2024, 2, 5)
 
 
 @pytest.mark.parametrize(
-    "written", ["31/09/2024", "2024-09-30", "", None, "30/09/2024'--", datetime(2024, 1, 1, tzinfo=UTC)]
+    "written",
+    [
+        "31/09/2024",
+        "2024-09-30",
+        "",
+        None,
+        "30/09/2024'--",
+        datetime(2024, 1, 1, tzinfo=timezone.utc),
+    ],
 )
 def test_what_is_no_wall_clock_date_is_refused(written):
     with pytest.raises(ValueError):

@@ -54,7 +54,9 @@ def test_the_table_is_current_after_every_run(spark, tmp_path, job):
 
 @pytest.mark.parametrize("after", [False, True])
 @pytest.mark.parametrize("job", STREAMED)
-def test_a_stop_around_a_commit_neither_loses_nor_repeats(spark, tmp_path, stop_at_commit, job, after):
+def test_a_stop_around_a_commit_neither_loses_nor_repeats(
+    spark, tmp_path, stop_at_commit, job, after
+):
     feed = Feed(spark, tmp_path, job)
     feed.deliver(0, 1, 2)
     stop_at_commit(2, after)
