@@ -45,7 +45,8 @@ def among(rows: DataFrame, others: DataFrame, column: str, keep: bool = True) ->
 
     Spark cannot split a hot key on the right of a semi or anti join, so that is made distinct.
     """
-    return rows.join(others.select(column).distinct(), column, "left_semi" if keep else "left_anti")
+    listed = others.select(column).dropna().distinct()
+    return lookup(rows, listed, [column], "left_semi" if keep else "left_anti")
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -33,6 +33,10 @@ class Location:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._system.open(self._hadoop_path)

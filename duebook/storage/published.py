@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -144,8 +145,8 @@ class AppendOnlyTable(_Batched):
 class KeyedTable(_Batched):
     """A table with one row per key.
 
-    A batch writes only its own rows, and reading lets later rows hide earlier ones. Once
-    ``compact_after`` runs have piled up, they are rewritten as one. Null keys match each other.
+    A batch writes only its own rows, and reading lets later rows hide earlier ones. Beyond
+    ``compact_after`` runs the latest ones are merged. Null keys match each other.
     """
 
     def __init__(
@@ -170,7 +171,7 @@ class KeyedTable(_Batched):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         runs = [*before["runs"], self._write(changes)]
         if len(runs) > self._compact_after:
-            runs = [self._write(self._current(before, runs))]
+            runs = self._compact(before, runs)
         self._commit(before, changes.schema, runs=runs, batch=batch)
 
     def accumulate(self, rows: DataFrame, batch: int, amounts: Sequence[str]) -> None:
@@ -184,21 +185,31 @@ class KeyedTable(_Batched):
     def read(self) -> DataFrame:
         """The current row of every key."""
         state = self._state()
-        return self._current(state, state["runs"]).drop("_deleted")
-
-    def _current(self, state: dict[str, Any], runs: Sequence[str]) -> DataFrame:
-        rows = self._scan(state, runs[:1])
-        if runs[1:]:
+        first, later = state["runs"][:1], state["runs"][1:]
+        rows = self._scan(state, first)
+        if later:
             # The first run is the big one. An anti join spares it the shuffle if the rest is small.
-            changes = self._newest(state, runs[1:])
+            changes = self._newest(state, later)
             rows = lookup(rows, changes, self.key, "left_anti").unionByName(changes)
-        return rows.where("NOT _deleted")
+        return rows.where("NOT _deleted").drop("_deleted")
+
+    def _compact(self, state: dict[str, Any], runs: Sequence[str]) -> list[str]:
+        """Merge the latest runs. An older one is rewritten only once those after it outweigh it."""
+        sizes = [(self._root / run).size() for run in runs]
+        kept = len(runs) - 2
+        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        merged = self._newest(state, runs[kept:])
+        return [*runs[:kept], self._write(merged if kept else merged.where("NOT _deleted"))]
 
     def _newest(self, state: dict[str, Any], runs: Sequence[str]) -> DataFrame:
+        """Each key's row from the last of ``runs`` that has one."""
         if len(runs) == 1:
             return self._scan(state, runs)
-        rows = self._scan(state, runs[:1]).withColumn("_order", F.lit(0))
-        for order, run in enumerate(runs[1:], 1):
-            rows = rows.unionByName(self._scan(state, [run]).withColumn("_order", F.lit(order)))
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_order")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_order")
+        scans = (
+            self._scan(state, [run]).withColumn("_run", F.lit(number))
+            for number, run in enumerate(runs)
+        )
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_run")))
+        aged = reduce(DataFrame.union, scans).withColumn("_age", age)
+        return aged.where("_age = 1").drop("_age", "_run")

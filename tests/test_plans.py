@@ -7,6 +7,7 @@ import pytest
 from duebook import DateMode, Tables, ageing_report, ledger_as_of, register_ledger_function
 from duebook.controls.invoices import duplicate_invoices
 from duebook.operators.ordered import ranks, running_totals, spread_sort
+from duebook.options import IdFilter
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, JOURNALS, PAYMENT_LINES, PAYMENTS
 from duebook.storage.scratch import materialize
 from tests.support import assert_same, plan_of
@@ -102,6 +103,13 @@ def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark, hot, like_a_c
     assert "Join(skew=true)" in plan_of(found)
 
 
+def test_a_hot_vendor_is_split_when_it_meets_a_long_list(spark, hot, like_a_cluster):
+    like_a_cluster()
+    listed = IdFilter(spark.range(5000)).apply(hot[CHARGES], "pro_id")
+    listed.collect()
+    assert "Join(skew=true)" in plan_of(listed)
+
+
 def test_no_task_gets_much_of_one_ordered_group_or_run_of_ties(spark, as_if_large):
     rows = spark.range(0, 20_000, numPartitions=20).selectExpr("id", "id DIV 20000 AS same")
     for result in (

@@ -60,6 +60,16 @@ def test_later_batches_hide_earlier_ones_and_apply_once(spark, tmp_path, rows, c
     assert values(table.read(), "*") == [(None, 6), (1, 12), (2, 5), (3, 33), (4, 5)]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS amount"), batch=0)
+    files = set(table.read().inputFiles())
+    for batch in (1, 2, 3):
+        table.upsert(rows((0, batch)), batch, deleted=rows((batch, 0)))
+    assert values(table.read().where("key < 4"), "*") == [(0, 3)]
+    assert files < set(table.read().inputFiles())
+
+
 def test_a_commit_is_never_written_over(spark, tmp_path):
     note = Location(spark, tmp_path) / "note.json"
     note.create_json({"año": 1})
