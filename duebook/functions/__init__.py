@@ -1 +1,4 @@
-"""Scalar rules of the books, as Spark SQL expression text over the given column expressions."""
+"""Scalar rules of the books, as Spark SQL expression text over the given column expressions.
+
+Text reaches the JVM in one call, where every ``Column`` operator takes several.
+"""

@@ -17,6 +17,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.windows import ALL_ROWS, BEFORE_ROW, THROUGH_ROW, window
 from duebook.operators.joins import lookup
 from duebook.session import shuffle_partitions
 from duebook.storage.scratch import materialize
@@ -24,10 +25,6 @@ from duebook.storage.scratch import materialize
 _SUM = "sum({})"
 _LATEST = "last({}, true)"
 
-_THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: str
@@ -36,7 +33,7 @@ def running_totals(
 
     Amounts must not be null. The amount ``"1"`` numbers the rows.
     """
-    return _scan(rows, by, order, amounts, _SUM, _THROUGH_ROW).selectExpr(
+    return _scan(rows, by, order, amounts, _SUM, THROUGH_ROW).selectExpr(
         *rows.columns,
         *(f"_inside_{name} + coalesce(_before_{name}, 0) AS {name}" for name in amounts),
         *(f"coalesce(_whole_{name}, _part_{name}) AS {name}_total" for name in amounts),
@@ -47,14 +44,14 @@ def fill_forward(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: str
 ) -> DataFrame:
     """Add each value as it last was not null, on this row or an earlier one of the group."""
-    return _latest(rows, by, order, values, _THROUGH_ROW)
+    return _latest(rows, by, order, values, THROUGH_ROW)
 
 
 def with_previous(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: str
 ) -> DataFrame:
     """Add each value as it last was not null on an earlier row of the group."""
-    return _latest(rows, by, order, values, _BEFORE_ROW)
+    return _latest(rows, by, order, values, BEFORE_ROW)
 
 
 def ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -63,14 +60,14 @@ def ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -
     A long run of ties is cut into slices like anything else; its rows in earlier slices are then
     taken off again.
     """
-    keys = {f"_order_{number}": F.expr(key) for number, key in enumerate(order)}
+    keys = _order_columns(order)
     positioned = rows.withColumns({**keys, "_origin": F.spark_partition_id()})
-    in_part = _window(["_slice", *by], keys)
+    in_part = window(["_slice", *by], keys)
     sliced = materialize(
         _cut(positioned, [*by, *keys, "_origin"]).selectExpr(
             "*",
             f"rank() OVER ({in_part}) AS _rank",
-            f"count(*) OVER ({in_part} {_ALL_ROWS}) AS _part_rows",
+            f"count(*) OVER ({in_part} {ALL_ROWS}) AS _part_rows",
             f"count(*) OVER ({in_part}) - rank() OVER ({in_part}) + 1 AS _part_ties",
         )
     )
@@ -104,21 +101,25 @@ def _scan(
 
     ``_inside_`` covers ``frame`` and ``_part_`` all of the part; ``_with_carry`` adds the rest.
     """
-    keys = {f"_order_{number}": F.expr(key) for number, key in enumerate(order)}
-    in_part = _window(["_slice", *by], keys)
+    keys = _order_columns(order)
+    in_part = window(["_slice", *by], keys)
     sliced = materialize(
         _cut(rows.withColumns(keys), [*by, *keys]).selectExpr(
             f"* EXCEPT ({', '.join(keys)})",
             *_over(aggregate, values, f"{in_part} {frame}", "_inside_"),
-            *_over(aggregate, values, f"{in_part} {_ALL_ROWS}", "_part_"),
+            *_over(aggregate, values, f"{in_part} {ALL_ROWS}", "_part_"),
         )
     )
     return _with_carry(sliced, sliced, by, values, aggregate)
 
 
+def _order_columns(order: Sequence[str]) -> dict[str, Column]:
+    return {f"_order_{number}": F.expr(key) for number, key in enumerate(order)}
+
+
 def _cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's ``_slice``, and whether it is at an ``_edge`` of that."""
-    in_slice = _window(["_slice"], keys)
+    in_slice = window(["_slice"], keys)
     edge = f"row_number() OVER ({in_slice}) = 1 OR lead(_slice) OVER ({in_slice}) IS NULL"
     ranged = rows.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
     # Left to itself, the window would hash the slices and give some tasks several of them.
@@ -134,7 +135,7 @@ def _with_carry(
     The results, ``_before_`` and ``_whole_``, are null for a group in the interior of a slice.
     """
     parts = {name: f"_part_{name}" for name in names}
-    across = _window(by, ["_slice"])
+    across = window(by, ["_slice"])
     carry = (
         sliced.where("_edge")
         .select("_slice", *by, *parts.values())
@@ -143,18 +144,14 @@ def _with_carry(
         .selectExpr(
             "_slice",
             *by,
-            *_over(aggregate, parts, f"{across} {_BEFORE_ROW}", "_before_"),
-            *_over(aggregate, parts, f"{across} {_ALL_ROWS}", "_whole_"),
+            *_over(aggregate, parts, f"{across} {BEFORE_ROW}", "_before_"),
+            *_over(aggregate, parts, f"{across} {ALL_ROWS}", "_whole_"),
         )
     )
     # At most two rows per shuffle partition, however large the input is.
     return lookup(rows, F.broadcast(carry), ["_slice", *by], "left")
 
 
-def _window(by: Collection[str], order: Collection[str]) -> str:
-    return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
-
-
 def _over(aggregate: str, values: Mapping[str, str], window: str, prefix: str) -> list[str]:
     return [
         f"{aggregate.format(value)} OVER ({window}) AS {prefix}{name}"

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import day
+from duebook.functions.windows import window
 
 
 def fill_periods(
@@ -19,7 +20,7 @@ def fill_periods(
     Its other columns are amounts, and are 0 in the added rows. Each row fills the gap behind
     it, so the input is read once and no calendar is joined.
     """
-    in_order = f"PARTITION BY {', '.join(by)} ORDER BY {period}"
+    in_order = window(by, [period])
     amounts = [name for name in totals.columns if name not in (*by, period)]
     return (
         totals.selectExpr(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.windows import window
 from duebook.operators.ordered import running_totals
 
 
@@ -15,11 +16,10 @@ def day_histogram(rows: DataFrame, by: Sequence[str], days: str, *others: Column
 
     The calendar bounds the number of values in a group, so a plain window will do.
     """
-    group = f"PARTITION BY {', '.join(by)}"
     return _counts(rows, by, days, *others).selectExpr(
         "*",
-        f"sum(occurrences) OVER ({group} ORDER BY {days}) AS reached",
-        f"sum(occurrences) OVER ({group}) AS reached_total",
+        f"sum(occurrences) OVER ({window(by, [days])}) AS reached",
+        f"sum(occurrences) OVER ({window(by)}) AS reached_total",
     )
 
 

@@ -21,6 +21,7 @@ from duebook.functions.buckets import BUCKETS, coarse_days
 from duebook.functions.dates import day, days_after
 from duebook.functions.money import present, total
 from duebook.functions.text import type_label
+from duebook.functions.windows import ALL_ROWS, BEFORE_ROW, window
 from duebook.options import to_moment
 from duebook.plans.ledger import Ledger, in_period
 from duebook.plans.master_data import with_document_type, with_vendor
@@ -154,7 +155,7 @@ def open_items(
         .groupBy(*line, "dias", "debit", "valued", "scenarios")
         .agg(total("amount"))
     )
-    shown = f"bit_or(IF(valued, scenarios, 0)) OVER (PARTITION BY {', '.join(line)})"
+    shown = f"bit_or(IF(valued, scenarios, 0)) {_over_line(by, ALL_ROWS)}"
     return (
         (netted.repartitionByRange(*line) if in_order else netted)
         .withColumn("scenarios", F.expr(f"scenarios & {shown}"))
@@ -197,20 +198,22 @@ def with_names(lines: DataFrame, tables: Tables) -> DataFrame:
 
 def _mark_reported(items: DataFrame, scenarios: int, by: Sequence[str]) -> DataFrame:
     """Clear the scenarios in which a line nets to zero, and note those of its earlier items."""
-    line = f"PARTITION BY {', '.join([*by, *LINE_KEY])}"
-    earlier = f"{line} ORDER BY emp_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     unbalanced = _bits(
-        f"sum(IF(getbit(scenarios, {scenario}) = 1, amount, NULL)) OVER ({line}) != 0"
+        f"sum(IF(getbit(scenarios, {scenario}) = 1, amount, NULL)) {_over_line(by, ALL_ROWS)} != 0"
         for scenario in range(scenarios)
     )
-    return items.withColumns(
-        {
-            "scenarios": F.expr(f"scenarios & ({unbalanced})"),
-            "opened": F.expr(f"coalesce(bit_or(scenarios) OVER ({earlier}), 0)"),
-        }
+    return items.selectExpr(
+        "* EXCEPT (scenarios)",
+        f"scenarios & ({unbalanced}) AS scenarios",
+        f"coalesce(bit_or(scenarios) {_over_line(by, BEFORE_ROW)}, 0) AS opened",
     )
 
 
+def _over_line(by: Sequence[str], frame: str) -> str:
+    """A window on a line's items. All such windows use one order, so that they share one sort."""
+    return f"OVER ({window([*by, *LINE_KEY], ['dias'])} {frame})"
+
+
 def _per_scenario(marked: DataFrame, scenarios: int) -> DataFrame:
     return (
         marked.selectExpr("*", f"explode(sequence(0, {scenarios - 1})) AS scenario")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import day, month_start
 from duebook.functions.money import present, ratio, total
+from duebook.functions.windows import window
 from duebook.operators.ordered import running_totals
 from duebook.operators.periods import fill_periods
 from duebook.options import PERIOD_END, Moment
@@ -43,7 +44,7 @@ def payables_roll_forward(
     brought_forward = date(last_month.year - 1, 12, 1)
     month = f"greatest({month_start('fecha')}, {day(brought_forward)}) AS month_start"
     monthly = ledger.entries.groupBy(*ACCOUNT, F.expr(month)).agg(*turnover())
-    so_far = f"PARTITION BY {', '.join(ACCOUNT)} ORDER BY month_start"
+    so_far = window(ACCOUNT, ["month_start"])
     rolled = (
         fill_periods(monthly, ACCOUNT, "month_start", brought_forward, last_month, "1 MONTH")
         .selectExpr("*", f"sum(charged - paid) OVER ({so_far}) AS closing")
@@ -66,7 +67,7 @@ def days_payable_outstanding(
     brought_forward = first_day - timedelta(days=_PURCHASE_DAYS)
     balance_day = f"greatest(CAST(fecha AS DATE), {day(brought_forward)}) AS balance_day"
     daily = ledger.entries.groupBy("emp_id", F.expr(balance_day)).agg(*turnover())
-    so_far = "PARTITION BY emp_id ORDER BY balance_day"
+    so_far = window(["emp_id"], ["balance_day"])
     series = (
         fill_periods(daily, ["emp_id"], "balance_day", brought_forward, last_day, "1 DAY")
         .selectExpr(

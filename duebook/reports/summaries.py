@@ -31,7 +31,7 @@ def ageing_subtotals(spark: SparkSession, source: Source, cutoff: Moment = PERIO
     by_type = summarize(reported_items(items_of(ledger)), [*ACCOUNT, "tipo_docto_id"])
     levels = ["emp_id", "vendor_country", "tipo_docto"]
     # Above the level of types, a vendor is counted under its first type: one row per type here.
-    first_type = f"min(tipo_docto_id) OVER (PARTITION BY {', '.join(ACCOUNT)})"
+    first_type = "min(tipo_docto_id) OVER (PARTITION BY emp_id, codigo_proveedor)"
     subtotals = (
         with_names(by_type, ledger.tables)
         .selectExpr("*", f"tipo_docto_id = {first_type} AS counted_here")
