@@ -65,7 +65,7 @@ def _stored(links: DataFrame) -> DataFrame:
 
 def _first_nearby(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
     # The two functions are local so that Spark ships them whole to the executors.
-    def contract(block: pa.Table) -> pa.RecordBatch:
+    def first_in(block: pa.Table) -> pa.RecordBatch:
         ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
         turns = np.concatenate([block["turn_a"].to_numpy(), block["turn_b"].to_numpy()])
         _, seen_at, places = np.unique(turns, return_index=True, return_inverse=True)
@@ -83,10 +83,10 @@ def _first_nearby(links: DataFrame, seed: int, links_per_block: int) -> DataFram
         for batch in batches:
             block.append(batch)
             if sum(map(len, block)) >= links_per_block:
-                yield contract(pa.Table.from_batches(block))
+                yield first_in(pa.Table.from_batches(block))
                 block = []
         if block:
-            yield contract(pa.Table.from_batches(block))
+            yield first_in(pa.Table.from_batches(block))
 
     # For a given seed, xxhash64 maps 64-bit ids one to one, so turns never tie.
     return (
