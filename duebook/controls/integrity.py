@@ -50,7 +50,7 @@ def dropped_documents(spark: SparkSession, source: Source) -> DataFrame:
         .join(companies, "emp_id", "left")
         .join(_presence(tables, schemas.DOCUMENT_TYPES), "tpdc_id", "left")
         .join(_presence(tables, schemas.VENDORS, schemas.PARTIES), "pro_id", "left")
-        .join(with_lines, ["tipo_mov", "documento_id"], "left")
+        .join(with_lines, ["documento_id", "tipo_mov"], "left")
         .selectExpr("tipo_mov", "documento_id", "emp_id", "pro_id", f"CASE {reasons} END AS reason")
         .where("reason IS NOT NULL")
     )
@@ -68,7 +68,7 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     counts = (
         used.groupBy("link", "parent", "id")
         .count()
-        .join(known, ["parent", "id"], "left")
+        .join(known, ["id", "parent"], "left")
         .groupBy("link")
         .agg(
             total("count", "row_count"),

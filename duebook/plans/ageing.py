@@ -210,8 +210,8 @@ def _mark_reported(items: DataFrame, scenarios: int, by: Sequence[str]) -> DataF
 
 
 def _over_line(by: Sequence[str], frame: str) -> str:
-    """A window on a line's items. All such windows use one order, so that they share one sort."""
-    return f"OVER ({window([*by, *LINE_KEY], ['dias'])} {frame})"
+    """A window on a line's items. All share one sort, quickest if led by the most varied keys."""
+    return f"OVER ({window([*reversed(LINE_KEY), *by], ['dias'])} {frame})"
 
 
 def _per_scenario(marked: DataFrame, scenarios: int) -> DataFrame:

@@ -12,6 +12,9 @@ from duebook.functions.dates import days_after
 from duebook.functions.money import total
 from duebook.plans.ledger import DOCUMENT_COLUMNS, Ledger
 
+# The id comes first because Spark sorts fastest when the first key tells most rows apart.
+_INSTALLMENT = ["cuota_id", "emp_id"]
+
 
 def net_installments(ledger: Ledger, **other_payments: str) -> DataFrame:
     """The ledger's installments with ``dias``, ``pagado`` (negative) and ``open_balance``.
@@ -21,11 +24,11 @@ def net_installments(ledger: Ledger, **other_payments: str) -> DataFrame:
     Every copy of a line counts against every copy of the installment.
     """
     amounts = {"pagado": "valor", **other_payments}
-    paid = ledger.payments.groupBy("emp_id", "cuota_id").agg(
+    paid = ledger.payments.groupBy(_INSTALLMENT).agg(
         *(total(amount, f"sum_{name}") for name, amount in amounts.items())
     )
     return (
-        ledger.installments.join(paid, ["emp_id", "cuota_id"], "left")
+        ledger.installments.join(paid, _INSTALLMENT, "left")
         .selectExpr(
             *ledger.installments.columns,
             f"{days_after('fecha_pago', ledger.options.cutoff)} AS dias",
@@ -42,8 +45,7 @@ def open_installments(ledger: Ledger) -> DataFrame:
 
 def unapplied_lines(ledger: Ledger) -> DataFrame:
     """The payment lines that name no installment, or one that their company's ledger lacks."""
-    keys = ["emp_id", "cuota_id"]
-    return ledger.payments.join(ledger.installments.select(keys), keys, "left_anti")
+    return ledger.payments.join(ledger.installments, _INSTALLMENT, "left_anti")
 
 
 def debits(lines: DataFrame) -> DataFrame:

@@ -25,8 +25,6 @@ _SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
 _RECOMMENDED = {
     _SKEWED_BLOCK_FACTOR: "5",
     "spark.ui.enabled": "false",
-    # Join without sorting where every partition has been measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs share most of their stages; let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
