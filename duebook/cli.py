@@ -1,4 +1,4 @@
-"""The command line: ``duebook JOB --source FOLDER [options]``.
+"""The command line: ``duebook JOB --source FOLDER [options]``, and two commands that fetch tables.
 
 A job's options are the parameters of its function.
 """
@@ -7,14 +7,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from duebook.jobs import JOBS
 from duebook.options import to_moment
 from duebook.session import start_session
-from duebook.sources.delimited import EXPORT_FORMAT
+from duebook.sources.database import Database, Snapshot, extract_tables, open_extract
+from duebook.sources.delimited import EXPORT_FORMAT, load_export, read_export
+from duebook.sources.schemas import SCHEMAS
 
 # How to read an option, by the first type that its parameter allows.
 _READERS: dict[str, dict[str, Any]] = {
@@ -28,10 +35,10 @@ _READERS: dict[str, dict[str, Any]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then write its result or show the first rows."""
+    """Run one command, then write its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
-    job, output, file_format = (options.pop(name) for name in ("job", "output", "format"))
-    result = JOBS[job](start_session(f"duebook {job}"), **options)
+    name, run, output, file_format = map(options.pop, ("command", "run", "output", "format"))
+    result = run(start_session(f"duebook {name}"), **options)
     if output is None:
         result.show(truncate=False)
     else:
@@ -39,16 +46,41 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.format(file_format).options(**layout).save(output)
 
 
+def _run_job(
+    job: Callable[..., DataFrame], spark: SparkSession, source: str, extracted: bool, **options: Any
+) -> DataFrame:
+    return job(spark, open_extract(spark, source) if extracted else source, **options)
+
+
+def _extract(spark: SparkSession, database: Path, target: str) -> DataFrame:
+    """Copy the source tables out of a database as one snapshot; run it again to resume."""
+    fields = json.loads(database.read_text())
+    snapshot = fields.pop("snapshot", None)
+    described = Database(**fields, snapshot=Snapshot(**snapshot) if snapshot else None)
+    return extract_tables(spark, described, target)
+
+
+def _load(spark: SparkSession, files: str, table: str, target: str) -> DataFrame:
+    """Load a table's comma-separated export, setting unreadable records aside."""
+    return load_export(read_export(spark, files, table), target)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description="Accounts-payable jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+
+    def add(name: str, run: Callable[..., DataFrame], description: str) -> argparse.ArgumentParser:
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--source", required=True, help="folder of the source tables")
+        command.set_defaults(run=run)
         command.add_argument("--output", help="new folder for the result; default: show some rows")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+        return command
+
+    for name, job in JOBS.items():
+        command = add(name, partial(_run_job, job), inspect.getdoc(job))
+        command.add_argument("--source", required=True, help="folder of the source tables")
+        command.add_argument("--extracted", action="store_true", help="extract_tables wrote it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -56,4 +88,13 @@ def _parser() -> argparse.ArgumentParser:
                 help=f"default: {parameter.default}",
                 **_READERS[parameter.annotation.partition(" | ")[0]],
             )
+
+    command = add("extract_tables", _extract, _extract.__doc__)
+    command.add_argument("--database", required=True, type=Path, help="JSON file of a Database")
+    command.add_argument("--target", required=True, help="folder for the copy")
+
+    command = add("load_export", _load, _load.__doc__)
+    command.add_argument("--files", required=True, help="an export file, or a folder of them")
+    command.add_argument("--table", required=True, choices=SCHEMAS)
+    command.add_argument("--target", required=True, help="folder for the table and its quarantine")
     return parser

@@ -96,7 +96,7 @@ def vendor_balance_upsert(
 
     Batch 1 is what was entered before the first of ``batch_starts`` or has no entry stamp, and
     each start opens the next batch. The table remembers its last batch, so finished batches are
-    neither read nor counted again.
+    neither read nor counted again. A batch must therefore be complete when it is merged.
     """
     table = KeyedTable(spark, output_folder(spark, target, "vendor-balances"), ACCOUNT)
     starts = [timestamp(start) for start in sorted(map(to_moment, batch_starts))]

@@ -34,7 +34,11 @@ _PARENT_KEYS = sorted({column for _, column in _LINKS})
 
 
 def dropped_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """The charges and payments in force that no ledger will show, with the first cause."""
+    """The charges and payments in force that no ledger will show, with the first cause.
+
+    A cause is a missing company, city, department, type, vendor or legal party ('entity'), or a
+    document without lines or without a date.
+    """
     tables = Tables.of(spark, source)
     companies = _presence(tables, schemas.COMPANIES, schemas.CITIES, schemas.DEPARTMENTS)
     with_lines = (
@@ -85,7 +89,10 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
 def repeat_distortion(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """How far repeated settings and payment lines move each company's reported balance."""
+    """How far repeated settings and payment lines move each company's reported balance.
+
+    It compares the ageing's net balance on the tables as they are with that ``without_repeats``.
+    """
     tables = Tables.of(spark, source)
 
     def balance(books: Tables, name: str) -> DataFrame:

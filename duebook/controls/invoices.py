@@ -19,7 +19,11 @@ from duebook.storage.scratch import materialize
 
 
 def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
-    """The charges whose invoice number was keyed in more than once, and which one came first."""
+    """The charges whose invoice number was keyed in more than once, and which one came first.
+
+    An invoice is one company, vendor, number and series, the last without regard to case or outer
+    spaces. Dates and amounts are ignored, since they are often mistyped too.
+    """
     charges = numbered_invoices(Tables.of(spark, source)[CHARGES])
     repeated = (
         charges.groupBy(*INVOICE_KEY)
@@ -67,7 +71,11 @@ def suspected_duplicate_invoices(
 def exchange_rate_outliers(
     spark: SparkSession, source: Source, tolerance: Decimal = Decimal("0.05")
 ) -> DataFrame:
-    """The charges whose exchange rate is missing or far from their company's monthly median."""
+    """The charges whose exchange rate is missing or far from their company's monthly median.
+
+    The median is exact, the lower of two, over the month's positive rates. 'far' is more than
+    ``tolerance`` times that away from it.
+    """
     month = ["emp_id", "month"]
     charges = (
         Tables.of(spark, source)[CHARGES]
@@ -93,7 +101,10 @@ def exchange_rate_outliers(
 
 
 def dormant_vendor_charges(spark: SparkSession, source: Source, quiet_days: int = 180) -> DataFrame:
-    """The charges that end a long silence between a company and a vendor, a sign of misuse."""
+    """The charges that end a long silence between a company and a vendor, a sign of misuse.
+
+    A vendor's first charge is not listed. ``days_quiet`` counts calendar days since the last one.
+    """
     account = ["emp_id", "pro_id"]
     charges = Tables.of(spark, source)[CHARGES].select("cgpr_id", *account, "cgpr_fecha").dropna()
     return (

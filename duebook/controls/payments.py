@@ -15,7 +15,11 @@ from duebook.sources.tables import Source, Tables
 
 
 def overpaid_installments(spark: SparkSession, source: Source) -> DataFrame:
-    """The installments paid beyond their value; ``paid_twice`` marks two payments of one amount."""
+    """The installments paid beyond their value; ``paid_twice`` marks two payments of one amount.
+
+    The excess is to be recovered from the vendor. A line that was merely delivered twice counts
+    once, and so causes none.
+    """
     tables = Tables.of(spark, source)
     # One pass groups each installment's lines both by payment and by amount.
     groupings = [["ctcg_id", "enab_id"], ["ctcg_id", "dtpa_val_pagado"]]
@@ -44,7 +48,10 @@ def overpaid_installments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def misapplied_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines that pay a charge of another company, vendor or currency, or a later one."""
+    """The lines that pay a charge of another company, vendor or currency, or a later one.
+
+    Each fault has a flag. What cannot be compared, for a null on either side, is no fault.
+    """
     tables = Tables.of(spark, source)
     faults = {
         "other_company": "emp_id != charge_emp_id",
@@ -63,7 +70,11 @@ def misapplied_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Missing runs and reused numbers in each company's payment series, voided ones included."""
+    """Missing runs and reused numbers in each company's payment series, voided ones included.
+
+    A series is one company, document type and series text. A 'gap' is one row however long it is;
+    it can mean cheques that were issued but never recorded.
+    """
     book = ["emp_id", "tpdc_id", "serie"]
     used = (
         Tables.of(spark, source)[PAYMENTS]
@@ -85,7 +96,10 @@ def payment_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def voided_payments_not_reissued(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines of voided payments whose installment has had no payment since that day."""
+    """The lines of voided payments whose installment has had no payment since that day.
+
+    Most voided payments are issued again. These were not, so the vendor may still be waiting.
+    """
     tables = Tables.of(spark, source)
     voided = (
         tables[PAYMENT_LINES]

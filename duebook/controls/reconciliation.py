@@ -86,7 +86,11 @@ def ageing_tie_out(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_
 def date_basis_reconciliation(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """The accounts whose balance depends on whether document, entry or journal dates count."""
+    """The accounts whose balance depends on whether document, entry or journal dates count.
+
+    Each column is charges minus payments under one date mode. A difference means documents that
+    were entered or posted on the other side of the cut-off, or never.
+    """
     ledger = Ledger.at(spark, source, cutoff, any_date_mode=True)
     balances = ledger.entries.groupBy(*ACCOUNT).agg(
         *(
@@ -100,7 +104,11 @@ def date_basis_reconciliation(
 def unposted_documents(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """The documents dated within the period that the general ledger does not hold, and why."""
+    """The documents dated within the period that the general ledger does not hold, and why.
+
+    They explain why the ageing by document date differs from that by journal date. ``reason`` is
+    the first that applies.
+    """
     tables = Tables.of(spark, source)
     period_end = timestamp(to_moment(cutoff))
     posted = tables[JOURNALS].selectExpr(
@@ -125,7 +133,11 @@ def unposted_documents(
 def journal_subledger_totals(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """How many charges and payments stand behind each journal, and what they add up to."""
+    """How many charges and payments stand behind each journal, and what they add up to.
+
+    Only documents of the journal's own company count, in local currency and with each line once. A
+    journal without any shows zeros.
+    """
     tables = Tables.of(spark, source)
     journal = ["enpo_id", "emp_id"]
     headers = all_headers(tables).selectExpr(

@@ -20,7 +20,11 @@ _PURCHASE_DAYS = 90
 
 
 def vendor_statement(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
-    """Statements of account: every vendor's documents in date order with a running balance."""
+    """Statements of account: every vendor's documents in date order with a running balance.
+
+    Payments are negative, and follow the charges of the same moment. The last balance is what the
+    company owes the vendor, for agreeing with the vendor's own statement.
+    """
     document = ("tipo_mov", "documento_id", "documento", "fecha")
     documents = (
         Ledger.at(spark, source, cutoff)

@@ -86,14 +86,22 @@ def ageing_report_inline(
 def ageing_report_inline_other_company(
     spark: SparkSession, source: Source, company: int = 101, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """The reporting tool's edition for a subsidiary, taking documents by their day of entry."""
+    """The reporting tool's edition for a subsidiary, taking documents by their day of entry.
+
+    Currencies and settings are the subsidiary's own, but the dates shown are still those of the
+    head office's journals.
+    """
     return ageing_report_inline(spark, source, company, cutoff, date_mode=DateMode.ENTRY)
 
 
 def ageing_report_foreign_currency(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Every company's ageing report, stated in that company's foreign currency."""
+    """Every company's ageing report, stated in that company's foreign currency.
+
+    Documents of every currency count, each at its own stored rate. A payment line without a foreign
+    amount counts as 0; its local amount is not converted.
+    """
     return sorted_ageing(Ledger.at(spark, source, cutoff, currency=Currency.FOREIGN))
 
 
@@ -103,7 +111,11 @@ def ageing_report_entry_date(
     cutoff: Moment = PERIOD_END,
     locality: int = Locality.DOMESTIC,
 ) -> DataFrame:
-    """Every company's ageing of domestic vendors, for what was keyed in through the cut-off day."""
+    """Every company's ageing of domestic vendors, for what was keyed in through the cut-off day.
+
+    This shows the books as they stood that evening, before any late entries. Lines carry their
+    entry stamps, and days to the due date still count from the cut-off itself.
+    """
     ledger = Ledger.at(spark, source, cutoff, locality=locality, date_mode=DateMode.ENTRY)
     return sorted_ageing(ledger)
 
@@ -111,7 +123,11 @@ def ageing_report_entry_date(
 def ageing_report_journal_date(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Every company's ageing of posted documents only, which agrees with the general ledger."""
+    """Every company's ageing of posted documents only, which agrees with the general ledger.
+
+    A document counts if its own company's journal is dated up to the cut-off, and shows that date.
+    A posted payment on an unposted charge is a debit.
+    """
     return sorted_ageing(Ledger.at(spark, source, cutoff, date_mode=DateMode.JOURNAL))
 
 
@@ -165,7 +181,10 @@ def ageing_report_member_lists(
 def ageing_report_repaired(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Every company's ageing as it should be: free of repeats, and with readable names."""
+    """Every company's ageing as it should be: free of repeats, and with readable names.
+
+    ``sources.repairs`` says what is corrected; ``repeat_distortion`` says how much that matters.
+    """
     tables = with_readable_names(without_repeats(Tables.of(spark, source)))
     return sorted_ageing(Ledger.at(spark, tables, cutoff))
 

@@ -64,7 +64,10 @@ def charges_as_of(
     cutoff: Moment = PERIOD_END,
     date_mode: int = DateMode.DOCUMENT,
 ) -> DataFrame:
-    """The charge side of every company's ledger, with both currencies beside each other."""
+    """The charge side of every company's ledger, with both currencies beside each other.
+
+    It has one row per installment, as ``ledger_as_of`` does, for tracing how a value came about.
+    """
     rows = Ledger.at(spark, source, cutoff, date_mode=date_mode).rows.where("tipo_mov = 'C'")
     return present(rows, *_SIDE_COLUMNS, "ingreso_orden", "num_cuota", "fecha_pago")
 
@@ -75,7 +78,10 @@ def payments_as_of(
     cutoff: Moment = PERIOD_END,
     date_mode: int = DateMode.DOCUMENT,
 ) -> DataFrame:
-    """The payment side of every company's ledger, in both currencies and with each line's id."""
+    """The payment side of every company's ledger, in both currencies and with each line's id.
+
+    ``pago_id`` leads from a ledger row back to the stored line, and shows which lines came twice.
+    """
     rows = Ledger.at(spark, source, cutoff, date_mode=date_mode).rows.where("tipo_mov = 'A'")
     return present(rows, *_SIDE_COLUMNS, "pago_id")
 

@@ -29,7 +29,10 @@ _DESCRIPTION = (
 def installment_balances(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Every installment's value, payments (negative) and days to its due date, settled or not."""
+    """Every installment's value, payments (negative) and days to its due date, settled or not.
+
+    What is open is ``valor + pagado``. ``dias`` keeps its fraction and is negative once overdue.
+    """
     balances = net_installments(Ledger.at(spark, source, cutoff))
     return present(balances, "cuota_id", *_DESCRIPTION, "valor", "pagado")
 
@@ -46,13 +49,19 @@ def unmatched_payments(
 
 
 def advance_payments(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
-    """What each payment paid without naming an installment."""
+    """What each payment paid without naming an installment.
+
+    The amounts are negative, as in the report. The payment's other lines are not counted here.
+    """
     lines = Ledger.at(spark, source, cutoff).payments.where("cuota_id IS NULL")
     return present(debits(lines), *DOCUMENT_COLUMNS, "debitos")
 
 
 def ageing_movements(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
-    """Installment balances, unmatched payments and advances in one list, told by ``origin``."""
+    """Installment balances, unmatched payments and advances in one list, told by ``origin``.
+
+    These are the items behind the report's lines. Nothing is merged or left out, not even zeros.
+    """
     ledger = Ledger.at(spark, source, cutoff)
     balances = net_installments(ledger).selectExpr("*", "'installment' AS origin", "0 AS debitos")
     unapplied = debits(unapplied_lines(ledger)).selectExpr("*", "0 AS valor", "0 AS pagado")

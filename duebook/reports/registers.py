@@ -31,7 +31,10 @@ def company_context(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def journals_as_of(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
-    """Every company's journal headers dated up to the cut-off."""
+    """Every company's journal headers dated up to the cut-off.
+
+    These are the journals that can date a document. The period ``mes`` is shown as stored.
+    """
     return journals(Tables.of(spark, source), to_moment(cutoff)).selectExpr(
         "enpo_id",
         "emp_id",
@@ -61,7 +64,10 @@ def vendor_locality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def charge_valuation(spark: SparkSession, source: Source) -> DataFrame:
-    """Every installment's exact value in local and foreign currency, under each company setup."""
+    """Every installment's exact value in local and foreign currency, under each company setup.
+
+    There is no cut-off, and vendor and type need not be known. ``plans.valuation`` has the rules.
+    """
     tables = Tables.of(spark, source)
     setups = company_setups(tables).selectExpr("*", "array(difference_type) AS difference_types")
     charges = tables[CHARGES].join(company_lookup(setups, tables), "emp_id")
@@ -77,7 +83,10 @@ def charge_valuation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_register(spark: SparkSession, source: Source) -> DataFrame:
-    """Every payment line in force once, with both amounts and all three of its dates."""
+    """Every payment line in force once, with both amounts and all three of its dates.
+
+    There is no cut-off. ``posted_at`` is null unless the payment's own company holds its journal.
+    """
     tables = Tables.of(spark, source)
     return present(
         lines_in_force(tables).join(journals(tables), ["enpo_id", "emp_id"], "left"),

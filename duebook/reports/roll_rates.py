@@ -60,7 +60,10 @@ def ageing_projection(
     cutoff: Moment = PERIOD_END,
     months: int = 12,
 ) -> DataFrame:
-    """How the open payables would run off month by month if the latest roll rates held."""
+    """How the open payables would run off month by month if the latest roll rates held.
+
+    No new charges enter, so a company's amounts, 'closed' included, add up alike in every month.
+    """
     return project_states(ageing_roll_rates(spark, source, previous_cutoff, cutoff), months)
 
 

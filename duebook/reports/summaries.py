@@ -16,7 +16,10 @@ from duebook.sources.tables import Source
 
 
 def ageing_by_vendor(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END) -> DataFrame:
-    """The summary ageing report: the lines of each company and vendor added up."""
+    """The summary ageing report: the lines of each company and vendor added up.
+
+    Lines that the report leaves out add nothing to the buckets. A vendor whose lines cancel stays.
+    """
     ledger = Ledger.at(spark, source, cutoff)
     accounts = with_vendor(summarize(reported_items(items_of(ledger)), ACCOUNT), ledger.tables)
     return present(accounts, *ACCOUNT, "proveedor", "report_rows", *AMOUNTS)
@@ -51,7 +54,11 @@ def ageing_subtotals(spark: SparkSession, source: Source, cutoff: Moment = PERIO
 def entity_group_exposure(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """What the whole group owes each legal party in reporting currency, and who owes most."""
+    """What the whole group owes each legal party in reporting currency, and who owes most.
+
+    One party can have several vendor codes and deal with several companies. Companies with
+    different reporting currencies are kept in different rows.
+    """
     ledger = Ledger.at(spark, source, cutoff, currency=Currency.FOREIGN)
     amounts = ("vencido_total", "vencer_total", "debito_por_aplicar", "saldo_aplicado")
     party = ("ent_id", "moneda_ext_id")
@@ -77,7 +84,11 @@ def entity_group_exposure(
 def top_overdue_vendors(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END, places: int = 20
 ) -> DataFrame:
-    """The vendors to whom each company owes most past the due date, with their shares of it."""
+    """The vendors to whom each company owes most past the due date, with their shares of it.
+
+    Only overdue installments with something open count; unapplied and excess payments do not offset
+    them. Shares are of all the company's overdue, and ties go to the smaller code.
+    """
     ledger = Ledger.at(spark, source, cutoff)
     overdue = (
         open_installments(ledger)

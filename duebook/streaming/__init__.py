@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current while files of new rows arrive.
 
 A call works through everything that has arrived and returns the stored table. Calling again with
-the same ``target`` resumes from there. Rows may come any time late and must still count, so no
-job sets a watermark.
+the same ``target`` and parameters resumes from there. Rows may come any time late and must still
+count, so no job sets a watermark.
 """

@@ -20,7 +20,11 @@ def stream_daily_charge_intake(
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Count the charges each company keys in per day, and those backdated or without a journal."""
+    """Count the charges each company keys in per day, and those backdated or without a journal.
+
+    A charge is backdated if its date lies in an earlier month than its entry. One that arrives late
+    updates the stored row of its own day.
+    """
     backdated = f"{month_number('cgpr_fecha')} < {month_number('bit_creado')}"
     days = (
         Tables.of(spark, source)
@@ -44,7 +48,11 @@ def stream_duplicate_invoice_alerts(
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Store an alert as soon as an invoice number arrives a second time, and keep it current."""
+    """Store an alert as soon as an invoice number arrives a second time, and keep it current.
+
+    It finds the invoices of ``duplicate_invoices`` before they are paid twice, however far apart
+    the copies arrive.
+    """
     alerts = (
         numbered_invoices(Tables.of(spark, source).stream(CHARGES, files_per_batch))
         .groupBy(*INVOICE_KEY)

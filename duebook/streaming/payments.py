@@ -30,7 +30,10 @@ def stream_payment_register(
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append each arriving line of a payment in force to a stored register, once."""
+    """Append each arriving line of a payment in force to a stored register, once.
+
+    The line comes with its header's data. A copy is recognised however much later it arrives.
+    """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "payment-register")
     register = AppendOnlyTable(spark, folder)
@@ -60,7 +63,11 @@ def stream_installment_balances(
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the paid amount, balance and status of every installment that lines arrive for."""
+    """Keep the paid amount, balance and status of every installment that lines arrive for.
+
+    Each line of a payment in force counts once. The status is 'open', 'settled' or 'overpaid', or
+    'unvalued' if the installment has no known value.
+    """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "installment-balances")
     balances = KeyedTable(spark, folder, ["ctcg_id"])

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.storage.files import Location
 from duebook.storage.published import KeyedTable
 
 FILES_PER_BATCH = 1000
@@ -28,10 +29,14 @@ def catch_up(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], N
 
     After a stop the last batch may come again, with the same rows and number.
     """
+    progress = Location(stream.sparkSession, folder) / "_progress"
+    if not progress.exists() and Location(stream.sparkSession, folder).names():
+        # Batches would be numbered from 0 again, and the stored table would take them for done.
+        raise FileNotFoundError(f"{folder} is in use but holds no stream's progress")
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)
-        .option("checkpointLocation", f"{folder}/_progress")
+        .option("checkpointLocation", progress.path)
         .trigger(availableNow=True)
         .start()
     )

@@ -46,7 +46,11 @@ def debit_application_fifo(
 def debit_exact_matches(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Unapplied payments paired one to one, oldest first, with equal open installments."""
+    """Unapplied payments paired one to one, oldest first, with equal open installments.
+
+    Both must be of the same company and vendor. These are the safest proposals; what finds no
+    partner is left for ``debit_application_fifo``.
+    """
     items = _waiting_items(Ledger.at(spark, source, cutoff))
     queued = running_totals(items, [*ACCOUNT, "amount", "debit"], _OLDEST_FIRST, turn="1")
     same_turn = [*ACCOUNT, "amount", "turn"]

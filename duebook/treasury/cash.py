@@ -18,7 +18,11 @@ from duebook.sources.tables import Source
 def cash_requirements(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Cash needed week by week per company and document currency; week 0 is what is overdue."""
+    """Cash needed week by week per company and document currency; week 0 is what is overdue.
+
+    Amounts are the open installments in local currency; unapplied payments do not reduce them. Week
+    1 is the seven days from the cut-off.
+    """
     week = "CAST(IF(dias < 0, 0, 1 + floor(dias / 7)) AS INT) AS week_no"
     weeks = (
         open_installments(Ledger.at(spark, source, cutoff))

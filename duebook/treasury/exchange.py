@@ -50,7 +50,11 @@ def currency_revaluation(
 
 
 def realized_exchange_differences(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly gains and losses from paying foreign-currency charges at other rates than booked."""
+    """Monthly gains and losses from paying foreign-currency charges at other rates than booked.
+
+    A line's difference is what it cost in local currency, less its foreign amount at the charge's
+    rate. Only a company's payments on its own charges count.
+    """
     tables = Tables.of(spark, source)
     currencies = tables[COMPANIES].selectExpr("emp_id", "mon_id AS local_currency")
     foreign_charges = tables[CHARGES].join(currencies, "emp_id").where("mon_id != local_currency")

@@ -12,12 +12,20 @@ from duebook.sources.tables import Source, Tables
 
 
 def installment_settlement(spark: SparkSession, source: Source) -> DataFrame:
-    """The day on which each installment became fully paid, and how many days late that was."""
+    """The day on which each installment became fully paid, and how many days late that was.
+
+    It covers every installment of positive value, with no cut-off. A later reversal lowers ``paid``
+    but does not undo the settlement.
+    """
     return present(settlements(Tables.of(spark, source)), "*")
 
 
 def payment_timeliness(spark: SparkSession, source: Source) -> DataFrame:
-    """How punctually each company paid each vendor per year: share on time and typical delays."""
+    """How punctually each company paid each vendor per year: share on time and typical delays.
+
+    Each positive payment line counts once, with its calendar days after the due date.
+    ``weighted_delay`` weighs them by amount; ``median_delay`` is the lower middle value.
+    """
     group = ("emp_id", "pro_id", "paid_year")
     lines = (
         line_delays(Tables.of(spark, source))

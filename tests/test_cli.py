@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from duebook import ageing_report
@@ -28,6 +30,20 @@ def test_without_an_output_rows_are_shown(spark, odd, capsys):
     assert "tipo_cargodif" in capsys.readouterr().out
 
 
+def test_an_export_is_loaded(spark, tmp_path, capsys):
+    export = tmp_path / "types.csv"
+    export.write_text("tpdc_id,tpdc_descripcion\n1,INVOICE\nno id,CHEQUE\n")
+    folders = ["--files", str(export), "--target", str(tmp_path / "loaded")]
+    main(["load_export", "--table", "cxp_tip_documentos", *folders])
+    shown = capsys.readouterr().out
+    assert "INVOICE" in shown and "CHEQUE" not in shown
+
+
+def test_the_job_guide_has_every_job():
+    guide = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert [name for name in JOBS if f"### {name}\n" not in guide] == []
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

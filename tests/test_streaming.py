@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from duebook.jobs import JOBS
 from duebook.sources.schemas import CHARGES, JOURNALS, PAYMENT_LINES
+from duebook.storage.published import AppendOnlyTable
 from duebook.streaming import crosscheck_sql
 from tests.odd_books import odd_books
 from tests.support import ask_duckdb, assert_same, write_rows, write_tables
@@ -63,3 +64,9 @@ def test_a_stop_around_a_commit_neither_loses_nor_repeats(
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         feed.run_and_check()
     feed.run_and_check()
+
+
+def test_a_table_without_the_progress_that_made_it_is_not_continued(spark, odd, tmp_path):
+    AppendOnlyTable(spark, tmp_path).append(spark.range(1), batch=5)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        JOBS["stream_payment_register"](spark, odd, str(tmp_path))
