@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import timestamp
+from duebook.functions.dates import day, timestamp
 from duebook.functions.money import present
 from duebook.options import PERIOD_END, PREVIOUS_PERIOD_END, Moment, to_day, to_moment
 from duebook.plans.ageing import (
@@ -21,7 +21,7 @@ from duebook.plans.ageing import (
 )
 from duebook.plans.ledger import ACCOUNT, Ledger, turnover
 from duebook.sources.tables import Source, Tables
-from duebook.storage.published import KeyedTable
+from duebook.storage.published import AppendOnlyTable, KeyedTable
 from duebook.storage.scratch import materialize, output_folder
 
 _BALANCE_AMOUNTS = ("charged", "paid", "balance", "ledger_rows")
@@ -37,15 +37,20 @@ def ageing_report_refresh(
     """Bring the stored ageing report to a new cut-off and list the lines that changed.
 
     A new ``target`` first receives the report at ``previous_cutoff``. Only the differences are
-    written; a table that is already up to date has none.
+    written; a table that is already up to date has none. Its folder ``changes`` keeps those of
+    every refresh, as an audit trail.
     """
-    tables = Tables.of(spark, source)
-    table = KeyedTable(spark, output_folder(spark, target, "ageing-current"), REPORT_KEY)
-    cutoffs = [cutoff] if table.exists() else [previous_cutoff, cutoff]
-    *first, latest = _reports_on(tables, [to_day(moment) for moment in cutoffs])
-    if first:
-        table.upsert(first[0], batch=0)
-    changes = materialize(report_changes(table.read(), latest))
+    folder = output_folder(spark, target, "ageing-current")
+    table = KeyedTable(spark, folder, REPORT_KEY)
+    trail = AppendOnlyTable(spark, f"{folder}/changes")
+    days = [to_day(cutoff)] if table.exists() else [to_day(previous_cutoff), to_day(cutoff)]
+    reports = _reports_on(Tables.of(spark, source), days)
+    if not table.exists():
+        table.upsert(reports[0], batch=0)
+    found = report_changes(table.read(), reports[-1])
+    dated = found.selectExpr("*", f"{day(days[-1])} AS cutoff_day")
+    trail.append(dated, batch=(trail.last_batch() or 0) + 1)
+    changes = trail.read_last()
     apply_report_changes(table, changes)
     return changes.where("change_kind != 'rename'").selectExpr(
         *REPORT_KEY, "change_kind", "old_balance", "saldo_aplicado AS new_balance"

@@ -10,7 +10,7 @@ from duebook.options import HEAD_OFFICE, PERIOD_END, Currency, DateMode, IdFilte
 from duebook.plans.ageing import sorted_ageing
 from duebook.plans.ledger import Ledger
 from duebook.plans.master_data import vendor_directory
-from duebook.sources.repairs import with_readable_names, without_repeats
+from duebook.sources.repairs import with_readable_names, with_whole_due_days, without_repeats
 from duebook.sources.tables import Source, Tables
 
 # Invoices for goods, services and imports; cheques, transfers and withholdings.
@@ -181,11 +181,11 @@ def ageing_report_member_lists(
 def ageing_report_repaired(
     spark: SparkSession, source: Source, cutoff: Moment = PERIOD_END
 ) -> DataFrame:
-    """Every company's ageing as it should be: free of repeats, and with readable names.
+    """Every company's ageing as it should be: no repeats, whole days, and readable names.
 
-    ``sources.repairs`` says what is corrected; ``repeat_distortion`` says how much that matters.
+    ``sources.repairs`` says what is corrected; ``repeat_distortion`` says how much repeats matter.
     """
-    tables = with_readable_names(without_repeats(Tables.of(spark, source)))
+    tables = with_readable_names(with_whole_due_days(without_repeats(Tables.of(spark, source))))
     return sorted_ageing(Ledger.at(spark, tables, cutoff))
 
 

@@ -91,11 +91,13 @@ AGEING_REPORT_MEMBER_LISTS_SQL = ageing_sql(
 )
 
 AGEING_REPORT_REPAIRED_SQL = f"""
+WITH at_midnight AS (
+    SELECT * REPLACE (ctcg_fecha::DATE::TIMESTAMP AS ctcg_fecha) FROM cxp_cuo_cargos)
 SELECT r.* REPLACE (
     if(ent_genero = 0, proveedor, nullif(concat_ws(
         ' ', nullif(ent_apellido1, ''), nullif(ent_nombre1, ''), nullif(ent_nombre2, '')), ''))
     AS proveedor)
-FROM ({AGEING_WITHOUT_REPEATS_SQL}) r
+FROM (WITH cxp_cuo_cargos AS (FROM at_midnight) FROM ({AGEING_WITHOUT_REPEATS_SQL})) r
 JOIN gen_proveedores ON pro_id = codigo_proveedor JOIN gen_entidades USING (ent_id)
 """
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from duebook.functions.text import filled
-from duebook.sources.schemas import PARTIES, PAYMENT_LINES, SETTINGS
+from duebook.sources.schemas import INSTALLMENTS, PARTIES, PAYMENT_LINES, SETTINGS
 from duebook.sources.tables import Tables
 
 
@@ -23,6 +23,12 @@ def without_repeats(tables: Tables) -> Tables:
     )
 
 
+def with_whole_due_days(tables: Tables) -> Tables:
+    """Installments fall due at the start of their day, so that none lands between two buckets."""
+    midnight = F.expr("to_timestamp_ntz(CAST(ctcg_fecha AS DATE))")
+    return tables.replacing({INSTALLMENTS: tables[INSTALLMENTS].withColumn("ctcg_fecha", midnight)})
+
+
 def with_readable_names(tables: Tables) -> Tables:
     """Persons' names print with the surname once and with spaces between their parts."""
     parts = ", ".join(map(filled, ("ent_apellido1", "ent_nombre1", "ent_nombre2")))

@@ -9,7 +9,11 @@ import pytest
 from duebook import DateMode, ageing_report, ageing_report_inline
 from duebook.plans.ageing import AMOUNTS
 from duebook.plans.crosscheck_sql import ageing_sql
-from duebook.reports.ageing import ageing_report_journal_date, ageing_report_member_lists
+from duebook.reports.ageing import (
+    ageing_report_journal_date,
+    ageing_report_member_lists,
+    ageing_report_repaired,
+)
 from duebook.sources import schemas
 from tests.small_books import EARLIER, FOREIGN, INVOICE
 from tests.support import ask_duckdb, assert_same, records, values
@@ -155,3 +159,12 @@ def test_other_parameters_agree_with_sql(spark, odd, company, locality, currency
     assert expected.num_rows > 0
     report = ageing_report(spark, odd, company, "8/9/2024", locality, currency, date_mode)
     assert_same(report, expected)
+
+
+def test_the_repaired_report_counts_once_and_leaves_no_gaps(spark, small):
+    small.add(schemas.SETTINGS, emp_id=100)
+    small.vendor(9, ent_genero=1, ent_apellido1="Paz", ent_nombre1="Ana")
+    small.payment("P", 1, small.charge("A", 100, days=30.5, pro_id=9))
+    small.rows[schemas.PAYMENT_LINES] *= 3
+    report = ageing_report_repaired(spark, small.save())
+    assert values(report, "proveedor", "vencer_30", "saldo") == [("Paz Ana", 99, 99)]

@@ -18,7 +18,7 @@ from duebook.close.snapshots import ageing_month_end_snapshots
 from duebook.plans.ageing import REPORT_KEY, sorted_ageing
 from duebook.plans.crosscheck_sql import AGEING_ALL_COMPANIES_SQL
 from duebook.sources import schemas
-from duebook.storage.published import KeyedTable, PartitionedTable
+from duebook.storage.published import AppendOnlyTable, KeyedTable, PartitionedTable
 from tests.support import ask_duckdb, assert_same, values
 
 
@@ -59,8 +59,9 @@ def test_a_stopped_backfill_makes_only_the_missing_snapshots(spark, odd, tmp_pat
 def test_a_refresh_leaves_the_new_report_however_often_it_is_applied(spark, odd, tmp_path):
     table = KeyedTable(spark, tmp_path, REPORT_KEY)
     september = ask_duckdb(odd, AGEING_ALL_COMPANIES_SQL)
-    ageing_report_refresh(spark, odd, str(tmp_path))
+    changes = ageing_report_refresh(spark, odd, str(tmp_path))
     assert_same(table.read(), september)
+    assert AppendOnlyTable(spark, tmp_path / "changes").read().count() == changes.count()
     reports = (sorted_ageing(Ledger.at(spark, odd, day)) for day in ("31/8/2024", "30/9/2024"))
     apply_report_changes(table, report_changes(*reports))
     assert ageing_report_refresh(spark, odd, str(tmp_path)).isEmpty()
