@@ -18,12 +18,14 @@ def broadcast_if_small(side: DataFrame, made_from: Sequence[DataFrame]) -> DataF
     more rows than its inputs together, and that is what is checked here. A larger one is left
     to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    limit = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(side) if sum(map(_size_in_bytes, made_from)) <= limit else side
+    return F.broadcast(side) if fit_broadcast(made_from) else side
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def fit_broadcast(tables: Sequence[DataFrame]) -> bool:
+    """Whether the tables together are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
+    sizes = (table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables)
+    return sum(int(str(size)) for size in sizes) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(

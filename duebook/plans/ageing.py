@@ -22,10 +22,11 @@ from duebook.functions.dates import day, days_after
 from duebook.functions.money import present, total
 from duebook.functions.text import type_label
 from duebook.functions.windows import ALL_ROWS, BEFORE_ROW, window
+from duebook.operators.joins import fit_broadcast
 from duebook.options import to_moment
 from duebook.plans.ledger import Ledger, in_period
 from duebook.plans.master_data import with_document_type, with_vendor
-from duebook.sources.schemas import INSTALLMENTS
+from duebook.sources.schemas import INSTALLMENTS, PARTIES, VENDORS
 from duebook.sources.tables import Tables
 from duebook.storage.scratch import materialize
 
@@ -51,7 +52,9 @@ _MOST_SCENARIOS = 63
 
 def sorted_ageing(ledger: Ledger) -> DataFrame:
     """A ledger's report by company and vendor. The rest of the key lets a vendor span tasks."""
-    lines = with_names(report_lines(items_of(ledger, in_order=True)), ledger.tables)
+    # An early order is of use only if joining the vendors' names will not shuffle it away.
+    in_order = fit_broadcast([ledger.tables[VENDORS], ledger.tables[PARTIES]])
+    lines = with_names(report_lines(items_of(ledger, in_order)), ledger.tables)
     return present(lines.orderBy(*LINE_KEY), *REPORT_COLUMNS)
 
 

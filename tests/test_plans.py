@@ -83,7 +83,8 @@ def test_a_filter_on_the_sql_function_prunes_the_other_side_and_the_journals(spa
 
 def test_nothing_is_broadcast_beyond_the_session_limit(spark, sample, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    assert "Broadcast" not in plan_of(ageing_report(spark, sample))
+    plan = plan_of(ageing_report(spark, sample))
+    assert "Broadcast" not in plan and plan.count("rangepartitioning") == 1
 
 
 def test_every_hot_join_of_the_report_is_split(spark, hot, like_a_cluster):
