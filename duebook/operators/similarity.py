@@ -10,28 +10,32 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import fan_out, lookup
 from duebook.storage.scratch import materialize
 
-_LONGEST_PLAIN_PATTERN = 64
 _GRAMS_PER_SIGNATURE = 3
 _GRAMS_PER_CLASS = 20
 
 
-def one_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
+def one_edit_patterns(rows: DataFrame, text: str, piece_length: int = 64) -> DataFrame:
     """Each row once per ``pattern``: its text with a '?' put in, or in place of a character.
 
     Two texts without '?' share a pattern exactly if they are at most one edit apart, so what a
-    pattern brings together needs no further comparison.
+    pattern brings together needs no further comparison. Of a long pattern only the piece with the
+    '?' is spelled out. The rest goes in as a digest, which all patterns of that piece share.
     """
-    pattern = f"overlay({text} PLACING '?' FROM CAST(_edit DIV 2 AS INT) + 1 FOR _edit % 2)"
-    return (
+    rest = f"concat(left({text}, _start), '?', substr({text}, _start + {piece_length} + _cut))"
+    pieces = (
         fan_out(rows, text)
-        .selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _edit")
-        .selectExpr("*", f"{pattern} AS _plain")
+        .selectExpr("*", "explode(array(0, 1)) AS _cut")
+        .selectExpr("*", f"explode(sequence(0, length({text}), {piece_length})) AS _start")
         .selectExpr(
-            *rows.columns,
-            f"IF(octet_length(_plain) > {_LONGEST_PLAIN_PATTERN},"
-            " concat('??', sha2(_plain, 256)), _plain) AS pattern",
+            "*",
+            f"substr({text}, _start + 1, {piece_length - 1} + _cut) AS _piece",
+            f"IF({rest} = '?', '', concat('?', sha2({rest}, 256))) AS _rest",
         )
+        .where("length(_piece) >= _cut")
     )
+    places = pieces.selectExpr("*", "explode(sequence(1, length(_piece) + 1 - _cut)) AS _place")
+    pattern = "concat(overlay(_piece PLACING '?' FROM _place FOR _cut), _rest) AS pattern"
+    return places.selectExpr(*rows.columns, pattern)
 
 
 def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:

@@ -125,12 +125,13 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, configure,
     assert all(component in nodes for component, nodes in found.items())
 
 
-def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark):
+@pytest.mark.parametrize("piece_length", [1, 2, 3, 64])
+def test_texts_share_a_pattern_exactly_if_one_edit_apart(spark, piece_length):
     texts = ["".join(letters) for size in range(5) for letters in product("aб𝔠", repeat=size)]
     texts += ["x" * 61 + text for text in texts[:40]]
     sharing = defaultdict(set)
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    for text, pattern in one_edit_patterns(rows, "text").collect():
+    for text, pattern in one_edit_patterns(rows, "text", piece_length).collect():
         sharing[pattern].add(text)
     assert {pair for alike in sharing.values() for pair in combinations(sorted(alike), 2)} == {
         pair for pair in combinations(sorted(texts), 2) if within_one_edit(*pair)
