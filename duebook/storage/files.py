@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -62,3 +64,13 @@ class Location:
         self._system.mkdirs(folder._hadoop_path)
         self._system.deleteOnExit(folder._hadoop_path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """Make a folder with a new name in this one. It lasts until the ``with`` block ends."""
+        folder = self.new_temporary_folder()
+        try:
+            yield folder
+        finally:
+            self._system.cancelDeleteOnExit(folder._hadoop_path)
+            self._system.delete(folder._hadoop_path, True)

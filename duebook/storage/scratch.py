@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.storage.files import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     join strategies by.
     """
     spark = rows.sparkSession
-    path = f"{Location(spark, shared_folder(spark)).new_temporary_folder().path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, Location(spark, shared_folder(spark)).new_temporary_folder() / "rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables last only until the ``with`` block ends."""
+    numbers = count()
+    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield lambda rows: _written(rows, folder / f"rows-{next(numbers)}")
+
+
+def _written(rows: DataFrame, table: Location) -> DataFrame:
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
