@@ -10,12 +10,22 @@ but not yet a group, and ``open_pairs`` lists exactly those, so no link between
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import fan_out, lookup
 
 _TILE_SIDE = 1024
+_PARITY_WORDS = 32
+
+
+def as_fraction(similarity: float) -> Fraction:
+    """A threshold as a ratio of whole numbers, so that comparing with it is exact."""
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    return Fraction(similarity).limit_denominator(10**6)
 
 
 def hub_pairs(members: DataFrame, *preference: Column) -> DataFrame:
@@ -73,6 +83,37 @@ def open_pairs(members: DataFrame, plausible: Column) -> DataFrame:
     return met.where(once & plausible).select("one", "other")
 
 
+def parities(sets: DataFrame, items: Column) -> DataFrame:
+    """Per ``node``: ``n_items``, and a ``parity`` bitmap in which each of them flips one bit.
+
+    ``items`` is an array of distinct 64-bit hashes.
+    """
+    words = (F.expr(f"bit_xor(if(word = {n}, bits, 0L))") for n in range(_PARITY_WORDS))
+    return (
+        fan_out(sets, "node")
+        .select("node", F.explode(items).alias("item"))
+        .groupBy("node", F.expr(f"pmod(shiftright(item, 6), {_PARITY_WORDS}) AS word"))
+        .agg(F.expr("count(*) AS n"), F.expr("bit_xor(shiftleft(1L, int(item & 63))) AS bits"))
+        .groupBy("node")
+        .agg(F.sum("n").alias("n_items"), F.array(*words).alias("parity"))
+    )
+
+
+def most_in_common() -> str:
+    """A cap on the items that two members with ``parities`` share.
+
+    Each bit in which their bitmaps differ stands for at least one item that only one of them has.
+    """
+    flips = (f"bit_count(one.parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
+    return f"(one.n_items + other.n_items - ({' + '.join(flips)})) DIV 2"
+
+
+def suffices(overlap: str, both_sizes: str, threshold: Fraction) -> Column:
+    """Whether two sets with this overlap and sum of sizes have the Jaccard similarity asked for."""
+    above, below = threshold.as_integer_ratio()
+    return F.expr(f"{above + below}L * ({overlap}) >= {above}L * ({both_sizes})")
+
+
 def nodes_of(pairs: DataFrame, *more: Column) -> DataFrame:
     """The nodes of each pair as ``a`` and ``b``, the smaller one first."""
     ends = "one.node", "other.node"

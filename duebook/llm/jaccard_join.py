@@ -33,7 +33,7 @@ from duebook.llm.batches import (
     portions,
     unbundle,
 )
-from duebook.llm.candidates import contested, hub_pairs, nodes_of, open_pairs
+from duebook.llm.candidates import as_fraction, contested, hub_pairs, nodes_of, open_pairs
 from duebook.llm.corpus import BATCH_BYTES, KEY, LAST_ID, attach, buckets_for, dealt, keyed, steps
 from duebook.llm.union_find import find
 from duebook.llm.words import shingle_sets, word_hashes
@@ -74,7 +74,7 @@ def similar_groups(
     apart. A null id counts as the largest. A task holds about ``block_bytes`` of text at a time,
     or one text if that is longer. An empty table gives no rows.
     """
-    threshold = _as_fraction(similarity)
+    threshold = as_fraction(similarity)
     with steps(docs.sparkSession) as store:
         documents, sets, postings = _index(docs, shingle_words, threshold, block_bytes, store)
 
@@ -112,7 +112,7 @@ def similar_pairs(
     ``similarity``; members are ``doc_id`` and ``set_id``. Texts and odd rows are treated as in
     ``similar_groups``. Prefer that where groups are enough: n near copies have n² / 2 links.
     """
-    threshold = _as_fraction(similarity)
+    threshold = as_fraction(similarity)
     with steps(docs.sparkSession) as store:
         documents, sets, postings = _index(docs, shingle_words, threshold, block_bytes, store)
         links = _links_across(postings.withColumn("component", F.col("node")), sets, threshold, store)
@@ -144,12 +144,6 @@ def cheapest_matches(holders: np.ndarray, overlap: int) -> int:
     return int(matches[np.argmin(postings + postings / matches * len(holders))])
 
 
-def _as_fraction(similarity: float) -> Fraction:
-    if not 0 < similarity <= 1:
-        raise ValueError("the similarity must be above 0 and at most 1")
-    return Fraction(similarity).limit_denominator(10**6)
-
-
 def _index(
     docs: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int, store: Store
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from duebook.llm.corpus import read_table, tokenizer_file
 from duebook.llm.jaccard_join import similar_groups
 from duebook.llm.language_id import fit_language_model, identify_languages
+from duebook.llm.line_dedup import dedup_lines
 from duebook.llm.packing import cut_into_pieces, place_pieces
 from duebook.llm.pivot_search import quantize, top_inner_products
 from duebook.llm.quality_rules import apply_quality_rules, fit_ngram_ratio
 from duebook.llm.sentence_pieces import decode_pieces, encode_pieces
 from duebook.llm.site_quality import classify_quality
+from duebook.llm.substring_dedup import remove_repeated_passages
 from duebook.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
@@ -62,6 +64,19 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, 10)
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, with a digest of the rest."""
+    size = "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
+    docs = read_table(spark, source, "documents").selectExpr("doc_id", "text", size)
+    return remove_repeated_passages(docs).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def piece_round_trips(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of their decoding, and the bytes they span."""
     model = tokenizer_file(SENTENCE_PIECE_MODEL, tokenizers)
@@ -104,6 +119,13 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line exactly or nearly."""
+    return dedup_lines(read_table(spark, source, "documents")).selectExpr(
+        "doc_id", "text", "bigint(size(removed_lines)) AS n_removed_lines", "removed_lines"
+    )
+
+
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether to allow each page, by ``URL_RULES`` or else by the models learned from them."""
     return filter_urls(read_table(spark, source, "pages"), URL_RULES).select(
