@@ -39,3 +39,40 @@ SELECT query_id,
     vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+TEXT_STATISTICS_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w,
+        [l FOR l IN string_split(t, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(w) - 1)) AS i,
+        unnest([w[n:n + 2] FOR n IN range(1, len(w) - 1)]) AS words
+    FROM texts),
+repeated AS (SELECT doc_id, i FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest([i, i + 1, i + 2]) AS place FROM repeated) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words,
+    length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+URL_RULE_MATCHES_SQL = """
+WITH rules(verdict, domain, prefix) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

@@ -35,7 +35,9 @@ _CHARACTER_MAP, _ADD_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _NORMALISATION_OFF = bytes.fromhex("1a08 1200 1800 2000 2800")
 
 
-class _Model(NamedTuple):
+class PieceModel(NamedTuple):
+    """A model in two parts, its normaliser and the rest, and the bytes that each piece covers."""
+
     normaliser: Normaliser
     segmenter: bytes
     piece_sizes: np.ndarray
@@ -49,7 +51,7 @@ def encode_pieces(docs: DataFrame, model_file: str | os.PathLike) -> DataFrame:
     stem from one character, the last spans it and the others are empty. A null or empty text has
     no pieces. Only ``text`` is read, and each row is encoded whole and on its own.
     """
-    model = _read_model(Path(model_file).read_bytes())
+    model = read_model(Path(model_file).read_bytes())
     names = ["piece_ids", "piece_starts", "piece_ends"]
 
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
@@ -87,7 +89,7 @@ def decode_pieces(rows: DataFrame, model_file: str | os.PathLike) -> DataFrame:
 
 
 def _encoded(
-    model: _Model, segmenter: SentencePieceProcessor, text: bytes
+    model: PieceModel, segmenter: SentencePieceProcessor, text: bytes
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     normal, origins = normalise(model.normaliser, text)
     ids = np.array(segmenter.encode(normal), np.int32)
@@ -100,7 +102,8 @@ def _encoded(
     return ids, offsets[:-1], offsets[1:]
 
 
-def _read_model(serialized: bytes) -> _Model:
+def read_model(serialized: bytes) -> PieceModel:
+    """Take the content of a model file apart."""
     parts = list(_fields(serialized))
     pieces = [dict(_fields(value)) for number, value in parts if number == _PIECE]
     trainer, spec = (
@@ -116,7 +119,7 @@ def _read_model(serialized: bytes) -> _Model:
         mark_spaces=bool(spec.get(_MARK_SPACES, True)),
     )
     sizes = [1 if p.get(_PIECE_KIND) == _BYTE else len(p[_PIECE_TEXT]) for p in pieces]
-    return _Model(normaliser, serialized + _NORMALISATION_OFF, np.array(sizes, np.int32))
+    return PieceModel(normaliser, serialized + _NORMALISATION_OFF, np.array(sizes, np.int32))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -33,7 +33,7 @@ def union(links: DataFrame, store: Store, forest: DataFrame | None = None) -> Da
         if forest is None:
             forest = hooks
         else:
-            forest = store(find(forest, hooks, "component").unionByName(hooks))
+            forest = store(hooks.unionByName(find(forest, hooks, "component")))
         links = store(_between_roots(links, hooks))
     return links.selectExpr("a AS node", "b AS component") if forest is None else forest
 
