@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.joins import fan_out, lookup
 
-_TILE_SIDE = 1024
+_TILE_SIDE = 256
 _PARITY_WORDS = 32
 
 

@@ -33,7 +33,16 @@ from duebook.llm.batches import (
     portions,
     unbundle,
 )
-from duebook.llm.candidates import as_fraction, contested, hub_pairs, nodes_of, open_pairs
+from duebook.llm.candidates import (
+    as_fraction,
+    contested,
+    hub_pairs,
+    most_in_common,
+    nodes_of,
+    open_pairs,
+    parities,
+    suffices,
+)
 from duebook.llm.corpus import BATCH_BYTES, KEY, LAST_ID, attach, buckets_for, dealt, keyed, steps
 from duebook.llm.union_find import find
 from duebook.llm.words import shingle_sets, word_hashes
@@ -45,14 +54,16 @@ _MOST_MATCHES = 8
 
 _COUNTS = "bucket int, tag array<int>, block int, holders array<int>"
 
-# A document's set. The last three fields are null if too few of its shingles occur elsewhere for
-# it to link with anything. ``shared`` lists those that do, from rare to common.
+# A document's set. The fields after its size are null if too few of its shingles occur elsewhere
+# for it to link with anything. ``shared`` lists those that do, from rare to common. Among near
+# copies, the one with the fewest edits has the least ``rarity``.
 _SET = pa.schema(
     {
         "doc": pa.int64(),
         "variant": pa.int32(),
         "size": pa.int64(),
         "digest": pa.binary(),
+        "rarity": pa.float32(),
         "matches": pa.int32(),
         "shared": pa.list_(pa.int64()),
     }
@@ -77,18 +88,11 @@ def similar_groups(
     threshold = as_fraction(similarity)
     with steps(docs.sparkSession) as store:
         documents, sets, postings = _index(docs, shingle_words, threshold, block_bytes, store)
-
-        # Each set first tries the one hub with which it shares most of its prefix.
-        typical = F.col("size") - F.col("common")
-        met = hub_pairs(postings, typical).where(_can_reach(threshold))
-        proposed = _enough_matches(met.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"), _needed()))
-        likeliest = proposed.groupBy("a").agg(F.expr("max_by(b, (count, b)) AS b"))
-        links = store(_verified(likeliest, sets, threshold))
-        forest = connected_components(links)
-
-        missed = store(_links_across(find(postings, forest), sets, threshold, store))
+        forest = connected_components(_links_to_hubs(postings, sets, threshold))
+        missed = _links_across(find(postings, forest), sets, threshold, store)
         merged = connected_components(find(find(missed, forest, "a", "a"), forest, "b", "b"))
-        grouped = store(find(find(sets.select("node", "digest", "first"), forest), merged, "component"))
+        by_hub = find(sets.select("node", "digest", "first"), forest)
+        grouped = store(find(by_hub, merged, "component"))
 
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup(grouped, leaders, ["component"]).select("digest", "leader")
@@ -149,7 +153,7 @@ def _index(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ``_SET`` of each document, the distinct sets that might link, and their prefixes."""
     documents = store(_ordered_sets(keyed(docs), shingle_words, threshold, block_bytes))
-    alike = (F.any_value(name).alias(name) for name in ("size", "matches", "shared"))
+    alike = (F.any_value(name).alias(name) for name in ("size", "rarity", "matches", "shared"))
     sets = store(
         documents.where("digest IS NOT NULL")
         .groupBy("digest")
@@ -219,13 +223,14 @@ def _holders(wanted: np.ndarray, answers: pa.RecordBatch) -> np.ndarray:
 
 
 def _described(shingles: np.ndarray, holders: np.ndarray, threshold: Fraction) -> tuple:
-    """The ``size``, ``digest``, ``matches`` and ``shared`` of one sorted set."""
+    """The fields of ``_SET`` from ``size`` on, for one sorted set."""
     overlap, shared = math.ceil(threshold * len(shingles)), np.flatnonzero(holders > 1)
     if len(shared) < max(overlap, 1):
-        return len(shingles), None, None, None
+        return len(shingles), None, None, None, None
     shared = shared[np.argsort(holders[shared], kind="stable")]
+    digest, rarity = xxh3_128_digest(shingles), np.mean(1 / holders)
     matches = cheapest_matches(holders[shared], overlap)
-    return len(shingles), xxh3_128_digest(shingles), matches, shingles[shared].view(np.int64)
+    return len(shingles), digest, rarity, matches, shingles[shared].view(np.int64)
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -234,22 +239,17 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``common`` counts the set's shared shingles, and ``rest`` those from this one on.
     """
     above, below = threshold.as_integer_ratio()
-    prefix = f"slice(shared, 1, int(size(shared) - ({above} * size + {below - 1}) DIV {below} + matches))"
+    length = f"int(common - ({above} * size + {below - 1}) DIV {below} + matches)"
     postings = (
-        sets.selectExpr("node", "size", "matches", "size(shared) AS common", f"{prefix} AS prefix")
-        .selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, bucket)")
-        .selectExpr("* EXCEPT (place)", "common - place AS rest")
+        sets.withColumn("common", F.size("shared"))
+        .selectExpr("*", f"posexplode(slice(shared, 1, {length})) AS (place, bucket)")
+        .selectExpr("bucket", "node", "size", "rarity", "matches", "common", "common - place AS rest")
     )
     lists = postings.groupBy("bucket").agg(F.min("size").alias("smallest"), F.count("*").alias("n"))
-    hopeful = _suffices("least(common, rest + matches - 1)", "size + smallest", threshold)
+    hopeful = suffices("least(common, rest + matches - 1)", "size + smallest", threshold)
     return lookup(postings, lists.where("n > 1"), ["bucket"]).where(hopeful).drop("smallest", "n")
 
 
-def _suffices(overlap: str, both_sizes: str, threshold: Fraction) -> Column:
-    above, below = threshold.as_integer_ratio()
-    return F.expr(f"{above + below}L * ({overlap}) >= {above}L * ({both_sizes})")
-
-
 def _needed() -> Column:
     return F.least("one.matches", "other.matches").alias("needed")
 
@@ -258,16 +258,30 @@ def _can_reach(threshold: Fraction) -> Column:
     """Whether a meeting lies within the prefixes that this pair's sizes call for."""
     from_here = "least(one.rest, other.rest) + least(one.matches, other.matches) - 1"
     overlap = f"least(one.common, other.common, {from_here})"
-    return _suffices(overlap, "one.size + other.size", threshold)
+    return suffices(overlap, "one.size + other.size", threshold)
 
 
 def _enough_matches(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b", "needed").count().where("count >= needed")
 
 
-def _links_across(postings: DataFrame, sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+def _links_to_hubs(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's link, if it is one, to the hub with which it shares most of its prefix."""
+    met = hub_pairs(postings, F.col("rarity")).where(_can_reach(threshold))
+    ends = F.col("one.node").alias("a"), F.col("other.node").alias("b")
+    proposed = _enough_matches(met.select(*ends, _needed()))
+    likeliest = proposed.groupBy("a").agg(F.expr("max_by(b, (count, b)) AS b"))
+    return _verified(likeliest, sets, threshold)
+
+
+def _links_across(
+    postings: DataFrame, sets: DataFrame, threshold: Fraction, store: Store
+) -> DataFrame:
     """All links between sets whose postings have different values of ``component``."""
-    met = open_pairs(store(contested(postings)), _can_reach(threshold))
+    members = store(contested(postings))
+    sketches = parities(sets.join(members, "node", "left_semi"), F.col("shared"))
+    plausible = suffices(most_in_common(), "one.size + other.size", threshold)
+    met = open_pairs(store(members.join(sketches, "node")), _can_reach(threshold) & plausible)
     return _verified(_enough_matches(nodes_of(met, _needed())), sets, threshold)
 
 
@@ -278,6 +292,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         pairs = lookup(pairs, side, [end])
     return (
         pairs.withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
-        .where(_suffices("overlap", "size_a + size_b", threshold))
+        .where(suffices("overlap", "size_a + size_b", threshold))
         .selectExpr("a", "b", "overlap / (size_a + size_b - overlap) AS similarity")
     )
