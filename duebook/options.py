@@ -78,7 +78,8 @@ _LONGEST_IN_LIST = 200
 class IdFilter:
     """Keeps, or with ``keep=False`` removes, the rows whose id is in a set.
 
-    The set is a collection of ids or a one-column DataFrame of any size.
+    The set is a collection of ids or a one-column DataFrame of any size. A null in it means
+    nothing, and a row without an id never passes.
     """
 
     ids: Collection[int] | DataFrame
@@ -104,13 +105,14 @@ class IdFilter:
 
     def apply(self, rows: DataFrame, column: str) -> DataFrame:
         """Filter ``rows``: a short list is pushed to the scan, a long one is joined."""
-        ids = self.ids
+        ids, identified = self.ids, rows.where(F.col(column).isNotNull())
         if not isinstance(ids, DataFrame):
+            ids = [listed for listed in ids if listed is not None]
             if len(ids) <= _LONGEST_IN_LIST:
-                listed = F.col(column).isin(list(ids))
-                return rows.where(listed if self.keep else ~listed)
+                listed = F.col(column).isin(ids)
+                return identified.where(listed if self.keep else ~listed)
             ids = rows.sparkSession.createDataFrame([(listed,) for listed in ids], "id bigint")
-        return among(rows.dropna(subset=[column]), ids.toDF(column), column, self.keep)
+        return among(identified, ids.toDF(column), column, self.keep)
 
 
 @dataclass(frozen=True)

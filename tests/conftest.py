@@ -62,6 +62,8 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

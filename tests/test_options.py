@@ -53,3 +53,10 @@ def test_short_lists_long_lists_and_frames_filter_alike(spark, keep, expected):
     rows = spark.createDataFrame([(2,), (2,), (-1,), (None,)], "vendor bigint")
     for ids in ([2, 2, 3], [2, *range(1000)], spark.range(5).union(spark.range(5))):
         assert values(IdFilter(ids, keep).apply(rows, "vendor"), "vendor") == expected
+
+
+@pytest.mark.parametrize("keep, expected", [(True, []), (False, [(-1,)])])
+@pytest.mark.parametrize("size", [0, 199, 200, 201])
+def test_a_null_in_a_list_means_nothing_at_any_length(spark, keep, expected, size):
+    rows = spark.createDataFrame([(-1,), (None,)], "vendor bigint")
+    assert values(IdFilter([None, *range(size)], keep).apply(rows, "vendor"), "vendor") == expected
