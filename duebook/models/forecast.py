@@ -14,9 +14,12 @@ from duebook.options import QUARTER_START, Moment, to_day
 from duebook.plans.documents import lines_in_force
 from duebook.sources.tables import Source, Tables
 
-_HISTORY_WEEKS = 52
-_HALF_LIFE_WEEKS = 26
+_HALF_LIFE_WEEKS = 52
 _CLIPPED_SHARE = 0.05
+_MONTH_END_DAYS = 3
+
+# Damps the month-end term of a company with only a few weeks of history.
+_RIDGE = 1.0
 
 
 def cash_outflow_forecast(
@@ -24,40 +27,47 @@ def cash_outflow_forecast(
 ) -> DataFrame:
     """Each company's expected payments in the ``weeks`` from ``as_of``, beside the actual ones.
 
-    The forecast is an exponentially weighted mean of the previous year's weekly totals, quiet
-    weeks included. The most extreme weeks are clipped first, since one mistyped amount would
-    otherwise carry through the whole quarter. Later payments are used for ``actual`` only.
+    The forecast is a level plus an amount for each of a month's last three days in the week. Both
+    are fitted by least squares to every week since the company's first payment, quiet weeks
+    included and recent ones weighing more. The most extreme weeks are clipped first, since one
+    mistyped amount would otherwise carry through the whole quarter. Later payments are used for
+    ``actual`` only.
     """
     start = to_day(as_of)
-    # Everything older than the history falls into one week, which only shows that a company paid.
-    long_ago = start - timedelta(weeks=_HISTORY_WEEKS + 1)
     last_week = start + timedelta(weeks=weeks - 1)
     week = f"date_sub(enab_fecha, pmod(datediff(enab_fecha, {day(start)}), 7))"
     weekly = (
         lines_in_force(Tables.of(spark, source))
         .where(f"emp_id IS NOT NULL AND {week} <= {day(last_week)}")
-        .groupBy("emp_id", F.expr(f"greatest({week}, {day(long_ago)}) AS week_start"))
+        .groupBy("emp_id", F.expr(f"{week} AS week_start"))
         .agg(total("dtpa_val_pagado", "actual"), F.expr("count(*) AS lines"))
     )
     company = "OVER (PARTITION BY emp_id)"
+    ends_month = f"datediff(last_day(week_start + d), week_start + d) < {_MONTH_END_DAYS}"
+    usual = f"array({_CLIPPED_SHARE}D, {1 - _CLIPPED_SHARE}D)"
     forecasts = (
-        fill_periods(weekly, ["emp_id"], "week_start", long_ago, last_week, "7 DAYS")
+        fill_periods(weekly, ["emp_id"], "week_start", None, last_week, "7 DAYS")
         .selectExpr(
             "*",
             f"datediff({day(start)}, week_start) / 7 AS age",
-            f"IF(age BETWEEN 1 AND {_HISTORY_WEEKS}, DOUBLE(actual), NULL) AS past",
-            f"IF(past IS NULL, 0, pow(0.5, age / {_HALF_LIFE_WEEKS})) AS weight",
+            f"IF(age > 0, pow(0.5, age / {_HALF_LIFE_WEEKS}), NULL) AS weight",
+            f"size(filter(sequence(0, 6), d -> {ends_month})) AS ends",
+        )
+        .selectExpr(
+            "*", f"percentile(IF(age > 0 AND lines > 0, actual, NULL), {usual}) {company} AS usual"
         )
+        .selectExpr("*", "least(greatest(actual, least(usual[0], 0)), usual[1]) AS paid")
         .selectExpr(
             "*",
-            f"percentile(past, array({_CLIPPED_SHARE}D, {1 - _CLIPPED_SHARE}D)) {company} AS usual",
-            f"bool_or(age > 0 AND lines > 0) {company} AS has_history",
+            f"try_divide(sum(weight * paid) {company}, sum(weight) {company}) AS level",
+            f"ends - try_divide(sum(weight * ends) {company}, sum(weight) {company}) AS extra",
         )
         .selectExpr(
             "*",
-            f"sum(weight * least(greatest(past, usual[0]), usual[1])) {company}"
-            f" / sum(weight) {company} AS level",
+            f"sum(weight * extra * paid) {company}"
+            f" / (sum(weight * extra * extra) {company} + {_RIDGE}D) AS per_end_day",
         )
-        .where("has_history AND age <= 0")
+        .where("usual IS NOT NULL AND age <= 0")
     )
-    return present(forecasts, "emp_id", "week_start", "actual", "greatest(level, 0) AS forecast")
+    forecast = "greatest(level + per_end_day * extra, 0) AS forecast"
+    return present(forecasts, "emp_id", "week_start", "actual", forecast)

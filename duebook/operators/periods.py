@@ -12,20 +12,21 @@ from duebook.functions.windows import window
 
 
 def fill_periods(
-    totals: DataFrame, by: Sequence[str], period: str, first: date, last: date, step: str
+    totals: DataFrame, by: Sequence[str], period: str, first: date | None, last: date, step: str
 ) -> DataFrame:
     """Give every group a row for each period from ``first`` to ``last``, ``step`` apart.
 
     ``totals`` has at most one row per group and period of that span, which bounds the window.
     Its other columns are amounts, and are 0 in the added rows. Each row fills the gap behind
-    it, so the input is read once and no calendar is joined.
+    it, so the input is read once and no calendar is joined. Without ``first``, each group starts
+    at its own first period.
     """
-    in_order = window(by, [period])
+    in_order, start = window(by, [period]), day(first) if first else period
     amounts = [name for name in totals.columns if name not in (*by, period)]
     return (
         totals.selectExpr(
             "*",
-            f"IF(row_number() OVER ({in_order}) = 1, {day(first)}, {period}) AS _from",
+            f"IF(row_number() OVER ({in_order}) = 1, {start}, {period}) AS _from",
             f"lead({period} - INTERVAL {step}, 1, {day(last)}) OVER ({in_order}) AS _to",
         )
         .selectExpr("*", f"explode(sequence(_from, _to, INTERVAL {step})) AS _period")

@@ -117,6 +117,27 @@ def test_one_mistyped_amount_does_not_move_the_forecast(spark, small):
     assert first == (date(2024, 7, 1), pytest.approx(700))
 
 
+def test_payments_older_than_a_year_move_the_forecast(spark, small):
+    for week in range(1, 105):
+        paid_at = datetime(2024, 7, 1) - timedelta(weeks=week)
+        small.payment("P", 100 if week <= 52 else 400, None, enab_fecha=paid_at)
+    # The older year weighs half as much as the newer one.
+    for (forecast,) in values(cash_outflow_forecast(spark, small.save()), "forecast"):
+        assert forecast == pytest.approx(200, rel=0.02)
+
+
+def test_the_forecast_follows_a_peak_at_month_ends(spark, small):
+    def amount(paid_at):
+        return 110 if (paid_at + timedelta(3)).month != paid_at.month else 10
+
+    for days in range(-364, 91):
+        paid_at = datetime(2024, 7, 1) + timedelta(days)
+        small.payment("P", amount(paid_at), None, enab_fecha=paid_at)
+    weeks = values(cash_outflow_forecast(spark, small.save()), "actual", "forecast")
+    assert {actual for actual, _ in weeks} == {70, 270, 370}
+    assert all(forecast == pytest.approx(float(actual), rel=0.03) for actual, forecast in weeks)
+
+
 def test_segments_describe_every_vendor(spark, books):
     features = f"""
         SELECT pro_id, ln(count(*)) AS log_volume,
