@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.joins import lookup
 from duebook.storage.files import Location
 
+# How Spark names the folder of rows whose partition column is null.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 class _Published:
     """The folder of a stored table and its latest commit."""
@@ -108,8 +111,74 @@ class PartitionedTable(_Published):
         return self._scan(state, sorted(stored[part] for part in wanted if stored.get(part)))
 
 
+class Draft(NamedTuple):
+    """Rows that have been written for a ``TableSet``."""
+
+    schema: dict[str, Any]
+    folders: list[str]
+
+    def split(self, values: Iterable[object]) -> tuple[Draft, Draft]:
+        """The parts with these values of the column that the rows were written by, and the rest."""
+        named = {_NULL_PART if value is None else str(value) for value in values}
+        chosen = [folder for folder in self.folders if folder.rpartition("=")[2] in named]
+        return Draft(self.schema, chosen), Draft(self.schema, sorted({*self.folders} - {*chosen}))
+
+
+class TableSet(_Published):
+    """Tables that belong together, in named editions. An edition appears or is replaced whole."""
+
+    def draft(self, rows: DataFrame, by: str | None = None) -> Draft:
+        """Write rows where no reader finds them yet, in a folder per value of ``by``."""
+        run = self._write(rows, by) if by else self._write(rows)
+        parts = [f"{run}/{name}" for name in (self._root / run).names()] if by else [run]
+        return Draft(rows.schema.jsonValue(), parts)
+
+    def open(self, draft: Draft) -> DataFrame:
+        """The rows of a draft as they were written."""
+        return self._scan(draft._asdict(), draft.folders)
+
+    def publish(self, edition: str, tables: Mapping[str, Draft]) -> None:
+        """Make the drafts the tables of an edition. Other editions are kept."""
+        before = self._state()
+        editions = before.get("editions", {}) | {edition: dict(tables)}
+        runs = {run for each in editions.values() for run in self._runs_of(each)}
+        self._commit(before, StructType(), editions=editions, runs=sorted(runs))
+
+    def read(self, edition: str, table: str) -> DataFrame:
+        """One table of a published edition."""
+        tables = self._state().get("editions", {}).get(edition, {})
+        if table not in tables:
+            raise FileNotFoundError(f"{self._root.path} has no {table} of {edition}")
+        return self.open(Draft(*tables[table]))
+
+    def holds(self, edition: str, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from files of that edition."""
+        runs = self._runs_of(self._state().get("editions", {}).get(edition, {}))
+        return any(not runs.isdisjoint(path.split("/")) for path in rows.inputFiles())
+
+    @staticmethod
+    def _runs_of(tables: Mapping[str, Draft]) -> set[str]:
+        return {folder.partition("/")[0] for _, folders in tables.values() for folder in folders}
+
+
 class _Batched(_Published):
-    """A table that is changed by numbered batches, each of which applies once."""
+    """A table that is changed by numbered batches, each of which applies once.
+
+    Files are written in ``order``, so that a filter on those columns skips most of each. Beyond
+    ``compact_after`` runs the latest ones are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        order: Sequence[str] = (),
+        compact_after: int = 16,
+    ) -> None:
+        super().__init__(spark, folder)
+        self.folder = self._root.path
+        self._order = list(order)
+        self._compact_after = compact_after
 
     def last_batch(self) -> int | None:
         """The number of the latest batch applied; None before the first."""
@@ -120,15 +189,31 @@ class _Batched(_Published):
         last = self.last_batch()
         return last is not None and batch <= last
 
+    def _write_in_order(self, rows: DataFrame) -> str:
+        return self._write(rows.sortWithinPartitions(self._order) if self._order else rows)
+
+    def _compacted(
+        self, runs: Sequence[str], merge: Callable[[Sequence[str]], DataFrame]
+    ) -> Sequence[str]:
+        """Merge the latest runs. An older one is rewritten only once those after it outweigh it."""
+        if len(runs) <= self._compact_after:
+            return runs
+        sizes = [(self._root / run).size() for run in runs]
+        kept = len(runs) - 2
+        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        return [*runs[:kept], self._write_in_order(merge(runs[kept:]))]
+
 
 class AppendOnlyTable(_Batched):
-    """A table that grows by a run per batch."""
+    """A table that only grows. The latest batch always has a run of its own."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch has been applied."""
         if not self.has_batch(batch):
             before = self._state()
-            runs = [*before["runs"], self._write(rows)]
+            earlier = self._compacted(before["runs"], lambda runs: self._scan(before, runs))
+            runs = [*earlier, self._write_in_order(rows)]
             self._commit(before, rows.schema, runs=runs, batch=batch)
 
     def read(self) -> DataFrame:
@@ -143,10 +228,10 @@ class AppendOnlyTable(_Batched):
 
 
 class KeyedTable(_Batched):
-    """A table with one row per key.
+    """A table with one row per key, by default in the order of that.
 
-    A batch writes only its own rows, and reading lets later rows hide earlier ones. Beyond
-    ``compact_after`` runs the latest ones are merged. Null keys match each other.
+    A batch writes only its own rows, and reading lets later rows hide earlier ones. Null keys
+    match each other.
     """
 
     def __init__(
@@ -155,12 +240,18 @@ class KeyedTable(_Batched):
         folder: str | os.PathLike,
         key: Sequence[str],
         compact_after: int = 16,
+        order: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, order or key, compact_after)
         self.key = list(key)
-        self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
+    def progress(self) -> Any:
+        """What the latest batch noted as its ``progress``."""
+        return self._state().get("progress")
+
+    def upsert(
+        self, rows: DataFrame, batch: int, deleted: DataFrame | None = None, progress: Any = None
+    ) -> None:
         """Store ``rows``, one per key, and remove the keys in ``deleted``."""
         if self.has_batch(batch):
             return
@@ -169,47 +260,48 @@ class KeyedTable(_Batched):
         if deleted is not None:
             removals = deleted.selectExpr(*self.key, "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        runs = [*before["runs"], self._write(changes)]
-        if len(runs) > self._compact_after:
-            runs = self._compact(before, runs)
-        self._commit(before, changes.schema, runs=runs, batch=batch)
+        written = [*before["runs"], self._write_in_order(changes)]
 
-    def accumulate(self, rows: DataFrame, batch: int, amounts: Sequence[str]) -> None:
-        """Upsert ``rows`` with their ``amounts`` added to those stored for the same keys."""
-        if self.exists():
-            stored = self.read().selectExpr(*self.key, f"struct({', '.join(amounts)}) AS _stored")
-            sums = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in amounts}
-            rows = lookup(rows, stored, self.key, "left").withColumns(sums).drop("_stored")
-        self.upsert(rows, batch)
+        def merge(runs: Sequence[str]) -> DataFrame:
+            merged = self._newest(before, runs, F.lit(True))
+            return merged.where("NOT _deleted") if runs == written else merged
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        state = self._state()
+        runs = self._compacted(written, merge)
+        self._commit(before, changes.schema, runs=runs, batch=batch, progress=progress)
+
+    def accumulate(
+        self,
+        rows: DataFrame,
+        batch: int,
+        amounts: Sequence[str],
+        peaks: Sequence[str] = (),
+        progress: Any = None,
+    ) -> None:
+        """Upsert ``rows``, adding the stored ``amounts`` and keeping the higher ``peaks``."""
+        if self.exists():
+            stored = self.read().select(*self.key, F.struct(*amounts, *peaks).alias("_stored"))
+            merged = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in amounts}
+            merged |= {name: F.greatest(name, f"_stored.{name}") for name in peaks}
+            rows = lookup(rows, stored, self.key, "left").withColumns(merged).drop("_stored")
+        self.upsert(rows, batch, progress=progress)
+
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current row of every key, or ``only`` of some, by columns that never change."""
+        state, only = self._state(), F.lit(True) if only is None else only
         first, later = state["runs"][:1], state["runs"][1:]
-        rows = self._scan(state, first)
+        rows = self._scan(state, first).where(only)
         if later:
             # The first run is the big one. An anti join spares it the shuffle if the rest is small.
-            changes = self._newest(state, later)
+            changes = self._newest(state, later, only)
             rows = lookup(rows, changes, self.key, "left_anti").unionByName(changes)
         return rows.where("NOT _deleted").drop("_deleted")
 
-    def _compact(self, state: dict[str, Any], runs: Sequence[str]) -> list[str]:
-        """Merge the latest runs. An older one is rewritten only once those after it outweigh it."""
-        sizes = [(self._root / run).size() for run in runs]
-        kept = len(runs) - 2
-        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
-            kept -= 1
-        merged = self._newest(state, runs[kept:])
-        return [*runs[:kept], self._write(merged if kept else merged.where("NOT _deleted"))]
-
-    def _newest(self, state: dict[str, Any], runs: Sequence[str]) -> DataFrame:
+    def _newest(self, state: dict[str, Any], runs: Sequence[str], only: Column) -> DataFrame:
         """Each key's row from the last of ``runs`` that has one."""
-        if len(runs) == 1:
-            return self._scan(state, runs)
-        scans = (
-            self._scan(state, [run]).withColumn("_run", F.lit(number))
-            for number, run in enumerate(runs)
-        )
+        scans = [self._scan(state, [run]).where(only) for run in runs]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = (scan.withColumn("_run", F.lit(number)) for number, scan in enumerate(scans))
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_run")))
-        aged = reduce(DataFrame.union, scans).withColumn("_age", age)
+        aged = reduce(DataFrame.union, numbered).withColumn("_age", age)
         return aged.where("_age = 1").drop("_age", "_run")

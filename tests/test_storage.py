@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from duebook.storage.files import Location
-from duebook.storage.published import KeyedTable, PartitionedTable
-from duebook.storage.scratch import materialize, shared_folder
+from duebook.storage.published import AppendOnlyTable, KeyedTable, PartitionedTable
+from duebook.storage.scratch import materialize, shared_folder, workspace
 from tests.support import values
 
 
@@ -70,6 +70,23 @@ def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert files < set(table.read().inputFiles())
 
 
+def test_many_appends_leave_few_runs(spark, tmp_path, rows):
+    table = AppendOnlyTable(spark, tmp_path, ["key"], compact_after=3)
+    for batch in range(12):
+        table.append(rows((batch, 1), (batch, 1)), batch)
+        assert len({Path(name).parent for name in table.read().inputFiles()}) <= 4
+    assert values(table.read(), "key") == sorted([(batch,) for batch in range(12)] * 2)
+    assert values(table.read_last(), "key") == [(11,), (11,)]
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark) as store:
+        passing = store(spark.range(3))
+        lasting, files = materialize(passing), passing.inputFiles()
+    assert files and not any(Location(spark, name).exists() for name in files)
+    assert lasting.count() == 3
+
+
 def test_a_commit_is_never_written_over(spark, tmp_path):
     note = Location(spark, tmp_path) / "note.json"
     note.create_json({"año": 1})
