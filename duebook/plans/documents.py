@@ -16,7 +16,8 @@ from duebook.sources.tables import Tables
 # Charges that agree in these are the same invoice.
 INVOICE_KEY = ("emp_id", "pro_id", "serie", "cgpr_correlativo")
 
-_COMMON = ("tipo_mov", "documento_id", "emp_id", "pro_id", "tpdc_id", "enpo_id", "dated_at")
+_COMMON_IDS = ("tipo_mov", "documento_id", "emp_id", "pro_id", "tpdc_id", "enpo_id")
+_COMMON = (*_COMMON_IDS, "dated_at", "entered_at")
 
 
 def charge_headers(tables: Tables) -> DataFrame:
@@ -75,9 +76,11 @@ def numbered_invoices(charges: DataFrame) -> DataFrame:
 
 
 def lines_in_force(tables: Tables) -> DataFrame:
-    """Each line of a payment in force once, with its header."""
-    lines = tables[PAYMENT_LINES].dropDuplicates(["dtpa_id"])
-    return lines.join(payment_headers(tables), "enab_id")
+    """Each line of a payment in force once, with its header.
+
+    Lines with one id are exact copies. Comparing whole rows lets any filter pass on to the scan.
+    """
+    return tables[PAYMENT_LINES].distinct().join(payment_headers(tables), "enab_id")
 
 
 def lines_with_charge(tables: Tables, charges: DataFrame) -> DataFrame:

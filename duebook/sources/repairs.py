@@ -18,7 +18,7 @@ def without_repeats(tables: Tables) -> Tables:
     return tables.replacing(
         {
             SETTINGS: tables[SETTINGS].groupBy("emp_id").agg(smallest),
-            PAYMENT_LINES: tables[PAYMENT_LINES].dropDuplicates(["dtpa_id"]),
+            PAYMENT_LINES: tables[PAYMENT_LINES].distinct(),
         }
     )
 
