@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import day, timestamp
 from duebook.functions.money import present
+from duebook.operators.joins import lookup
 from duebook.options import PERIOD_END, PREVIOUS_PERIOD_END, Moment, to_day, to_moment
 from duebook.plans.ageing import (
     AMOUNTS,
@@ -19,14 +21,34 @@ from duebook.plans.ageing import (
     report_lines,
     with_names,
 )
+from duebook.plans.documents import all_headers
 from duebook.plans.ledger import ACCOUNT, Ledger, turnover
 from duebook.sources.tables import Source, Tables
 from duebook.storage.published import AppendOnlyTable, KeyedTable
-from duebook.storage.scratch import materialize, output_folder
+from duebook.storage.scratch import output_folder, workspace
 
 _BALANCE_AMOUNTS = ("charged", "paid", "balance", "ledger_rows")
 
 
+class _Merged(NamedTuple):
+    """What a table of vendor balances holds. Moments are in ISO form, as in its commit notes."""
+
+    cutoff: str
+    batch_starts: list[str]
+    entered_through: str
+    documents: int
+
+    def test(self) -> str:
+        """Whether a document is among them."""
+        cutoff, through = (_literal(each) for each in (self.cutoff, self.entered_through))
+        return f"dated_at <= {cutoff} AND (entered_at IS NULL OR entered_at <= {through})"
+
+    def leads_to(self, goal: _Merged) -> bool:
+        """Whether ``goal`` can be reached by merging more."""
+        known_starts = goal.batch_starts[: len(self.batch_starts)]
+        return self.cutoff <= goal.cutoff and self.batch_starts == known_starts
+
+
 def ageing_report_refresh(
     spark: SparkSession,
     source: Source,
@@ -38,7 +60,8 @@ def ageing_report_refresh(
 
     A new ``target`` first receives the report at ``previous_cutoff``. Only the differences are
     written; a table that is already up to date has none. Its folder ``changes`` keeps those of
-    every refresh, as an audit trail.
+    every refresh, as an audit trail. A refresh that was stopped is finished first, so the trail
+    holds each change once.
     """
     folder = output_folder(spark, target, "ageing-current")
     table = KeyedTable(spark, folder, REPORT_KEY)
@@ -47,11 +70,16 @@ def ageing_report_refresh(
     reports = _reports_on(Tables.of(spark, source), days)
     if not table.exists():
         table.upsert(reports[0], batch=0)
+    unfinished = trail.read_last() if trail.has_batch(table.last_batch() + 1) else None
+    if unfinished is not None:
+        apply_report_changes(table, unfinished)
     found = report_changes(table.read(), reports[-1])
     dated = found.selectExpr("*", f"{day(days[-1])} AS cutoff_day")
-    trail.append(dated, batch=(trail.last_batch() or 0) + 1)
+    trail.append(dated, batch=table.last_batch() + 1)
     changes = trail.read_last()
     apply_report_changes(table, changes)
+    if unfinished is not None:
+        changes = changes.union(unfinished.where(f"cutoff_day = {day(days[-1])}"))
     return changes.where("change_kind != 'rename'").selectExpr(
         *REPORT_KEY, "change_kind", "old_balance", "saldo_aplicado AS new_balance"
     )
@@ -100,27 +128,77 @@ def vendor_balance_upsert(
     """Merge batches of newly entered documents into stored vendor balances, and return those.
 
     Batch 1 is what was entered before the first of ``batch_starts`` or has no entry stamp, and
-    each start opens the next batch. The table remembers its last batch, so finished batches are
-    neither read nor counted again. A batch must therefore be complete when it is merged.
+    each start opens the next batch. The table remembers its cut-off and the latest entry stamp it
+    has merged. Run again with further starts, a later cut-off or a grown source, the job merges
+    only what lies beyond those. An earlier cut-off or other starts are refused. If documents have
+    appeared or vanished within what was merged, all balances are computed anew; other edits of
+    merged documents go unnoticed.
     """
     table = KeyedTable(spark, output_folder(spark, target, "vendor-balances"), ACCOUNT)
-    starts = [timestamp(start) for start in sorted(map(to_moment, batch_starts))]
-    done = table.last_batch() or 0
-    if done <= len(starts):
-        number = " + ".join(["1", *(f"IF(entered_at >= {start}, 1, 0)" for start in starts)])
-        entries = Ledger.at(spark, source, cutoff).entries
-        pending = entries.where(f"entered_at >= {starts[done - 1]}") if done else entries
-        totals = materialize(
-            pending.groupBy(*ACCOUNT, F.expr(f"{number} AS last_batch"))
-            .agg(*turnover(), F.expr("sum(copies) AS ledger_rows"))
-            .selectExpr("*", "charged - paid AS balance")
-        )
-        batches = present(totals, *ACCOUNT, *_BALANCE_AMOUNTS, "last_batch")
-        for batch in range(done + 1, len(starts) + 2):
-            table.accumulate(batches.where(f"last_batch = {batch}"), batch, _BALANCE_AMOUNTS)
+    ledger = Ledger.at(spark, source, cutoff)
+    starts = sorted(to_moment(start).isoformat() for start in batch_starts)
+    goal = _Merged(ledger.options.cutoff.isoformat(), starts, datetime.min.isoformat(), 0)
+    merged = _Merged(*table.progress()) if table.exists() else None
+    if merged and not merged.leads_to(goal):
+        raise ValueError(f"cannot go on from cut-off {merged.cutoff} and {merged.batch_starts}")
+
+    # Step 0 is what the table holds. What a later cut-off adds to earlier batches goes in with the
+    # open batch, so that one cut-off and one stamp describe the table after every commit.
+    batch = step = _batch_of("entered_at", starts)
+    if merged:
+        open_batch = _batch_of(_literal(merged.entered_through), starts)
+        step = f"IF({merged.test()}, 0, greatest({batch}, {open_batch}))"
+    reached = _progress_by_step(ledger, step, goal)
+    held = reached.pop(0, goal)
+    if merged and held.documents != merged.documents:
+        balances = _balances(ledger.entries, batch)
+        gone = lookup(table.read(), balances, ACCOUNT, "left_anti")
+        table.upsert(balances, table.last_batch() + 1, gone, [held, *reached.values()][-1])
+    elif reached or not merged:
+        pending = ledger.entries.where(f"NOT ({merged.test()})") if merged else ledger.entries
+        with workspace(spark) as store:
+            totals = store(_balances(pending.withColumn("step", F.expr(step)), batch, "step"))
+            for number, progress in (reached or {1: goal}).items():
+                rows = totals.where(f"step = {number}").drop("step")
+                commit = (table.last_batch() or 0) + 1
+                table.accumulate(rows, commit, _BALANCE_AMOUNTS, ["last_batch"], progress)
     return table.read()
 
 
+def _progress_by_step(ledger: Ledger, step: str, start: _Merged) -> dict[int, _Merged]:
+    """What the table will hold after each step that has documents, from the headers alone."""
+    counted = (
+        all_headers(ledger.tables)
+        .where(f"dated_at <= {timestamp(ledger.options.cutoff)}")
+        .withColumn("step", F.expr(step))
+        .groupBy("step")
+        .agg(F.count("*"), F.max("entered_at"))
+    )
+    reached, progress = {}, start
+    for number, documents, latest in sorted(counted.collect()):
+        reached[number] = progress = progress._replace(
+            entered_through=max(progress.entered_through, (latest or datetime.min).isoformat()),
+            documents=progress.documents + documents,
+        )
+    return reached
+
+
+def _balances(entries: DataFrame, batch: str, *by: str) -> DataFrame:
+    totals = entries.groupBy(*ACCOUNT, *by).agg(
+        *turnover(), F.expr("sum(copies) AS ledger_rows"), F.expr(f"max({batch}) AS last_batch")
+    )
+    balanced = totals.selectExpr("*", "charged - paid AS balance")
+    return present(balanced, *ACCOUNT, *_BALANCE_AMOUNTS, "last_batch", *by)
+
+
+def _batch_of(stamp: str, starts: Sequence[str]) -> str:
+    return " + ".join(["1", *(f"IF({stamp} >= {_literal(start)}, 1, 0)" for start in starts)])
+
+
+def _literal(moment: str) -> str:
+    return timestamp(datetime.fromisoformat(moment))
+
+
 def _reports_on(tables: Tables, days: Sequence[date]) -> list[DataFrame]:
     items = items_on(Ledger.at(tables.spark, tables, max(days)), days)
     reports = (report_lines(items.where(f"scenario = {number}")) for number in range(len(days)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -85,3 +87,48 @@ def test_stopped_upserts_count_every_batch_once(spark, odd, tmp_path, stop_at_co
     expected = ask_duckdb(odd, crosscheck_sql.VENDOR_BALANCE_UPSERT_SQL)
     for _ in range(2):
         assert_same(vendor_balance_upsert(spark, odd, str(tmp_path)), expected)
+
+
+def test_continued_upserts_end_with_the_amounts_of_a_full_run(spark, small, tmp_path):
+    def charge(amount, dated, entered):
+        stamp = entered and datetime(2024, *entered)
+        small.charge("A", amount, cgpr_fecha=datetime(2024, *dated), bit_creado=stamp)
+
+    def upsert(cutoff, *months):
+        starts = [datetime(2024, month, 1) for month in months]
+        stored = vendor_balance_upsert(spark, small.save(), str(tmp_path / "t"), cutoff, starts)
+        return values(stored, "charged", "ledger_rows", "last_batch")
+
+    charge(1, (7, 1), None)
+    charge(2, (9, 1), (10, 5))
+    charge(4, (10, 9), (7, 1))
+    charge(8, (10, 9), None)
+    charge(16, (10, 9), (11, 2))
+    assert upsert("30/9/2024", 8, 9) == [(3, 2, 3)]
+    assert upsert("30/9/2024", 8, 9, 10) == [(3, 2, 3)]
+    assert upsert("31/10/2024", 8, 9, 10, 11) == [(31, 5, 5)]
+    charge(32, (3, 1), (11, 3))
+    assert upsert("31/10/2024", 8, 9, 10, 11) == [(63, 6, 5)]
+    charge(64, (3, 1), (8, 3))
+    for _ in range(2):
+        assert upsert("31/10/2024", 8, 9, 10, 11) == [(127, 7, 5)]
+    for conflicting in (("30/9/2024", 8, 9, 10, 11), ("1/1/2025", 7, 9, 10, 11), ("1/1/2025", 8)):
+        with pytest.raises(ValueError, match="cannot go on"):
+            upsert(*conflicting)
+
+
+@pytest.mark.parametrize("commit, after", [(1, False), (2, False), (3, False), (3, True)])
+def test_a_stopped_refresh_leaves_each_change_in_the_trail_once(
+    spark, small, tmp_path, stop_at_commit, commit, after
+):
+    small.charge("falls due", 1, days=-5)
+    small.charge("new", 2, cgpr_fecha=datetime(2024, 9, 9))
+    books, target = small.save(), tmp_path / "stored"
+    stop_at_commit(commit, after)
+    with pytest.raises(InterruptedError):
+        ageing_report_refresh(spark, books, str(target))
+    returned = values(ageing_report_refresh(spark, books, str(target)), "change_kind")
+    trail = values(AppendOnlyTable(spark, target / "changes").read(), "change_kind")
+    assert trail == [("insert",), ("update",)] and returned == ([] if after else trail)
+    report = KeyedTable(spark, target, REPORT_KEY).read()
+    assert values(report, "saldo", "vencido_30") == [(1, 1), (2, 0)]
