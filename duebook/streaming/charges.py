@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_number
+from duebook.operators.ranges import covering
 from duebook.plans.documents import INVOICE_KEY, numbered_invoices
 from duebook.sources.schemas import CHARGES, JOURNALS
 from duebook.sources.tables import Source, Tables
 from duebook.storage.published import AppendOnlyTable, KeyedTable
 from duebook.storage.scratch import output_folder
-from duebook.streaming.runner import FILES_PER_BATCH, catch_up, in_range_of, keep_current
+from duebook.streaming.runner import FILES_PER_BATCH, catch_up, keep_current
 
 
 def stream_daily_charge_intake(
@@ -83,8 +84,8 @@ def stream_posting_deadline(
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "posting-deadline")
-    verdicts = KeyedTable(spark, folder, ["cgpr_id"])
-    journal_log = AppendOnlyTable(spark, f"{folder}/journals")
+    verdicts = KeyedTable(spark, folder, ["cgpr_id"], order=["enpo_id"])
+    journal_log = AppendOnlyTable(spark, f"{folder}/journals", order=["enpo_id"])
     charge = ["cgpr_id", "emp_id", "enpo_id", "entered_at"]
     journal = ["enpo_id", "emp_id", "enpo_fecha"]
 
@@ -101,15 +102,15 @@ def stream_posting_deadline(
     def decide(arrivals: DataFrame, batch: int) -> None:
         journal_log.append(arrivals.where("enpo_fecha IS NOT NULL").select(journal), batch)
         new_charges = arrivals.where("entered_at IS NOT NULL").select(charge)
-        candidates = in_range_of(journal_log.read(), new_charges, "enpo_id")
+        candidates = journal_log.read().where(covering(new_charges, "enpo_id"))
         changes = verdicts_on(new_charges, candidates, "left")
         if verdicts.exists():
             new_journals = journal_log.read_last()
-            waiting = in_range_of(verdicts.read().where("NOT in_time"), new_journals, "enpo_id")
+            waiting = verdicts.read(covering(new_journals, "enpo_id")).where("NOT in_time")
             changes = changes.union(verdicts_on(waiting.select(charge), new_journals, "inner"))
         verdicts.upsert(changes, batch)
 
     entered = tables.stream(CHARGES, files_per_batch).withColumnRenamed("bit_creado", "entered_at")
     posted = tables.stream(JOURNALS, files_per_batch).select(journal)
-    catch_up(entered.select(charge).unionByName(posted, allowMissingColumns=True), folder, decide)
-    return verdicts.read().drop("enpo_id")
+    arrivals = entered.select(charge).unionByName(posted, allowMissingColumns=True)
+    return catch_up(arrivals, verdicts, decide).drop("enpo_id")

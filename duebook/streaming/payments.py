@@ -2,7 +2,8 @@
 
 The stored tables are the only state. Spark's streaming deduplication and joins would send all
 copies of a line, or all lines of a payment, to one task; as batch plans they are combined before
-the shuffle or split after it.
+the shuffle or split after it. Every batch but the first reads only the id ranges that its lines
+touch, of the tables at rest and of the stored ones.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import present, total
 from duebook.operators.joins import among
+from duebook.operators.ranges import covering
 from duebook.options import PERIOD_END, Moment
 from duebook.plans.ageing import pair_entries, post
 from duebook.plans.documents import lines_in_force
 from duebook.plans.ledger import ACCOUNT, Ledger
 from duebook.plans.valuation import valued_installments
-from duebook.sources.schemas import INSTALLMENTS, PAYMENT_LINES, PAYMENTS
+from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS
 from duebook.sources.tables import Source, Tables
 from duebook.storage.published import AppendOnlyTable, KeyedTable
-from duebook.storage.scratch import materialize, output_folder
-from duebook.streaming.runner import FILES_PER_BATCH, catch_up, in_range_of
+from duebook.storage.scratch import Store, output_folder, workspace
+from duebook.streaming.runner import FILES_PER_BATCH, catch_up
 
 
 def stream_payment_register(
@@ -36,7 +38,7 @@ def stream_payment_register(
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "payment-register")
-    register = AppendOnlyTable(spark, folder)
+    register = AppendOnlyTable(spark, folder, order=["dtpa_id"])
 
     def enter(lines: DataFrame, batch: int) -> None:
         entries = present(
@@ -53,8 +55,7 @@ def stream_payment_register(
         )
         register.append(entries, batch)
 
-    catch_up(tables.stream(PAYMENT_LINES, files_per_batch), folder, enter)
-    return register.read()
+    return catch_up(tables.stream(PAYMENT_LINES, files_per_batch), register, enter)
 
 
 def stream_installment_balances(
@@ -71,7 +72,7 @@ def stream_installment_balances(
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "installment-balances")
     balances = KeyedTable(spark, folder, ["ctcg_id"])
-    counted = AppendOnlyTable(spark, f"{folder}/lines")
+    counted = AppendOnlyTable(spark, f"{folder}/lines", order=["dtpa_id"])
 
     def settle(lines: DataFrame, batch: int) -> None:
         fresh = _first_arrivals(tables, lines.where("ctcg_id IS NOT NULL"), counted)
@@ -79,24 +80,15 @@ def stream_installment_balances(
         terms = counted.read_last().selectExpr(
             "ctcg_id", "1L AS line_count", "dtpa_val_pagado AS paid", "enab_fecha AS last_paid_at"
         )
-        books = tables
-        if balances.exists():
-            books = _with_installments_of(tables, terms)
-            terms = terms.union(among(balances.read(), terms, "ctcg_id").select(terms.columns))
-        paid = terms.groupBy("ctcg_id").agg(
-            total("line_count"), total("paid"), F.expr("max(last_paid_at) AS last_paid_at")
-        )
-        changed = present(
-            paid.join(valued_installments(books), "ctcg_id", "left"),
-            *paid.columns,
-            "valor_local - paid AS balance",
-            "CASE WHEN balance > 0 THEN 'open' WHEN balance = 0 THEN 'settled'"
-            " WHEN balance < 0 THEN 'overpaid' ELSE 'unvalued' END AS status",
-        )
-        balances.upsert(changed, batch)
+        with workspace(spark) as store:
+            books = tables
+            if balances.exists():
+                books = _with_charges_of(tables, terms, store)
+                earlier = among(balances.read(covering(terms, "ctcg_id")), terms, "ctcg_id")
+                terms = terms.union(earlier.select(terms.columns))
+            balances.upsert(_balances_of(terms, books), batch)
 
-    catch_up(tables.stream(PAYMENT_LINES, files_per_batch), folder, settle)
-    return balances.read()
+    return catch_up(tables.stream(PAYMENT_LINES, files_per_batch), balances, settle)
 
 
 def stream_vendor_ageing(
@@ -109,7 +101,8 @@ def stream_vendor_ageing(
     """Keep each account's overdue, not yet due and unapplied totals current during the close.
 
     The totals are sums of postings: the first batch posts the installments, and every batch its
-    own lines. As in the ledger, a line that comes again counts again.
+    own lines. Until a line arrives they are the unpaid totals. As in the ledger, a line that comes
+    again counts again.
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "vendor-ageing")
@@ -117,20 +110,33 @@ def stream_vendor_ageing(
     amounts = {"overdue": "dias < 0", "not_due": "dias >= 0", "unapplied": "debit"}
 
     def post_lines(lines: DataFrame, batch: int) -> None:
-        books, posted = tables, "true"
-        if accounts.exists():
-            books = _with_installments_of(_with_payments_of(tables, lines), lines)
-            posted = "tipo_mov = 'A'"
-        ledger = Ledger.at(spark, books.replacing({PAYMENT_LINES: lines}), cutoff)
-        changes = (
-            post(pair_entries(ledger).where(posted), ledger.options.cutoff)
-            .groupBy(*ACCOUNT)
-            .agg(*(total("amount", name, where=test) for name, test in amounts.items()))
-        )
-        accounts.accumulate(present(changes, "*"), batch, list(amounts))
-
-    catch_up(tables.stream(PAYMENT_LINES, files_per_batch), folder, post_lines)
-    return accounts.read()
+        with workspace(spark) as store:
+            books, posted = tables, "true"
+            if accounts.exists():
+                books = _with_charges_of(_with_payments_of(tables, lines), lines, store)
+                posted = "tipo_mov = 'A'"
+            ledger = Ledger.at(spark, books.replacing({PAYMENT_LINES: lines}), cutoff)
+            changes = (
+                post(pair_entries(ledger).where(posted), ledger.options.cutoff)
+                .groupBy(*ACCOUNT)
+                .agg(*(total("amount", name, where=test) for name, test in amounts.items()))
+            )
+            accounts.accumulate(present(changes, "*"), batch, list(amounts))
+
+    return catch_up(tables.stream(PAYMENT_LINES, files_per_batch), accounts, post_lines)
+
+
+def _balances_of(terms: DataFrame, books: Tables) -> DataFrame:
+    paid = terms.groupBy("ctcg_id").agg(
+        total("line_count"), total("paid"), F.expr("max(last_paid_at) AS last_paid_at")
+    )
+    return present(
+        paid.join(valued_installments(books), "ctcg_id", "left"),
+        *paid.columns,
+        "valor_local - paid AS balance",
+        "CASE WHEN balance > 0 THEN 'open' WHEN balance = 0 THEN 'settled'"
+        " WHEN balance < 0 THEN 'overpaid' ELSE 'unvalued' END AS status",
+    )
 
 
 def _first_arrivals(tables: Tables, lines: DataFrame, stored: AppendOnlyTable) -> DataFrame:
@@ -138,14 +144,15 @@ def _first_arrivals(tables: Tables, lines: DataFrame, stored: AppendOnlyTable) -
     if not stored.exists():
         return lines_in_force(tables.replacing({PAYMENT_LINES: lines}))
     arrived = lines_in_force(_with_payments_of(tables, lines).replacing({PAYMENT_LINES: lines}))
-    return arrived.join(in_range_of(stored.read(), lines, "dtpa_id"), "dtpa_id", "left_anti")
+    return arrived.join(stored.read().where(covering(lines, "dtpa_id")), "dtpa_id", "left_anti")
 
 
 def _with_payments_of(tables: Tables, lines: DataFrame) -> Tables:
-    return tables.replacing({PAYMENTS: in_range_of(tables[PAYMENTS], lines, "enab_id")})
+    return tables.replacing({PAYMENTS: tables[PAYMENTS].where(covering(lines, "enab_id"))})
 
 
-def _with_installments_of(tables: Tables, lines: DataFrame) -> Tables:
-    """Only the installments that ``lines`` name, stored so that Spark sees how few they are."""
-    named = among(tables[INSTALLMENTS], lines, "ctcg_id")
-    return tables.replacing({INSTALLMENTS: materialize(named)})
+def _with_charges_of(tables: Tables, lines: DataFrame, store: Store) -> Tables:
+    """Only the installments that ``lines`` name, and the ranges of their charges."""
+    named = store(among(tables[INSTALLMENTS].where(covering(lines, "ctcg_id")), lines, "ctcg_id"))
+    charges = tables[CHARGES].where(covering(named, "cgpr_id"))
+    return tables.replacing({INSTALLMENTS: named, CHARGES: charges})

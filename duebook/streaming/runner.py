@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from duebook.session import defaults
 from duebook.storage.files import Location
-from duebook.storage.published import KeyedTable
+from duebook.storage.published import AppendOnlyTable, KeyedTable
 
 FILES_PER_BATCH = 1000
 
@@ -24,15 +23,20 @@ _STATE_SETTINGS = {
 }
 
 
-def catch_up(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Pass all that has arrived to ``store`` in numbered batches, noting progress in ``folder``.
+def catch_up(
+    stream: DataFrame, table: AppendOnlyTable | KeyedTable, store: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """Have ``store`` put all that has arrived into ``table``, in numbered batches, and read that.
 
-    After a stop the last batch may come again, with the same rows and number.
+    After a stop the last batch may come again, with the same rows and number. If nothing has
+    arrived yet, an empty batch numbered -1 opens the table.
     """
-    progress = Location(stream.sparkSession, folder) / "_progress"
-    if not progress.exists() and Location(stream.sparkSession, folder).names():
+    spark = stream.sparkSession
+    folder = Location(spark, table.folder)
+    progress = folder / "_progress"
+    if not progress.exists() and folder.names():
         # Batches would be numbered from 0 again, and the stored table would take them for done.
-        raise FileNotFoundError(f"{folder} is in use but holds no stream's progress")
+        raise FileNotFoundError(f"{folder.path} is in use but holds no stream's progress")
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)
@@ -44,6 +48,9 @@ def catch_up(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], N
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        store(spark.createDataFrame([], stream.schema), -1)
+    return table.read()
 
 
 def keep_current(aggregate: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
@@ -58,27 +65,5 @@ def keep_current(aggregate: DataFrame, folder: str, key: Sequence[str]) -> DataF
         else:
             table.upsert(rows, batch)
 
-    with _defaults(spark, _STATE_SETTINGS):
-        catch_up(aggregate, folder, store)
-    return table.read()
-
-
-def in_range_of(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose id lies between the batch's smallest and largest.
-
-    Ids mostly rise with time, so this lets a batch skip nearly all row groups of a long history.
-    """
-    lowest, highest = batch.selectExpr(f"min({column})", f"max({column})").first()
-    return rows.where(F.col(column).between(lowest, highest))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    with defaults(spark, _STATE_SETTINGS):
+        return catch_up(aggregate, table, store)

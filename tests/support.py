@@ -12,7 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook.sources.schemas import SCHEMAS
@@ -58,6 +58,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(spark: SparkSession) -> int:
+    """How many rows the session's tasks have read from files so far."""
+    context = spark._jsc.sc()
+    executor = context.env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().getCounters().get("recordsRead").getCount()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict[str, Any]]:
     """A result as a list of dictionaries, in its own order."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.jobs import JOBS
-from duebook.sources.schemas import CHARGES, JOURNALS, PAYMENT_LINES
+from duebook.sources.schemas import CHARGES, INSTALLMENTS, JOURNALS, PAYMENT_LINES, PAYMENTS
 from duebook.storage.published import AppendOnlyTable
 from duebook.streaming import crosscheck_sql
 from tests.odd_books import odd_books
-from tests.support import ask_duckdb, assert_same, write_rows, write_tables
+from tests.small_books import EARLIER
+from tests.support import ask_duckdb, assert_same, rows_scanned, write_rows, write_tables
 
 STREAMED = {
     "stream_payment_register": [PAYMENT_LINES],
@@ -39,15 +41,20 @@ class Feed:
                 path = Path(self._source, f"{name}.parquet", f"part-{part}.parquet")
                 write_rows(path, name, self._books[name][part::3])
 
-    def run_and_check(self) -> None:
+    def run_and_check(self, as_if: str | None = None) -> None:
         stored = JOBS[self._job](self._spark, self._source, self._target, files_per_batch=1)
-        statement = getattr(crosscheck_sql, f"{self._job.upper()}_SQL")
-        assert_same(stored, ask_duckdb(self._source, statement))
+        assert_same(stored, expected(self._job, as_if or self._source))
+
+
+def expected(job, folder):
+    return ask_duckdb(folder, getattr(crosscheck_sql, f"{job.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("job", STREAMED)
 def test_the_table_is_current_after_every_run(spark, tmp_path, job):
     feed = Feed(spark, tmp_path, job)
+    nothing_yet = odd_books(seed=2) | dict.fromkeys(STREAMED[job], ())
+    feed.run_and_check(as_if=write_tables(tmp_path / "nothing yet", nothing_yet))
     for parts in ([2], [0, 1], []):
         feed.deliver(*parts)
         feed.run_and_check()
@@ -70,3 +77,26 @@ def test_a_table_without_the_progress_that_made_it_is_not_continued(spark, odd,
     AppendOnlyTable(spark, tmp_path).append(spark.range(1), batch=5)
     with pytest.raises(FileNotFoundError, match="progress"):
         JOBS["stream_payment_register"](spark, odd, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [job for job, fed in STREAMED.items() if fed != [CHARGES]])
+def test_a_small_batch_with_a_very_late_row_reads_little(spark, small, tmp_path, configure, job):
+    history = 20_000
+    configure({"parquet.block.size": "1024", "parquet.page.size.row.check.max": "100"})
+    for _ in range(history):
+        small.payment("P", 1, small.charge("A", 2, enpo_id=small.journal(EARLIER)))
+    fed = {name: small.rows.pop(name) for name in STREAMED[job]}
+    source, target = small.save(), str(tmp_path / "target")
+    for name in {CHARGES, INSTALLMENTS, PAYMENTS} - fed.keys():
+        path = f"{source}/{name}.parquet"
+        pq.write_table(pq.read_table(path), path, row_group_size=100)
+
+    for name, rows in fed.items():
+        write_rows(Path(source, f"{name}.parquet", "history.parquet"), name, rows[1:-20])
+    JOBS[job](spark, source, target)
+    for name, rows in fed.items():
+        write_rows(Path(source, f"{name}.parquet", "new.parquet"), name, rows[:1] + rows[-20:])
+    before = rows_scanned(spark)
+    stored = JOBS[job](spark, source, target)
+    assert 0 < rows_scanned(spark) - before < history / 5
+    assert_same(stored, expected(job, source))
