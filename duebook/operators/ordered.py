@@ -5,15 +5,17 @@ the books. These operators cut the rows, ordered by group and position, into sli
 size and run the window inside each slice. Only the first and the last group of a slice can reach
 into another, so what has to be carried across is at most two rows per slice.
 
-The slices come from sampling and must not change between their two uses, so each call computes
-its input right away into the shared folder. The ``order`` expressions sort ascending with nulls
-first. Except for ``ranks``, they should leave no ties within a group.
+Each call computes its input right away into the shared folder and fixes the bounds of the slices
+from a sample of it. The rows are then shuffled once. The ``order`` expressions sort ascending with
+nulls first. Except for ``ranks``, they should leave no ties within a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,30 @@ from duebook.operators.joins import lookup
 from duebook.session import shuffle_partitions
 from duebook.storage.scratch import materialize
 
-_SUM = "sum({})"
-_LATEST = "last({}, true)"
+_SAMPLED_PER_SLICE = 200
+
+
+class _Aggregate(NamedTuple):
+    """One calculation as a window function, and as an aggregate that goes by ``_position``."""
+
+    running: str
+    grouped: str
+
+
+_SUM = _Aggregate("sum({0})", "sum({0})")
+_LATEST = _Aggregate("last({0}, true)", "max_by({0}, _position) FILTER (WHERE ({0}) IS NOT NULL)")
+
+
+class _Slices(NamedTuple):
+    """Rows with their ``_position`` and ``_slice``, and the keys at which slices begin."""
+
+    rows: DataFrame
+    bounds: DataFrame
+
+    def gathered(self) -> DataFrame:
+        """The rows by slice. A window would hash the slices and give some tasks several of them."""
+        slices = shuffle_partitions(self.rows.sparkSession)
+        return self.rows.drop("_position").repartitionById(slices, "_slice")
 
 
 def running_totals(
@@ -61,18 +85,12 @@ def ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -
     taken off again.
     """
     keys = _order_columns(order)
-    positioned = rows.withColumns({**keys, "_origin": F.spark_partition_id()})
+    positioned = rows.withColumns({**keys, "_origin": F.monotonically_increasing_id()})
+    slices = _cut(positioned, [*by, *keys, "_origin"])
     in_part = window(["_slice", *by], keys)
-    sliced = materialize(
-        _cut(positioned, [*by, *keys, "_origin"]).selectExpr(
-            "*",
-            f"rank() OVER ({in_part}) AS _rank",
-            f"count(*) OVER ({in_part} {ALL_ROWS}) AS _part_rows",
-            f"count(*) OVER ({in_part}) - rank() OVER ({in_part}) + 1 AS _part_ties",
-        )
-    )
-    counted = _with_carry(sliced, sliced, by, ["rows"], _SUM)
-    tied = _with_carry(counted, sliced, [*by, *keys], ["ties"], _SUM)
+    ranked = slices.gathered().selectExpr("*", f"rank() OVER ({in_part}) AS _rank")
+    counted = _with_carry(ranked, slices, by, {"rows": "1"}, _SUM)
+    tied = _with_carry(counted, slices, [*by, *keys], {"ties": "1"}, _SUM)
     rank = "_rank + coalesce(_before_rows, 0) - coalesce(_before_ties, 0)"
     return tied.selectExpr(*rows.columns, f"{rank} AS {name}")
 
@@ -94,7 +112,7 @@ def _scan(
     by: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, str],
-    aggregate: str,
+    aggregate: _Aggregate,
     frame: str,
 ) -> DataFrame:
     """Aggregate each value over the *part* of the row's group that lies in its slice.
@@ -103,44 +121,57 @@ def _scan(
     """
     keys = _order_columns(order)
     in_part = window(["_slice", *by], keys)
-    sliced = materialize(
-        _cut(rows.withColumns(keys), [*by, *keys]).selectExpr(
-            f"* EXCEPT ({', '.join(keys)})",
-            *_over(aggregate, values, f"{in_part} {frame}", "_inside_"),
-            *_over(aggregate, values, f"{in_part} {ALL_ROWS}", "_part_"),
-        )
+    slices = _cut(rows.withColumns(keys), [*by, *keys])
+    scanned = slices.gathered().selectExpr(
+        "*",
+        *_over(aggregate, values, f"{in_part} {frame}", "_inside_"),
+        *_over(aggregate, values, f"{in_part} {ALL_ROWS}", "_part_"),
     )
-    return _with_carry(sliced, sliced, by, values, aggregate)
+    return _with_carry(scanned, slices, by, values, aggregate)
 
 
 def _order_columns(order: Sequence[str]) -> dict[str, Column]:
     return {f"_order_{number}": F.expr(key) for number, key in enumerate(order)}
 
 
-def _cut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's ``_slice``, and whether it is at an ``_edge`` of that."""
-    in_slice = window(["_slice"], keys)
-    edge = f"row_number() OVER ({in_slice}) = 1 OR lead(_slice) OVER ({in_slice}) IS NULL"
-    ranged = rows.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
-    # Left to itself, the window would hash the slices and give some tasks several of them.
-    placed = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-    return placed.selectExpr("*", f"{edge} AS _edge")
+def _cut(rows: DataFrame, keys: Sequence[str]) -> _Slices:
+    """Store the rows, and find each one's slice by a binary search among the bounds."""
+    spark, stored = rows.sparkSession, materialize(rows)
+    count = shuffle_partitions(spark)
+    wanted = count * _SAMPLED_PER_SLICE
+    drawn = stored.select(*keys).sample(min(1.0, wanted / max(stored.count(), 1)), seed=0)
+    sample = drawn.orderBy(*keys).limit(2 * wanted).toArrow()
+    places = sorted({len(sample) * number // count for number in range(count)} - {0})
+    bounds = sample.take(pa.array(places, pa.int64()))
+    structs = pa.StructArray.from_arrays([each.combine_chunks() for each in bounds.columns], keys)
+    as_list = pa.ListArray.from_arrays([0, len(bounds)], structs)
+    listed = spark.createDataFrame(pa.table({"bounds": as_list})).scalar()
+
+    sliced = stored.withColumns({"_position": F.struct(*keys), "_slice": F.lit(0)})
+    for bit in reversed(range(len(bounds).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        reached = F.get(listed, further - 1) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return _Slices(sliced, spark.createDataFrame(bounds))
 
 
 def _with_carry(
-    rows: DataFrame, sliced: DataFrame, by: Sequence[str], names: Collection[str], aggregate: str
+    rows: DataFrame,
+    slices: _Slices,
+    by: Sequence[str],
+    values: Mapping[str, str],
+    aggregate: _Aggregate,
 ) -> DataFrame:
-    """Aggregate each ``_part_`` over the group's earlier parts and over all of them.
+    """Aggregate each value over the group's earlier parts and over all of them.
 
-    The results, ``_before_`` and ``_whole_``, are null for a group in the interior of a slice.
+    The results, ``_before_`` and ``_whole_``, are null for a group that no bound falls into.
     """
-    parts = {name: f"_part_{name}" for name in names}
+    parts = {name: f"_part_{name}" for name in values}
     across = window(by, ["_slice"])
     carry = (
-        sliced.where("_edge")
-        .select("_slice", *by, *parts.values())
-        .repartition(*by)
-        .distinct()
+        lookup(slices.rows, F.broadcast(slices.bounds.select(*by)), by, "left_semi")
+        .groupBy("_slice", *by)
+        .agg(*(F.expr(aggregate.grouped.format(values[name])).alias(parts[name]) for name in parts))
         .selectExpr(
             "_slice",
             *by,
@@ -148,12 +179,12 @@ def _with_carry(
             *_over(aggregate, parts, f"{across} {ALL_ROWS}", "_whole_"),
         )
     )
-    # At most two rows per shuffle partition, however large the input is.
+    # Bounds and carry have at most two rows per shuffle partition, however large the input is.
     return lookup(rows, F.broadcast(carry), ["_slice", *by], "left")
 
 
-def _over(aggregate: str, values: Mapping[str, str], window: str, prefix: str) -> list[str]:
+def _over(aggregate: _Aggregate, values: Mapping[str, str], window: str, prefix: str) -> list[str]:
     return [
-        f"{aggregate.format(value)} OVER ({window}) AS {prefix}{name}"
+        f"{aggregate.running.format(value)} OVER ({window}) AS {prefix}{name}"
         for name, value in values.items()
     ]
