@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.session import shuffle_partitions
+from duebook.storage.scratch import materialize
 
 
 def broadcast_if_small(side: DataFrame, made_from: Sequence[DataFrame]) -> DataFrame:
@@ -57,3 +58,33 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would size the partitions by what the rows take up now.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, side: int = 256) -> DataFrame:
+    """Join many rows to many, with the pairs of a crowded key cut into tiles of ``side`` squared.
+
+    Adaptive execution splits a join by the bytes that go in, so it would leave a key with few rows
+    and very many pairs to one task. The inputs share no column but ``key``.
+    """
+    crowded = materialize(
+        left.selectExpr(key, "true AS on_left")
+        .union(right.selectExpr(key, "false"))
+        .groupBy(key)
+        .agg(
+            F.expr(f"ceil(count_if(on_left) / {side}) AS _down"),
+            F.expr(f"ceil(count_if(NOT on_left) / {side}) AS _across"),
+        )
+        .where("_down * _across > 1")
+    )
+    tile = [key, "_down", "_across"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lots = {
+            own: F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}, 1)")),
+            other: F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"),
+        }
+        return fan_out(rows.join(crowded, key, "left").withColumns(lots), *tile)
+
+    # Spark would size exploded rows like those they came from, and might broadcast them.
+    columns = tiled(right, "_across", "_down").hint("merge")
+    return tiled(left, "_down", "_across").join(columns, tile).drop("_down", "_across")

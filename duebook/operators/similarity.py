@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import fan_out, lookup
+from duebook.operators.joins import fan_out, join_in_tiles, lookup
 from duebook.storage.scratch import materialize
 
 _GRAMS_PER_SIGNATURE = 3
@@ -38,14 +38,15 @@ def one_edit_patterns(rows: DataFrame, text: str, piece_length: int = 64) -> Dat
     return places.selectExpr(*rows.columns, pattern)
 
 
-def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: Fraction, tile_side: int = 256) -> DataFrame:
     """All pairs ``(id_a, id_b, similarity)`` of rows ``(id, text)`` that reach a threshold.
 
     Similarity is the Jaccard index of the sets of three-character substrings. The search is exact:
     it is prefix filtering with signatures of several tokens (Wang et al., SIGMOD 2016). With each
     set ordered rarest gram first, two similar sets must share several grams near their fronts.
     Such a combination of rare grams is a far more selective join key than any single gram, and
-    the words that many names have in common hardly ever become one.
+    the words that many names have in common hardly ever become one. Where names follow a template
+    and many do share a signature, its pairs are spread over tasks in tiles.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
@@ -56,10 +57,9 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     larger = _signatures(spread, with_smaller, smallest_partner=with_smaller, suffix="a")
     smaller = _signatures(spread, with_larger, smallest_partner=Fraction(1), suffix="b")
     needed = _share_of("(size_a + size_b)", with_larger / 2)
-    # Spark would size the signatures like the sets they came from, and might broadcast them.
     # Each bit in which two bitmaps differ stands for at least one gram that is not shared.
     candidates = (
-        larger.join(smaller.hint("merge"), "signature")
+        join_in_tiles(larger, smaller, "signature", tile_side)
         .where("size_b < size_a OR size_b = size_a AND id_b < id_a")
         .where(f"least(reach_a, reach_b, size_b) >= {needed}")
         .where(f"size_a + size_b - bit_count(bitmap_a ^ bitmap_b) >= 2 * {needed}")

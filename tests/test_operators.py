@@ -10,11 +10,13 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
+from duebook.operators import similarity
 from duebook.operators.components import connected_components, links_through
-from duebook.operators.joins import lookup
+from duebook.operators.joins import join_in_tiles, lookup
 from duebook.operators.ordered import fill_forward, ranks, running_totals, with_previous
 from duebook.operators.periods import fill_periods
 from duebook.operators.quantiles import day_histogram, histogram, quantile
+from duebook.operators.ranges import covering
 from duebook.operators.repeats import split_copies
 from duebook.operators.similarity import one_edit_patterns, similar_texts
 from tests.brute_force import groups_of, similar_pairs, within_one_edit
@@ -152,3 +154,29 @@ def test_no_similar_pair_is_missed_at_any_length(spark, threshold):
     found = similar_texts(rows, threshold)
     pairs = sorted((min(a, b), max(a, b), index) for a, b, index in found.collect())
     assert pairs == similar_pairs(dict(enumerate(texts)), threshold)
+
+
+def test_names_from_one_template_are_compared_in_balanced_tasks(spark, monkeypatch):
+    def note_and_join(*given):
+        joins.append(join_in_tiles(*given))
+        return joins[-1]
+
+    joins = []
+    monkeypatch.setattr(similarity, "join_in_tiles", note_and_join)
+    texts = {number: f"comercialdelsur{chr(0x4E00 + number)}" for number in range(300)}
+    rows = spark.createDataFrame(list(texts.items()), "id long, text string")
+    found = similar_texts(rows, Fraction(13, 15), tile_side=16).collect()
+    pairs = sorted((min(a, b), max(a, b), index) for a, b, index in found)
+    assert pairs == similar_pairs(texts, Fraction(13, 15)) and len(pairs) == 300 * 299 / 2
+    tasks = joins[0].selectExpr("spark_partition_id() AS task").toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < 0.3 * len(tasks)
+
+
+@pytest.mark.parametrize(
+    "ranges, passing", [(4, [3, 500, 501, 502, 900, 2**62]), (3, [3, *range(500, 901), 2**62])]
+)
+def test_ranges_break_at_the_widest_gaps(spark, ranges, passing):
+    ids = spark.createDataFrame([(n,) for n in (3, 500, 502, 502, 900, 2**62, None)], "id long")
+    table = spark.range(1000).union(ids.where("id > 1000 OR id IS NULL"))
+    assert values(table.where(covering(ids, "id", ranges + 1)), "id") == [(n,) for n in passing]
+    assert table.where(covering(ids.where("id IS NULL"), "id")).isEmpty()
