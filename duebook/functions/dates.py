@@ -17,9 +17,10 @@ def day(value: date) -> str:
     return f"DATE '{value.year:04}-{value.month:02}-{value.day:02}'"
 
 
-def days_after(moment: str, origin: datetime) -> str:
+def days_after(moment: str, origin: datetime | str) -> str:
     """Days from ``origin`` to ``moment`` with the fraction kept; negative if it is earlier."""
-    seconds = f"CAST({moment} - {timestamp(origin)} AS DECIMAL(18, 6))"
+    start = timestamp(origin) if isinstance(origin, datetime) else origin
+    seconds = f"CAST({moment} - {start} AS DECIMAL(18, 6))"
     return f"(CAST({seconds} AS DOUBLE) / {SECONDS_PER_DAY})"
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.buckets import BUCKETS, coarse_days
-from duebook.functions.dates import day, days_after
+from duebook.functions.dates import day, days_after, timestamp
 from duebook.functions.money import present, total
 from duebook.functions.text import type_label
 from duebook.functions.windows import ALL_ROWS, BEFORE_ROW, window
@@ -26,7 +26,7 @@ from duebook.operators.joins import fit_broadcast
 from duebook.options import to_moment
 from duebook.plans.ledger import Ledger, in_period
 from duebook.plans.master_data import with_document_type, with_vendor
-from duebook.sources.schemas import INSTALLMENTS, PARTIES, VENDORS
+from duebook.sources.schemas import PARTIES, VENDORS
 from duebook.sources.tables import Tables
 from duebook.storage.scratch import materialize
 
@@ -36,13 +36,13 @@ LINE_KEY = ("emp_id", "codigo_proveedor", "tipo_docto_id", "ingreso_orden", "doc
 REPORT_KEY = ("emp_id", "codigo_proveedor", "tipo_docto", "ingreso_orden", "documento", "fecha")
 
 # The amount columns of the report, and the items that each one sums.
-_SUMMED_ITEMS = {
+SUMMED_ITEMS = {
     **{bucket: f"dias {span}" for bucket, span in BUCKETS.items()},
     "saldo": "NOT debit",
     "debito_por_aplicar": "debit",
     "saldo_aplicado": "true",
 }
-AMOUNTS = tuple(_SUMMED_ITEMS)
+AMOUNTS = tuple(SUMMED_ITEMS)
 REPORT_COLUMNS = (*REPORT_KEY[:2], "proveedor", *REPORT_KEY[2:], *AMOUNTS)
 
 # The column prefixes of a pair's payment line and of its installment.
@@ -52,9 +52,14 @@ _MOST_SCENARIOS = 63
 
 def sorted_ageing(ledger: Ledger) -> DataFrame:
     """A ledger's report by company and vendor. The rest of the key lets a vendor span tasks."""
+    return sorted_report(net(post(pair_entries(ledger), ledger.options.cutoff)), ledger.tables)
+
+
+def sorted_report(netted: DataFrame, tables: Tables) -> DataFrame:
+    """The report of postings that have been through ``net``."""
     # An early order is of use only if joining the vendors' names will not shuffle it away.
-    in_order = fit_broadcast([ledger.tables[VENDORS], ledger.tables[PARTIES]])
-    lines = with_names(report_lines(items_of(ledger, in_order)), ledger.tables)
+    in_order = fit_broadcast([tables[VENDORS], tables[PARTIES]])
+    lines = with_names(report_lines(_shown(netted, (), in_order)), tables)
     return present(lines.orderBy(*LINE_KEY), *REPORT_COLUMNS)
 
 
@@ -85,19 +90,19 @@ def items_on(ledger: Ledger, days: Sequence[date]) -> DataFrame:
 def pair_entries(ledger: Ledger) -> DataFrame:
     """One row per ledger entry, with its installment's columns prefixed ``charge_``.
 
-    A payment line that finds no installment is a ``debit``. An installment's own row has only
-    the prefixed columns: it enters as a bare id among the payment lines. That does the work of a
-    full outer join with a left one, in which a hot installment's lines can be split over tasks.
+    A payment line that finds no installment is a ``debit``. An installment's own row has only its
+    id and the prefixed columns. Adding those rows to a left join does the work of a full outer
+    one, in which a hot installment's lines could not be split over tasks.
     """
-    installments = ledger.installments
+    # The join would imply this filter for one use only, and the two would not share their shuffles.
+    installments = ledger.installments.where("cuota_id IS NOT NULL")
     charges = installments.toDF(*(f"charge_{name}" for name in installments.columns))
-    ids = ledger.tables[INSTALLMENTS].selectExpr("'C' AS tipo_mov", "ctcg_id AS cuota_id")
-    belongs = F.expr("cuota_id = charge_cuota_id AND (tipo_mov = 'C' OR emp_id = charge_emp_id)")
+    own = charges.selectExpr("*", "'C' AS tipo_mov", "charge_cuota_id AS cuota_id")
+    belongs = F.expr("cuota_id = charge_cuota_id AND emp_id = charge_emp_id")
     return (
-        ledger.payments.unionByName(ids, allowMissingColumns=True)
-        .join(charges, belongs, "left")
+        ledger.payments.join(charges, belongs, "left")
+        .unionByName(own, allowMissingColumns=True)
         .selectExpr("*", "charge_cuota_id IS NULL AS debit", "1L AS scenarios")
-        .where("tipo_mov = 'A' OR NOT debit")
     )
 
 
@@ -130,10 +135,13 @@ def post(pairs: DataFrame, cutoff: datetime, keep: Sequence[str] = ()) -> DataFr
     lower the balance of its line but enter no bucket. Every copy of a payment line counts against
     every copy of its installment.
     """
-    return pairs.selectExpr(
-        *keep,
+    return pairs.selectExpr(*keep, "scenarios", *posting(timestamp(cutoff)))
+
+
+def posting(cutoff: str) -> tuple[str, ...]:
+    """The columns that ``post`` makes, given the SQL for the cut-off."""
+    return (
         *(f"IF(debit, {name}, charge_{name}) AS {name}" for name in LINE_KEY),
-        "scenarios",
         "debit",
         "debit OR charge_valor IS NOT NULL AS valued",
         f"IF(valued AND NOT debit, {days_after('charge_fecha_pago', cutoff)}, NULL) AS dias",
@@ -152,23 +160,21 @@ def open_items(
     ``look_back`` is how many days before the postings' cut-off the earliest scenario lies.
     ``in_order`` brings a line's items together by range, so that sorting needs no further shuffle.
     """
-    line = [*by, *LINE_KEY]
-    netted = (
+    return _shown(net(postings, by, look_back), by, in_order)
+
+
+def net(postings: DataFrame, by: Sequence[str] = (), look_back: int = 0) -> DataFrame:
+    """Add up the postings that agree in line, kind and coarse age."""
+    return (
         postings.withColumn("dias", F.expr(coarse_days("dias", look_back)))
-        .groupBy(*line, "dias", "debit", "valued", "scenarios")
+        .groupBy(*by, *LINE_KEY, "dias", "debit", "valued", "scenarios")
         .agg(total("amount"))
     )
-    shown = f"bit_or(IF(valued, scenarios, 0)) {_over_line(by, ALL_ROWS)}"
-    return (
-        (netted.repartitionByRange(*line) if in_order else netted)
-        .withColumn("scenarios", F.expr(f"scenarios & {shown}"))
-        .where("scenarios != 0 AND amount != 0")
-    )
 
 
 def report_lines(items: DataFrame) -> DataFrame:
     """The amounts of every line of one scenario whose net balance is not zero."""
-    amounts = (total("amount", name, where=test) for name, test in _SUMMED_ITEMS.items())
+    amounts = (total("amount", name, where=test) for name, test in SUMMED_ITEMS.items())
     return items.groupBy(*LINE_KEY).agg(*amounts).where("saldo_aplicado != 0")
 
 
@@ -184,7 +190,7 @@ def summarize(items: DataFrame, by: Sequence[str], amounts: Sequence[str] = AMOU
     """
     return items.groupBy(*by).agg(
         F.expr("count_if(opens_line) AS report_rows"),
-        *(total("amount", name, where=_SUMMED_ITEMS[name]) for name in amounts),
+        *(total("amount", name, where=SUMMED_ITEMS[name]) for name in amounts),
     )
 
 
@@ -199,6 +205,15 @@ def with_names(lines: DataFrame, tables: Tables) -> DataFrame:
     return with_vendor(with_type_label(lines, tables), tables)
 
 
+def _shown(netted: DataFrame, by: Sequence[str], in_order: bool) -> DataFrame:
+    shown = f"bit_or(IF(valued, scenarios, 0)) {_over_line(by, ALL_ROWS)}"
+    return (
+        (netted.repartitionByRange(*by, *LINE_KEY) if in_order else netted)
+        .withColumn("scenarios", F.expr(f"scenarios & {shown}"))
+        .where("scenarios != 0 AND amount != 0")
+    )
+
+
 def _mark_reported(items: DataFrame, scenarios: int, by: Sequence[str]) -> DataFrame:
     """Clear the scenarios in which a line nets to zero, and note those of its earlier items."""
     unbalanced = _bits(

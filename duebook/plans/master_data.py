@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import display_name, filled
-from duebook.operators.joins import broadcast_if_small
+from duebook.operators.joins import broadcast_if_small, fit_broadcast
 from duebook.options import Locality
 from duebook.sources.schemas import (
     CITIES,
@@ -83,9 +83,22 @@ def vendor_directory(tables: Tables) -> DataFrame:
 
 
 def with_vendor(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the directory's columns by ``codigo_proveedor``, dropping rows it does not know."""
-    directory = broadcast_if_small(vendor_directory(tables), [tables[VENDORS], tables[PARTIES]])
-    return rows.join(directory, "codigo_proveedor")
+    """Add the directory's columns by ``codigo_proveedor``, dropping rows it does not know.
+
+    The names outgrow a broadcast long before the ids and countries do. They are then joined apart,
+    in a form that Spark leaves out of any plan that does not use them: an outer join on a key that
+    it knows to be unique.
+    """
+    key, directory = "codigo_proveedor", vendor_directory(tables)
+    if fit_broadcast([tables[VENDORS], tables[PARTIES]]):
+        return rows.join(F.broadcast(directory), key)
+    if not fit_broadcast([tables[VENDORS].select("pro_id", "pais_id")]):
+        return rows.join(directory, key)
+    known = directory.select(key, "vendor_country")
+    details = (F.any_value(name).alias(name) for name in directory.drop(*known.columns).columns)
+    # Rebalanced, the names get a join shuffle of their own, in which a hot vendor can be split.
+    names = directory.groupBy(key).agg(*details).hint("rebalance")
+    return rows.join(F.broadcast(known), key).join(names, key, "left")
 
 
 def with_document_type(rows: DataFrame, tables: Tables) -> DataFrame:

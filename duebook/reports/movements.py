@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duebook.functions.money import present
+from duebook.functions.dates import days_after
+from duebook.functions.money import present, total
 from duebook.options import PERIOD_END, Moment
+from duebook.plans.ageing import pair_entries
 from duebook.plans.balances import debits, net_installments, unapplied_lines
 from duebook.plans.ledger import DOCUMENT_COLUMNS, Ledger
 from duebook.sources.tables import Source
@@ -63,7 +66,22 @@ def ageing_movements(spark: SparkSession, source: Source, cutoff: Moment = PERIO
     These are the items behind the report's lines. Nothing is merged or left out, not even zeros.
     """
     ledger = Ledger.at(spark, source, cutoff)
-    balances = net_installments(ledger).selectExpr("*", "'installment' AS origin", "0 AS debitos")
-    unapplied = debits(unapplied_lines(ledger)).selectExpr("*", "0 AS valor", "0 AS pagado")
-    movements = balances.unionByName(unapplied, allowMissingColumns=True)
-    return present(movements, "origin", *_DESCRIPTION, "cuota_id", "valor", "pagado", "debitos")
+    described = _DESCRIPTION[:-1]
+    entries = pair_entries(ledger).selectExpr(
+        "CASE WHEN NOT debit THEN 'installment' WHEN cuota_id IS NULL THEN 'advance'"
+        " ELSE 'unmatched' END AS origin",
+        *(f"IF(debit, {name}, charge_{name}) AS {name}" for name in described),
+        "charge_cuota_id",
+        "charge_valor",
+        "-valor * IF(debit, copies, copies * copies) AS paid",
+    )
+    movements = entries.groupBy(entries.drop("paid").columns).agg(total("paid"))
+    return present(
+        movements.withColumn("dias", F.expr(days_after("fecha_pago", ledger.options.cutoff))),
+        "origin",
+        *_DESCRIPTION,
+        "charge_cuota_id AS cuota_id",
+        "IF(origin = 'installment', charge_valor, 0) AS valor",
+        "IF(origin = 'installment', paid, 0) AS pagado",
+        "IF(origin = 'installment', 0, paid) AS debitos",
+    )

@@ -13,8 +13,6 @@ from duebook.plans.valuation import value_installments
 from duebook.sources.schemas import CHARGES, INSTALLMENTS
 from duebook.sources.tables import Source, Tables
 
-_DIRECTORY_SECTIONS = 32
-
 
 def company_context(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's two currencies, home country and exchange-difference document type.
@@ -48,17 +46,12 @@ def journals_as_of(spark: SparkSession, source: Source, cutoff: Moment = PERIOD_
 def vendor_locality(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's vendor directory: display names, and who is domestic (1) or foreign (2).
 
-    Vendors are shared, so every company setup lists all of them. The directory is cut into
-    sections and each setup is joined to every section by key.
+    Vendors are shared, so every company setup lists all of them: the result is a product. The few
+    setups are attached where the vendors are read, without a shuffle.
     """
     tables = Tables.of(spark, source)
-    vendors = vendor_directory(tables).selectExpr(
-        "*", f"pmod(hash(codigo_proveedor), {_DIRECTORY_SECTIONS}) AS section"
-    )
-    readers = company_setups(tables).selectExpr(
-        "emp_id", "home_country", f"explode(sequence(0, {_DIRECTORY_SECTIONS - 1})) AS section"
-    )
-    return vendors.join(company_lookup(readers, tables), "section").selectExpr(
+    setups = company_lookup(company_setups(tables), tables)
+    return vendor_directory(tables).crossJoin(setups).selectExpr(
         "emp_id", "codigo_proveedor", "proveedor", f"{LOCALITY} AS localidad"
     )
 

@@ -21,6 +21,9 @@ STATEMENTS = {
 }
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Exchange SinglePartition|BatchEvalPython")
 
+# Its result is every vendor for every company. Its plan has a test of its own.
+PRODUCTS = {"vendor_locality"}
+
 
 class Runs:
     """Runs jobs several at a time, since one job on small tables leaves most cores idle."""
@@ -45,7 +48,8 @@ class Runs:
         for key, value in AS_IF_LARGE.items() if tables == "odd" else ():
             session.conf.set(key, value)
         rows = JOBS[job](session, self.folders[tables])
-        self.frames.append(rows)
+        if job not in PRODUCTS:
+            self.frames.append(rows)
         return rows.toArrow()
 
 

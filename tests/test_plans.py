@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from duebook import DateMode, Tables, ageing_report, ledger_as_of, register_ledger_function
 from duebook.controls.invoices import duplicate_invoices
 from duebook.operators.ordered import ranks, running_totals, spread_sort
 from duebook.options import IdFilter
-from duebook.sources.schemas import CHARGES, INSTALLMENTS, JOURNALS, PAYMENT_LINES, PAYMENTS
+from duebook.plans.documents import lines_with_charge
+from duebook.plans.settlement import line_delays
+from duebook.reports.registers import vendor_locality
+from duebook.sources.schemas import (
+    CHARGES,
+    INSTALLMENTS,
+    JOURNALS,
+    PAYMENT_LINES,
+    PAYMENTS,
+    VENDORS,
+)
 from duebook.storage.scratch import materialize
 from tests.support import assert_same, plan_of
 
@@ -20,11 +32,11 @@ def whole_scan_lines(configure):
 
 @pytest.fixture
 def hot(spark, sample):
-    """Tables in many files where one vendor, invoice, charge, payment and installment are hot."""
+    """Tables in many files where a third of the rows have one value of each key."""
     tables = Tables(spark, sample)
     hot_values = {
         CHARGES: {"emp_id": "100", "pro_id": "1", "cgpr_serie": "'A'", "cgpr_correlativo": "1"},
-        PAYMENTS: {"emp_id": "100", "pro_id": "1"},
+        PAYMENTS: {"emp_id": "100", "pro_id": "1", "enpo_id": "1"},
         INSTALLMENTS: {"cgpr_id": "3"},
         PAYMENT_LINES: {"enab_id": "3", "ctcg_id": "1"},
     }
@@ -35,7 +47,9 @@ def hot(spark, sample):
         columns = (f"IF({chosen}, {values.get(c, c)}, {c}) AS {c}" for c in rows.columns)
         return materialize(rows.selectExpr(*columns).repartition(8))
 
-    return tables.replacing({name: heated(name) for name in hot_values})
+    idle = spark.range(-5000, -1000).selectExpr("id", "xxhash64(id)", "id")
+    vendors = materialize(tables[VENDORS].union(idle))
+    return tables.replacing({VENDORS: vendors} | {name: heated(name) for name in hot_values})
 
 
 @pytest.fixture
@@ -57,8 +71,20 @@ def scans(rows, table):
     return [line for line in plan_of(rows).splitlines() if f"{table}.parquet" in line]
 
 
-def test_the_report_reads_each_document_table_once_with_its_filters_pushed(spark, sample):
+def split_keys(rows):
+    """Run a query, and name the columns of the joins whose hot partitions were split."""
+    rows.collect()
+    split = (line for line in plan_of(rows).splitlines() if "Join(skew=true)" in line)
+    return {key for line in split for key in re.findall(r"(\w+)#", line)}
+
+
+def test_the_report_reads_each_document_table_once_with_its_filters_pushed(
+    spark, sample, like_a_cluster
+):
+    like_a_cluster()
     report = ageing_report(spark, sample, date_mode=DateMode.ENTRY, type_list=",3,7,")
+    report.collect()
+    assert len(scans(report, INSTALLMENTS)) == 1
     [charges], [payments], [lines] = (scans(report, t) for t in (CHARGES, PAYMENTS, PAYMENT_LINES))
     for pushed in ("EqualTo(emp_id,100)", "Not(In(tpdc_id", "LessThanOrEqual(bit_creado"):
         assert pushed in charges
@@ -67,6 +93,35 @@ def test_the_report_reads_each_document_table_once_with_its_filters_pushed(spark
     assert not scans(report, JOURNALS)
 
 
+def test_headers_are_not_shuffled_by_vendor_when_only_the_names_are_large(
+    spark, sample, like_a_cluster
+):
+    expected = ageing_report(spark, sample).toArrow(), ledger_as_of(spark, sample).toArrow()
+    like_a_cluster()
+    report = ageing_report(spark, sample)
+    netting = plan_of(report).partition("Window [")[2].rpartition(f"{INSTALLMENTS}.parquet")[0]
+    assert netting and not re.search(r"hashpartitioning\(codigo_proveedor#\w+, \d", netting)
+    assert not any("PushedFilters: []" in scan for scan in scans(report, INSTALLMENTS))
+    assert_same(report, expected[0])
+    assert_same(ledger_as_of(spark, sample), expected[1])
+
+
+def test_filters_reach_the_payment_lines_before_their_copies_are_dropped(spark, sample):
+    [lines] = scans(line_delays(Tables(spark, sample)).where("dtpa_val_pagado > 0"), PAYMENT_LINES)
+    assert "IsNotNull(ctcg_id)" in lines and "GreaterThan(dtpa_val_pagado" in lines
+
+
+def test_the_vendor_directory_is_a_product_made_without_a_shuffle(spark, sample):
+    plan = plan_of(vendor_locality(spark, sample))
+    assert "BroadcastNestedLoopJoin BuildRight, Cross" in plan and "partitioning(" not in plan
+
+
+def test_a_running_total_shuffles_its_rows_once(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS team")
+    plan = plan_of(running_totals(rows, ["team"], ["id"], n="1"))
+    assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1
+
+
 def test_sorting_the_report_costs_no_shuffle_of_its_own(spark, sample):
     above_window = plan_of(ageing_report(spark, sample)).partition("Window [")[0]
     assert "Sort [" in above_window and "Exchange" not in above_window
@@ -97,6 +152,24 @@ def test_every_hot_join_of_the_report_is_split(spark, hot, like_a_cluster):
         assert any(f"[{key}#" in line for line in split), key
 
 
+def test_a_hot_installment_or_journal_is_split_in_the_other_joins(spark, hot, like_a_cluster):
+    # Ten times the lines, or their shuffle blocks would be too small for sizes to tell anything.
+    lines = hot[PAYMENT_LINES].selectExpr(
+        "explode(sequence(dtpa_id * 10, dtpa_id * 10 + 9)) AS dtpa_id", "* EXCEPT (dtpa_id)"
+    )
+    hot = hot.replacing({PAYMENT_LINES: materialize(lines)})
+    like_a_cluster()
+    assert {"enab_id", "cgpr_id", "ctcg_id"} <= split_keys(lines_with_charge(hot, hot[CHARGES]))
+    assert {"enab_id", "ctcg_id"} <= split_keys(line_delays(hot))
+    assert "enpo_id" in split_keys(ledger_as_of(spark, hot, date_mode=DateMode.JOURNAL))
+
+
+def test_a_hot_vendor_is_split_when_only_the_names_are_large(spark, sample, hot, like_a_cluster):
+    like_a_cluster()
+    few_vendors = hot.replacing({VENDORS: Tables(spark, sample)[VENDORS]})
+    assert "codigo_proveedor" in split_keys(ledger_as_of(spark, few_vendors))
+
+
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark, hot, like_a_cluster):
     like_a_cluster()
     found = duplicate_invoices(spark, hot)
