@@ -212,14 +212,18 @@ GROUP BY ALL
 """
 
 VOIDED_PAYMENTS_NOT_REISSUED_SQL = f"""
-WITH paying AS (SELECT * FROM ({LINES_IN_FORCE_SQL}) WHERE enab_fecha IS NOT NULL)
-SELECT DISTINCT dtpa_id, enab_id, ctcg_id, emp_id, pro_id, enab_fecha AS issued_at,
-       dtpa_val_pagado::DECIMAL(38, 2) AS amount,
-       (SELECT max(p.enab_fecha) FROM paying p WHERE p.ctcg_id = l.ctcg_id) AS last_paid_at
-FROM cxp_det_pag_abonos l JOIN cxp_enc_abonos v USING (enab_id)
-WHERE enab_anulado = 1 AND ctcg_id IS NOT NULL AND NOT EXISTS (
-    FROM paying p
-    WHERE p.ctcg_id = l.ctcg_id AND coalesce(p.enab_fecha::DATE >= v.enab_fecha::DATE, true))
+WITH voided AS (
+    SELECT DISTINCT dtpa_id, enab_id, ctcg_id, emp_id, pro_id, enab_fecha AS issued_at,
+           dtpa_val_pagado::DECIMAL(38, 2) AS amount
+    FROM cxp_det_pag_abonos JOIN cxp_enc_abonos USING (enab_id)
+    WHERE enab_anulado = 1 AND ctcg_id IS NOT NULL)
+FROM (SELECT v.*, max(enab_fecha) AS last_paid_at,
+             coalesce(sum(dtpa_val_pagado) FILTER (
+                 issued_at IS NULL OR enab_fecha::DATE >= issued_at::DATE), 0) AS paid_since,
+             max(i.amount) - coalesce(sum(dtpa_val_pagado), 0) AS open_balance
+      FROM voided v LEFT JOIN ({LINES_IN_FORCE_SQL}) p ON p.ctcg_id = v.ctcg_id
+      LEFT JOIN ({INSTALLMENT_VALUES_SQL}) i ON i.ctcg_id = v.ctcg_id GROUP BY ALL)
+WHERE paid_since < amount AND coalesce(open_balance > 0, true)
 """
 
 DORMANT_VENDOR_CHARGES_SQL = """
@@ -246,5 +250,5 @@ WHERE emp_id IS NOT NULL AND cents > 0 GROUP BY emp_id, digit
 JOURNAL_PERIOD_MISMATCHES_SQL = """
 SELECT enpo_id, emp_id, enpo_fecha AS fecha, nullif(enpo_mes_anio, '') AS stated_period,
        strftime(enpo_fecha, '%m/%Y') AS dated_period
-FROM con_enc_polizas WHERE emp_id IS NOT NULL AND coalesce(enpo_mes_anio, '') <> dated_period
+FROM con_enc_polizas WHERE coalesce(enpo_mes_anio, '') <> dated_period
 """

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duebook.functions.money import present, total
 from duebook.operators.joins import lookup
 from duebook.operators.ordered import with_previous
-from duebook.plans.documents import lines_with_charge
+from duebook.plans.documents import lines_in_force, lines_with_charge
 from duebook.plans.settlement import payable_installments, settling_lines
+from duebook.plans.valuation import valued_installments
 from duebook.sources.schemas import CHARGES, PAYMENT_LINES, PAYMENTS
 from duebook.sources.tables import Source, Tables
 
@@ -96,22 +97,41 @@ def payment_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def voided_payments_not_reissued(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines of voided payments whose installment has had no payment since that day.
+    """The lines of voided payments that have not been made good, on installments still owed.
 
-    Most voided payments are issued again. These were not, so the vendor may still be waiting.
+    Most voided payments are issued again. For these, what the installment has received from that
+    day on (``paid_since``) is less than the voided amount, so the vendor may still be waiting.
+    ``open_balance`` is the installment's value less all its payments; it is positive, or null if
+    the value is unknown. A payment without a date counts as the oldest.
     """
     tables = Tables.of(spark, source)
+    on_day = ("*", "CAST(enab_fecha AS DATE) AS day")
     voided = (
         tables[PAYMENT_LINES]
         .where("ctcg_id IS NOT NULL")
         .join(tables[PAYMENTS].where("enab_anulado = 1"), "enab_id")
-        .dropDuplicates(["dtpa_id"])
+        .selectExpr(*on_day)
+        .distinct()
     )
-    latest = (
-        settling_lines(tables).groupBy("ctcg_id").agg(F.expr("max(enab_fecha) AS last_paid_at"))
+    # Summed by day first, even the busiest installment has few rows in the windows.
+    received = (
+        lines_in_force(tables)
+        .selectExpr(*on_day)
+        .select("ctcg_id", "day", "dtpa_val_pagado", "enab_fecha")
+        .unionByName(voided.select("ctcg_id", "day"), allowMissingColumns=True)
+        .groupBy("ctcg_id", "day")
+        .agg(total("dtpa_val_pagado", "paid"), F.expr("max(enab_fecha) AS paid_at"))
+        .selectExpr(
+            "ctcg_id",
+            "day",
+            "sum(paid) OVER (PARTITION BY ctcg_id ORDER BY day DESC) AS paid_since",
+            "sum(paid) OVER (PARTITION BY ctcg_id) AS paid_in_all",
+            "max(paid_at) OVER (PARTITION BY ctcg_id) AS last_paid_at",
+        )
     )
+    values = valued_installments(tables).select("ctcg_id", "valor_local")
     return present(
-        lookup(voided, latest, ["ctcg_id"], "left"),
+        lookup(voided, received, ["ctcg_id", "day"]).join(values, "ctcg_id", "left"),
         "dtpa_id",
         "enab_id",
         "ctcg_id",
@@ -120,4 +140,6 @@ def voided_payments_not_reissued(spark: SparkSession, source: Source) -> DataFra
         "enab_fecha AS issued_at",
         "dtpa_val_pagado AS amount",
         "last_paid_at",
-    ).where("last_paid_at IS NULL OR datediff(last_paid_at, issued_at) < 0")
+        "paid_since",
+        "valor_local - paid_in_all AS open_balance",
+    ).where("paid_since < amount AND (open_balance > 0 OR open_balance IS NULL)")

@@ -168,9 +168,10 @@ def journal_period_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The journals whose period is missing or is not the month of their date.
 
     The ageing goes by the date and the general ledger by the period, so these make them differ.
+    Journals without a company are listed too; those without a date are not.
     """
     return (
-        journals(Tables.of(spark, source))
+        Tables.of(spark, source)[JOURNALS]
         .selectExpr(
             "enpo_id",
             "emp_id",

@@ -66,7 +66,8 @@ def charges_as_of(
 ) -> DataFrame:
     """The charge side of every company's ledger, with both currencies beside each other.
 
-    It has one row per installment, as ``ledger_as_of`` does, for tracing how a value came about.
+    It has the 'C' rows of ``ledger_as_of``, for tracing how a value came about. So an installment
+    comes n * n times if its company has n rows of settings.
     """
     rows = Ledger.at(spark, source, cutoff, date_mode=date_mode).rows.where("tipo_mov = 'C'")
     return present(rows, *_SIDE_COLUMNS, "ingreso_orden", "num_cuota", "fecha_pago")
