@@ -2,7 +2,7 @@
 
 from duebook.options import Currency, DateMode, IdFilter, LedgerOptions, Locality
 from duebook.plans.ledger import Ledger
-from duebook.plans.sql_function import register_ledger_function
+from duebook.plans.sql_function import register_ageing_function, register_ledger_function
 from duebook.reports.ageing import ageing_report, ageing_report_inline
 from duebook.reports.ledger import ledger_as_of
 from duebook.session import start_session
@@ -19,6 +19,7 @@ __all__ = [
     "ageing_report",
     "ageing_report_inline",
     "ledger_as_of",
+    "register_ageing_function",
     "register_ledger_function",
     "start_session",
 ]

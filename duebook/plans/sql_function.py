@@ -1,16 +1,25 @@
-"""The ledger as a table function for SQL users."""
+"""The ledger and the ageing report as table functions for SQL users."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.money import MONEY
+from duebook.functions.text import type_label
 from duebook.options import Currency, DateMode, LedgerOptions, Locality
+from duebook.plans.ageing import LINE_KEY, REPORT_COLUMNS, SUMMED_ITEMS, posting
 from duebook.plans.ledger import DATE_COLUMNS, LEDGER_COLUMNS, Ledger
+from duebook.plans.master_data import vendor_directory
+from duebook.sources.schemas import DOCUMENT_TYPES
 from duebook.sources.tables import Tables
 
 LEDGER_FUNCTION = "payables_ledger"
+AGEING_FUNCTION = "payables_ageing"
 
-# The function's arguments, in order.
+# The functions' arguments, in order.
 ARGUMENTS = {
     "company": "BIGINT",
     "cutoff": "TIMESTAMP_NTZ",
@@ -31,13 +40,64 @@ def register_ledger_function(tables: Tables, name: str = LEDGER_FUNCTION) -> Non
     in one place. Spark inlines it: constant arguments fold away the unused half of the view and
     reach the file scans, as do the caller's own filters.
     """
+    rows = _selection(tables, name, lambda ledger: ledger.rows, list(LEDGER_COLUMNS), "cutoff")
+    _create(tables, name, ARGUMENTS, LEDGER_COLUMNS, rows)
+
+
+def register_ageing_function(tables: Tables, name: str = AGEING_FUNCTION) -> None:
+    """Make ``SELECT * FROM name(<nine arguments>)`` give ``ageing_report``, in vendor order.
+
+    Its cut-off is day/month/year text. The statement is put together from the same expressions as
+    the report, and is inlined like the ledger's function.
+    """
+    cutoff = "to_timestamp_ntz(cutoff, 'd/M/yyyy')"
+    entry = [*LINE_KEY, "tipo_mov", "cuota_id", "fecha_pago", "valor", "copies"]
+    as_charge = ", ".join(f"{column} AS charge_{column}" for column in entry)
+    line = ", ".join(LINE_KEY)
+    amounts = (
+        f"coalesce(sum(amount) FILTER (WHERE {test}), 0) AS {column}"
+        for column, test in SUMMED_ITEMS.items()
+    )
+    columns = {column: LEDGER_COLUMNS.get(column, MONEY) for column in REPORT_COLUMNS[1:]}
+    report = f"""
+        WITH entries AS ({_selection(tables, name, lambda ledger: ledger.entries, entry, cutoff)}),
+        owed AS (SELECT * FROM entries WHERE tipo_mov = 'C' AND cuota_id IS NOT NULL),
+        pairs AS (
+            SELECT *, charge_cuota_id IS NULL AS debit
+            FROM entries LEFT JOIN (SELECT {as_charge} FROM owed) ON cuota_id = charge_cuota_id
+            WHERE tipo_mov = 'A'
+            UNION ALL
+            SELECT *, {as_charge}, false FROM owed),
+        lines AS (
+            SELECT {line}, {", ".join(amounts)}
+            FROM (SELECT {", ".join(posting(cutoff))} FROM pairs)
+            GROUP BY {line} HAVING bool_or(valued) AND saldo_aplicado != 0)
+        SELECT {", ".join(columns)}
+        FROM lines JOIN {name}_types USING (tipo_docto_id)
+        JOIN {name}_vendors USING (codigo_proveedor)
+        ORDER BY codigo_proveedor, documento, fecha"""
+    label = f"{type_label('tpdc_id', 'tpdc_descripcion')} AS tipo_docto"
+    types = tables[DOCUMENT_TYPES].selectExpr("tpdc_id AS tipo_docto_id", label)
+    types.createOrReplaceTempView(f"{name}_types")
+    vendor_directory(tables).createOrReplaceTempView(f"{name}_vendors")
+    _create(tables, name, ARGUMENTS | {"cutoff": "STRING"}, columns, report)
+
+
+def _selection(
+    tables: Tables,
+    name: str,
+    frame: Callable[[Ledger], DataFrame],
+    columns: Sequence[str],
+    cutoff: str,
+) -> str:
+    """Make a view of one ``frame`` of the whole ledger, and select from it by the arguments."""
     if not name.isidentifier():
         raise ValueError(f"not a plain function name: {name!r}")
     plain, posted = (
-        Ledger(tables, LedgerOptions(cutoff=None, show_journal_date=with_journals)).rows.withColumn(
-            "with_journals", F.lit(with_journals)
+        frame(Ledger(tables, LedgerOptions(cutoff=None, show_journal_date=shown))).withColumn(
+            "with_journals", F.lit(shown)
         )
-        for with_journals in (False, True)
+        for shown in (False, True)
     )
     plain.unionByName(posted).createOrReplaceTempView(f"{name}_rows")
 
@@ -46,23 +106,27 @@ def register_ledger_function(tables: Tables, name: str = LEDGER_FUNCTION) -> Non
         "fecha": f"CASE date_mode {dates} END",
         "valor": f"IF(currency = {Currency.LOCAL}, valor_local, valor_ext)",
     }
-    tables.spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}({_declare(ARGUMENTS)})
-        RETURNS TABLE ({_declare(LEDGER_COLUMNS)})
-        RETURN SELECT {", ".join(f"{chosen.get(c, c)} AS {c}" for c in LEDGER_COLUMNS)}
+    return f"""
+        SELECT {", ".join(f"{chosen.get(c, c)} AS {c}" for c in columns)}
         FROM {name}_rows
         WHERE emp_id = company
           AND with_journals = (date_mode = {DateMode.JOURNAL})
           AND locality IN ({Locality.ALL}, localidad)
           AND CASE date_mode
-                WHEN {DateMode.DOCUMENT} THEN dated_at <= cutoff
-                WHEN {DateMode.ENTRY} THEN entered_at < to_timestamp_ntz(date_add(cutoff, 1))
-                WHEN {DateMode.JOURNAL} THEN posted_at <= cutoff
+                WHEN {DateMode.DOCUMENT} THEN dated_at <= {cutoff}
+                WHEN {DateMode.ENTRY} THEN entered_at < to_timestamp_ntz(date_add({cutoff}, 1))
+                WHEN {DateMode.JOURNAL} THEN posted_at <= {cutoff}
               END
           AND {_passes("tipo_docto_id", "type_list", "type_flag")}
-          AND {_passes("codigo_proveedor", "vendor_list", "vendor_flag")}
-        """
+          AND {_passes("codigo_proveedor", "vendor_list", "vendor_flag")}"""
+
+
+def _create(
+    tables: Tables, name: str, arguments: dict[str, str], columns: dict[str, str], body: str
+) -> None:
+    tables.spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({_declare(arguments)})"
+        f" RETURNS TABLE ({_declare(columns)}) RETURN {body}"
     )
 
 

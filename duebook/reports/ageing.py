@@ -6,10 +6,20 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.options import HEAD_OFFICE, PERIOD_END, Currency, DateMode, IdFilter, Locality, Moment
+from duebook.options import (
+    HEAD_OFFICE,
+    PERIOD_END,
+    Currency,
+    DateMode,
+    IdFilter,
+    Locality,
+    Moment,
+    to_day,
+)
 from duebook.plans.ageing import sorted_ageing
 from duebook.plans.ledger import Ledger
 from duebook.plans.master_data import vendor_directory
+from duebook.plans.sql_function import AGEING_FUNCTION, register_ageing_function
 from duebook.sources.repairs import with_readable_names, with_whole_due_days, without_repeats
 from duebook.sources.tables import Source, Tables
 
@@ -51,6 +61,29 @@ def ageing_report(
     return sorted_ageing(ledger).drop("emp_id")
 
 
+def ageing_sql_function(
+    spark: SparkSession,
+    source: Source,
+    company: int = HEAD_OFFICE,
+    cutoff: Moment = PERIOD_END,
+    locality: int = Locality.ALL,
+    currency: int = Currency.FOREIGN,
+    date_mode: int = DateMode.JOURNAL,
+) -> DataFrame:
+    """Register the SQL table function ``payables_ageing`` and read a report through it.
+
+    By default that is the posted business in foreign currency. Equal arguments give the rows of
+    ``ageing_report``, in vendor order.
+    """
+    register_ageing_function(Tables.of(spark, source))
+    codes = {"company": company, "locality": locality, "currency": currency, "date_mode": date_mode}
+    return spark.sql(
+        f"SELECT * FROM {AGEING_FUNCTION}"
+        "(:company, :cutoff, :locality, :currency, :date_mode, 0, NULL, 0, NULL)",
+        codes | {"cutoff": f"{to_day(cutoff):%d/%m/%Y}"},
+    )
+
+
 def ageing_report_inline(
     spark: SparkSession,
     source: Source,

@@ -54,6 +54,10 @@ SELECT * EXCLUDE (emp_id)
 FROM ({ledger_sql(locality=2, currency=1, date_mode=2, only="h.emp_id = 100")})
 """
 
+AGEING_SQL_FUNCTION_SQL = f"""
+SELECT * EXCLUDE (emp_id) FROM ({ageing_sql(currency=1, date_mode=2, only="h.emp_id = 100")})
+"""
+
 LEDGER_SEQUENCE_SQL = f"""
 SELECT emp_id,
        rank() OVER (PARTITION BY emp_id ORDER BY cuota_id NULLS LAST, tipo_mov DESC, fecha DESC)

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from duebook import DateMode, ageing_report, ageing_report_inline
+from duebook import DateMode, Tables, ageing_report, ageing_report_inline, register_ageing_function
 from duebook.plans.ageing import AMOUNTS
 from duebook.plans.crosscheck_sql import ageing_sql
+from duebook.plans.sql_function import ARGUMENTS
 from duebook.reports.ageing import (
     ageing_report_journal_date,
     ageing_report_member_lists,
@@ -168,3 +169,33 @@ def test_the_repaired_report_counts_once_and_leaves_no_gaps(spark, small):
     small.rows[schemas.PAYMENT_LINES] *= 3
     report = ageing_report_repaired(spark, small.save())
     assert values(report, "proveedor", "vencer_30", "saldo") == [("Paz Ana", 99, 99)]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        (100, "30/09/2024", 0, 0, 0, 0, None, 0, None),
+        (100, "8/9/2024", 2, 1, 1, 0, ",3,", 0, ",2,"),
+        (103, "30/9/2024", 0, 0, 1, 0, None, 0, None),
+    ],
+)
+def test_sql_and_python_give_equal_reports_in_vendor_order(spark, odd, arguments):
+    register_ageing_function(Tables(spark, odd))
+    call = f"SELECT * FROM payables_ageing({', '.join(f':{name}' for name in ARGUMENTS)})"
+    from_sql = spark.sql(call, args=dict(zip(ARGUMENTS, arguments, strict=True))).toArrow()
+    vendors = from_sql["codigo_proveedor"].to_pylist()
+    assert vendors and vendors == sorted(vendors)
+    assert_same(from_sql, ageing_report(spark, odd, *arguments))
+
+
+def test_the_sql_report_can_be_summed_and_is_empty_for_unknown_codes(spark, small):
+    small.payment("P", 3, small.charge("A", 10))
+    register_ageing_function(Tables(spark, small.save()), "aged")
+    for company, locality, mode, owed in (
+        (100, 0, 0, 7),
+        (404, 0, 0, None),
+        (100, 3, 0, None),
+        (100, 0, 3, None),
+    ):
+        report = f"aged({company}, '30/9/2024', {locality}, 0, {mode}, 0, NULL, 0, NULL)"
+        assert spark.sql(f"SELECT sum(saldo) FROM {report} WHERE saldo > 0").first() == (owed,)
