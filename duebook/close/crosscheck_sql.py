@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from calendar import monthrange
 
+from duebook.controls.crosscheck_sql import DROPPED_DOCUMENTS_SQL, UNPOSTED_DOCUMENTS_SQL
 from duebook.plans.crosscheck_sql import (
     AGEING_ALL_COMPANIES_SQL,
+    AGEING_MOVEMENTS_SQL,
     AMOUNT_SUMS,
     ageing_sql,
     ledger_sql,
@@ -41,3 +43,24 @@ SELECT emp_id, codigo_proveedor,
             WHEN max(entered) >= DATE '2024-08-01' THEN 2 ELSE 1 END AS last_batch
 FROM ({ledger_sql(also=("entered",))}) GROUP BY emp_id, codigo_proveedor
 """
+
+PERIOD_CLOSE_SQL = f"""
+WITH hidden AS (
+    SELECT emp_id, -sum(pagado) AS hidden FROM ({AGEING_MOVEMENTS_SQL})
+    GROUP BY emp_id, codigo_proveedor, tipo_docto_id, ingreso_orden, documento, fecha
+    HAVING count(valor) = 0),
+facts AS (
+    FROM hidden
+    UNION ALL BY NAME SELECT emp_id, reason AS why_dropped FROM ({DROPPED_DOCUMENTS_SQL})
+    UNION ALL BY NAME SELECT emp_id, reason AS why_unposted FROM ({UNPOSTED_DOCUMENTS_SQL})
+    UNION ALL BY NAME SELECT emp_id, tipo_mov, valor FROM ({ledger_sql()})
+    UNION ALL BY NAME SELECT emp_id, saldo_aplicado FROM ({AGEING_ALL_COMPANIES_SQL}))
+SELECT emp_id, count(why_dropped) AS dropped, count(why_unposted) AS unposted,
+       count(tipo_mov) AS ledger_rows,
+       coalesce(sum(if(tipo_mov = 'C', valor, -valor)), 0) AS ledger_balance,
+       count(saldo_aplicado) AS report_rows, coalesce(sum(saldo_aplicado), 0) AS report_balance,
+       coalesce(sum(hidden), 0) AS hidden_paid,
+       report_balance - ledger_balance - hidden_paid AS unexplained,
+       if(ledger_rows = 0, 'empty', if(unexplained = 0, 'published', 'held')) AS status
+FROM gen_empresas LEFT JOIN facts USING (emp_id) GROUP BY emp_id
+"""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from duebook.close import books, incremental, snapshots
+from duebook.close import archive, books, incremental, period, snapshots
 from duebook.controls import integrity, invoices, payments, reconciliation, sampling, vendors
 from duebook.models import anomalies, forecast, payment_habits, segments
 from duebook.reports import (
@@ -27,7 +27,7 @@ from duebook.treasury import application, cash, clearing, exchange, punctuality
 
 _MODULES = (
     *(ledger, ageing, movements, summaries, roll_rates, accounts, purchases, registers),
-    *(books, snapshots, incremental, validation),
+    *(books, period, snapshots, incremental, archive, validation),
     *(cash, application, clearing, punctuality, exchange),
     *(reconciliation, integrity, invoices, payments, vendors, sampling),
     *(charge_streams, payment_streams),
@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
+    and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
