@@ -18,6 +18,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from duebook.functions.windows import ALL_ROWS, BEFORE_ROW, THROUGH_ROW, window
 from duebook.operators.joins import lookup
@@ -145,14 +146,16 @@ def _cut(rows: DataFrame, keys: Sequence[str]) -> _Slices:
     bounds = sample.take(pa.array(places, pa.int64()))
     structs = pa.StructArray.from_arrays([each.combine_chunks() for each in bounds.columns], keys)
     as_list = pa.ListArray.from_arrays([0, len(bounds)], structs)
-    listed = spark.createDataFrame(pa.table({"bounds": as_list})).scalar()
+    # Without a schema, Spark would read zoneless timestamps in the session's time zone.
+    schema = StructType().add("bounds", ArrayType(drawn.schema))
+    listed = spark.createDataFrame(pa.table({"bounds": as_list}), schema).scalar()
 
     sliced = stored.withColumns({"_position": F.struct(*keys), "_slice": F.lit(0)})
     for bit in reversed(range(len(bounds).bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.get(listed, further - 1) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return _Slices(sliced, spark.createDataFrame(bounds))
+    return _Slices(sliced, spark.createDataFrame(bounds, drawn.schema))
 
 
 def _with_carry(
