@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.session import prepare, shuffle_partitions
+from duebook.session import defaults, prepare, shuffle_partitions
 from duebook.storage.scratch import Store, workspace
 
 # A document is known by its id and, since ids can repeat, by a hash of its text.
@@ -23,7 +23,11 @@ LAST_ID = 2**63 - 1
 BATCH_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The Java compiler leaves longer methods to the interpreter, so Spark had better split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def read_table(spark: SparkSession, source: str | os.PathLike, name: str) -> DataFrame:
@@ -90,13 +94,8 @@ def steps(spark: SparkSession) -> Iterator[Store]:
     """
     prepare(spark)
     limit_batches(spark)
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        with workspace(spark) as store:
-            yield store
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    with defaults(spark, _STEP_SETTINGS), workspace(spark) as store:
+        yield store
 
 
 def buckets_for(rows: DataFrame, size: Column, bucket_size: int) -> int:

@@ -23,13 +23,16 @@ from duebook.llm.candidates import (
     suffices,
 )
 from duebook.llm.corpus import KEY, attach, keyed, let, spare_name, steps, with_fields
-from duebook.llm.minhash import shingle_hashes, with_bands
+from duebook.llm.minhash import banded, shingle_hashes, widened
 from duebook.llm.union_find import find, union
 from duebook.operators.joins import lookup
 from duebook.storage.scratch import Store, materialize
 
 _PLACE = (*KEY, "line_no")
 
+# Crowded buckets are recognised in one line of so many, and at most so many are broadcast.
+_SAMPLED_ONE_IN, _MOST_SALTED = 64, 100_000
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -47,8 +50,9 @@ def dedup_lines(
 
     Replaces ``text`` by what is left and adds ``removed_lines``, the line numbers from 0. Blank
     lines always stay, a null text stays null, and a text can become empty. Rows equal in id and
-    text are one document and get the same result; different texts under one id are ordered by a
-    hash. A null id comes last. Lines may have any length. An empty table gives no rows.
+    text are one document and get the same result; of different texts under one id, just one
+    keeps a line they share. A null id comes last. Lines may have any length. An empty table gives
+    no rows.
     """
     threshold, kept = as_fraction(similarity), spare_name(docs, "kept")
     with steps(docs.sparkSession) as store:
@@ -77,26 +81,52 @@ def _distinct_lines(texts: DataFrame, width: int, bands: int, band_size: int) ->
 
     Lines are signed where they are read, and only a 128-bit digest of their text is shuffled.
     """
-    filled = F.transform(_lines(), lambda line: F.when(~_is_blank(line), line))
-    lines = (
-        texts.select(*KEY, F.posexplode(filled).alias("line_no", "line"))
-        .where("line IS NOT NULL")
-        .withColumns({half: F.xxhash64(F.lit(half), "line") for half in ("high", "low")})
-    )
-    return (
-        with_bands(lines, "line", width, bands, band_size)
-        .groupBy("high", "low")
-        .agg(F.min(F.struct(*_PLACE, "bands")).alias("first"), F.count("*").alias("copies"))
-        .select("first.*", "copies", F.monotonically_increasing_id().alias("node"))
+
+    def described(line: Column, number: Column) -> Column:
+        digest = (F.xxhash64(F.lit(half), line).alias(half) for half in ("high", "low"))
+        fields = F.struct(*digest, number.alias("line_no"), widened(line).alias("wide"))
+        return F.when(~_is_blank(line), fields)
+
+    # A document's lines go in backwards, since min_by settles a tie for the row it sees last. The
+    # minimum of a struct would say this more plainly, but cannot share a compiled aggregate.
+    lines = texts.select(*KEY, F.inline(F.reverse(F.transform(_lines(), described)))).dropna()
+    return banded(
+        lines,
+        ["high", "low"],
+        width,
+        bands,
+        band_size,
+        doc="min(doc)",
+        place="min_by(shiftleft(bigint(variant), 32) | line_no, doc)",
+        copies="count(*)",
+    ).selectExpr(
+        "doc",
+        "int(shiftright(place, 32)) AS variant",
+        f"int(place & {2**32 - 1}) AS line_no",
+        "bands",
+        "copies",
+        "monotonically_increasing_id() AS node",
     )
 
 
 def _sharing_a_band(lines: DataFrame) -> DataFrame:
-    """A member for each band that a line shares with another, with the band as ``bucket``."""
-    members = lines.select(F.explode("bands").alias("bucket"), "node")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    # A task can hold its share of these distinct keys, which spares the members a sort.
-    return lookup(members, shared.hint("shuffle_hash"), ["bucket"])
+    """A member for each band that a line shares with another, with the band as ``bucket``.
+
+    Nearly all buckets have one member, so counting them before the shuffle would save nothing.
+    Instead, buckets that a sample already shows to be shared are salted and skip the count.
+    """
+    member = F.explode("bands").alias("bucket"), "node"
+    sampled = lines.where(F.hash("node") % _SAMPLED_ONE_IN == 0).select(*member)
+    crowded = sampled.groupBy("bucket").count().where("count > 1").orderBy(F.desc("count"))
+    return (
+        lines.select(*member)
+        .dropna()
+        .join(F.broadcast(crowded.limit(_MOST_SALTED)), "bucket", "left")
+        .selectExpr("node", "nvl2(count, node, bucket) AS lot", "nvl2(count, bucket, NULL) AS hot")
+        .selectExpr("*", "count(*) OVER (PARTITION BY lot) AS together")
+        .where("hot IS NOT NULL OR together > 1")
+        .selectExpr("coalesce(hot, lot) AS bucket", "node")
+    )
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -115,7 +145,7 @@ def _similar_groups(
     """The forest of all verified links. The most copied line of a bucket is its hub."""
     weighed = members.join(suspects.select("node", "copies"), "node")
     spokes = store(hub_pairs(weighed, -F.col("copies")))
-    forest = union(_verified(nodes_of(spokes), suspects, width, threshold), store)
+    forest = union(_verified(spokes, suspects, width, threshold, store), store)
 
     # A hub has met its whole bucket, so only the others can have pairs left.
     rest = store(contested(find(spokes.select("one.bucket", "one.node"), forest)))
@@ -123,23 +153,24 @@ def _similar_groups(
     sketches = parities(suspects.join(rest, "node", "left_semi"), shingles)
     plausible = suffices(most_in_common(), "one.n_items + other.n_items", threshold)
     unmet = open_pairs(store(rest.join(sketches, "node")), plausible)
-    return union(_verified(nodes_of(unmet), suspects, width, threshold), store, forest)
+    return union(_verified(unmet, suspects, width, threshold, store), store, forest)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose lines are similar enough."""
-    pairs = pairs.distinct()
+def _verified(
+    pairs: DataFrame, lines: DataFrame, width: int, threshold: Fraction, store: Store
+) -> DataFrame:
+    """The nodes ``a`` and ``b`` of the pairs whose lines are similar enough."""
+    pairs = nodes_of(pairs).distinct()
     for end in "ab":
         pairs = lookup(pairs, lines.selectExpr(f"node AS {end}", f"line AS line_{end}"), [end])
-    above, below = threshold.as_integer_ratio()
-    return (
-        pairs.select("a", "b", *(shingle_hashes(f"line_{e}", width).alias(f"of_{e}") for e in "ab"))
-        .where(
-            f"{below}L * size(array_intersect(of_a, of_b))"
-            f" >= {above}L * size(array_union(of_a, of_b))"
-        )
-        .select("a", "b")
-    )
+    overlaps = pairs.select(
+        "a", "b", *(shingle_hashes(f"line_{end}", width).alias(f"of_{end}") for end in "ab")
+    ).selectExpr("*", "size(array_intersect(of_a, of_b)) AS common")
+    # Most links hold even with repeated shingles counted against them, which spares the union.
+    surely = suffices("common", "size(of_a) + size(of_b)", threshold)
+    exactly = suffices("common", "common + size(array_union(of_a, of_b))", threshold)
+    judged = store(overlaps.select("a", "b", (surely | exactly).alias("similar")))
+    return judged.where("similar").drop("similar")
 
 
 def _rebuilt(kept: Column) -> Column:

@@ -1,74 +1,85 @@
 """Banded MinHash signatures of character shingles, with built-in functions only.
 
-Each shingle is hashed once. The hash picks a band, and a band consists of its smallest few hashes,
-so two strings of Jaccard similarity ``s`` agree in a band of ``r`` hashes with probability close to
-``s ** r``. A string with few shingles hashes them again in further turns, each of which ranks
-after the earlier ones (Dahlgaard, Knudsen and Thorup, FOCS 2017).
+This is one-permutation hashing (Li, Owen and Zhang, 2012): a shingle is hashed once, the hash picks
+a bin, and each bin keeps its minimum. Two strings agree in a bin with the probability of their
+Jaccard similarity. A short string fills its bins by hashing its shingles again in further turns,
+each of which ranks after the earlier ones (Dahlgaard, Knudsen and Thorup, 2017).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import let
 
-# Shingles are cut from UTF-32, where a character is found without scanning the string up to it.
 _CHAR_BYTES = 4
 
-# A ranked hash holds, from the top, its band, its turn and the leading bits of the hash.
-_TURN_SHIFT, _BAND_SHIFT = 42, 54
+# Each bin is offered about this many hashes. Those of a long string are its smallest, since the
+# others are hardly ever a minimum. A string that repeats itself has fewer distinct hashes than its
+# length suggests, so it is offered a fixed share at least, and those of its first characters.
+_HASHES_PER_BIN = 3
+_LEAST_SHARE = 0.25
+_LEADING_CHARS = 16
+
+
+def widened(string: Column | str) -> Column:
+    """A string in UTF-32, where a character is found without scanning the ones before it."""
+    return F.encode(string, "UTF-32")
 
 
 def shingle_hashes(string: Column | str, width: int) -> Column:
     """The 64-bit hash of every ``width`` consecutive characters; a shorter string has one."""
-    return let(F.encode(string, "UTF-32"), lambda wide: _hashes(wide, _starts(wide, width), width))
+
+    def hashes(wide: Column) -> Column:
+        return F.transform(_starts(wide, width), lambda at: F.xxhash64(_shingle(wide, at, width)))
+
+    return let(widened(string), hashes)
 
 
-def with_bands(rows: DataFrame, string: str, width: int, bands: int, band_size: int) -> DataFrame:
-    """Replace the column ``string`` by ``bands``, a 64-bit key for each band of its signature.
+def banded(
+    rows: DataFrame, keys: Sequence[str], width: int, bands: int, band_size: int, **aggregates: str
+) -> DataFrame:
+    """Group rows whose ``keys`` identify a ``widened`` string ``wide``, and add its ``bands``.
 
-    Array functions with a lambda are interpreted, along with all inside them. Everything else is
-    therefore kept in columns of its own, where Spark compiles it.
+    Each band is a 64-bit key, or null if all its bins are empty. Further SQL ``aggregates`` of the
+    rows come with the same shuffle. The shingles never leave the task that reads their string.
     """
-    enough = 2 * bands * band_size
-    if not 0 < enough <= 1 << (63 - _BAND_SHIFT):
-        raise ValueError("a signature has from 1 to 256 hashes")
-    starts, share = F.col("_starts"), enough / F.size("_starts")
-
-    def ranked(hashed: Column) -> Column:
-        band = F.coalesce(F.pmod(hashed, F.lit(bands)), F.lit(0))
-        return F.shiftleft(band, _BAND_SHIFT) + F.shiftright(hashed, 64 - _TURN_SHIFT)
-
-    def small(wide: Column) -> Column:
-        limit = ((F.least(share, F.lit(0.99)) - 0.5) * 2.0**64).cast("bigint")
-        low = let(limit, lambda top: F.filter(starts, lambda at: _hash(wide, at, width) < top))
-        return F.transform(_hashes(wide, low, width), ranked)
-
-    def one_turn(turn: Column) -> Column:
-        again = F.transform("_all", lambda h: ranked(F.xxhash64(h, turn)) + turn * 2**_TURN_SHIFT)
-        return F.when(turn == 0, F.transform("_all", ranked)).otherwise(again)
-
-    # Large hashes cannot be among the smallest of a band, so they need not be sorted. Short and
-    # repetitive strings have too few small ones, and take all.
-    suffices = 4 * F.size("_small") >= 3 * enough
-    every_hash = F.array_distinct(let(F.col("_wide"), lambda wide: _hashes(wide, starts, width)))
-    turns = F.sequence(F.lit(0), F.ceil(enough / F.size("_all")) - 1)
-    contenders = F.when(suffices, F.col("_small")).otherwise(F.flatten(F.transform(turns, one_turn)))
-
-    # A marker sorts just before each band. A band that runs short goes on into the next.
-    markers = [F.lit((band << _BAND_SHIFT) - 2**_TURN_SHIFT) for band in range(bands)]
-    firsts = (F.array_position("_ring", marker).cast("int") for marker in markers)
-    keys = F.array(*(F.xxhash64(F.slice("_ring", first, band_size + 1)) for first in firsts))
-    return (
-        rows.withColumn("_wide", F.encode(string, "UTF-32"))
-        .withColumn("_starts", _starts(F.col("_wide"), width))
-        .withColumn("_small", F.when(share < 1, F.array_distinct(let(F.col("_wide"), small))))
-        .withColumn("_all", F.when(suffices, None).otherwise(every_hash))
-        .withColumn("_sorted", F.sort_array(F.concat(contenders, F.array(*markers))))
-        .withColumn("_ring", F.concat("_sorted", F.slice("_sorted", 1, band_size)))
-        .select(*rows.drop(string).columns, keys.alias("bands"))
+    bins, wide = range(bands * band_size), F.col("wide")
+    offers = _HASHES_PER_BIN * len(bins)
+    count = F.greatest(F.length(wide) / _CHAR_BYTES - width + 1, F.lit(1))
+    share = F.greatest(offers / count, F.lit(_LEAST_SHARE))
+    limit = F.when(F.col("start") < _CHAR_BYTES * _LEADING_CHARS, 2**32).otherwise(F.col("limit"))
+    turns = F.transform(
+        F.sequence(F.lit(0), F.ceil(offers / count) - 1),
+        lambda turn: F.struct(turn.alias("turn"), F.ceil(share * 2**32).alias("limit")),
     )
+    once = "FILTER (WHERE start = 1 AND turn = 0)"
+    minima = (
+        rows.select("*", F.inline(turns))
+        .withColumn("start", F.explode(_starts(wide, width)))
+        .withColumn("hash", F.xxhash64("turn", _shingle(wide, F.col("start"), width)))
+        .selectExpr(
+            "*",
+            "shiftrightunsigned(hash, 32) AS rank",
+            f"(hash & {2**32 - 1}) % {len(bins)} AS bin",
+        )
+        .where(F.col("rank") < limit)
+        .withColumn("rank", F.expr("shiftleft(turn, 32) | rank"))
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"min(rank) FILTER (WHERE bin = {n}) AS least_{n}") for n in bins),
+            *(F.expr(f"{aggregate} {once} AS {name}") for name, aggregate in aggregates.items()),
+        )
+    )
+
+    def key(band: int) -> Column:
+        members = [f"least_{n}" for n in bins[band::bands]]
+        return F.when(F.coalesce(*members).isNotNull(), F.xxhash64(F.lit(band), *members))
+
+    return minima.select(*keys, *aggregates, F.array(*map(key, range(bands))).alias("bands"))
 
 
 def _starts(wide: Column, width: int) -> Column:
@@ -76,9 +87,5 @@ def _starts(wide: Column, width: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
-def _hash(wide: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, _CHAR_BYTES * width))
-
-
-def _hashes(wide: Column, starts: Column, width: int) -> Column:
-    return F.transform(starts, lambda start: _hash(wide, start, width))
+def _shingle(wide: Column, start: Column, width: int) -> Column:
+    return F.substring(wide, start, _CHAR_BYTES * width)

@@ -19,13 +19,14 @@ def find(rows: DataFrame, forest: DataFrame, node: str = "node", name: str = "co
 
 
 def union(links: DataFrame, store: Store, forest: DataFrame | None = None) -> DataFrame:
-    """The forest after uniting the sets of ``a`` and ``b`` for all ``links``.
+    """The forest after uniting the sets of ``a`` and ``b`` for all stored ``links``.
 
     In each pass every root hooks onto the smallest root it is linked to, if that is smaller, and
     paths are compressed. A root that neither hooks nor is hooked onto has a smaller neighbour in
     the next pass, so the number of passes is logarithmic. No step gathers a set in one task.
     """
-    links = store(links if forest is None else _between_roots(links, forest))
+    if forest is not None:
+        links = store(_between_roots(links, forest))
     while not links.isEmpty():
         smallest = F.min(F.least("a", "b")).alias("component")
         hooks = links.where("a != b").groupBy(F.greatest("a", "b").alias("node")).agg(smallest)

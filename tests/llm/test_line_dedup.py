@@ -10,7 +10,7 @@ from functools import cache
 import pytest
 
 from duebook.llm.line_dedup import dedup_lines
-from duebook.llm.minhash import with_bands
+from duebook.llm.minhash import banded, widened
 from tests.llm.corpora import (
     WORD,
     collected,
@@ -60,20 +60,23 @@ def test_removal_equals_that_by_all_pairs(spark, as_if_large):
     docs = documents(spark, [(*row, "old") for row in rows], "removed_lines string")
     # So many bands that no pair is missed by chance.
     found = collected(dedup_lines(docs, bands=24, band_size=2))
-    assert Counter((r.doc_id, r.text, tuple(r.removed_lines)) for r in found) == Counter(by_all_pairs(rows))
+    results = Counter((row.doc_id, row.text, tuple(row.removed_lines)) for row in found)
+    assert results == Counter(by_all_pairs(rows))
 
 
 @pytest.mark.parametrize("shingle_count, repeats", [(9, 1), (45, 1), (90, 1), (900, 1), (90, 20)])
-def test_the_default_bands_find_pairs_at_the_threshold_and_no_strangers(spark, shingle_count, repeats):
+def test_bands_find_pairs_at_the_threshold_and_no_strangers(spark, shingle_count, repeats):
     chance, rows = random.Random(2), []
     letters = [chr(code) for code in range(0x4E00, 0x4F00)]
     for pair in range(1000):
         # A ninth of the shingles of each side are its own, which leaves a similarity of 0.8.
         own = shingle_count // 9 - 8 * (repeats > 1)
         common = "".join(chance.choices(letters, k=shingle_count * 8 // 9 + 8))
-        rows += [(pair, (common + "".join(chance.choices(letters, k=own))) * repeats) for _ in "ab"]
-    signed = with_bands(spark.createDataFrame(rows, "pair int, line string"), "line", 9, 9, 4)
-    keys = Counter((band, row.pair) for row in signed.collect() for band in row.bands)
+        for side in "ab":
+            rows.append((pair, side, (common + "".join(chance.choices(letters, k=own))) * repeats))
+    lines = spark.createDataFrame(rows, "pair int, side string, line string")
+    signed = banded(lines.withColumn("wide", widened("line")), ["pair", "side"], 9, 9, 4)
+    keys = Counter((band, row.pair) for row in signed.collect() for band in row.bands if band)
     assert len({pair for (_, pair), count in keys.items() if count == 2}) >= 980
     assert len({band for band, _ in keys}) == len(keys)
 
