@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from duebook.llm.batches import byte_strings, opens_run, portions, text_bytes
+from duebook.llm.batches import bounds_of, byte_strings, lists, opens_run, portions, text_bytes
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MEMORY_BYTES = 32 << 20
@@ -29,6 +31,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _cuts_before_spaces(self._tokenizer)
+        self._sizes = _token_sizes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +55,16 @@ class Encoder:
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.ListArray:
-        strings = [word.decode(errors="replace") for word in words.to_numpy(False)]
+        """Encode words in as few strings as leave them apart, since each string has its price."""
+        data, bounds = text_bytes(words)
+        breaks = np.setdiff1d(bounds, _word_ends(data), True) if self._by_word else bounds
+        strings = byte_strings(data, breaks).cast(pa.string()).to_pylist()
         answers = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([answer.ids for answer in answers], _ID_LISTS)
+        by_string = pa.array([answer.ids for answer in answers], _ID_LISTS)
+        if not self._by_word:
+            return by_string
+        ids = by_string.flatten()
+        return lists(ids, np.searchsorted(bounds_of(self._sizes[ids.to_numpy()]), bounds))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
@@ -67,12 +77,28 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return spaces[(last > 0x20) & (last < 0x80) | (lead >= 0xC3) & (lead <= 0xDF)]
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level token has a character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _cuts_before_spaces(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+    """Whether this is plain byte-level BPE, whose tokens spell out the text byte for byte."""
+    model = tokenizer.model
+    if tokenizer.normalizer or not tokenizer.pre_tokenizer or not isinstance(model, BPE):
+        return False
+    if model.continuing_subword_prefix or model.end_of_word_suffix:
+        return False
+    if any(tokenizer.token_to_id(byte) is None for byte in ByteLevel.alphabet()):
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
     expected = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     added = tokenizer.get_added_tokens_decoder().values()
     return all(splitter.get(key) == value for key, value in expected.items()) and not any(
-        token.rstrip or " " in token.content for token in added
+        token.lstrip or token.rstrip or " " in token.content for token in added
     )

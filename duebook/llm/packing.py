@@ -67,7 +67,7 @@ def cut_into_pieces(
             )
 
     limit_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text").mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )
 
