@@ -43,7 +43,9 @@ def transform(data: np.ndarray, bounds: np.ndarray) -> Transform:
     return Transform(symbols, longer, places.astype(np.int32))
 
 
-def shard_transforms(data: np.ndarray, bounds: np.ndarray, shard_bytes: int = _SHARD_BYTES) -> Transform:
+def shard_transforms(
+    data: np.ndarray, bounds: np.ndarray, shard_bytes: int = _SHARD_BYTES
+) -> Transform:
     """The transforms of all shards one after another, which is the interleave to start from."""
     shards, rows = [], 0
     for strings in portions(np.diff(bounds) + 1, shard_bytes):

@@ -77,7 +77,9 @@ def train(
             weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
-def _read(network: Network, side: int, windows: np.ndarray, gates: list | None = None) -> np.ndarray:
+def _read(
+    network: Network, side: int, windows: np.ndarray, gates: list | None = None
+) -> np.ndarray:
     """The zero state and the state after each byte. Training keeps each step's ``gates``."""
     inputs, recurrent = network.inputs[side], network.recurrent[side]
     states = np.zeros((len(windows) + 1, windows.shape[1], inputs.shape[-1]), inputs.dtype)

@@ -97,8 +97,8 @@ def similar_groups(
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup(grouped, leaders, ["component"]).select("digest", "leader")
         linkable = documents.join(led, "digest").select(*KEY, "size", "leader")
-        alone = documents.where("digest IS NULL").select(*KEY, "size", F.struct(*KEY).alias("leader"))
-        results = linkable.unionByName(alone).selectExpr(
+        alone = documents.where("digest IS NULL").select(*KEY, "size", F.struct(*KEY))
+        results = linkable.union(alone).selectExpr(
             *KEY,
             "size AS n_shingles",
             f"nullif(leader.doc, {LAST_ID}) AS component_id",
@@ -119,7 +119,8 @@ def similar_pairs(
     threshold = as_fraction(similarity)
     with steps(docs.sparkSession) as store:
         documents, sets, postings = _index(docs, shingle_words, threshold, block_bytes, store)
-        links = _links_across(postings.withColumn("component", F.col("node")), sets, threshold, store)
+        ungrouped = postings.withColumn("component", F.col("node"))
+        links = _links_across(ungrouped, sets, threshold, store)
         for end in "ab":
             links = links.join(sets.selectExpr(f"node AS {end}", f"first.doc AS doc_{end}"), end)
         named = links.selectExpr(
@@ -243,7 +244,8 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = (
         sets.withColumn("common", F.size("shared"))
         .selectExpr("*", f"posexplode(slice(shared, 1, {length})) AS (place, bucket)")
-        .selectExpr("bucket", "node", "size", "rarity", "matches", "common", "common - place AS rest")
+        .withColumn("rest", F.expr("common - place"))
+        .select("bucket", "node", "size", "rarity", "matches", "common", "rest")
     )
     lists = postings.groupBy("bucket").agg(F.min("size").alias("smallest"), F.count("*").alias("n"))
     hopeful = suffices("least(common, rest + matches - 1)", "size + smallest", threshold)

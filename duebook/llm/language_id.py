@@ -63,7 +63,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the likeliest language of each ``text`` as ``lang_pred``, and its probability as ``score``.
+    """Add each ``text``'s likeliest language as ``lang_pred``, and its probability as ``score``.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
     no language. A tie goes to the language that sorts first. Only ``text`` is read, and each row
@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_spans``: the runs of bytes with the same label, as ``start``, ``end`` and ``lang``.
+    """Add ``lang_spans``: the runs of bytes with one label, as ``start``, ``end`` and ``lang``.
 
     Use this for texts that mix languages. A text that would get ``und`` has no spans.
     """
@@ -124,10 +124,11 @@ def _excerpts(usable: DataFrame, sizes: dict[str, int], most: int) -> dict[str,
     # One row per language, whose number the caller has checked. Thinning by it before the window
     # keeps a common language from filling one task.
     lowest = drawn.groupBy("lang").agg(F.min("draw").cast("double").alias("lowest"))
-    widths = [(language, 2.0**65 * most / size) for language, size in sizes.items()]
-    limits = lowest.join(usable.sparkSession.createDataFrame(widths, "lang string, width double"), "lang")
+    widths = usable.sparkSession.createDataFrame(
+        [(language, 2.0**65 * most / size) for language, size in sizes.items()], ["lang", "width"]
+    )
     picked = (
-        drawn.join(F.broadcast(limits), "lang")
+        drawn.join(F.broadcast(lowest.join(widths, "lang")), "lang")
         .where("draw <= lowest + width")
         .select("lang", "draw", "excerpt")
         .distinct()
@@ -157,7 +158,7 @@ def _lessons(
 def _passes(
     model: LanguageModel, data: np.ndarray, bounds: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Read all texts, a bounded number of windows at a time: their texts, bytes and probabilities."""
+    """Read all texts, some windows at a time: whose they are, their bytes and probabilities."""
     if not model.languages:
         return
     counts = -(-np.diff(bounds) // model.window)

@@ -29,7 +29,9 @@ class Runs(NamedTuple):
     key: np.ndarray
 
 
-def minimizer_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int, gram: int) -> Runs:
+def minimizer_runs(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int, gram: int
+) -> Runs:
     """Put each window that lies within a stretch ``data[start:end]`` into exactly one run."""
     changes, keys = _changes(data, span, gram)
     stops = ends - span + 1

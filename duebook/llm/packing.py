@@ -24,7 +24,7 @@ from duebook.operators.ordered import running_totals
 from duebook.storage.scratch import materialize
 
 _ID = np.dtype("<u4")
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_RUN = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
 def pack_documents(
@@ -73,7 +73,7 @@ def cut_into_pieces(
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Add each piece's ``sequence_id``, counted from 0, and its gapless ``offset`` in that sequence.
+    """Add each piece's ``sequence_id``, counted from 0, and its gapless ``offset`` there.
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; its other
     columns are kept. Pieces are never cut further, so a document that fits a window stays whole.
@@ -81,8 +81,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark, row = pieces.sparkSession, spare_name(pieces, "piece")
     with steps(spark):
-        numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-        stored = materialize(numbered)
+        numbered = pieces.withColumn(row, F.monotonically_increasing_id())
+        stored = materialize(numbered.drop("sequence_id", "offset"))
         fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
         stock = dict(stored.groupBy(fitting).count().collect())
         if None in stock:
@@ -91,8 +91,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         ranked = running_totals(stored.select("length", *order), ["length"], order, turn="1")
 
     # The number of slot runs depends on the capacity, not on the number of pieces.
-    runs = np.array(list(_slot_runs(stock, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
-    slots = spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, runs.T))))
+    runs = np.array(list(_slot_runs(stock, capacity)), np.int64).reshape(-1, len(_SLOT_RUN))
+    slots = spark.createDataFrame(pa.table(dict(zip(_SLOT_RUN, runs.T))))
     places = (
         ranked.withColumn("rank", F.col("turn") - 1)
         .join(F.broadcast(slots), "length")
@@ -177,7 +177,7 @@ def fullest_pattern(stock: Mapping[int, int], capacity: int) -> Counter:
 
 
 def _slot_runs(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """The ``_SLOT_COLUMNS`` of each length in each pattern."""
+    """The ``_SLOT_RUN`` of each length in each pattern."""
     placed, sequence = Counter(), 0
     for pattern, repeats in plan_sequences(stock, capacity):
         offset = 0

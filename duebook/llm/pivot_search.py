@@ -46,7 +46,7 @@ def quantize(embedding: Column, scale: int) -> Column:
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, pivots: int = 32, block_rows: int = 8192
 ) -> DataFrame:
-    """Each query's ``k`` best candidates as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query
     never finds its own id, and ties go to the smaller id. Rows with a null id, vector or component
@@ -72,9 +72,8 @@ def top_inner_products(
             distances = pivot_distances(_matrix(vectors, width), chosen)
             return lists(distances.T.ravel(), np.arange(len(vectors) + 1) * len(chosen))
 
-        asking, offered = (
-            materialize(side.withColumn("distances", measure("vector"))) for side in (asking, offered)
-        )
+        measured = (side.withColumn("distances", measure("vector")) for side in (asking, offered))
+        asking, offered = map(materialize, measured)
 
     def table(rows: pa.Table) -> PivotTable:
         ids, vectors, distances = one_batch(rows.drop_columns("tile")).columns
@@ -89,9 +88,9 @@ def top_inner_products(
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
     down, across = (max(1, math.ceil(rows / block_rows)) for rows in (query_count, count))
-    first = f"pmod(hash(vec_id), {down}) * {across}"
-    along_row = F.expr(f"explode(sequence({first}, {first} + {across - 1}))")
-    along_column = F.expr(f"explode(sequence(pmod(hash(vec_id), {across}), {down * across - 1}, {across}))")
+    left, top = f"pmod(hash(vec_id), {down}) * {across}", f"pmod(hash(vec_id), {across})"
+    along_row = F.expr(f"explode(sequence({left}, {left} + {across - 1}))")
+    along_column = F.expr(f"explode(sequence({top}, {down * across - 1}, {across}))")
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     return (
         dealt(asking.withColumn("tile", along_row), "tile")
@@ -146,7 +145,7 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _usable(rows: DataFrame) -> DataFrame:
     return (
-        rows.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+        rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
         .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))

@@ -78,7 +78,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def piece_round_trips(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of each document's SentencePiece ids and of their decoding, and the bytes they span."""
+    """Digests of each document's SentencePiece ids and their decoding, and the bytes spanned."""
     model = tokenizer_file(SENTENCE_PIECE_MODEL, tokenizers)
     encoded = encode_pieces(read_table(spark, source, "documents"), model).selectExpr(
         "doc_id",

@@ -107,15 +107,14 @@ def site_priors(scored: DataFrame, store: Store) -> DataFrame:
             F.expr("double(sum(score * score)) AS squares"),
         )
     )
-    hosts = store(
-        paths.groupBy("host").agg(F.expr("sum(path_n) AS host_n"), F.expr("sum(path_sum) AS host_sum"))
-    )
-    sites = store(lookup(paths, hosts, ["host"]))
+    of_paths = F.sum("path_n").alias("host_n"), F.sum("path_sum").alias("host_sum")
+    sites = store(lookup(paths, paths.groupBy("host").agg(*of_paths), ["host"]))
     overall, host_weight, path_weight = _hyperparameters(sites)
     own, one = "coalesce(double(score), 0)", "int(score IS NOT NULL)"
     of_host = f"({host_weight * overall}D + host_sum - {own}) / ({host_weight}D + host_n - {one})"
     of_path = f"({path_weight}D * {of_host} + path_sum - {own}) / ({path_weight}D + path_n - {one})"
-    return lookup(scored, sites, ["host", "path"]).selectExpr(*scored.columns, f"{of_path} AS site_prior")
+    located = lookup(scored, sites, ["host", "path"])
+    return located.selectExpr(*scored.columns, f"{of_path} AS site_prior")
 
 
 def fit_classifier(styles: np.ndarray, good: np.ndarray) -> Classifier:
@@ -136,7 +135,7 @@ def fit_classifier(styles: np.ndarray, good: np.ndarray) -> Classifier:
 
 
 def style_features(texts: pa.Array) -> pa.Array:
-    """Per text: the shares of ``_BYTE_CLASSES``, how varied it is, and how long; null without words."""
+    """Per text: its shares of ``_BYTE_CLASSES``, repeats and lengths; null without words."""
     data, bounds = text_bytes(texts)
     classes = np.full(256, len(_BYTE_CLASSES), np.uint8)
     for number, members in enumerate(_BYTE_CLASSES):
@@ -197,7 +196,8 @@ def _hyperparameters(sites: DataFrame) -> tuple[float, float, float]:
         return max(excess, 0) / coefficient if coefficient > 1e-6 * t.n else 0.0
 
     of_docs = component(t.by_doc - t.by_path, t.n - t.paths)
-    of_paths = component(t.by_path - t.by_host - (t.paths - t.hosts) * of_docs, t.n - t.path_size_by_host)
+    explained = (t.paths - t.hosts) * of_docs
+    of_paths = component(t.by_path - t.by_host - explained, t.n - t.path_size_by_host)
     explained = (t.hosts - 1) * of_docs + (t.path_size_by_host - t.path_size) * of_paths
     of_hosts = component(t.by_host - t.good**2 / t.n - explained, t.n - t.host_size)
 

@@ -105,7 +105,8 @@ def remove_repeated_passages(
             yield _repeated_windows(earliest, min_bytes, blocks)
 
         spans = _by_bucket(_evened(passages, min_bytes, bucket_bytes), repeats, _SPANS)
-        marked = attach(docs, materialize(_united(spans).withColumnRenamed("spans", "removed_spans")))
+        removals = _united(spans).withColumnRenamed("spans", "removed_spans")
+        marked = attach(docs, materialize(removals))
 
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     kept = F.coalesce(_remainder(whole_characters=False), F.lit("")).cast("binary")
@@ -137,7 +138,8 @@ def _suspect_spans(texts: DataFrame, span: int, buckets: int) -> DataFrame:
         opens = opens_run(rows["tag"].to_numpy()[order])
         repeated = rows.take(np.sort(order[in_longer_run(opens)]))
         start, windows = columns(repeated, "start", "windows")
-        return _addressed(repeated, start, start + windows + span - 1, buckets), rows.take(order[opens])
+        spans = _addressed(repeated, start, start + windows + span - 1, buckets)
+        return spans, rows.take(order[opens])
 
     def repeats(bundles: Batches) -> Batches:
         yield from _folded(bundles, report)
@@ -150,7 +152,8 @@ def _stretches() -> Column:
         passage = F.substring(data, span.start + 1, span.end - span.start)
         return F.struct(span.start.alias("start"), passage.alias("passage"))
 
-    return let(F.col("text").cast("binary"), lambda data: F.transform("spans", lambda s: cut(data, s)))
+    encoded = F.col("text").cast("binary")
+    return let(encoded, lambda data: F.transform("spans", lambda span: cut(data, span)))
 
 
 def _passages(stretches: DataFrame, span: int, gram_share: float, buckets: int) -> DataFrame:
@@ -162,18 +165,16 @@ def _passages(stretches: DataFrame, span: int, gram_share: float, buckets: int)
             runs = minimizer_runs(data, bounds[:-1], bounds[1:], span, math.ceil(gram_share * span))
             for some in portions(runs.windows + span, BATCH_BYTES):
                 stretch, start, windows, key = (field[some] for field in runs)
-                sizes = windows + span - 1
+                sizes, shift = windows + span - 1, batch["start"].to_numpy() - bounds[:-1]
                 rows = pa.record_batch(
                     {
                         **{part: batch[part].take(stretch) for part in KEY},
-                        "start": np.int32(batch["start"].to_numpy()[stretch] + start - bounds[stretch]),
+                        "start": np.int32(start + shift[stretch]),
                         "passage": byte_strings(data[expand(start, sizes)], bounds_of(sizes)),
                     }
                 )
-                _, which, earliest = _distinct(rows)
-                firsts = np.flatnonzero(rows["doc"].to_numpy() == earliest[which])
-                copies = np.flatnonzero(np.bincount(which)[which] > np.bincount(which[firsts])[which])
-                yield _sent(rows, cell_parts(cells(key, buckets))["bucket"], firsts, copies, buckets)
+                home = cell_parts(cells(key, buckets))["bucket"]
+                yield _sent(rows, home, *_firsts_and_copies(rows), buckets)
 
     size = "aggregate(passage, 0L, (n, p) -> n + length(p)) AS bytes"
     return stretches.mapInArrow(cut, _PASSAGES).selectExpr("*", size)
@@ -196,14 +197,15 @@ def _sent(
 
 
 def _evened(passages: DataFrame, span: int, bucket_bytes: int) -> DataFrame:
-    """Break up buckets that a very common minimizer overfills, and deal out their single windows."""
+    """Break up buckets that a common minimizer overfills, and deal out their single windows."""
     sizes = passages.groupBy("bucket").agg(F.sum("bytes").alias("total"))
     overfull = sizes.where(F.col("total") > _OVERFULL * bucket_bytes)
     if overfull.isEmpty():
         return passages.drop("bytes")
     crowded = lookup(passages, overfull, ["bucket"], "left_semi")
     stretches = crowded.select(F.inline(F.arrays_zip(*KEY, "start", "passage")))
-    windows = _passages(stretches, span, 1, buckets_for(overfull, F.col("total") * span, bucket_bytes))
+    buckets = buckets_for(overfull, F.col("total") * span, bucket_bytes)
+    windows = _passages(stretches, span, 1, buckets)
     return lookup(passages, overfull, ["bucket"], "left_anti").union(windows).drop("bytes")
 
 
@@ -215,6 +217,13 @@ def _distinct(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, which, earliest
 
 
+def _firsts_and_copies(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each passage's earliest document, and all rows of passages that have others."""
+    _, which, earliest = _distinct(rows)
+    firsts = np.flatnonzero(rows["doc"].to_numpy() == earliest[which])
+    return firsts, np.flatnonzero((np.bincount(which) > np.bincount(which[firsts]))[which])
+
+
 def _drop_later_copies(rows: pa.RecordBatch, blocks: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     _, which, earliest = _distinct(rows)
     is_later = rows["doc"].to_numpy() > earliest[which]
@@ -245,10 +254,13 @@ def _repeated_windows(rows: pa.RecordBatch, span: int, blocks: int) -> pa.Record
     counts = np.diff(firsts)[which]
     row, found = np.repeat(np.arange(len(rows)), counts), expand(firsts[which], counts)
     shift = (rows["start"].to_numpy() - bounds[which])[row]
-    return _addressed(rows.select(KEY).take(row), starts[found] + shift, ends[found] + shift, blocks)
+    owners = rows.select(KEY).take(row)
+    return _addressed(owners, starts[found] + shift, ends[found] + shift, blocks)
 
 
-def _addressed(rows: pa.RecordBatch, start: np.ndarray, end: np.ndarray, blocks: int) -> pa.RecordBatch:
+def _addressed(
+    rows: pa.RecordBatch, start: np.ndarray, end: np.ndarray, blocks: int
+) -> pa.RecordBatch:
     """Spans of the documents of ``rows``, bundled by a hash of the document."""
     spans = _merged(*columns(rows, *KEY), start, end)
     doc, variant = columns(spans, *KEY)
@@ -256,7 +268,9 @@ def _addressed(rows: pa.RecordBatch, start: np.ndarray, end: np.ndarray, blocks:
     return bundle(spans.add_column(0, "bucket", block).sort_by("bucket"), "bucket")
 
 
-def _merged(doc: np.ndarray, variant: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+def _merged(
+    doc: np.ndarray, variant: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> pa.RecordBatch:
     """The maximal runs that the spans cover, in order of document and start."""
     order = np.lexsort((variant, doc))
     doc, variant = doc[order], variant[order]

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from duebook.storage.scratch import Store
 
 
-def find(rows: DataFrame, forest: DataFrame, node: str = "node", name: str = "component") -> DataFrame:
+def find(
+    rows: DataFrame, forest: DataFrame, node: str = "node", name: str = "component"
+) -> DataFrame:
     """Add the root of each row's ``node`` as ``name``."""
     parents = forest.selectExpr(f"node AS {node}", "component AS _root")
-    return rows.join(parents, node, "left").withColumn(name, F.coalesce("_root", node)).drop("_root")
+    joined = rows.join(parents, node, "left")
+    return joined.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 
 def union(links: DataFrame, store: Store, forest: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from duebook.llm.corpus import spare_name, steps
 from duebook.operators.joins import fan_out, lookup
 from duebook.storage.scratch import Store, materialize
 
-ALLOW, BLOCK = "allow", "block"
+_KINDS = ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -43,7 +43,7 @@ class Rule(NamedTuple):
 
 
 def apply_url_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, and its longest fitting ``rule`` and ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, and its longest fitting ``rule`` and ``verdict``.
 
     The host follows the first ``://``, with A to Z in lower case; the path ends before ``?`` or
     ``#``. Both are empty if the URL is null or lacks ``://``. Rule and verdict are null if no rule
@@ -51,7 +51,7 @@ def apply_url_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
+    ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
 
     def of_first_fitting(values: Iterable[str]) -> Column:
         tried = (F.when(_fits(rule), value) for rule, value in zip(ranked, values))
@@ -109,7 +109,8 @@ def filter_urls(
 
 def _fits(rule: Rule) -> Column:
     host = F.col("host")
-    return ((host == rule.host) | host.endswith(f".{rule.host}")) & F.col("path").startswith(rule.path)
+    within = (host == rule.host) | host.endswith(f".{rule.host}")
+    return within & F.col("path").startswith(rule.path)
 
 
 def _scores(urls: DataFrame, order: int, min_context: int, store: Store) -> DataFrame:
@@ -117,23 +118,22 @@ def _scores(urls: DataFrame, order: int, min_context: int, store: Store) -> Data
     padded = F.concat(F.lit(_BEFORE * order), "url", F.lit(_AFTER))
     every_gram = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
     grams = fan_out(urls, "digest").select("*", F.explode(every_gram).alias("gram"))
-    counts = grams.groupBy("gram").agg(
-        *(F.expr(f"count_if(verdict = '{kind}' AND NOT held_out) AS n_{kind}") for kind in (ALLOW, BLOCK))
-    )
+    taught = (f"count_if(verdict = '{kind}' AND NOT held_out) AS n_{kind}" for kind in _KINDS)
+    counts = grams.groupBy("gram").agg(*map(F.expr, taught))
     ratios = store(_log_ratios(store(counts), order, min_context))
     return grams.join(ratios, "gram").groupBy("digest").agg(F.avg("ratio").alias("score"))
 
 
 def _log_ratios(counts: DataFrame, order: int, min_context: int) -> DataFrame:
-    """The log ``ratio`` of the last character of each ``gram``, as a decimal that adds up exactly."""
-    kinds = ALLOW, BLOCK
+    """The log ``ratio`` of each ``gram``'s last character, as a decimal that adds up exactly."""
     endings = counts.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order)))).selectExpr(
         "*", "right(gram, depth + 1) AS ending", "left(right(gram, depth + 1), depth) AS context"
     )
-    events = endings.groupBy("context", "ending").agg(*(F.sum(f"n_{k}").alias(f"n_{k}") for k in kinds))
+    sums = (F.sum(f"n_{kind}").alias(f"n_{kind}") for kind in _KINDS)
+    events = endings.groupBy("context", "ending").agg(*sums)
     contexts = events.groupBy("context").agg(
-        *(F.expr(f"sum(n_{kind}) AS total_{kind}") for kind in kinds),
-        *(F.expr(f"count_if(n_{kind} > 0) AS variety_{kind}") for kind in kinds),
+        *(F.expr(f"sum(n_{kind}) AS total_{kind}") for kind in _KINDS),
+        *(F.expr(f"count_if(n_{kind} > 0) AS variety_{kind}") for kind in _KINDS),
     )
     model = lookup(events, contexts, ["context"]).drop("context")
     levels = F.sort_array(F.collect_list(F.struct("depth", *model.drop("ending").columns)))
@@ -143,22 +143,24 @@ def _log_ratios(counts: DataFrame, order: int, min_context: int) -> DataFrame:
         trusted = f"l.total_{kind} >= {max(min_context, 1)}"
         return f"aggregate(levels, {_UNSEEN}D, (p, l) -> if({trusted}, {blended}, p))"
 
+    ratio = f"ln({probability(BLOCK)} / {probability(ALLOW)})"
     return (
         lookup(endings.select("gram", "depth", "ending"), model, ["ending"])
         .groupBy("gram")
         .agg(levels.alias("levels"))
-        .selectExpr("gram", f"CAST(ln({probability(BLOCK)} / {probability(ALLOW)}) AS decimal(8, 5)) AS ratio")
+        .selectExpr("gram", f"CAST({ratio} AS decimal(8, 5)) AS ratio")
     )
 
 
 def _calibrated(held_out: DataFrame) -> Column:
     """The probability of rejection given ``score``, if both kinds are normal with one variance."""
-    summary = held_out.groupBy("verdict").agg(
+    judged = held_out.where(F.col("verdict").isin(*_KINDS))
+    summary = judged.groupBy("verdict").agg(
         F.count("*").alias("n"),
         F.avg("score").cast("double").alias("mean"),
         F.var_pop("score").alias("variance"),
     )
-    kinds = {row.verdict: row for row in summary.where(F.col("verdict").isin(ALLOW, BLOCK)).collect()}
+    kinds = {row.verdict: row for row in summary.collect()}
     if len(kinds) < 2 or kinds[BLOCK].mean <= kinds[ALLOW].mean:
         return F.lit(0.0)
     allowed, blocked = kinds[ALLOW], kinds[BLOCK]

@@ -45,7 +45,8 @@ def prose(chance: random.Random, words: int, lang: str = "en") -> str:
 def junk(chance: random.Random, words: int) -> str:
     """Prose spoilt in one of three ways."""
     text = prose(chance, words)
-    return chance.choice([text.upper().replace(" ", "!! "), text.replace(" ", "### "), "| " * words])
+    spoilt = text.upper().replace(" ", "!! "), text.replace(" ", "### "), "| " * words
+    return chance.choice(spoilt)
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:

@@ -11,7 +11,7 @@ from duebook.llm import candidates
 from duebook.llm.candidates import contested, hub_pairs, nodes_of, open_pairs
 from duebook.llm.union_find import union
 from duebook.storage.scratch import materialize
-from tests.llm.corpora import groups
+from tests.brute_force import groups_of
 from tests.support import values
 
 
@@ -20,11 +20,10 @@ def test_sets_are_united_along_long_chains_and_in_instalments(spark):
     scattered = chance.sample(range(1000, 2000), 200)
     links = [*pairwise(range(100)), *pairwise(scattered), *((999, n) for n in range(900, 950))]
     links += [(5000, 5000), (1, 0)]
-    first, second = (spark.createDataFrame(part, "a bigint, b bigint") for part in (links[50:], links[:50]))
+    first, second = (spark.createDataFrame(part, ["a", "b"]) for part in (links[50:], links[:50]))
     forest = union(second, materialize, union(first, materialize))
-    known = set(links)
-    found = groups({n for link in links for n in link}, lambda a, b: (a, b) in known or (b, a) in known)
-    assert values(forest, "*") == sorted((n, min(group)) for n, group in found.items() if n > min(group))
+    smallest = [(node, min(group)) for group in groups_of(links) for node in group]
+    assert values(forest, "*") == sorted((node, root) for node, root in smallest if node != root)
 
 
 def test_a_crowd_meets_only_its_hub(spark):

@@ -56,9 +56,8 @@ def families():
 @pytest.mark.parametrize("width, similarity", [(4, "0.85"), (5, "0.8"), (1, "0.5")])
 def test_groups_equal_those_of_all_pairs(spark, as_if_large, width, similarity):
     rows = with_odd_rows(families())
-    found = groups(
-        rows, lambda a, b: jaccard(shingles(a[1], width), shingles(b[1], width)) >= Fraction(similarity)
-    )
+    sets = {row: shingles(row[1], width) for row in rows}
+    found = groups(rows, lambda one, other: jaccard(sets[one], sets[other]) >= Fraction(similarity))
     smallest = {row: min((doc_id for doc_id, _ in found[row]), key=id_order) for row in rows}
     docs = documents(spark, [(*row, "old") for row in rows], "component_id string")
     result = collected(similar_groups(docs, width, float(similarity), block_bytes=50_000))

@@ -20,7 +20,8 @@ def labelled(seed, each):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1, None, "xx"), (2, "123", "yy"), (None, "words", None)]
-    return fit_language_model(documents(spark, labelled(1, 40) + unusable, "lang string"), lessons=60)
+    examples = documents(spark, labelled(1, 40) + unusable, "lang string")
+    return fit_language_model(examples, lessons=60)
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -59,10 +60,12 @@ def test_a_long_text_is_read_to_its_end_and_labelled_throughout(spark, model):
     chance = random.Random(3)
     head, tail = prose(chance, 20_000, "en"), prose(chance, 30_000, "ru")
     docs = documents(spark, [(1, None), (2, f"{head} {tail}"), (3, prose(chance, 5, "ru"))])
-    blank, mixed, short = collected(language_spans(identify_languages(docs, model), model).sort("doc_id"))
+    found = language_spans(identify_languages(docs, model), model)
+    blank, mixed, short = collected(found.sort("doc_id"))
     size = len(mixed.text.encode())
     assert mixed.lang_pred == "ru" and mixed.score == pytest.approx(1 - len(head) / size, abs=0.03)
-    assert [span.start for span in mixed.lang_spans] + [size] == [0] + [s.end for s in mixed.lang_spans]
+    starts, ends, _ = zip(*mixed.lang_spans)
+    assert (*starts, size) == (0, *ends)
     english = sum(span.end - span.start for span in mixed.lang_spans if span.lang == "en")
     assert english == pytest.approx(len(head), rel=0.02)
     assert blank.lang_spans == [] and short.lang_spans == [(0, len(short.text.encode()), "ru")]
@@ -90,4 +93,5 @@ def test_an_empty_table_teaches_no_language(spark):
     empty = documents(spark, [], "lang string")
     ignorant = fit_language_model(empty)
     [row] = identify_languages(documents(spark, [(1, "text")]), ignorant).collect()
-    assert (row.lang_pred, row.score) == ("und", 0) and identify_languages(empty, ignorant).isEmpty()
+    assert (row.lang_pred, row.score) == ("und", 0)
+    assert identify_languages(empty, ignorant).isEmpty()

@@ -30,7 +30,8 @@ def all_scores(queries, candidates, k):
 
 
 def table_of(vectors):
-    return PivotTable(np.arange(len(vectors)), vectors, pivot_distances(vectors, far_apart(vectors, 32)))
+    distances = pivot_distances(vectors, far_apart(vectors, 32))
+    return PivotTable(np.arange(len(vectors)), vectors, distances)
 
 
 def test_tiles_together_give_the_exact_top(spark, as_if_large):
@@ -38,8 +39,9 @@ def test_tiles_together_give_the_exact_top(spark, as_if_large):
     spread = chance.integers(-3, 4, (300, 5)) * chance.integers(0, 4, (300, 1))
     rows = list(enumerate([*spread.tolist(), *[[2, 2, 2, 2, 2]] * 150, [], [7], [10**9, 1]]))
     unusable = [(None, [9] * 5), (900, None), (901, [9, None]), (300, [3] * 5), rows[0]]
-    vectors = spark.createDataFrame(rows + unusable, SCHEMA).selectExpr("*", "1 AS tile", "2 AS score")
-    found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, 7, pivots=4, block_rows=100)
+    vectors = spark.createDataFrame(rows + unusable, SCHEMA).selectExpr("*", "1 AS tile")
+    queries = vectors.where("vec_id % 2 = 0").selectExpr("*", "2 AS score")
+    found = top_inner_products(queries, vectors, 7, pivots=4, block_rows=100)
     assert values(found, "*") == all_scores(rows[::2], rows, 7)
 
 
@@ -56,7 +58,8 @@ def test_most_clustered_vectors_are_never_scored():
     centres = chance.choice([-1000, 1000], (40, 32))
     table = table_of(centres.repeat(100, axis=0) + chance.integers(-30, 30, (4000, 32)))
     for query in range(0, 4000, 97):
-        _, scores, scored = search(table, query, table.vectors[query], table.distances[:, query], 10)
+        vector, distances = table.vectors[query], table.distances[:, query]
+        _, scores, scored = search(table, query, vector, distances, 10)
         exact = np.delete(table.vectors, query, 0) @ table.vectors[query]
         assert scores.tolist() == sorted(exact, reverse=True)[:10] and scored < 400
 

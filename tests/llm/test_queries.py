@@ -109,7 +109,8 @@ def test_piece_round_trips(run, texts):
     def summary(text):
         ids = library.encode(text)
         strings = ",".join(map(str, ids)), library.decode(ids)
-        return len(ids), *(sha256(each.encode()).hexdigest() for each in strings), len(text.encode())
+        digests = (sha256(each.encode()).hexdigest() for each in strings)
+        return len(ids), *digests, len(text.encode())
 
     expected = sorted((doc_id, *summary(text)) for doc_id, text in texts.items())
     assert values(run(queries.piece_round_trips), "*") == expected
@@ -140,6 +141,6 @@ def test_deduplicated_lines(run_without_python, texts):
 
 def test_url_verdicts(run_without_python, sample):
     found = run_without_python(queries.url_verdicts)
-    by_rule = found.selectExpr("* EXCEPT (verdict, block_score)", "nvl2(rule, verdict, NULL) AS verdict")
+    by_rule = found.selectExpr(*found.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
     assert_same(by_rule, ask_duckdb(sample, crosscheck_sql.URL_RULE_MATCHES_SQL))
     assert set(values(found.where("rule IS NULL"), "verdict")) == {("allow",), ("block",)}

@@ -82,7 +82,8 @@ def test_pieces_point_at_the_bytes_they_came_from(spark, tmp_path):
     (tmp_path / "mapped.model").write_bytes(model)
     text = "  ﬁne \t cafe\u0301 ① 🜁 "
     [row] = encode_pieces(documents(spark, [(1, text)]), tmp_path / "mapped.model").collect()
-    sources = (text.encode()[slice(*span)].decode() for span in zip(row.piece_starts, row.piece_ends))
+    spans = zip(row.piece_starts, row.piece_ends)
+    sources = (text.encode()[start:end].decode() for start, end in spans)
     assert list(zip(library.id_to_piece(row.piece_ids), sources)) == [
         ("▁fine", "ﬁne"),
         ("▁café", " \t cafe\u0301"),

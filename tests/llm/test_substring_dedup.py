@@ -40,7 +40,10 @@ def by_all_windows(rows, span):
 def corpus():
     chance = random.Random(1)
     passage, long = prose(chance, 60, "ru"), prose(chance, 15_000)
-    texts = [f"{prose(chance, n)} {edited(chance, passage, n % 4)} {prose(chance, 9)}" for n in range(40)]
+    texts = [
+        f"{prose(chance, number)} {edited(chance, passage, number % 4)} {prose(chance, 9)}"
+        for number in range(40)
+    ]
     texts += [long, edited(chance, long, 500), *(f"{n}{long[n : 2 * n]}{n}" for n in (49, 50, 51))]
     texts += ["ab" * 200, "b" + "ab" * 30, f"{passage[::-1]} twice {passage[::-1]}"]
     # A window that exists only across the end of one text and the start of the next.
@@ -64,7 +67,8 @@ def test_removal_equals_that_by_all_windows(spark, as_if_large, monkeypatch, spa
 
 @pytest.mark.parametrize("texts", [[], [None, "short", "short"], [prose(random.Random(2), 99)]])
 def test_tables_without_repeats_stay_as_they_are(spark, texts):
-    rows = remove_repeated_passages(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
+    docs = documents(spark, list(enumerate(texts)))
+    rows = remove_repeated_passages(docs).sort("doc_id").collect()
     assert [(row.text, row.removed_spans) for row in rows] == [(text, []) for text in texts]
 
 

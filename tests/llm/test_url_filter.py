@@ -33,7 +33,8 @@ CASES = [
 
 
 def pages(spark, urls):
-    return documents(spark, [(1, None, url, "old") for url in urls], "url string, block_score string")
+    rows = [(1, None, url, "old") for url in urls]
+    return documents(spark, rows, "url string, block_score string")
 
 
 def addresses(seed, count):
@@ -103,7 +104,8 @@ def test_scores_equal_those_of_plain_counting(spark):
     low, high = ([rejected(url) - accepted(url) for url in urls & held_out] for urls in kinds)
     variance = sum(len(each) * statistics.pvariance(each) for each in (low, high)) / len(held_out)
 
-    for row in filter_urls(pages(spark, ["ab/😀", "éé", "new", None]), [], examples, order=2).collect():
+    unknown = pages(spark, ["ab/😀", "éé", "new", None])
+    for row in filter_urls(unknown, [], examples, order=2).collect():
         score = rejected(row.url or "") - accepted(row.url or "")
         against, in_favour = (
             len(each) * statistics.NormalDist(statistics.fmean(each), variance**0.5).pdf(score)
