@@ -89,13 +89,15 @@ def parities(sets: DataFrame, items: Column) -> DataFrame:
     ``items`` is an array of distinct 64-bit hashes.
     """
     words = (F.expr(f"bit_xor(if(word = {n}, bits, 0L))") for n in range(_PARITY_WORDS))
+    # A plain explode would make Spark compute the items again, to test that there are any.
     return (
         fan_out(sets, "node")
-        .select("node", F.explode(items).alias("item"))
-        .groupBy("node", F.expr(f"pmod(shiftright(item, 6), {_PARITY_WORDS}) AS word"))
-        .agg(F.expr("count(*) AS n"), F.expr("bit_xor(shiftleft(1L, int(item & 63))) AS bits"))
-        .groupBy("node")
-        .agg(F.sum("n").alias("n_items"), F.array(*words).alias("parity"))
+        .select("node", items.alias("items"))
+        .select("node", F.size("items").alias("n_items"), F.explode_outer("items").alias("item"))
+        .groupBy("node", "n_items", F.expr(f"shiftright(item, 6) & {_PARITY_WORDS - 1} AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(item & 63))) AS bits"))
+        .groupBy("node", "n_items")
+        .agg(F.array(*words).alias("parity"))
     )
 
 

@@ -22,11 +22,15 @@ LAST_ID = 2**63 - 1
 
 BATCH_BYTES = 4 << 20
 
+_SIEVE_WORDS = 1 << 20
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The Java compiler leaves longer methods to the interpreter, so Spark had better split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Steps hold mostly hashes, which no dictionary shortens.
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -36,7 +40,7 @@ def read_table(spark: SparkSession, source: str | os.PathLike, name: str) -> Dat
 
 
 def keyed(docs: DataFrame, **details: Column) -> DataFrame:
-    """Each row's ``KEY``, its ``text`` with null as empty, and any ``details`` that set it apart."""
+    """Each row's ``KEY``, its ``text`` with null as empty, and ``details`` that set it apart."""
     doc, variant = _key(*details.values())
     return docs.select(
         doc.alias("doc"),
@@ -110,6 +114,19 @@ def dealt(rows: DataFrame, bucket: str) -> DataFrame:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), bucket)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Drop, without a shuffle, most of the ``rows`` whose ``keys`` are not among those ``wanted``.
+
+    The sieve is a Bloom filter of 64 million bits whatever the input. It spares a following join
+    most of its shuffle as long as the wanted keys are fewer than that, and never loses a match.
+    """
+    word = F.pmod(F.hash(*keys), F.lit(_SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({', '.join(keys)}) & 63))")
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of ``keys`` and thus alike in any partitioning."""
     draw = F.xxhash64(*keys)

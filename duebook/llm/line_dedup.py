@@ -22,7 +22,7 @@ from duebook.llm.candidates import (
     parities,
     suffices,
 )
-from duebook.llm.corpus import KEY, attach, keyed, let, spare_name, steps, with_fields
+from duebook.llm.corpus import KEY, attach, keyed, let, sieved, spare_name, steps, with_fields
 from duebook.llm.minhash import banded, shingle_hashes, widened
 from duebook.llm.union_find import find, union
 from duebook.operators.joins import lookup
@@ -60,18 +60,14 @@ def dedup_lines(
         lines = store(_distinct_lines(texts, shingle_chars, bands, band_size))
         members = store(_sharing_a_band(lines))
         listed = members.select("node").distinct().hint("shuffle_hash")
-        suspects = store(_with_text(lines.join(listed, "node"), texts))
+        places = store(lines.join(listed, "node").select("node", *_PLACE))
+        suspects = store(_with_text(places, texts))
         forest = _similar_groups(members, suspects, shingle_chars, threshold, store)
 
-        grouped = find(suspects.select("node", *_PLACE), forest)
+        grouped = find(places, forest)
         leaders = grouped.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("first"))
         later = lookup(grouped, leaders, ["component"]).where(F.struct(*_PLACE) != F.col("first"))
-        survivors = (
-            lines.select(*_PLACE)
-            .unionByName(later.selectExpr(*KEY, "line_no AS gone"), allowMissingColumns=True)
-            .groupBy(*KEY)
-            .agg(F.array_except(F.collect_list("line_no"), F.collect_list("gone")).alias(kept))
-        )
+        survivors = _line_numbers(lines, without=later).withColumnRenamed("numbers", kept)
         marked = attach(docs, materialize(survivors))
     return with_fields(marked, _rebuilt(F.coalesce(kept, F.array()))).drop(kept)
 
@@ -115,62 +111,76 @@ def _sharing_a_band(lines: DataFrame) -> DataFrame:
     Nearly all buckets have one member, so counting them before the shuffle would save nothing.
     Instead, buckets that a sample already shows to be shared are salted and skip the count.
     """
-    member = F.explode("bands").alias("bucket"), "node"
+    member = F.explode("bands").alias("bucket"), "node", "copies"
     sampled = lines.where(F.hash("node") % _SAMPLED_ONE_IN == 0).select(*member)
     crowded = sampled.groupBy("bucket").count().where("count > 1").orderBy(F.desc("count"))
     return (
         lines.select(*member)
         .dropna()
         .join(F.broadcast(crowded.limit(_MOST_SALTED)), "bucket", "left")
-        .selectExpr("node", "nvl2(count, node, bucket) AS lot", "nvl2(count, bucket, NULL) AS hot")
+        .selectExpr("*", "nvl2(count, node, bucket) AS lot", "nvl2(count, bucket, NULL) AS hot")
         .selectExpr("*", "count(*) OVER (PARTITION BY lot) AS together")
         .where("hot IS NOT NULL OR together > 1")
-        .selectExpr("coalesce(hot, lot) AS bucket", "node")
+        .selectExpr("coalesce(hot, lot) AS bucket", "node", "copies")
     )
 
 
-def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``line`` at each place. The list gathered per document is no longer than that is."""
-    wanted = lines.groupBy(*KEY).agg(F.expr("collect_list((line_no, node, copies)) AS wanted"))
+    wanted = places.groupBy(*KEY).agg(F.expr("collect_list((line_no, node)) AS wanted"))
 
     def found(parts: Column) -> Column:
         return F.transform("wanted", lambda each: each.withField("line", parts[each.line_no]))
 
-    return lookup(texts, wanted, KEY).select(*KEY, F.inline(let(_lines(), found))).distinct()
+    holders = lookup(sieved(texts, places, "doc"), wanted, KEY)
+    return holders.select(F.inline(let(_lines(), found))).distinct()
 
 
 def _similar_groups(
     members: DataFrame, suspects: DataFrame, width: int, threshold: Fraction, store: Store
 ) -> DataFrame:
     """The forest of all verified links. The most copied line of a bucket is its hub."""
-    weighed = members.join(suspects.select("node", "copies"), "node")
-    spokes = store(hub_pairs(weighed, -F.col("copies")))
-    forest = union(_verified(spokes, suspects, width, threshold, store), store)
+    sketches = store(parities(suspects, F.array_distinct(shingle_hashes("line", width))))
+    plausible = suffices(most_in_common(), "one.n_items + other.n_items", threshold)
+    spokes = store(hub_pairs(members, -F.col("copies")))
+    tried = nodes_of(spokes).distinct()
+    for end, side in (("a", "one"), ("b", "other")):
+        tried = lookup(tried, sketches.selectExpr(f"node AS {end}", f"struct(*) AS {side}"), [end])
+    forest = union(_verified(tried.where(plausible), suspects, width, threshold, store), store)
 
     # A hub has met its whole bucket, so only the others can have pairs left.
     rest = store(contested(find(spokes.select("one.bucket", "one.node"), forest)))
-    shingles = F.array_distinct(shingle_hashes("line", width))
-    sketches = parities(suspects.join(rest, "node", "left_semi"), shingles)
-    plausible = suffices(most_in_common(), "one.n_items + other.n_items", threshold)
-    unmet = open_pairs(store(rest.join(sketches, "node")), plausible)
+    unmet = open_pairs(rest.join(sketches, "node"), plausible)
     return union(_verified(unmet, suspects, width, threshold, store), store, forest)
 
 
 def _verified(
     pairs: DataFrame, lines: DataFrame, width: int, threshold: Fraction, store: Store
 ) -> DataFrame:
-    """The nodes ``a`` and ``b`` of the pairs whose lines are similar enough."""
-    pairs = nodes_of(pairs).distinct()
+    """The nodes ``a`` and ``b`` of the pairs of sketches whose lines are similar enough."""
+    pairs = nodes_of(pairs, F.expr("one.n_items + other.n_items AS sizes")).distinct()
     for end in "ab":
         pairs = lookup(pairs, lines.selectExpr(f"node AS {end}", f"line AS line_{end}"), [end])
-    overlaps = pairs.select(
-        "a", "b", *(shingle_hashes(f"line_{end}", width).alias(f"of_{end}") for end in "ab")
-    ).selectExpr("*", "size(array_intersect(of_a, of_b)) AS common")
-    # Most links hold even with repeated shingles counted against them, which spares the union.
-    surely = suffices("common", "size(of_a) + size(of_b)", threshold)
-    exactly = suffices("common", "common + size(array_union(of_a, of_b))", threshold)
-    judged = store(overlaps.select("a", "b", (surely | exactly).alias("similar")))
-    return judged.where("similar").drop("similar")
+    common = F.array_intersect(shingle_hashes("line_a", width), shingle_hashes("line_b", width))
+    measured = store(pairs.select("a", "b", "sizes", F.size(common).alias("common")))
+    return measured.where(suffices("common", "sizes", threshold)).select("a", "b")
+
+
+def _line_numbers(places: DataFrame, without: DataFrame) -> DataFrame:
+    """Per document, the ``numbers`` of its ``places`` less some of them.
+
+    Places are combined 64 to a word before they are shuffled, and one that comes twice cancels out.
+    """
+    reach = "sequence(first, first + length(bin(bits)) - 1)"
+    numbers = f"filter({reach}, n -> getbit(bits, n - first) = 1)"
+    return (
+        places.select(*_PLACE)
+        .union(without.select(*_PLACE))
+        .groupBy(*KEY, F.expr("line_no & -64 AS first"))
+        .agg(F.expr("bit_xor(shiftleft(1L, line_no & 63)) AS bits"))
+        .groupBy(*KEY)
+        .agg(F.expr(f"flatten(collect_list({numbers})) AS numbers"))
+    )
 
 
 def _rebuilt(kept: Column) -> Column:
@@ -181,8 +191,9 @@ def _rebuilt(kept: Column) -> Column:
 
         def without(removed: Column) -> Column:
             left = F.transform(F.array_except(numbers, removed), lambda number: parts[number])
-            listed = F.coalesce(removed, F.array()).alias("removed_lines")
-            return F.struct(F.array_join(left, "\n").alias("text"), listed)
+            text = F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
+            listed = F.coalesce(removed, F.array())
+            return F.struct(text.alias("text"), listed.alias("removed_lines"))
 
         return let(F.filter(F.array_except(numbers, kept), lambda n: ~_is_blank(parts[n])), without)
 

@@ -50,23 +50,22 @@ def banded(
     bins, wide = range(bands * band_size), F.col("wide")
     offers = _HASHES_PER_BIN * len(bins)
     count = F.greatest(F.length(wide) / _CHAR_BYTES - width + 1, F.lit(1))
-    share = F.greatest(offers / count, F.lit(_LEAST_SHARE))
-    limit = F.when(F.col("start") < _CHAR_BYTES * _LEADING_CHARS, 2**32).otherwise(F.col("limit"))
-    turns = F.transform(
-        F.sequence(F.lit(0), F.ceil(offers / count) - 1),
-        lambda turn: F.struct(turn.alias("turn"), F.ceil(share * 2**32).alias("limit")),
+    # Spark would copy a plain hash into the filter and compute it twice. It never copies an
+    # expression that mentions the partition, even to no effect.
+    unmovable = F.spark_partition_id().bitwiseAND(0)
+    hashed = F.xxhash64("turn", _shingle(wide, F.col("start"), width)).bitwiseXOR(unmovable)
+    offered = (
+        f"rank < {int(_LEAST_SHARE * 2**32)} OR start < {_CHAR_BYTES * _LEADING_CHARS}"
+        f" OR rank * (double(length(wide)) - {_CHAR_BYTES * width}) < {_CHAR_BYTES * offers << 32}"
     )
     once = "FILTER (WHERE start = 1 AND turn = 0)"
     minima = (
-        rows.select("*", F.inline(turns))
+        rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.ceil(offers / count) - 1)))
         .withColumn("start", F.explode(_starts(wide, width)))
-        .withColumn("hash", F.xxhash64("turn", _shingle(wide, F.col("start"), width)))
-        .selectExpr(
-            "*",
-            "shiftrightunsigned(hash, 32) AS rank",
-            f"(hash & {2**32 - 1}) % {len(bins)} AS bin",
-        )
-        .where(F.col("rank") < limit)
+        .withColumn("hash", hashed)
+        .withColumn("rank", F.shiftrightunsigned("hash", 32))
+        .where(offered)
+        .withColumn("bin", F.expr(f"(hash & {2**32 - 1}) % {len(bins)}"))
         .withColumn("rank", F.expr("shiftleft(turn, 32) | rank"))
         .groupBy(*keys)
         .agg(
