@@ -17,7 +17,7 @@ def find(
 ) -> DataFrame:
     """Add the root of each row's ``node`` as ``name``."""
     parents = forest.selectExpr(f"node AS {node}", "component AS _root")
-    joined = rows.join(parents, node, "left")
+    joined = rows.join(parents, node, "left").select(*rows.columns, "_root")
     return joined.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 
