@@ -30,7 +30,8 @@ from duebook.storage.scratch import Store, materialize
 
 _PLACE = (*KEY, "line_no")
 
-# Crowded buckets are recognised in one line of so many, and at most so many are broadcast.
+# Crowded buckets are recognised in one line of so many. Each must hold such a share of that sample
+# that there cannot be more than so many to broadcast.
 _SAMPLED_ONE_IN, _MOST_SALTED = 64, 100_000
 
 
@@ -46,7 +47,8 @@ def dedup_lines(
     Lines are the stretches between line feeds, compared as they are. Two link if the Jaccard
     similarity of their sets of ``shingle_chars`` characters is at least ``similarity``; a shorter
     line is one shingle. No link is assumed without verifying it. The default bands find about 99%
-    of the pairs at 0.8, 99.99% of those at 0.9, and all exact copies.
+    of the pairs at 0.8, 99.99% of those at 0.9, and all exact copies. A line is found less surely
+    against many repetitions of itself.
 
     Replaces ``text`` by what is left and adds ``removed_lines``, the line numbers from 0. Blank
     lines always stay, a null text stays null, and a text can become empty. Rows equal in id and
@@ -58,7 +60,7 @@ def dedup_lines(
     with steps(docs.sparkSession) as store:
         texts = keyed(docs)
         lines = store(_distinct_lines(texts, shingle_chars, bands, band_size))
-        members = store(_sharing_a_band(lines))
+        members = store(_sharing_a_band(lines, bands))
         listed = members.select("node").distinct().hint("shuffle_hash")
         places = store(lines.join(listed, "node").select("node", *_PLACE))
         suspects = store(_with_text(places, texts))
@@ -105,7 +107,7 @@ def _distinct_lines(texts: DataFrame, width: int, bands: int, band_size: int) ->
     )
 
 
-def _sharing_a_band(lines: DataFrame) -> DataFrame:
+def _sharing_a_band(lines: DataFrame, bands: int) -> DataFrame:
     """A member for each band that a line shares with another, with the band as ``bucket``.
 
     Nearly all buckets have one member, so counting them before the shuffle would save nothing.
@@ -113,11 +115,12 @@ def _sharing_a_band(lines: DataFrame) -> DataFrame:
     """
     member = F.explode("bands").alias("bucket"), "node", "copies"
     sampled = lines.where(F.hash("node") % _SAMPLED_ONE_IN == 0).select(*member)
-    crowded = sampled.groupBy("bucket").count().where("count > 1").orderBy(F.desc("count"))
+    usual = max(1, lines.count() * bands // (_SAMPLED_ONE_IN * _MOST_SALTED))
+    crowded = sampled.groupBy("bucket").count().where(F.col("count") > usual)
     return (
         lines.select(*member)
         .dropna()
-        .join(F.broadcast(crowded.limit(_MOST_SALTED)), "bucket", "left")
+        .join(F.broadcast(crowded), "bucket", "left")
         .selectExpr("*", "nvl2(count, node, bucket) AS lot", "nvl2(count, bucket, NULL) AS hot")
         .selectExpr("*", "count(*) OVER (PARTITION BY lot) AS together")
         .where("hot IS NOT NULL OR together > 1")
