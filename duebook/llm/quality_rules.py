@@ -8,6 +8,7 @@ number of n-grams. All of it is built-in DataFrame functions, and no text is shu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from duebook.llm.corpus import let, steps, with_fields
 
+Step = Callable[[Column], Column]
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
@@ -110,7 +113,8 @@ def apply_quality_rules(
         passes = F.coalesce(found.ngram_score >= model.threshold, F.lit(False))
         return found.withField("base_failed", failed).withField("kept", ~failed & passes)
 
-    return with_fields(docs, let(let(F.regexp_extract_all(text, F.lit(_WORD), 0), measures), judged))
+    measured = let(F.regexp_extract_all(text, F.lit(_WORD), 0), measures)
+    return with_fields(docs, let(measured, judged))
 
 
 def _ngrams(buckets: int) -> Column:
@@ -147,24 +151,38 @@ def _score(weights: tuple[int, ...]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, each followed by its position, and compare neighbours."""
-
-    def window(at: Column) -> Column:
-        return F.concat(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]), F.lit("\n"), at)
-
-    def covered(entry: Column) -> Column:
-        at = F.substring_index(entry, "\n", -1).cast("int")
-        return F.sequence(at, at + 2)
-
-    def count(entries: Column) -> Column:
-        def repeated(windows: Column) -> Column:
+    """Find the three-word windows that repeat: quickly by hash, then among those by their words."""
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    suspects = _repeated(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        entry=lambda at: F.shiftleft(F.hash(*window(at)).cast("bigint"), 32).bitwiseOR(at),
+        key=lambda entry: F.shiftright(entry, 32),
+        place=lambda entry: entry.bitwiseAND(2**32 - 1),
+    )
+    repeats = _repeated(
+        suspects,
+        entry=lambda at: F.concat(F.concat_ws(" ", *window(at)), F.lit("\n"), at),
+        key=lambda entry: F.substring_index(entry, "\n", 1),
+        place=lambda entry: F.substring_index(entry, "\n", -1),
+    )
+    covered = F.flatten(F.transform(repeats, lambda at: F.sequence(at, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _repeated(places: Column, entry: Step, key: Step, place: Step) -> Column:
+    """The ``places`` whose ``key`` occurs twice, by sorting entries that hold key and place."""
+
+    def among(entries: Column) -> Column:
+        def like_a_neighbour(keys: Column) -> Column:
             return F.filter(
                 entries,
-                lambda _, n: windows[n].isin(F.get(windows, n - 1), F.get(windows, n + 1)),
+                lambda _, n: (keys[n] == F.get(keys, n - 1)) | (keys[n] == F.get(keys, n + 1)),
             )
 
-        found = let(F.transform(entries, lambda entry: F.substring_index(entry, "\n", 1)), repeated)
-        return F.size(F.array_distinct(F.flatten(F.transform(found, covered))))
+        return let(F.transform(entries, key), like_a_neighbour)
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(entries, count)).otherwise(0)
+    found = let(F.sort_array(F.transform(places, entry)), among)
+    return F.transform(found, lambda each: place(each).cast("int"))
