@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from duebook.llm.corpus import let
 
-_CHAR_BYTES = 4
+# The bytes per character in UTF-32, and in the codes that signatures are made from.
+_CHAR_BYTES, _CODE_BYTES = 4, 2
 
 # Each bin is offered about this many hashes. Those of a long string are its smallest, since the
 # others are hardly ever a minimum. A string that repeats itself has fewer distinct hashes than its
@@ -26,17 +27,29 @@ _LEADING_CHARS = 16
 
 
 def widened(string: Column | str) -> Column:
-    """A string in UTF-32, where a character is found without scanning the ones before it."""
-    return F.encode(string, "UTF-32")
+    """The low 16 bits of each character, so that one is found without scanning those before it.
+
+    That is UTF-16 for most strings. A character beyond U+FFFF shares its code with a few others,
+    which can make strings candidates but plays no part in ``shingle_hashes``.
+    """
+    low_halves = F.unhex(F.regexp_replace(F.hex(F.encode(string, "UTF-32")), ".{4}(.{4})", "$1"))
+
+    def codes(units: Column) -> Column:
+        one_each = F.length(units) == _CODE_BYTES * F.length(string)
+        return F.when(one_each, units).otherwise(low_halves)
+
+    return let(F.encode(string, "UTF-16BE"), codes)
 
 
 def shingle_hashes(string: Column | str, width: int) -> Column:
     """The 64-bit hash of every ``width`` consecutive characters; a shorter string has one."""
+    size = _CHAR_BYTES * width
 
     def hashes(wide: Column) -> Column:
-        return F.transform(_starts(wide, width), lambda at: F.xxhash64(_shingle(wide, at, width)))
+        starts = _starts(wide, size, _CHAR_BYTES)
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(wide, at, size)))
 
-    return let(widened(string), hashes)
+    return let(F.encode(string, "UTF-32"), hashes)
 
 
 def banded(
@@ -48,20 +61,20 @@ def banded(
     rows come with the same shuffle. The shingles never leave the task that reads their string.
     """
     bins, wide = range(bands * band_size), F.col("wide")
-    offers = _HASHES_PER_BIN * len(bins)
-    count = F.greatest(F.length(wide) / _CHAR_BYTES - width + 1, F.lit(1))
+    offers, size = _HASHES_PER_BIN * len(bins), _CODE_BYTES * width
+    count = F.greatest(F.length(wide) / _CODE_BYTES - width + 1, F.lit(1))
     # Spark would copy a plain hash into the filter and compute it twice. It never copies an
     # expression that mentions the partition, even to no effect.
     unmovable = F.spark_partition_id().bitwiseAND(0)
-    hashed = F.xxhash64("turn", _shingle(wide, F.col("start"), width)).bitwiseXOR(unmovable)
+    hashed = F.xxhash64("turn", F.substring(wide, F.col("start"), size)).bitwiseXOR(unmovable)
     offered = (
-        f"rank < {int(_LEAST_SHARE * 2**32)} OR start < {_CHAR_BYTES * _LEADING_CHARS}"
-        f" OR rank * (double(length(wide)) - {_CHAR_BYTES * width}) < {_CHAR_BYTES * offers << 32}"
+        f"rank < {int(_LEAST_SHARE * 2**32)} OR start < {_CODE_BYTES * _LEADING_CHARS}"
+        f" OR rank * (double(length(wide)) - {size}) < {_CODE_BYTES * offers << 32}"
     )
     once = "FILTER (WHERE start = 1 AND turn = 0)"
     minima = (
         rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.ceil(offers / count) - 1)))
-        .withColumn("start", F.explode(_starts(wide, width)))
+        .withColumn("start", F.explode(_starts(wide, size, _CODE_BYTES)))
         .withColumn("hash", hashed)
         .withColumn("rank", F.shiftrightunsigned("hash", 32))
         .where(offered)
@@ -81,10 +94,6 @@ def banded(
     return minima.select(*keys, *aggregates, F.array(*map(key, range(bands))).alias("bands"))
 
 
-def _starts(wide: Column, width: int) -> Column:
-    last = F.greatest(F.length(wide) - _CHAR_BYTES * width + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-
-
-def _shingle(wide: Column, start: Column, width: int) -> Column:
-    return F.substring(wide, start, _CHAR_BYTES * width)
+def _starts(wide: Column, size: int, step: int) -> Column:
+    last = F.greatest(F.length(wide) - size + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(step))

@@ -81,6 +81,20 @@ def test_bands_find_pairs_at_the_threshold_and_no_strangers(spark, shingle_count
     assert len({band for band, _ in keys}) == len(keys)
 
 
+def test_every_character_has_a_code_of_two_bytes(spark):
+    lines = spark.createDataFrame([("",), ("aé語",), ("a😀é\U00010061",)], "line string")
+    codes = [row[0].hex() for row in lines.select(widened("line")).collect()]
+    assert codes == ["", "006100e98a9e", "0061f60000e90061"]
+
+
+def test_lines_with_equal_codes_link_only_if_their_characters_agree(spark):
+    line = prose(random.Random(3), 40)
+    shifted = "".join(chr(ord(character) + 0x10000) for character in line)
+    docs = documents(spark, list(enumerate([line, shifted, f"{line}😀", f"{shifted}."])))
+    rows = dedup_lines(docs).sort("doc_id").collect()
+    assert [row.removed_lines for row in rows] == [[], [], [0], [0]]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "\n"], ["one line\nand another"]])
 def test_tables_without_repeats_stay_as_they_are(spark, texts):
     rows = dedup_lines(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
