@@ -86,18 +86,22 @@ def open_pairs(members: DataFrame, plausible: Column) -> DataFrame:
 def parities(sets: DataFrame, items: Column) -> DataFrame:
     """Per ``node``: ``n_items``, and a ``parity`` bitmap in which each of them flips one bit.
 
-    ``items`` is an array of distinct 64-bit hashes.
+    ``items`` is an array of distinct 64-bit hashes. The bitmap is a struct of words, which a join
+    reads faster than an array.
     """
-    words = (F.expr(f"bit_xor(if(word = {n}, bits, 0L))") for n in range(_PARITY_WORDS))
+
+    def word(n: int) -> Column:
+        return F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0L)").alias(f"w{n}")
+
     # A plain explode would make Spark compute the items again, to test that there are any.
     return (
         fan_out(sets, "node")
         .select("node", items.alias("items"))
         .select("node", F.size("items").alias("n_items"), F.explode_outer("items").alias("item"))
-        .groupBy("node", "n_items", F.expr(f"shiftright(item, 6) & {_PARITY_WORDS - 1} AS word"))
-        .agg(F.expr("bit_xor(shiftleft(1L, int(item & 63))) AS bits"))
+        .withColumn("word", F.expr(f"shiftright(item, 6) & {_PARITY_WORDS - 1}"))
+        .withColumn("bit", F.expr("shiftleft(1L, int(item & 63))"))
         .groupBy("node", "n_items")
-        .agg(F.array(*words).alias("parity"))
+        .agg(F.struct(*map(word, range(_PARITY_WORDS))).alias("parity"))
     )
 
 
@@ -106,7 +110,7 @@ def most_in_common() -> str:
 
     Each bit in which their bitmaps differ stands for at least one item that only one of them has.
     """
-    flips = (f"bit_count(one.parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
+    flips = (f"bit_count(one.parity.w{n} ^ other.parity.w{n})" for n in range(_PARITY_WORDS))
     return f"(one.n_items + other.n_items - ({' + '.join(flips)})) DIV 2"
 
 
