@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.functions.money import present, total
 from duebook.operators.joins import broadcast_if_small
 from duebook.options import PERIOD_END, Moment
-from duebook.plans.ageing import items_of
+from duebook.plans.ageing import LINE_KEY, pair_entries, post
 from duebook.plans.documents import all_headers
 from duebook.plans.ledger import Ledger
+from duebook.plans.master_data import company_lookup, company_setups
 from duebook.sources import schemas
 from duebook.sources.repairs import without_repeats
 from duebook.sources.tables import Source, Tables
@@ -92,18 +94,23 @@ def repeat_distortion(
     """How far repeated settings and payment lines move each company's reported balance.
 
     It compares the ageing's net balance on the tables as they are with that ``without_repeats``.
+    The repairs change what entries are worth but not which report lines there are, so one pass
+    over the documents adds up both.
     """
     tables = Tables.of(spark, source)
-
-    def balance(books: Tables, name: str) -> DataFrame:
-        items = items_of(Ledger.at(spark, books, cutoff))
-        return items.groupBy("emp_id").agg(total("amount", name))
-
+    sums = total("as_stored"), total("as_repaired")
+    balances = (
+        _posted_both_ways(Ledger.at(spark, tables, cutoff))
+        .groupBy(*LINE_KEY)
+        .agg(*sums, F.bool_or("valued").alias("shown"))
+        .where("shown")
+        .groupBy("emp_id")
+        .agg(*sums)
+    )
     compared = (
         tables[schemas.COMPANIES]
         .join(tables[schemas.SETTINGS].groupBy("emp_id").count(), "emp_id", "left")
-        .join(balance(tables, "as_stored"), "emp_id", "left")
-        .join(balance(without_repeats(tables), "as_repaired"), "emp_id", "left")
+        .join(balances, "emp_id", "left")
     )
     return present(
         compared,
@@ -115,6 +122,29 @@ def repeat_distortion(
     )
 
 
+def _posted_both_ways(ledger: Ledger) -> DataFrame:
+    """Each entry once: ``as_stored`` with all its copies, and ``as_repaired`` under one setup."""
+    details = (
+        "tipo_mov",
+        "pago_id",
+        "cuota_id",
+        "IF(tipo_mov = 'C', charge_converted_local, -valor) AS single",
+        "tipo_mov = 'C' AND (charge_moneda_id = charge_local_currency) IS NOT TRUE AS exchanged",
+    )
+    postings = post(pair_entries(ledger), ledger.options.cutoff, details).drop("dias", "scenarios")
+    setups = company_setups(without_repeats(ledger.tables)).select("emp_id", "difference_type")
+    return (
+        postings.groupBy(*postings.columns)
+        .count()
+        .join(company_lookup(setups, ledger.tables), "emp_id")
+        .selectExpr(
+            "*",
+            "amount * count AS as_stored",
+            "IF(exchanged AND tipo_docto_id = difference_type, 0, single) AS as_repaired",
+        )
+    )
+
+
 def _presence(tables: Tables, *chain: str) -> DataFrame:
     """The first table's ids, with a ``has_`` flag for it and for each parent they lead on to."""
     flagged = {name: tables[name].selectExpr("*", f"true AS has_{name}") for name in chain}

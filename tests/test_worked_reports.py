@@ -9,7 +9,7 @@ import pytest
 
 from duebook.jobs import JOBS
 from duebook.sources import schemas
-from tests.small_books import CUTOFF, EARLIER, FOREIGN, LOCAL, THIRD
+from tests.small_books import CUTOFF, DIFFERENCE, EARLIER, FOREIGN, LOCAL, THIRD
 from tests.support import values
 
 
@@ -322,6 +322,17 @@ def test_repeat_distortion(run, small):
     assert run("repeat_distortion") == [(100, 1, 4, 7, -3), (101, 2, 100 - 16 - 8, 97, -21)]
 
 
+def test_repeat_distortion_values_the_repair_under_the_smallest_difference_type(run, small):
+    small.add(schemas.SETTINGS, emp_id=100, tpdc_car_dif_cam_id=DIFFERENCE + 1)
+    small.add(schemas.SETTINGS, emp_id=101, tpdc_car_dif_cam_id=DIFFERENCE - 1)
+    for company in (100, 101):
+        small.charge("A", 10, emp_id=company, tpdc_id=DIFFERENCE, mon_id=FOREIGN)
+        small.charge("B", 200, emp_id=company, tpdc_id=DIFFERENCE, mon_id=None)
+        small.charge("C", 3, emp_id=company, tpdc_id=DIFFERENCE)
+    small.payment("on a line that is not shown", 7, small.charge("D", None))
+    assert run("repeat_distortion") == [(100, 2, 213, 3, 210), (101, 2, 213, 213, 0)]
+
+
 def test_misapplied_and_intercompany_payments(run, small):
     installment = small.charge("A", 100, cgpr_fecha=EARLIER + timedelta(hours=9))
     small.payment("same day", 1, installment, pro_id=None)
