@@ -276,10 +276,14 @@ class KeyedTable(_Batched):
         amounts: Sequence[str],
         peaks: Sequence[str] = (),
         progress: Any = None,
+        only: Column | None = None,
     ) -> None:
-        """Upsert ``rows``, adding the stored ``amounts`` and keeping the higher ``peaks``."""
+        """Upsert ``rows``, adding the stored ``amounts`` and keeping the higher ``peaks``.
+
+        ``only`` is a test that every key of ``rows`` passes. Stored rows that fail it are not read.
+        """
         if self.exists():
-            stored = self.read().select(*self.key, F.struct(*amounts, *peaks).alias("_stored"))
+            stored = self.read(only).select(*self.key, F.struct(*amounts, *peaks).alias("_stored"))
             merged = {name: F.expr(f"{name} + coalesce(_stored.{name}, 0)") for name in amounts}
             merged |= {name: F.greatest(name, f"_stored.{name}") for name in peaks}
             rows = lookup(rows, stored, self.key, "left").withColumns(merged).drop("_stored")

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import present, total
-from duebook.operators.joins import among
+from duebook.operators.joins import among, fit_broadcast
 from duebook.operators.ranges import covering
 from duebook.options import PERIOD_END, Moment
 from duebook.plans.ageing import pair_entries, post
 from duebook.plans.documents import lines_in_force
 from duebook.plans.ledger import ACCOUNT, Ledger
 from duebook.plans.valuation import valued_installments
-from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS
+from duebook.sources.schemas import CHARGES, INSTALLMENTS, PARTIES, PAYMENT_LINES, PAYMENTS, VENDORS
 from duebook.sources.tables import Source, Tables
 from duebook.storage.published import AppendOnlyTable, KeyedTable
 from duebook.storage.scratch import Store, output_folder, workspace
@@ -106,22 +106,24 @@ def stream_vendor_ageing(
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, target, "vendor-ageing")
-    accounts = KeyedTable(spark, folder, ACCOUNT)
+    accounts = KeyedTable(spark, folder, ACCOUNT, order=["codigo_proveedor"])
     amounts = {"overdue": "dias < 0", "not_due": "dias >= 0", "unapplied": "debit"}
 
+    def totals(books: Tables, lines: DataFrame, posted: str = "true") -> DataFrame:
+        ledger = Ledger.at(spark, books.replacing({PAYMENT_LINES: lines}), cutoff)
+        postings = post(pair_entries(ledger).where(posted), ledger.options.cutoff)
+        sums = (total("amount", name, where=test) for name, test in amounts.items())
+        return present(postings.groupBy(*ACCOUNT).agg(*sums), "*")
+
     def post_lines(lines: DataFrame, batch: int) -> None:
+        if not accounts.exists():
+            accounts.upsert(totals(tables, lines), batch)
+            return
         with workspace(spark) as store:
-            books, posted = tables, "true"
-            if accounts.exists():
-                books = _with_charges_of(_with_payments_of(tables, lines), lines, store)
-                posted = "tipo_mov = 'A'"
-            ledger = Ledger.at(spark, books.replacing({PAYMENT_LINES: lines}), cutoff)
-            changes = (
-                post(pair_entries(ledger).where(posted), ledger.options.cutoff)
-                .groupBy(*ACCOUNT)
-                .agg(*(total("amount", name, where=test) for name, test in amounts.items()))
-            )
-            accounts.accumulate(present(changes, "*"), batch, list(amounts))
+            books = _with_charges_of(_with_payments_of(tables, lines), lines, store)
+            changes = store(totals(_with_vendors_of(books, store), lines, "tipo_mov = 'A'"))
+            touched = covering(changes, "codigo_proveedor")
+            accounts.accumulate(changes, batch, list(amounts), only=touched)
 
     return catch_up(tables.stream(PAYMENT_LINES, files_per_batch), accounts, post_lines)
 
@@ -153,6 +155,20 @@ def _with_payments_of(tables: Tables, lines: DataFrame) -> Tables:
 
 def _with_charges_of(tables: Tables, lines: DataFrame, store: Store) -> Tables:
     """Only the installments that ``lines`` name, and the ranges of their charges."""
-    named = store(among(tables[INSTALLMENTS].where(covering(lines, "ctcg_id")), lines, "ctcg_id"))
+    named = store(_named_in(lines, tables[INSTALLMENTS], "ctcg_id"))
     charges = tables[CHARGES].where(covering(named, "cgpr_id"))
     return tables.replacing({INSTALLMENTS: named, CHARGES: charges})
+
+
+def _with_vendors_of(books: Tables, store: Store) -> Tables:
+    """Only the vendors that the headers name, and their parties, unless all fit a broadcast."""
+    if fit_broadcast([books[VENDORS], books[PARTIES]]):
+        return books
+    headers = books[CHARGES].select("pro_id").union(books[PAYMENTS].select("pro_id"))
+    vendors = store(_named_in(store(headers.distinct()), books[VENDORS], "pro_id"))
+    parties = store(_named_in(vendors, books[PARTIES], "ent_id"))
+    return books.replacing({VENDORS: vendors, PARTIES: parties})
+
+
+def _named_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return among(table.where(covering(batch, key)), batch, key)

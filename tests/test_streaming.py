@@ -9,7 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.jobs import JOBS
-from duebook.sources.schemas import CHARGES, INSTALLMENTS, JOURNALS, PAYMENT_LINES, PAYMENTS
+from duebook.sources.schemas import (
+    CHARGES,
+    INSTALLMENTS,
+    JOURNALS,
+    PARTIES,
+    PAYMENT_LINES,
+    PAYMENTS,
+    VENDORS,
+)
 from duebook.storage.published import AppendOnlyTable
 from duebook.streaming import crosscheck_sql
 from tests.odd_books import odd_books
@@ -100,3 +108,28 @@ def test_a_small_batch_with_a_very_late_row_reads_little(spark, small, tmp_path,
     stored = JOBS[job](spark, source, target)
     assert 0 < rows_scanned(spark) - before < history / 5
     assert_same(stored, expected(job, source))
+
+
+def test_a_small_batch_reads_few_of_many_vendors_and_accounts(
+    spark, small, tmp_path, configure, as_if_large
+):
+    job, vendors = "stream_vendor_ageing", 20_000
+    configure({"parquet.block.size": "1024", "parquet.page.size.row.check.max": "100"})
+    for vendor in range(10, 10 + vendors):
+        small.vendor(vendor)
+        # Paid in the name of another vendor than the one whose account it lowers.
+        small.payment("P", 1, small.charge("A", 2, pro_id=vendor), pro_id=1)
+    lines = small.rows.pop(PAYMENT_LINES)
+    source, target = small.save(), str(tmp_path / "target")
+    for name in (CHARGES, INSTALLMENTS, PAYMENTS, VENDORS, PARTIES):
+        path = f"{source}/{name}.parquet"
+        pq.write_table(pq.read_table(path), path, row_group_size=100)
+
+    arrivals = Path(source, f"{PAYMENT_LINES}.parquet")
+    write_rows(arrivals / "history.parquet", PAYMENT_LINES, lines[1:-20])
+    JOBS[job](spark, source, target)
+    write_rows(arrivals / "new.parquet", PAYMENT_LINES, lines[:1] + lines[-20:])
+    before = rows_scanned(spark)
+    stored = JOBS[job](spark, source, target)
+    assert 0 < rows_scanned(spark) - before < vendors / 2
+    assert_same(stored, expected(job, source))
