@@ -2,13 +2,15 @@
 
 Resemblance is the log-likelihood ratio of two bags of hashed unigrams and bigrams, one counted on
 trusted documents and one on the whole corpus (Xie and others, NeurIPS 2023), divided by the
-number of n-grams. All of it is built-in DataFrame functions, and no text is shuffled.
+number of n-grams. All of it is built-in DataFrame functions, and only held-out text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,36 +45,32 @@ def fit_ngram_ratio(
 ) -> NgramRatio:
     """Count n-grams in all of ``docs``, and in those whose ``doc_id`` is listed in ``trusted``.
 
-    A fifth of the trusted texts, picked by hash, is left out of the trusted counts and sets the
-    threshold instead: so many deviations below their mean score that, by Cantelli's inequality,
-    at most the share ``tolerance`` of such texts can fail. With fewer than two of them, every score
-    passes. Null and repeated ids in ``trusted`` have no effect.
+    A fifth of the distinct trusted texts, picked by hash, is held out to set the threshold. One
+    copy of each leaves the trusted counts; further copies stay, as they do in the raw counts. The
+    threshold lies as far below the ``tolerance`` quantile of their scores as that lies below the
+    median, so it clears the tail of clean text and does not follow a few outliers. With fewer than
+    two of them, every score passes. Null and repeated ids in ``trusted`` have no effect.
     """
     with steps(docs.sparkSession) as store:
-        listed = store(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+        listed = store(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct())
         if listed.count() <= _MOST_IDS_BROADCAST:
             listed = F.broadcast(listed)
         texts = docs.select("doc_id", "text").join(listed, "doc_id", "left")
-        texts = texts.withColumn("held_out", F.when(F.col("trusted"), F.hash("text") % 5 == 0))
+        picked = texts.where("trusted = 1 AND hash(text) % 5 = 0")
+        held_out = store(picked.select("text").distinct())
         counts = (
-            texts.select("held_out", F.explode(_ngrams(buckets)).alias("bucket"))
+            texts.selectExpr("text", "1 AS raw", "coalesce(trusted, 0) AS trusted")
+            .union(held_out.selectExpr("text", "0 AS raw", "-1 AS trusted"))
+            .select("raw", "trusted", F.explode(_ngrams(buckets)).alias("bucket"))
             .groupBy("bucket")
-            .agg(F.count("*"), F.count_if(~F.col("held_out")))
+            .sum("raw", "trusted")
             .collect()
         )
         weights = _weights(counts, buckets)
-        units = F.round(_score(weights) / _UNIT).cast("decimal(10, 0)").alias("units")
-        number, total, squares = (
-            texts.where("held_out")
-            .select(units)
-            .selectExpr("count(units)", "sum(units)", "sum(units * units)")
-            .first()
-        )
-    if number < 2:
-        return NgramRatio(weights, -math.inf)
-    variance = float(squares - total * total / number) / (number - 1)
-    margin = math.sqrt(max(variance, 0) * (1 - tolerance) / tolerance)
-    return NgramRatio(weights, (float(total / number) - margin - 1) * _UNIT)
+        units = F.round(_score(weights) / _UNIT).cast("bigint").alias("units")
+        histogram = held_out.groupBy(units).count().collect()
+    scored = sorted(row for row in histogram if row.units is not None)
+    return NgramRatio(weights, _threshold(scored, tolerance))
 
 
 def apply_quality_rules(
@@ -139,6 +137,20 @@ def _weights(counts: list[tuple[int, int, int]], buckets: int) -> tuple[int, ...
     return tuple(weights)
 
 
+def _threshold(histogram: list[tuple[int, int]], tolerance: float) -> float:
+    """The median score, mirrored at the ``tolerance`` quantile.
+
+    The sorted ``histogram`` counts texts per whole unit, so the range of the weights bounds it.
+    """
+    reached = list(accumulate(count for _, count in histogram))
+    if not reached or reached[-1] < 2:
+        return -math.inf
+    # Among few texts the quantile would be the lowest score, which one outlier can set.
+    ranks = max(tolerance * reached[-1], 2), reached[-1] / 2
+    low, median = (histogram[bisect_left(reached, rank)][0] for rank in ranks)
+    return (low - abs(median - low) - 1) * _UNIT
+
+
 def _score(weights: tuple[int, ...]) -> Column:
     # Spark folds this into one constant; a list would become thousands of expressions.
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<bigint>")
