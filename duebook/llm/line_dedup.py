@@ -47,8 +47,7 @@ def dedup_lines(
     Lines are the stretches between line feeds, compared as they are. Two link if the Jaccard
     similarity of their sets of ``shingle_chars`` characters is at least ``similarity``; a shorter
     line is one shingle. No link is assumed without verifying it. The default bands find about 99%
-    of the pairs at 0.8, 99.99% of those at 0.9, and all exact copies. A line is found less surely
-    against many repetitions of itself.
+    of the pairs at 0.8, 99.99% of those at 0.9, and all with equal sets of shingles.
 
     Replaces ``text`` by what is left and adds ``removed_lines``, the line numbers from 0. Blank
     lines always stay, a null text stays null, and a text can become empty. Rows equal in id and

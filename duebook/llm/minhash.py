@@ -2,12 +2,14 @@
 
 This is one-permutation hashing (Li, Owen and Zhang, 2012): a shingle is hashed once, the hash picks
 a bin, and each bin keeps its minimum. Two strings agree in a bin with the probability of their
-Jaccard similarity. A short string fills its bins by hashing its shingles again in further turns,
-each of which ranks after the earlier ones (Dahlgaard, Knudsen and Thorup, 2017).
+Jaccard similarity. A bin that stays empty borrows from the first filled one in a fixed random order
+(densification; Shrivastava, 2017). Every shingle takes part, so a signature depends on the set of
+shingles alone, and not on how long the string is or how often it repeats itself.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +20,6 @@ from duebook.llm.corpus import let
 # The bytes per character in UTF-32, and in the codes that signatures are made from.
 _CHAR_BYTES, _CODE_BYTES = 4, 2
 
-# Each bin is offered about this many hashes. Those of a long string are its smallest, since the
-# others are hardly ever a minimum. A string that repeats itself has fewer distinct hashes than its
-# length suggests, so it is offered a fixed share at least, and those of its first characters.
-_HASHES_PER_BIN = 3
-_LEAST_SHARE = 0.25
-_LEADING_CHARS = 16
-
 
 def widened(string: Column | str) -> Column:
     """The low 16 bits of each character, so that one is found without scanning those before it.
@@ -57,41 +52,35 @@ def banded(
 ) -> DataFrame:
     """Group rows whose ``keys`` identify a ``widened`` string ``wide``, and add its ``bands``.
 
-    Each band is a 64-bit key, or null if all its bins are empty. Further SQL ``aggregates`` of the
-    rows come with the same shuffle. The shingles never leave the task that reads their string.
+    Each band is a 64-bit key. Further SQL ``aggregates`` of the rows come with the same shuffle.
+    The shingles never leave the task that reads their string.
     """
-    bins, wide = range(bands * band_size), F.col("wide")
-    offers, size = _HASHES_PER_BIN * len(bins), _CODE_BYTES * width
-    count = F.greatest(F.length(wide) / _CODE_BYTES - width + 1, F.lit(1))
-    # Spark would copy a plain hash into the filter and compute it twice. It never copies an
-    # expression that mentions the partition, even to no effect.
-    unmovable = F.spark_partition_id().bitwiseAND(0)
-    hashed = F.xxhash64("turn", F.substring(wide, F.col("start"), size)).bitwiseXOR(unmovable)
-    offered = (
-        f"rank < {int(_LEAST_SHARE * 2**32)} OR start < {_CODE_BYTES * _LEADING_CHARS}"
-        f" OR rank * (double(length(wide)) - {size}) < {_CODE_BYTES * offers << 32}"
-    )
-    once = "FILTER (WHERE start = 1 AND turn = 0)"
+    bins, wide, size = range(bands * band_size), F.col("wide"), _CODE_BYTES * width
+    once = "FILTER (WHERE start = 1)"
     minima = (
-        rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.ceil(offers / count) - 1)))
-        .withColumn("start", F.explode(_starts(wide, size, _CODE_BYTES)))
-        .withColumn("hash", hashed)
-        .withColumn("rank", F.shiftrightunsigned("hash", 32))
-        .where(offered)
+        rows.withColumn("start", F.explode(_starts(wide, size, _CODE_BYTES)))
+        .withColumn("hash", F.xxhash64(F.substring(wide, F.col("start"), size)))
+        .withColumn("rank", F.expr("int(shiftright(hash, 32))"))
         .withColumn("bin", F.expr(f"(hash & {2**32 - 1}) % {len(bins)}"))
-        .withColumn("rank", F.expr("shiftleft(turn, 32) | rank"))
         .groupBy(*keys)
         .agg(
             *(F.expr(f"min(rank) FILTER (WHERE bin = {n}) AS least_{n}") for n in bins),
             *(F.expr(f"{aggregate} {once} AS {name}") for name, aggregate in aggregates.items()),
         )
     )
-
-    def key(band: int) -> Column:
-        members = [f"least_{n}" for n in bins[band::bands]]
-        return F.when(F.coalesce(*members).isNotNull(), F.xxhash64(F.lit(band), *members))
-
-    return minima.select(*keys, *aggregates, F.array(*map(key, range(bands))).alias("bands"))
+    least = F.array(*(f"least_{n}" for n in bins))
+    # Inside ``let`` the borrowing is interpreted. It has too many branches to compile cheaply.
+    signature = let(least, lambda found: _band_keys(found, bins, bands))
+    return minima.select(*keys, *aggregates, signature.alias("bands"))
+
+
+def _band_keys(minima: Column, bins: range, bands: int) -> Column:
+    """A key per band from the array of ``minima``, in which an empty bin is null."""
+    least = [minima[n] for n in bins]
+    # All bins look the same distances ahead, so that the filled ones lend about equally often.
+    distances = [0, *random.Random(0).sample(bins[1:], len(bins) - 1)]
+    filled = [F.coalesce(*(least[(n + step) % len(bins)] for step in distances)) for n in bins]
+    return F.array(*(F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands)))
 
 
 def _starts(wide: Column, size: int, step: int) -> Column:

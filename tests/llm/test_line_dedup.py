@@ -81,6 +81,22 @@ def test_bands_find_pairs_at_the_threshold_and_no_strangers(spark, shingle_count
     assert len({band for band, _ in keys}) == len(keys)
 
 
+@pytest.mark.parametrize(
+    "lengths, repeats, least",
+    [((90, 120), (1, 5), 495), ((25, 40), (2, 20), 500), ((1, 1), (10, 900), 500)],
+)
+def test_bands_find_a_line_in_more_repetitions_of_itself(spark, lengths, repeats, least):
+    chance, rows = random.Random(4), []
+    letters = [chr(code) for code in range(0x4E00, 0x9F00)]
+    for pair in range(500):
+        phrase = "".join(chance.choices(letters, k=chance.randint(*lengths)))
+        rows += [(pair, times, phrase * times) for times in repeats]
+    lines = spark.createDataFrame(rows, "pair int, times int, line string")
+    signed = banded(lines.withColumn("wide", widened("line")), ["pair", "times"], 9, 9, 4)
+    keys = Counter((band, row.pair) for row in signed.collect() for band in row.bands if band)
+    assert len({pair for (_, pair), count in keys.items() if count == 2}) >= least
+
+
 def test_every_character_has_a_code_of_two_bytes(spark):
     lines = spark.createDataFrame([("",), ("aé語",), ("a😀é\U00010061",)], "line string")
     codes = [row[0].hex() for row in lines.select(widened("line")).collect()]
