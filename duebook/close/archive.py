@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import timestamp
-from duebook.operators.joins import lookup
+from duebook.operators.joins import label_by_id, lookup
 from duebook.options import PERIOD_END, Moment, to_moment
+from duebook.plans.balances import movements_of
 from duebook.plans.ledger import Ledger
-from duebook.reports.movements import ageing_movements
-from duebook.session import side_by_side
+from duebook.session import COMPACT_FILES, defaults, side_by_side
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS, SCHEMAS
 from duebook.sources.tables import Source, Tables
 from duebook.storage.published import Draft, TableSet
@@ -22,6 +22,8 @@ from duebook.treasury.clearing import clearing_groups
 ARCHIVE_BEFORE = "01/01/2024"
 
 _DOCUMENT = ["tipo_mov", "documento_id"]
+_ENTRY = (*_DOCUMENT, "emp_id", "cuota_id", "valor", "copies")
+_ITEM = ("origin", "documento_id", "emp_id", "cuota_id", "valor", "pagado", "debitos")
 _STILL_OPEN = "origin != 'installment' OR valor + pagado IS DISTINCT FROM 0"
 
 # The kind of document that each table's rows belong to, and the column that names it.
@@ -56,9 +58,9 @@ def settled_document_archive(
     archive = TableSet(spark, folder)
     if archive.holds(_edition(before), tables[CHARGES]):
         raise ArchiveMismatch("the source is the live half of the archive that would be replaced")
-    with workspace(spark) as store:
-        open_items = store(ageing_movements(spark, tables, cutoff).where(_STILL_OPEN))
-        ledger = Ledger.at(spark, tables, cutoff)
+    with defaults(spark, COMPACT_FILES), workspace(spark) as store:
+        ledger = _bare_ledger(tables, cutoff, store, "fecha")
+        open_items = store(_open_items(ledger))
         listed = archive.draft(_settled(ledger, open_items, before, store))
         edition = {"documents": listed}
         split = partial(_split, tables, archive, archive.open(listed))
@@ -66,7 +68,7 @@ def settled_document_archive(
             edition[name], edition[f"archived_{name}"] = halves
 
         live = tables.replacing({name: archive.open(edition[name]) for name in _OWNERS})
-        remaining = ageing_movements(spark, live, cutoff).where(_STILL_OPEN)
+        remaining = _open_items(_bare_ledger(live, cutoff, store))
         occurrences = open_items.union(remaining).groupBy(remaining.columns).count()
         if not occurrences.where("count != 2").isEmpty():
             raise ArchiveMismatch("the live rows give other open balances or debits")
@@ -92,21 +94,35 @@ def _edition(before: Moment) -> str:
     return to_moment(before).isoformat()
 
 
+def _bare_ledger(tables: Tables, cutoff: Moment, store: Store, *more: str) -> Ledger:
+    """The ledger's ids and amounts, joined once. Names and due dates alter no balance."""
+    ledger = Ledger.at(tables.spark, tables, cutoff)
+    entries = store(ledger.entries.select(*_ENTRY, *more))
+    return ledger.with_entries(entries.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS fecha_pago"))
+
+
+def _open_items(ledger: Ledger) -> DataFrame:
+    return movements_of(ledger, ["documento_id", "emp_id"]).where(_STILL_OPEN).select(*_ITEM)
+
+
 def _settled(ledger: Ledger, open_items: DataFrame, before: Moment, store: Store) -> DataFrame:
     kind = "IF(origin = 'installment', 'C', 'A') AS tipo_mov"
-    unsettled = open_items.selectExpr(kind, "documento_id", "emp_id", "fecha", "true")
+    unsettled = open_items.selectExpr(kind, "documento_id", "NULL", "NULL", "true")
+    header = (F.max(name).alias(name) for name in ("emp_id", "fecha", "is_open"))
     closed = (
         ledger.entries.selectExpr(*_DOCUMENT, "emp_id", "fecha", "false AS is_open")
-        .union(unsettled)
         .where(f"fecha < {timestamp(to_moment(before))}")
-        .groupBy(*_DOCUMENT, "emp_id", "fecha")
-        .agg(F.expr("count(*) AS line_rows"), F.expr("bool_or(is_open) AS is_open"))
+        .union(unsettled)
+        .groupBy(_DOCUMENT)
+        .agg(F.expr("count(*) AS line_rows"), *header)
         .where("NOT is_open")
     )
-    grouped = clearing_groups(ledger.tables.spark, ledger.tables)
+    grouped = clearing_groups(ledger.tables.spark, ledger.tables).selectExpr(
+        *_DOCUMENT, "group_id", "group_charges + group_payments AS needed"
+    )
     members = store(grouped.join(closed, _DOCUMENT))
     groups = (
-        members.groupBy("group_id", F.expr("group_charges + group_payments AS needed"))
+        members.groupBy("group_id", "needed")
         .agg(F.expr("count(*) AS found"), F.expr("CAST(max(fecha) AS DATE) AS closed_day"))
         .where("found = needed")
     )
@@ -120,7 +136,7 @@ def _split(tables: Tables, archive: TableSet, listed: DataFrame, name: str) -> t
     years = listed.where(f"tipo_mov = '{kind}'").selectExpr(
         f"documento_id AS {owner}", "year(closed_day) AS closed_year"
     )
-    dated = tables[name].join(years, owner, "left").select(*SCHEMAS[name].names, "closed_year")
+    dated = label_by_id(tables[name], years, owner).select(*SCHEMAS[name].names, "closed_year")
     halves = archive.draft(dated, by="closed_year").split([None])
     if sum(archive.open(half).count() for half in halves) != tables[name].count():
         raise ArchiveMismatch(f"the live and archived rows of {name} do not add up")

@@ -6,6 +6,8 @@ currency the payment has. Any other line is a debit that is still to be applied.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from duebook.functions.dates import days_after
@@ -48,10 +50,19 @@ def unapplied_lines(ledger: Ledger) -> DataFrame:
     return ledger.payments.join(ledger.installments, _INSTALLMENT, "left_anti")
 
 
-def debits(lines: DataFrame) -> DataFrame:
+def debits(lines: DataFrame, document: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
     """Unapplied lines as negative ``debitos``, per payment and ``origin``."""
     return (
         lines.selectExpr("*", "IF(cuota_id IS NULL, 'advance', 'unmatched') AS origin")
-        .groupBy("origin", *DOCUMENT_COLUMNS)
+        .groupBy("origin", *document)
         .agg(total("-valor * copies", "debitos"))
     )
+
+
+def movements_of(ledger: Ledger, document: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
+    """Installment balances and debits in one list. A debit keeps the ``document`` columns."""
+    balances = net_installments(ledger).selectExpr("*", "'installment' AS origin", "0 AS debitos")
+    unapplied = debits(unapplied_lines(ledger), document)
+    return balances.unionByName(
+        unapplied.selectExpr("*", "0 AS valor", "0 AS pagado"), allowMissingColumns=True
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.money import present
 from duebook.options import PERIOD_END, Moment
-from duebook.plans.balances import debits, net_installments, unapplied_lines
+from duebook.plans.balances import debits, movements_of, net_installments, unapplied_lines
 from duebook.plans.ledger import DOCUMENT_COLUMNS, Ledger
 from duebook.sources.tables import Source
 
@@ -62,8 +62,5 @@ def ageing_movements(spark: SparkSession, source: Source, cutoff: Moment = PERIO
 
     These are the items behind the report's lines. Nothing is merged or left out, not even zeros.
     """
-    ledger = Ledger.at(spark, source, cutoff)
-    balances = net_installments(ledger).selectExpr("*", "'installment' AS origin", "0 AS debitos")
-    unapplied = debits(unapplied_lines(ledger)).selectExpr("*", "0 AS valor", "0 AS pagado")
-    movements = balances.unionByName(unapplied, allowMissingColumns=True)
+    movements = movements_of(Ledger.at(spark, source, cutoff))
     return present(movements, "origin", *_DESCRIPTION, "cuota_id", "valor", "pagado", "debitos")

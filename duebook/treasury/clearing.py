@@ -31,20 +31,26 @@ def clearing_groups(spark: SparkSession, source: Source) -> DataFrame:
         .select("enab_id", "cgpr_id")
     )
     components = connected_components(links_through(paid, "cgpr_id", shared="enab_id"))
-    both_documents = "stack(2, 'C', cgpr_id, 'A', enab_id) AS (tipo_mov, documento_id)"
+    payments = paid.groupBy("enab_id").agg(F.expr("min(cgpr_id) AS node"))
+    charges = paid.selectExpr("cgpr_id AS node").distinct()
+    # A charge is its own node, and is told from the payments that follow it by a null enab_id.
     documents = materialize(
-        paid.selectExpr(both_documents, "cgpr_id")
-        .groupBy("tipo_mov", "documento_id")
-        .agg(F.expr("min(cgpr_id) AS node"))
+        payments.unionByName(charges, allowMissingColumns=True)
         .join(components, "node", "left")
-        .selectExpr("tipo_mov", "documento_id", "node", "coalesce(component, node) AS component")
+        .selectExpr(
+            "enab_id IS NULL AS is_charge",
+            "coalesce(enab_id, node) AS documento_id",
+            "coalesce(component, node) AS component",
+        )
     )
     groups = documents.groupBy("component").agg(
-        F.expr("min(node) AS group_id"),
-        F.expr("count_if(tipo_mov = 'C') AS group_charges"),
-        F.expr("count_if(tipo_mov = 'A') AS group_payments"),
+        F.expr("min(documento_id) FILTER (WHERE is_charge) AS group_id"),
+        F.expr("count_if(is_charge) AS group_charges"),
+        F.expr("count_if(NOT is_charge) AS group_payments"),
+    )
+    return lookup(documents, groups, ["component"]).selectExpr(
+        "IF(is_charge, 'C', 'A') AS tipo_mov", "* EXCEPT (is_charge, component)"
     )
-    return lookup(documents, groups, ["component"]).drop("node", "component")
 
 
 def intercompany_payments(spark: SparkSession, source: Source) -> DataFrame:

@@ -60,9 +60,19 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession) -> int:
     """How many rows the session's tasks have read from files so far."""
+    return _counted(spark, "recordsRead")
+
+
+def bytes_moved(spark: SparkSession) -> int:
+    """How many bytes the session's tasks have shuffled, spilled and written so far."""
+    counters = "shuffleBytesWritten", "diskBytesSpilled", "bytesWritten"
+    return sum(_counted(spark, name) for name in counters)
+
+
+def _counted(spark: SparkSession, counter: str) -> int:
     context = spark._jsc.sc()
     executor = context.env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().getCounters().get("recordsRead").getCount()
+    return executor.metricRegistry().getCounters().get(counter).getCount()
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict[str, Any]]:

@@ -12,7 +12,7 @@ import pytest
 
 from duebook.operators import similarity
 from duebook.operators.components import connected_components, links_through
-from duebook.operators.joins import join_in_tiles, lookup
+from duebook.operators.joins import join_in_tiles, label_by_id, lookup
 from duebook.operators.ordered import fill_forward, ranks, running_totals, with_previous
 from duebook.operators.periods import fill_periods
 from duebook.operators.quantiles import day_histogram, histogram, quantile
@@ -20,7 +20,7 @@ from duebook.operators.ranges import covering
 from duebook.operators.repeats import split_copies
 from duebook.operators.similarity import one_edit_patterns, similar_texts
 from tests.brute_force import groups_of, similar_pairs, within_one_edit
-from tests.support import assert_same, values
+from tests.support import assert_same, plan_of, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -180,3 +180,14 @@ def test_ranges_break_at_the_widest_gaps(spark, ranges, passing):
     table = spark.range(1000).union(ids.where("id > 1000 OR id IS NULL"))
     assert values(table.where(covering(ids, "id", ranges + 1)), "id") == [(n,) for n in passing]
     assert table.where(covering(ids.where("id IS NULL"), "id")).isEmpty()
+
+
+@pytest.mark.parametrize("most_words, shuffled", [(100, False), (1, True)])
+def test_labels_by_id_equal_a_left_join(spark, as_if_large, most_words, shuffled):
+    ids = [-(2**63), *range(-70, 200), 2**63 - 1]
+    years = {n: 2022 + n % 2 for n in ids if n % 3}
+    rows = spark.createDataFrame([(n,) for n in (*ids, 64, None)], "id long")
+    labels = spark.createDataFrame(list(years.items()), "id long, year int")
+    labelled = label_by_id(rows, labels, "id", most_words)
+    assert values(labelled, "*") == values(rows.join(labels, "id", "left"), "*")
+    assert ("hashpartitioning" in plan_of(labelled)) == shuffled
