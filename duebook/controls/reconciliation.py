@@ -7,10 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.buckets import BUCKETS
-from duebook.functions.dates import timestamp
+from duebook.functions.buckets import BUCKETS, coarse_days
+from duebook.functions.dates import month_number, timestamp
 from duebook.functions.money import present, total
 from duebook.functions.text import filled
+from duebook.operators.joins import fan_out
 from duebook.options import PERIOD_END, Currency, DateMode, Locality, Moment, to_moment
 from duebook.plans import ageing
 from duebook.plans.documents import all_headers, journals, lines_in_force
@@ -22,6 +23,7 @@ from duebook.sources.tables import Source, Tables
 _VARIANT = ("tipo_moneda", "tipo_fecha")
 _VARIANTS = ", ".join(f"({currency}, {mode})" for currency, mode in product(Currency, DateMode))
 _EVERY_VARIANT = f"inline(array({_VARIANTS})) AS ({', '.join(_VARIANT)})"
+_UNDATED_LINE = tuple(name for name in ageing.LINE_KEY if name != "fecha")
 
 
 def ageing_option_totals(
@@ -29,22 +31,15 @@ def ageing_option_totals(
 ) -> DataFrame:
     """Control totals of every company's ageing under each locality, currency and date mode.
 
-    The eighteen reports share one set of joins. Each pair of entries is then restated in both
-    currencies under the three dates, and the localities are scenarios of that.
+    The eighteen reports share one set of joins and one netting, in which dates and localities are
+    scenarios. Only after the last shuffle is each item restated per currency and date mode.
     """
     ledger = Ledger.at(spark, source, cutoff, any_date_mode=True)
     amounts = ("vencido_total", "vencer_total", "saldo", "debito_por_aplicar", "saldo_aplicado")
     options = ["local_ext", *_VARIANT]
-    payment_in, charge_in = (
-        [
-            f"{side}fecha IS NOT NULL AND {code} IN ({Locality.ALL}, {side}localidad)"
-            for code in Locality
-        ]
-        for side in ageing.SIDES
-    )
-    pairs = ageing.split_by_scenario(_restated_pairs(ledger), payment_in, charge_in)
-    items = ageing.open_items(ageing.post(pairs, ledger.options.cutoff, _VARIANT), _VARIANT)
-    reported = ageing.reported_items(items, len(Locality), _VARIANT)
+    by = ("month", *_VARIANT)
+    items = ageing.open_items(_restated(_netted_for_all_options(ledger)), by)
+    reported = ageing.reported_items(items, len(Locality), by)
     totals = ageing.summarize(
         reported.withColumnRenamed("scenario", "local_ext"), ["emp_id", *options], amounts
     )
@@ -183,15 +178,56 @@ def journal_period_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _restated_pairs(ledger: Ledger) -> DataFrame:
-    """Each pair under every currency and date mode; ``fecha`` is null where a side is too late."""
-    restated = {}
-    for side in ageing.SIDES:
-        dates = " ".join(
-            f"WHEN tipo_fecha = {mode} AND {in_period(mode, ledger.options.cutoff, side)}"
-            f" THEN {side}{column}"
-            for mode, column in DATE_COLUMNS.items()
+def _netted_for_all_options(ledger: Ledger) -> DataFrame:
+    """Netted postings with all three dates, and a scenario per date mode and locality.
+
+    There is an amount per currency, which is null if no such posting is made in that currency.
+    """
+    cutoff, dates = ledger.options.cutoff, DATE_COLUMNS.values()
+    payment_in, charge_in = (
+        [
+            f"{in_period(mode, cutoff, side)} AND {code} IN ({Locality.ALL}, {side}localidad)"
+            for mode, code in product(DateMode, Locality)
+        ]
+        for side in ageing.SIDES
+    )
+    restated = {name: f"IF(debit, {name}, charge_{name})" for name in dates} | {
+        f"{side}valor": f"IF(tipo_moneda = {Currency.LOCAL}, {side}valor_local, {side}valor_ext)"
+        for side in ageing.SIDES
+    }
+    pairs = (
+        ageing.split_by_scenario(ageing.pair_entries(ledger), payment_in, charge_in)
+        .selectExpr("*", f"explode(sequence(0, {len(Currency) - 1})) AS tipo_moneda")
+        .withColumns({name: F.expr(value) for name, value in restated.items()})
+    )
+    sums = (f"sum(amount) FILTER (WHERE tipo_moneda = {c}) AS amount_{c}" for c in Currency)
+    return (
+        ageing.post(pairs, cutoff, ["tipo_moneda", *dates])
+        .withColumn("dias", F.expr(coarse_days("dias")))
+        .groupBy(*_UNDATED_LINE, *dates, "dias", "debit", "valued", "scenarios")
+        .agg(*map(F.expr, sums))
+    )
+
+
+def _restated(netted: DataFrame) -> DataFrame:
+    """Each row under every currency and date mode, with the localities as its scenarios.
+
+    A row is shuffled once per ``month`` that its dates fall in, so usually once. That brings the
+    items of each line together under any of the dates.
+    """
+    dates, localities = [DATE_COLUMNS[mode] for mode in DateMode], len(Locality)
+    months = f"array_distinct(array({', '.join(map(month_number, dates))}))"
+    monthly = netted.selectExpr("*", f"explode({months}) AS month").where("month IS NOT NULL")
+    dated = " ".join(f"WHEN {mode} THEN {column}" for mode, column in DATE_COLUMNS.items())
+    amounts = " ".join(f"WHEN {currency} THEN amount_{currency}" for currency in Currency)
+    return (
+        fan_out(monthly, *_UNDATED_LINE, "month")
+        .selectExpr("*", _EVERY_VARIANT)
+        .selectExpr(
+            "* EXCEPT (scenarios)",
+            f"CASE tipo_fecha {dated} END AS fecha",
+            f"CASE tipo_moneda {amounts} END AS amount",
+            f"shiftright(scenarios, tipo_fecha * {localities}) & {2**localities - 1} AS scenarios",
         )
-        value = f"IF(tipo_moneda = {Currency.LOCAL}, {side}valor_local, {side}valor_ext)"
-        restated |= {f"{side}fecha": F.expr(f"CASE {dates} END"), f"{side}valor": F.expr(value)}
-    return ageing.pair_entries(ledger).selectExpr("*", _EVERY_VARIANT).withColumns(restated)
+        .where(f"scenarios != 0 AND amount IS NOT NULL AND month = {month_number('fecha')}")
+    )

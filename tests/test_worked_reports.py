@@ -111,6 +111,15 @@ def test_ageing_option_totals(run, small):
     assert [row[4:] for row in rows] == local + foreign + [(0, 0, 0, 0)] * 18
 
 
+def test_option_totals_merge_documents_by_the_date_of_each_mode(run, small):
+    march, may = EARLIER + timedelta(60), EARLIER + timedelta(120)
+    small.charge("A", 80, enpo_id=small.journal(may))
+    small.charge("A", -80, bit_creado=march, enpo_id=small.journal(may + timedelta(1)))
+    small.charge("A", 16, cgpr_fecha=march, bit_creado=march)
+    rows = run("ageing_option_totals", "emp_id local_ext tipo_moneda tipo_fecha report_rows saldo")
+    assert [row[4:] for row in rows[:6]] == [(1, 16), (2, 16), (2, 0), (1, 2), (2, 2), (2, 0)]
+
+
 def test_ageing_by_vendor(run, small):
     small.vendor(4, ent_genero=0, ent_apellido1="Firm 1")
     small.charge("A", 10, days=-40)
