@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 _BLOCK_BITS, _SECTION_BITS = 4, 24
 
 
-def covering(batch: DataFrame, column: str, most_ranges: int = 64) -> Column:
+def covering(batch: DataFrame, column: str, most_ranges: int = 64, least_gap: int = 0) -> Column:
     """A test that every id in ``column`` of the batch passes, made of a few ranges.
 
     The ranges break at the widest gaps between the ids, so a late row adds a range of its own
     instead of stretching one over the whole history. The test reaches a Parquet scan, which skips
-    the row groups and pages outside the ranges.
+    the row groups and pages outside the ranges. No range ends at a gap below ``least_gap``.
     """
     section = f"PARTITION BY shiftright(low, {_SECTION_BITS}) ORDER BY low"
     blocks = (
@@ -23,7 +23,8 @@ def covering(batch: DataFrame, column: str, most_ranges: int = 64) -> Column:
         .agg(F.min(column).alias("low"), F.max(column).alias("high"))
     )
     gaps = blocks.selectExpr("low", f"low - lag(high) OVER ({section}) AS gap")
-    breaks = gaps.orderBy(F.desc_nulls_first("gap"), "low").take(most_ranges - 1)
+    wide = gaps.where(f"gap IS NULL OR gap >= {least_gap}")
+    breaks = wide.orderBy(F.desc_nulls_first("gap"), "low").take(most_ranges - 1)
     number = " + ".join(["int(0)", *(f"int(low >= {each.low}L)" for each in breaks)])
     ranges = blocks.groupBy(F.expr(number)).agg(F.min("low"), F.max("high")).collect()
     tests = (f"{column} >= {low}L AND {column} <= {high}L" for _, low, high in sorted(ranges))

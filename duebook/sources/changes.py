@@ -20,6 +20,9 @@ from duebook.storage.published import KeyedTable
 
 DELETE = "delete"
 
+# Parquet's default page. A narrower gap between ids skips nothing, but costs a test on every row.
+_ROWS_PER_PAGE = 20_000
+
 # The changes to each table.
 Batch = Mapping[str, DataFrame]
 
@@ -63,8 +66,11 @@ def _merge(
     change = F.struct("change_no", "operation", *SCHEMAS[table].names[1:])
     newest = batch[table].groupBy(key).agg(F.max(change).alias("new"))
     if stored.exists():
-        known = stored.read(covering(batch[table], key)).select(key, "change_no", "operation")
+        # Each version superseded the one before, so to beat the current one is to beat them all.
+        versions = stored.versions(covering(batch[table], key, least_gap=_ROWS_PER_PAGE))
+        known = versions.selectExpr(f"{key} AS known_id", "change_no", "operation")
         supersedes = f"change_no IS NULL OR new.change_no > change_no AND operation != '{DELETE}'"
-        newest = newest.join(known, key, "left").where(supersedes)
+        outdated = F.expr(f"{key} = known_id AND ({supersedes}) IS NOT TRUE")
+        newest = newest.join(known, outdated, "left_anti")
     columns = *SCHEMAS[table].names, "change_no", "operation"
     stored.upsert(newest.select(key, "new.*").select(*columns), number)

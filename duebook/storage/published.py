@@ -300,6 +300,14 @@ class KeyedTable(_Batched):
             rows = lookup(rows, changes, self.key, "left_anti").unionByName(changes)
         return rows.where("NOT _deleted").drop("_deleted")
 
+    def versions(self, only: Column) -> DataFrame:
+        """The current rows that pass a test, and the earlier ones that are still stored.
+
+        Unlike ``read`` this needs no shuffle. A key has at most one row in each run.
+        """
+        state = self._state()
+        return self._scan(state, state["runs"]).where(only).where("NOT _deleted").drop("_deleted")
+
     def _newest(self, state: dict[str, Any], runs: Sequence[str], only: Column) -> DataFrame:
         """Each key's row from the last of ``runs`` that has one."""
         scans = [self._scan(state, [run]).where(only) for run in runs]

@@ -12,6 +12,7 @@ from duebook import Tables
 from duebook.close import archive
 from duebook.close.archive import archived_rows, live_tables, settled_document_archive
 from duebook.close.period import period_close, read_close
+from duebook.operators.ranges import covering
 from duebook.plans.crosscheck_sql import AGEING_MOVEMENTS_SQL, LEDGER_ALL_COMPANIES_SQL
 from duebook.sources import schemas
 from duebook.sources.changes import current_rows, merge_changes
@@ -155,3 +156,22 @@ def test_the_highest_change_wins_in_any_order_of_arrival(spark, tmp_path, stop_a
     merged = merge_changes(spark, batches, tmp_path)
     expected = [(kind, document, None, 3) for kind in "AC" for document in range(6)]
     assert values(merged, "tipo_mov", "documento_id", "pro_id", "change_no") == expected
+
+
+def test_a_merge_breaks_its_ranges_only_at_gaps_that_skip_rows(spark, tmp_path, monkeypatch):
+    tests = []
+
+    def note_and_cover(*args, **options):
+        tests.append(covering(*args, **options))
+        return tests[-1]
+
+    def changes(name, number):
+        spaced = f"id * 3 + IF(id < 2000, 0, 1000000) AS {schemas.key_of(name)}"
+        change = f"{number} AS change_no", "'update' AS operation"
+        rows = spark.range(2001).selectExpr(spaced, *change)
+        return rows.unionByName(spark.createDataFrame([], schemas.SCHEMAS[name]), True)
+
+    monkeypatch.setattr("duebook.sources.changes.covering", note_and_cover)
+    batches = [{name: changes(name, n) for name in (CHARGES, PAYMENTS)} for n in (1, 3, 2)]
+    assert values(merge_changes(spark, batches, tmp_path), "change_no") == [(3,)] * 4002
+    assert [str(test).count(">=") for test in tests] == [2] * 4
