@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.controls.integrity import dropped_documents
 from duebook.controls.reconciliation import unposted_documents
@@ -13,7 +12,7 @@ from duebook.functions.money import present, total
 from duebook.options import PERIOD_END, Moment, to_moment
 from duebook.plans import ageing
 from duebook.plans.ledger import LEDGER_COLUMNS, Ledger
-from duebook.session import side_by_side
+from duebook.session import COMPACT_FILES, defaults, side_by_side
 from duebook.sources.schemas import COMPANIES, SCHEMAS
 from duebook.sources.tables import Source, Tables
 from duebook.sources.validation import check_schema
@@ -38,18 +37,23 @@ def period_close(
     side_by_side(spark, partial(check_schema, tables), SCHEMAS)
     closes = TableSet(spark, output_folder(spark, target, "close"))
     ledger = Ledger.at(spark, tables, cutoff)
-    with workspace(spark) as store:
-        netted = store(ageing.net(ageing.post(ageing.pair_entries(ledger), ledger.options.cutoff)))
+    draft_of = partial(closes.draft, by="emp_id")
+    with defaults(spark, COMPACT_FILES), workspace(spark) as store:
+        copies = f"{ledger.stands_for} AS copies"
         outputs = {
-            "ledger": present(ledger.rows, "emp_id", *LEDGER_COLUMNS),
-            "ageing": ageing.sorted_report(netted, tables),
+            "ledger": present(ledger.rows, "emp_id", *LEDGER_COLUMNS, copies),
             "dropped": dropped_documents(spark, tables),
             "unposted": unposted_documents(spark, tables, cutoff),
         }
-        by_company = side_by_side(spark, partial(closes.draft, by="emp_id"), outputs.values())
-        drafts = dict(zip(outputs, by_company, strict=True))
+        drafts = dict(zip(outputs, side_by_side(spark, draft_of, outputs.values()), strict=True))
+        # Netting the written rows saves joining all documents a second time.
+        stored = ledger.with_entries(closes.open(drafts["ledger"]).where("copies IS NOT NULL"))
+        postings = ageing.post(ageing.pair_entries(stored), ledger.options.cutoff)
+        lines = store(ageing.all_lines(ageing.net(postings)))
+        drafts["ageing"] = draft_of(ageing.sorted_report(lines.where("shown"), tables))
+        drafts["ledger"] = drafts["ledger"].without("copies")
         written = {name: closes.open(draft) for name, draft in drafts.items()}
-        edition = {RECORD: closes.draft(_reconciled(tables, written, netted))}
+        edition = {RECORD: closes.draft(_reconciled(tables, written, lines.where("NOT shown")))}
 
     cleared = closes.open(edition[RECORD]).where("status != 'held'").select("emp_id").collect()
     for name, draft in drafts.items():
@@ -69,19 +73,14 @@ def _edition(cutoff: Moment) -> str:
     return to_moment(cutoff).isoformat()
 
 
-def _reconciled(tables: Tables, written: dict[str, DataFrame], netted: DataFrame) -> DataFrame:
-    hidden = (
-        netted.groupBy(*ageing.LINE_KEY)
-        .agg(total("amount"), F.bool_or("valued").alias("shown"))
-        .where("NOT shown")
-    )
+def _reconciled(tables: Tables, written: dict[str, DataFrame], hidden: DataFrame) -> DataFrame:
     change = "IF(tipo_mov = 'C', valor, -valor)"
     summed = [
         (written["dropped"], {"dropped": "1"}),
         (written["unposted"], {"unposted": "1"}),
         (written["ledger"], {"ledger_rows": "1", "ledger_balance": change}),
         (written["ageing"], {"report_rows": "1", "report_balance": "saldo_aplicado"}),
-        (hidden, {"hidden_paid": "-amount"}),
+        (hidden, {"hidden_paid": "-saldo_aplicado"}),
     ]
     record = tables[COMPANIES].select("emp_id")
     for rows, amounts in summed:

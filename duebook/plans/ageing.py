@@ -52,15 +52,14 @@ _MOST_SCENARIOS = 63
 
 def sorted_ageing(ledger: Ledger) -> DataFrame:
     """A ledger's report by company and vendor. The rest of the key lets a vendor span tasks."""
-    return sorted_report(net(post(pair_entries(ledger), ledger.options.cutoff)), ledger.tables)
+    # An early order is of use only if joining the vendors' names will not shuffle it away.
+    in_order = fit_broadcast([ledger.tables[VENDORS], ledger.tables[PARTIES]])
+    return sorted_report(report_lines(items_of(ledger, in_order)), ledger.tables)
 
 
-def sorted_report(netted: DataFrame, tables: Tables) -> DataFrame:
-    """The report of postings that have been through ``net``."""
-    # An early order is of use only if joining the vendors' names will not shuffle it away.
-    in_order = fit_broadcast([tables[VENDORS], tables[PARTIES]])
-    lines = with_names(report_lines(_shown(netted, (), in_order)), tables)
-    return present(lines.orderBy(*LINE_KEY), *REPORT_COLUMNS)
+def sorted_report(lines: DataFrame, tables: Tables) -> DataFrame:
+    """The ``report_lines`` with their names, in order."""
+    return present(with_names(lines, tables).orderBy(*LINE_KEY), *REPORT_COLUMNS)
 
 
 def items_of(ledger: Ledger, in_order: bool = False) -> DataFrame:
@@ -172,10 +171,16 @@ def net(postings: DataFrame, by: Sequence[str] = (), look_back: int = 0) -> Data
     )
 
 
-def report_lines(items: DataFrame) -> DataFrame:
+def report_lines(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The amounts of every line of one scenario whose net balance is not zero."""
     amounts = (total("amount", name, where=test) for name, test in SUMMED_ITEMS.items())
-    return items.groupBy(*LINE_KEY).agg(*amounts).where("saldo_aplicado != 0")
+    return items.groupBy(*LINE_KEY, *by).agg(*amounts).where("saldo_aplicado != 0")
+
+
+def all_lines(netted: DataFrame) -> DataFrame:
+    """The ``report_lines`` after ``net``, and those not ``shown`` for lack of a valued posting."""
+    marked = netted.selectExpr("*", f"bool_or(valued) {_over_line((), ALL_ROWS)} AS shown")
+    return report_lines(marked.where("amount != 0"), ["shown"])
 
 
 def reported_items(items: DataFrame, scenarios: int = 1, by: Sequence[str] = ()) -> DataFrame:

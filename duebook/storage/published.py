@@ -117,6 +117,11 @@ class Draft(NamedTuple):
     schema: dict[str, Any]
     folders: list[str]
 
+    def without(self, column: str) -> Draft:
+        """The same rows, with a column hidden from their readers."""
+        fields = [field for field in self.schema["fields"] if field["name"] != column]
+        return Draft(self.schema | {"fields": fields}, self.folders)
+
     def split(self, values: Iterable[object]) -> tuple[Draft, Draft]:
         """The parts with these values of the column that the rows were written by, and the rest."""
         named = {_NULL_PART if value is None else str(value) for value in values}

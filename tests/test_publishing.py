@@ -13,7 +13,11 @@ from duebook.close import archive
 from duebook.close.archive import archived_rows, live_tables, settled_document_archive
 from duebook.close.period import period_close, read_close
 from duebook.operators.ranges import covering
-from duebook.plans.crosscheck_sql import AGEING_MOVEMENTS_SQL, LEDGER_ALL_COMPANIES_SQL
+from duebook.plans.crosscheck_sql import (
+    AGEING_ALL_COMPANIES_SQL,
+    AGEING_MOVEMENTS_SQL,
+    LEDGER_ALL_COMPANIES_SQL,
+)
 from duebook.sources import schemas
 from duebook.sources.changes import current_rows, merge_changes
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS
@@ -59,6 +63,14 @@ def test_a_close_publishes_what_agrees_and_holds_the_rest(spark, small, tmp_path
     assert stored("ageing", "saldo", cutoff="31/8/2024") == [(7,)]
 
 
+def test_a_close_stores_the_whole_ledger_and_report(spark, books, tmp_path):
+    target = str(tmp_path / "closes")
+    period_close(spark, books, target)
+    for output, sql in (("ledger", LEDGER_ALL_COMPANIES_SQL), ("ageing", AGEING_ALL_COMPANIES_SQL)):
+        published, held = (read_close(spark, target, "30/9/2024", output, h) for h in (False, True))
+        assert_same(published.union(held), ask_duckdb(books, sql))
+
+
 def test_a_close_stops_at_a_table_with_another_schema(spark, small, tmp_path):
     tables = Tables(spark, small.save())
     widened = tables.replacing({schemas.CITIES: tables[schemas.CITIES].withColumn("x", F.lit(1))})

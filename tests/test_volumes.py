@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from duebook.close.archive import settled_document_archive
+from duebook.close.period import period_close
 from duebook.controls.reconciliation import ageing_option_totals
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS
 from duebook.storage.files import Location
@@ -32,3 +33,7 @@ def test_the_archive_moves_ids_and_amounts_rather_than_whole_rows(times_moved):
 
 def test_the_option_totals_do_not_shuffle_each_variant(times_moved):
     assert times_moved(ageing_option_totals) < 8
+
+
+def test_the_close_joins_the_documents_once(times_moved):
+    assert times_moved(period_close) < 8
