@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import timestamp
-from duebook.operators.joins import label_by_id, lookup
+from duebook.operators.joins import label_by_id, lookup, packed_labels
 from duebook.options import PERIOD_END, Moment, to_moment
 from duebook.plans.balances import movements_of
 from duebook.plans.ledger import Ledger
@@ -21,24 +23,45 @@ from duebook.treasury.clearing import clearing_groups
 
 ARCHIVE_BEFORE = "01/01/2024"
 
-_DOCUMENT = ["tipo_mov", "documento_id"]
+# The id comes first because Spark sorts fastest when the first key tells most rows apart.
+_DOCUMENT = ["documento_id", "tipo_mov"]
 _ENTRY = (*_DOCUMENT, "emp_id", "cuota_id", "valor", "copies")
 _ITEM = ("origin", "documento_id", "emp_id", "cuota_id", "valor", "pagado", "debitos")
 _STILL_OPEN = "origin != 'installment' OR valor + pagado IS DISTINCT FROM 0"
 
 # The kind of document that each table's rows belong to, and the column that names it.
-_OWNERS = {
-    CHARGES: ("C", "cgpr_id"),
-    INSTALLMENTS: ("C", "cgpr_id"),
-    PAYMENTS: ("A", "enab_id"),
-    PAYMENT_LINES: ("A", "enab_id"),
-}
+_OWNERS = {CHARGES: "C", INSTALLMENTS: "C", PAYMENTS: "A", PAYMENT_LINES: "A"}
+_HEADER_IDS = {"C": "cgpr_id", "A": "enab_id"}
 
 
 class ArchiveMismatch(RuntimeError):
     """Archiving would lose rows or change what is owed, so nothing was published."""
 
 
+class _Counted:
+    """Tables whose rows are counted in passing by the first job that reads their ``frames``."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+        self._tables = tables
+        self._seen = {name: Observation() for name in tables}
+        self.frames = {
+            name: rows.observe(self._seen[name], F.expr("count(*) AS rows"))
+            for name, rows in tables.items()
+        }
+
+    def seen(self, name: str) -> int:
+        """How many rows that job saw. It must have run."""
+        try:
+            return self._seen[name].get["rows"]
+        except Py4JJavaError:
+            # There is no figure if Spark left the scan out, as it does in a join with no rows.
+            return 0
+
+    def recount(self, name: str) -> int:
+        """How many rows a scan of its own finds."""
+        return self._tables[name].count()
+
+
 def settled_document_archive(
     spark: SparkSession,
     source: Source,
@@ -63,12 +86,16 @@ def settled_document_archive(
         open_items = store(_open_items(ledger))
         listed = archive.draft(_settled(ledger, open_items, before, store))
         edition = {"documents": listed}
-        split = partial(_split, tables, archive, archive.open(listed))
+        years = {kind: _closing_years(archive.open(listed), kind) for kind in _HEADER_IDS}
+        given = _Counted({name: tables[name] for name in _OWNERS})
+        split = partial(_split, given.frames, archive, years)
         for name, halves in zip(_OWNERS, side_by_side(spark, split, _OWNERS), strict=True):
             edition[name], edition[f"archived_{name}"] = halves
 
-        live = tables.replacing({name: archive.open(edition[name]) for name in _OWNERS})
-        remaining = _open_items(_bare_ledger(live, cutoff, store))
+        live = _Counted({name: archive.open(edition[name]) for name in _OWNERS})
+        remaining = _open_items(_bare_ledger(tables.replacing(live.frames), cutoff, store))
+        for name in _OWNERS:
+            _check_counts(name, given, live, archive.open(edition[f"archived_{name}"]).count())
         occurrences = open_items.union(remaining).groupBy(remaining.columns).count()
         if not occurrences.where("count != 2").isEmpty():
             raise ArchiveMismatch("the live rows give other open balances or debits")
@@ -107,7 +134,7 @@ def _open_items(ledger: Ledger) -> DataFrame:
 
 def _settled(ledger: Ledger, open_items: DataFrame, before: Moment, store: Store) -> DataFrame:
     kind = "IF(origin = 'installment', 'C', 'A') AS tipo_mov"
-    unsettled = open_items.selectExpr(kind, "documento_id", "NULL", "NULL", "true")
+    unsettled = open_items.selectExpr("documento_id", kind, "NULL", "NULL", "true")
     header = (F.max(name).alias(name) for name in ("emp_id", "fecha", "is_open"))
     closed = (
         ledger.entries.selectExpr(*_DOCUMENT, "emp_id", "fecha", "false AS is_open")
@@ -126,18 +153,32 @@ def _settled(ledger: Ledger, open_items: DataFrame, before: Moment, store: Store
         .agg(F.expr("count(*) AS found"), F.expr("CAST(max(fecha) AS DATE) AS closed_day"))
         .where("found = needed")
     )
-    columns = *_DOCUMENT, "group_id", "emp_id", "line_rows", "closed_day"
+    columns = "tipo_mov", "documento_id", "group_id", "emp_id", "line_rows", "closed_day"
     return lookup(members, groups, ["group_id"]).select(*columns)
 
 
-def _split(tables: Tables, archive: TableSet, listed: DataFrame, name: str) -> tuple[Draft, Draft]:
-    """The live and the archived rows of one table."""
-    kind, owner = _OWNERS[name]
+def _closing_years(listed: DataFrame, kind: str) -> DataFrame:
+    """The year of each archived document of one kind, packed once for its headers and lines."""
+    owner = _HEADER_IDS[kind]
     years = listed.where(f"tipo_mov = '{kind}'").selectExpr(
         f"documento_id AS {owner}", "year(closed_day) AS closed_year"
     )
-    dated = label_by_id(tables[name], years, owner).select(*SCHEMAS[name].names, "closed_year")
-    halves = archive.draft(dated, by="closed_year").split([None])
-    if sum(archive.open(half).count() for half in halves) != tables[name].count():
+    return packed_labels(years, owner)
+
+
+def _split(
+    tables: Mapping[str, DataFrame], archive: TableSet, years: Mapping[str, DataFrame], name: str
+) -> tuple[Draft, Draft]:
+    """The live and the archived rows of one table."""
+    kind = _OWNERS[name]
+    dated = label_by_id(tables[name], years[kind], _HEADER_IDS[kind])
+    rows = dated.select(*SCHEMAS[name].names, "closed_year")
+    return archive.draft(rows, by="closed_year").split([None])
+
+
+def _check_counts(name: str, given: _Counted, live: _Counted, archived: int) -> None:
+    if 0 < given.seen(name) == live.seen(name) + archived:
+        return
+    # Spark may skip a scan or run it again, so a difference is confirmed before it stops the job.
+    if given.recount(name) != live.recount(name) + archived:
         raise ArchiveMismatch(f"the live and archived rows of {name} do not add up")
-    return halves

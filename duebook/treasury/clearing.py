@@ -32,25 +32,25 @@ def clearing_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     components = connected_components(links_through(paid, "cgpr_id", shared="enab_id"))
     payments = paid.groupBy("enab_id").agg(F.expr("min(cgpr_id) AS node"))
-    charges = paid.selectExpr("cgpr_id AS node").distinct()
     # A charge is its own node, and is told from the payments that follow it by a null enab_id.
     documents = materialize(
-        payments.unionByName(charges, allowMissingColumns=True)
-        .join(components, "node", "left")
-        .selectExpr(
-            "enab_id IS NULL AS is_charge",
-            "coalesce(enab_id, node) AS documento_id",
-            "coalesce(component, node) AS component",
-        )
+        payments.join(components, "node", "left")
+        .unionByName(components, allowMissingColumns=True)
+        .selectExpr("enab_id", "node", "coalesce(component, node) AS component")
     )
     groups = documents.groupBy("component").agg(
-        F.expr("min(documento_id) FILTER (WHERE is_charge) AS group_id"),
-        F.expr("count_if(is_charge) AS group_charges"),
-        F.expr("count_if(NOT is_charge) AS group_payments"),
+        F.expr("min(node) AS group_id"),
+        F.expr("greatest(count_if(enab_id IS NULL), 1) AS group_charges"),
+        F.expr("count(enab_id) AS group_payments"),
     )
-    return lookup(documents, groups, ["component"]).selectExpr(
-        "IF(is_charge, 'C', 'A') AS tipo_mov", "* EXCEPT (is_charge, component)"
+    members = documents.selectExpr(
+        "IF(enab_id IS NULL, 'C', 'A') AS tipo_mov",
+        "coalesce(enab_id, node) AS documento_id",
+        "component",
     )
+    # A charge that is linked to no other is not among the documents, but its group is named for it.
+    lone_charges = groups.where("group_charges = 1").selectExpr("'C'", "group_id", "*")
+    return lookup(members, groups, ["component"]).union(lone_charges).drop("component")
 
 
 def intercompany_payments(spark: SparkSession, source: Source) -> DataFrame:

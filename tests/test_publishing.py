@@ -22,6 +22,7 @@ from duebook.sources import schemas
 from duebook.sources.changes import current_rows, merge_changes
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS
 from duebook.sources.validation import SchemaMismatch
+from duebook.storage.published import Draft
 from duebook.treasury.clearing import clearing_groups
 from tests.support import ask_duckdb, assert_same, records, values
 
@@ -129,6 +130,34 @@ def test_an_archive_that_changes_balances_is_not_published(spark, old_books, tmp
         archived_rows(spark, str(tmp_path / "archive"), CHARGES)
 
 
+@pytest.mark.parametrize("lost", [0, 1])
+def test_an_archive_that_loses_a_half_is_not_published(spark, old_books, monkeypatch, lost):
+    split = Draft.split
+
+    def lossy(draft, chosen):
+        halves = list(split(draft, chosen))
+        halves[lost] = Draft(draft.schema, [])
+        return halves
+
+    monkeypatch.setattr(Draft, "split", lossy)
+    with pytest.raises(archive.ArchiveMismatch, match="do not add up"):
+        settled_document_archive(spark, old_books)
+
+
+@pytest.mark.parametrize("empty", [None, CHARGES, PAYMENT_LINES, schemas.VENDORS])
+def test_an_archive_takes_empty_tables_and_halves(spark, small, tmp_path, empty):
+    small.payment("P", 5, small.charge("C", 5, cgpr_fecha=OLD), enab_fecha=OLD)
+    if empty:
+        small.add(INSTALLMENTS, ctcg_id=50)
+        small.rows[empty].clear()
+    target, source = str(tmp_path / "archive"), Tables(spark, small.save())
+    listed = values(settled_document_archive(spark, source, target), "tipo_mov", "documento_id")
+    assert listed == ([] if empty else [("A", 2), ("C", 1)])
+    for name in (CHARGES, INSTALLMENTS, PAYMENTS, PAYMENT_LINES):
+        archived = archived_rows(spark, target, name).drop("closed_year")
+        assert_same(live_tables(source, target)[name].union(archived), source[name])
+
+
 def test_the_archive_of_realistic_books_equals_a_plain_selection(spark, sample):
     ledger = f"SELECT DISTINCT tipo_mov, documento_id FROM ({LEDGER_ALL_COMPANIES_SQL})"
     closed = ask_duckdb(

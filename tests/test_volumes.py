@@ -9,15 +9,17 @@ from duebook.close.period import period_close
 from duebook.controls.reconciliation import ageing_option_totals
 from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMENTS
 from duebook.storage.files import Location
-from tests.support import bytes_moved
+from duebook.treasury.clearing import clearing_groups
+from tests.support import bytes_moved, rows_scanned
+
+DOCUMENT_TABLES = CHARGES, INSTALLMENTS, PAYMENTS, PAYMENT_LINES
 
 
 @pytest.fixture
 def times_moved(spark, sample, configure):
     """Run a job with only the smallest tables broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "6k"})
-    tables = CHARGES, INSTALLMENTS, PAYMENTS, PAYMENT_LINES
-    given = sum(Location(spark, f"{sample}/{name}.parquet").size() for name in tables)
+    given = sum(Location(spark, f"{sample}/{name}.parquet").size() for name in DOCUMENT_TABLES)
 
     def run(job):
         before = bytes_moved(spark)
@@ -27,6 +29,27 @@ def times_moved(spark, sample, configure):
     return run
 
 
+@pytest.fixture
+def times_read(spark, sample):
+    """Run a job and compare the rows that it reads, stored intermediate ones included."""
+    given = sum(spark.read.parquet(f"{sample}/{name}.parquet").count() for name in DOCUMENT_TABLES)
+
+    def run(job):
+        before = rows_scanned(spark)
+        assert job(spark, sample).collect()
+        return (rows_scanned(spark) - before) / given
+
+    return run
+
+
+def test_the_archive_counts_rows_while_it_reads_them(times_read):
+    assert times_read(settled_document_archive) < 9.7
+
+
+def test_clearing_groups_need_no_scan_to_list_the_charges(times_read):
+    assert times_read(clearing_groups) < 3
+
+
 def test_the_archive_moves_ids_and_amounts_rather_than_whole_rows(times_moved):
     assert times_moved(settled_document_archive) < 9
 
