@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.controls.integrity import dropped_documents
 from duebook.controls.reconciliation import unposted_documents
+from duebook.functions.buckets import clipped_due_date
 from duebook.functions.money import present, total
 from duebook.options import PERIOD_END, Moment, to_moment
 from duebook.plans import ageing
 from duebook.plans.ledger import LEDGER_COLUMNS, Ledger
-from duebook.session import COMPACT_FILES, defaults, side_by_side
-from duebook.sources.schemas import COMPANIES, SCHEMAS
+from duebook.session import COMPACT_FILES, SHORT_LIVED_SHUFFLES, defaults, side_by_side
+from duebook.sources.schemas import COMPANIES, PAYMENT_LINES, SCHEMAS
 from duebook.sources.tables import Source, Tables
 from duebook.sources.validation import check_schema
 from duebook.storage.published import TableSet
@@ -38,7 +41,7 @@ def period_close(
     closes = TableSet(spark, output_folder(spark, target, "close"))
     ledger = Ledger.at(spark, tables, cutoff)
     draft_of = partial(closes.draft, by="emp_id")
-    with defaults(spark, COMPACT_FILES), workspace(spark) as store:
+    with defaults(spark, COMPACT_FILES | SHORT_LIVED_SHUFFLES), workspace(spark) as store:
         copies = f"{ledger.stands_for} AS copies"
         outputs = {
             "ledger": present(ledger.rows, "emp_id", *LEDGER_COLUMNS, copies),
@@ -48,7 +51,7 @@ def period_close(
         drafts = dict(zip(outputs, side_by_side(spark, draft_of, outputs.values()), strict=True))
         # Netting the written rows saves joining all documents a second time.
         stored = ledger.with_entries(closes.open(drafts["ledger"]).where("copies IS NOT NULL"))
-        postings = ageing.post(ageing.pair_entries(stored), ledger.options.cutoff)
+        postings = ageing.post(_narrow_pairs(stored), ledger.options.cutoff)
         lines = store(ageing.all_lines(ageing.net(postings)))
         drafts["ageing"] = draft_of(ageing.sorted_report(lines.where("shown"), tables))
         drafts["ledger"] = drafts["ledger"].without("copies")
@@ -73,6 +76,24 @@ def _edition(cutoff: Moment) -> str:
     return to_moment(cutoff).isoformat()
 
 
+def _narrow_pairs(stored: Ledger) -> DataFrame:
+    """``pair_entries`` of the written ledger, shuffling no more than its postings depend on.
+
+    A payment line needs to know whether its installment has a value and how it is aged, but not
+    the value itself. Its own amount fits the source's type, which is narrower than the written one.
+    """
+    narrow = copy(stored)
+    paid = F.col("valor").cast(SCHEMAS[PAYMENT_LINES]["dtpa_val_pagado"].dataType)
+    narrow.payments = stored.payments.withColumns({"tipo_mov": F.lit("A"), "valor": paid})
+    narrow.installments = stored.installments.selectExpr(
+        "* EXCEPT (fecha_pago)",
+        f"{clipped_due_date('fecha_pago', stored.options.cutoff)} AS fecha_pago",
+        "valor IS NOT NULL AS has_value",
+    )
+    value = "CASE WHEN tipo_mov = 'C' THEN charge_valor WHEN charge_has_value THEN 0 END"
+    return ageing.pair_entries(narrow).withColumn("charge_valor", F.expr(value))
+
+
 def _reconciled(tables: Tables, written: dict[str, DataFrame], hidden: DataFrame) -> DataFrame:
     change = "IF(tipo_mov = 'C', valor, -valor)"
     summed = [

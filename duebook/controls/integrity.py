@@ -42,24 +42,9 @@ def dropped_documents(spark: SparkSession, source: Source) -> DataFrame:
     document without lines or without a date.
     """
     tables = Tables.of(spark, source)
-    companies = _presence(tables, schemas.COMPANIES, schemas.CITIES, schemas.DEPARTMENTS)
-    with_lines = (
-        tables[schemas.INSTALLMENTS]
-        .selectExpr("'C' AS tipo_mov", "cgpr_id AS documento_id")
-        .union(tables[schemas.PAYMENT_LINES].selectExpr("'A'", "enab_id"))
-        .distinct()
-        .selectExpr("*", "true AS has_lines")
-    )
-    reasons = " ".join(f"WHEN {need} IS NULL THEN '{why}'" for why, need in _DROP_REASONS.items())
-    return (
-        all_headers(tables)
-        .join(companies, "emp_id", "left")
-        .join(_presence(tables, schemas.DOCUMENT_TYPES), "tpdc_id", "left")
-        .join(_presence(tables, schemas.VENDORS, schemas.PARTIES), "pro_id", "left")
-        .join(with_lines, ["documento_id", "tipo_mov"], "left")
-        .selectExpr("tipo_mov", "documento_id", "emp_id", "pro_id", f"CASE {reasons} END AS reason")
-        .where("reason IS NOT NULL")
-    )
+    charges = _dropped(tables, "C", tables[schemas.INSTALLMENTS].select("cgpr_id"))
+    payments = _dropped(tables, "A", tables[schemas.PAYMENT_LINES].select("enab_id"))
+    return charges.union(payments)
 
 
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -155,6 +140,38 @@ def _presence(tables: Tables, *chain: str) -> DataFrame:
     return broadcast_if_small(flags, [tables[name] for name in chain])
 
 
+def _dropped(tables: Tables, kind: str, line_owners: DataFrame) -> DataFrame:
+    """The dropped documents of one kind, given the document id on each of that kind's lines."""
+    companies = _presence(tables, schemas.COMPANIES, schemas.CITIES, schemas.DEPARTMENTS)
+    types = _presence(tables, schemas.DOCUMENT_TYPES)
+    vendors = _presence(tables, schemas.VENDORS, schemas.PARTIES)
+    with_lines = line_owners.toDF("documento_id").distinct().selectExpr("*", "true AS has_lines")
+    headers = all_headers(tables).where(f"tipo_mov = '{kind}'").selectExpr("*", "NULL AS cause")
+    checked = _with_first_cause(
+        headers.join(companies, "emp_id", "left").join(types, "tpdc_id", "left")
+    )
+    checked = _with_first_cause(checked.join(with_lines, "documento_id", "left"))
+    checked = _with_first_cause(checked.join(vendors, "pro_id", "left"))
+    reason = f"array({', '.join(map(repr, _DROP_REASONS))})[cause] AS reason"
+    return checked.where("cause IS NOT NULL").selectExpr(
+        f"'{kind}' AS tipo_mov", "documento_id", "emp_id", "pro_id", reason
+    )
+
+
+def _with_first_cause(flagged: DataFrame) -> DataFrame:
+    """Fold the flags at hand into ``cause``, the position of a document's first drop reason.
+
+    Only that number and the ids then travel through the next shuffle.
+    """
+    found = " ".join(
+        f"WHEN {need} IS NULL THEN {position}"
+        for position, need in enumerate(_DROP_REASONS.values())
+        if need in flagged.columns
+    )
+    cause = f"least(cause, CASE {found} END) AS cause"
+    return flagged.selectExpr("documento_id", "pro_id", "emp_id", cause)
+
+
 def _ids_used(tables: Tables, table: str) -> DataFrame:
     keys = schemas.LINKS[table]
     cells = ", ".join(

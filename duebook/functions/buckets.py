@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from duebook.functions.dates import timestamp
+
 # Report columns and the days to the due date that each one holds; negative days are overdue.
 # The edges are whole days, so a fraction between two of them counts only in its total.
 BUCKETS = {
@@ -32,3 +36,9 @@ def coarse_days(days: str, look_back: int = 0) -> str:
         f"CASE WHEN {days} < {lowest} THEN {lowest}D WHEN {days} > {highest} THEN {highest}D "
         f"ELSE (floor({days}) + ceil({days})) / 2 END"
     )
+
+
+def clipped_due_date(due: str, cutoff: datetime) -> str:
+    """A due date in the same buckets, with one value each for the far past and the far future."""
+    first, last = (f"{timestamp(cutoff)} {sign} INTERVAL {_BEYOND_LAST_EDGE} DAYS" for sign in "-+")
+    return f"CASE WHEN {due} < {first} THEN {first} WHEN {due} > {last} THEN {last} ELSE {due} END"

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from duebook import DateMode, Tables, ageing_report, ledger_as_of, register_ledger_function
+from duebook.close.period import period_close
+from duebook.controls.integrity import dropped_documents
 from duebook.controls.invoices import duplicate_invoices
 from duebook.operators.ordered import ranks, running_totals, spread_sort
 from duebook.options import IdFilter
@@ -71,6 +73,16 @@ def scans(rows, table):
     return [line for line in plan_of(rows).splitlines() if f"{table}.parquet" in line]
 
 
+def shuffled_columns(rows, key):
+    """The columns, with their types, that go through the planned shuffles led by ``key``."""
+    found, nodes = set(), [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.simpleString(9).startswith(f"Exchange hashpartitioning({key}#"):
+            found |= {(f.name(), f.dataType().simpleString()) for f in node.schema().fields()}
+    return dict(found)
+
+
 def split_keys(rows):
     """Run a query, and name the columns of the joins whose hot partitions were split."""
     rows.collect()
@@ -111,6 +123,25 @@ def test_filters_reach_the_payment_lines_before_their_copies_are_dropped(spark,
     assert "IsNotNull(ctcg_id)" in lines and "GreaterThan(dtpa_val_pagado" in lines
 
 
+def test_dropped_documents_shuffle_only_ids_and_a_cause(spark, sample, as_if_large):
+    columns = shuffled_columns(dropped_documents(spark, sample), "documento_id")
+    assert columns.keys() == {"documento_id", "emp_id", "pro_id", "cause"}
+
+
+def test_the_close_pairs_entries_without_wide_amounts(spark, small, as_if_large, monkeypatch):
+    def stop_with(postings):
+        raise InterruptedError(postings)
+
+    monkeypatch.setattr("duebook.plans.ageing.net", stop_with)
+    small.payment("P", 3, small.charge("A", 10))
+    with pytest.raises(InterruptedError) as stopped:
+        period_close(spark, small.save())
+    [postings] = stopped.value.args
+    installments = shuffled_columns(postings, "charge_cuota_id")
+    assert installments and "charge_valor" not in installments
+    assert shuffled_columns(postings, "cuota_id")["valor"] == "decimal(15,2)"
+
+
 def test_the_vendor_directory_is_a_product_made_without_a_shuffle(spark, sample):
     plan = plan_of(vendor_locality(spark, sample))
     assert "BroadcastNestedLoopJoin BuildRight, Cross" in plan and "partitioning(" not in plan

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from duebook import Tables
 from duebook.close import archive
 from duebook.close.archive import archived_rows, live_tables, settled_document_archive
+from duebook.close.books import ageing_all_companies
 from duebook.close.period import period_close, read_close
+from duebook.controls.integrity import dropped_documents
 from duebook.operators.ranges import covering
 from duebook.plans.crosscheck_sql import (
     AGEING_ALL_COMPANIES_SQL,
@@ -72,6 +74,38 @@ def test_a_close_stores_the_whole_ledger_and_report(spark, books, tmp_path):
         assert_same(published.union(held), ask_duckdb(books, sql))
 
 
+def test_a_close_ages_edge_days_and_repeated_ids_like_the_report(spark, small, tmp_path):
+    for days in (None, -400, -121.5, -121, -120.5, -120, 120, 120.5, 121, 121.5, 400):
+        small.payment("P", 3, small.charge(f"due {days}", 10, days))
+    small.payment("P", "9999999999999.99", small.charge("largest", 1))
+    small.payment("P", 2, small.charge("mixed", None))
+    small.payment("P", 5, small.charge("mixed", 5))
+    small.payment("advance", None, None)
+    small.add(CHARGES, **small.rows[CHARGES][1] | {"cgpr_serie": "same id"})
+    for name in (INSTALLMENTS, PAYMENTS, PAYMENT_LINES):
+        small.add(name, **small.rows[name][2])
+    folder, target = small.save(), str(tmp_path / "closes")
+    period_close(spark, folder, target)
+    published, held = (read_close(spark, target, "30/9/2024", "ageing", h) for h in (False, True))
+    assert_same(published.union(held), ageing_all_companies(spark, folder))
+
+
+def test_dropped_documents_keep_their_first_cause_repeats_and_null_ids(spark, small):
+    known = {"emp_id": 100, "pro_id": 1, "tpdc_id": 1}
+    undated = small.charge("undated", 1, cgpr_fecha=None)
+    small.add(PAYMENTS, enab_id=undated, enab_aplicado=1, enab_anulado=0, **known)
+    small.add(INSTALLMENTS, ctcg_id=60)
+    for number, fault in ((None, {}), (50, {"pro_id": None}), (50, {"pro_id": None}), (50, {})):
+        small.add(CHARGES, cgpr_id=number, **known | fault)
+    assert values(dropped_documents(spark, small.save()), "tipo_mov", "documento_id", "reason") == [
+        ("A", undated, "no_lines"),
+        ("C", None, "no_lines"),
+        ("C", undated, "no_date"),
+        ("C", 50, "no_lines"),
+        *[("C", 50, "vendor")] * 2,
+    ]
+
+
 def test_a_close_stops_at_a_table_with_another_schema(spark, small, tmp_path):
     tables = Tables(spark, small.save())
     widened = tables.replacing({schemas.CITIES: tables[schemas.CITIES].withColumn("x", F.lit(1))})
