source_change_merge: scan batches and stored runs less often

Symptom: Logging and merging the changes of 2.1 million headers read 48.5 million rows.
Evidence: Finding a batch's id ranges ran two jobs that each scanned and shuffled it, and listing the stored headers read and ranked all later runs twice.
Fix: Find the ranges in one query that shares its scan and broadcasts at most 63 breaks. Rank all runs in one pass once the later keys are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1449 -> 1927 s, shuffle 5.20 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.48 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 10530 -> 7586 s, shuffle 31.13 -> 28.98 GB, spill 0.71 -> 0.71 GB, read 40.71 -> 39.12 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2327 -> 1595 s, shuffle 5.18 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 6.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -24,8 +24,14 @@ def covering(batch: DataFrame, column: str, most_ranges: int = 64, least_gap: in
     )
     gaps = blocks.selectExpr("low", f"low - lag(high) OVER ({section}) AS gap")
     wide = gaps.where(f"gap IS NULL OR gap >= {least_gap}")
-    breaks = wide.orderBy(F.desc_nulls_first("gap"), "low").take(most_ranges - 1)
-    number = " + ".join(["int(0)", *(f"int(low >= {each.low}L)" for each in breaks)])
-    ranges = blocks.groupBy(F.expr(number)).agg(F.min("low"), F.max("high")).collect()
+    widest = wide.orderBy(F.desc_nulls_first("gap"), "low").limit(most_ranges - 1)
+    breaks = widest.agg(F.collect_list("low").alias("breaks"))
+    # Within one query, both uses of the blocks share a scan of the batch and its shuffle.
+    ranges = (
+        blocks.crossJoin(F.broadcast(breaks))
+        .groupBy(F.expr("size(filter(breaks, start -> start <= low))"))
+        .agg(F.min("low"), F.max("high"))
+        .collect()
+    )
     tests = (f"{column} >= {low}L AND {column} <= {high}L" for _, low, high in sorted(ranges))
     return F.expr(" OR ".join(tests) or "false")

@@ -50,7 +50,8 @@ def merge_changes(
 
 def current_rows(spark: SparkSession, target: str | os.PathLike, table: str) -> DataFrame:
     """A header table as of its last merged batch, with each row's winning ``change_no``."""
-    return _stored(spark, target, table).read().where(f"operation != '{DELETE}'").drop("operation")
+    rows = _stored(spark, target, table).read(one_pass=True)
+    return rows.where(f"operation != '{DELETE}'").drop("operation")
 
 
 def _stored(spark: SparkSession, target: str | os.PathLike, table: str) -> KeyedTable:

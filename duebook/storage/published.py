@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.joins import lookup
+from duebook.operators.joins import fit_broadcast, lookup
 from duebook.storage.files import Location
 
 # How Spark names the folder of rows whose partition column is null.
@@ -294,12 +294,18 @@ class KeyedTable(_Batched):
             rows = lookup(rows, stored, self.key, "left").withColumns(merged).drop("_stored")
         self.upsert(rows, batch, progress=progress)
 
-    def read(self, only: Column | None = None) -> DataFrame:
-        """The current row of every key, or ``only`` of some, by columns that never change."""
+    def read(self, only: Column | None = None, one_pass: bool = False) -> DataFrame:
+        """The current row of every key, or ``only`` of some, by columns that never change.
+
+        With ``one_pass``, all runs are ranked together once the later keys outgrow a broadcast.
+        The first run needs a shuffle then anyway, and the others are not read a second time.
+        """
         state, only = self._state(), F.lit(True) if only is None else only
         first, later = state["runs"][:1], state["runs"][1:]
         rows = self._scan(state, first).where(only)
-        if later:
+        if later and one_pass and not fit_broadcast([self._scan(state, later).select(self.key)]):
+            rows = self._newest(state, state["runs"], only)
+        elif later:
             # The first run is the big one. An anti join spares it the shuffle if the rest is small.
             changes = self._newest(state, later, only)
             rows = lookup(rows, changes, self.key, "left_anti").unionByName(changes)

@@ -26,7 +26,7 @@ from duebook.sources.schemas import CHARGES, INSTALLMENTS, PAYMENT_LINES, PAYMEN
 from duebook.sources.validation import SchemaMismatch
 from duebook.storage.published import Draft
 from duebook.treasury.clearing import clearing_groups
-from tests.support import ask_duckdb, assert_same, records, values
+from tests.support import ask_duckdb, assert_same, records, rows_scanned, values
 
 OLD = datetime(2022, 5, 1)
 
@@ -250,3 +250,27 @@ def test_a_merge_breaks_its_ranges_only_at_gaps_that_skip_rows(spark, tmp_path,
     batches = [{name: changes(name, n) for name in (CHARGES, PAYMENTS)} for n in (1, 3, 2)]
     assert values(merge_changes(spark, batches, tmp_path), "change_no") == [(3,)] * 4002
     assert [str(test).count(">=") for test in tests] == [2] * 4
+
+
+def test_the_ranges_of_a_batch_take_one_scan(spark, tmp_path):
+    spark.range(0, 3000, 3).write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    before = rows_scanned(spark)
+    test = covering(batch, "id")
+    assert rows_scanned(spark) - before == batch.where(test).count() == 1000
+    assert batch.where(covering(batch, "id", most_ranges=1)).count() == 1000
+
+
+def test_merged_rows_take_one_scan_with_null_and_repeated_ids(spark, tmp_path, as_if_large):
+    def changes(name, ids, number):
+        given = f"{schemas.key_of(name)} bigint, change_no int, operation string"
+        rows = spark.createDataFrame([(each, number, "update") for each in ids], given)
+        return rows.unionByName(spark.createDataFrame([], schemas.SCHEMAS[name]).limit(0), True)
+
+    arrivals = enumerate([[1, 2, 2, None], [2, 3, None, None], []], 1)
+    batches = [{name: changes(name, ids, n) for name in (CHARGES, PAYMENTS)} for n, ids in arrivals]
+    merge_changes(spark, batches, tmp_path)
+    before = rows_scanned(spark)
+    current = values(current_rows(spark, tmp_path, CHARGES), "cgpr_id", "change_no")
+    assert current == [(None, 2), (1, 1), (2, 2), (3, 2)]
+    assert rows_scanned(spark) - before == 6
